@@ -1,5 +1,7 @@
 """Comparison of two accounts' names, contacts and addresses, for both ways of matching them."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,10 +12,28 @@ from kinloom.operators.skew import salted_join
 from kinloom.sources.workspace import materialize
 
 PAIR = ("user_id_a", "user_id_b")
-FIELDS = ("first_name", "last_name", "email", "mailbox", "phone", "street", "postal_code")
+NAMES = ("first_name", "last_name")
+FIELDS = (*NAMES, "email", "mailbox", "phone", "street", "postal_code")
+
+# The parts of a street line that people write in many ways: a unit before or after it, a delivery
+# note, and the kind of street.
+STREET_NOISE = (
+    r"(?is)^\s*\d+-|,?\s(apt|unit)\s.*|\(.*"
+    r"|\s(street|st|avenue|ave|road|rd|lane|ln|crescent|cres|drive|dr|boulevard|blvd|court|ct)\b"
+)
+
+# How alike a name and its short form are, such as "ben" and "benedict".
+SHORT_FORM_SIMILARITY = 0.8
+
 
+class Accounts(NamedTuple):
+    """The ``newest`` value of each field per account, and the ``history`` of all values it ever had."""
 
-def _compact(text: str) -> Column:
+    newest: DataFrame
+    history: DataFrame
+
+
+def _compact(text: Column | str) -> Column:
     return blank_to_null(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")))
 
 
@@ -27,37 +47,68 @@ def comparable_rows(crm: DataFrame) -> DataFrame:
     return crm.select(
         "user_id",
         "updated_at",
-        _compact("first_name").alias("first_name"),
-        _compact("last_name").alias("last_name"),
+        *(_compact(name).alias(name) for name in NAMES),
         email.alias("email"),
         blank_to_null(F.regexp_replace(email, r"[+@].*|[._-]", "")).alias("mailbox"),
         blank_to_null(F.regexp_replace(digits, r"^1(?=\d{10}$)", "")).alias("phone"),
-        _compact("address.line1").alias("street"),
+        _compact(F.regexp_replace("address.line1", STREET_NOISE, "")).alias("street"),
         postal_key("address.postal_code").alias("postal_code"),
     )
 
 
-def comparable_accounts(crm: DataFrame) -> DataFrame:
-    """One stored row per account, with the newest known value of each field."""
-    newest = (newest_known(F.col(field)).alias(field) for field in FIELDS)
-    return materialize(comparable_rows(crm).groupBy("user_id").agg(*newest))
+def comparable_accounts(crm: DataFrame) -> Accounts:
+    rows = materialize(comparable_rows(crm))
+    newest = rows.groupBy("user_id").agg(
+        F.count("*").alias("exports"), *(newest_known(F.col(field)).alias(field) for field in FIELDS)
+    )
+    return Accounts(materialize(newest), rows.unpivot("user_id", list(FIELDS), "field", "value").dropna().distinct())
+
+
+def _ever_shared(paired: DataFrame, history: DataFrame) -> DataFrame:
+    """Per pair, the ``shared`` fields in which both accounts once had the same value.
+
+    The account with fewer exports looks its values up in the other's, so a huge account costs no more.
+    """
+    a_is_smaller = F.col("a.exports") <= F.col("b.exports")
+    probes = paired.select(
+        *PAIR,
+        F.when(a_is_smaller, F.col(PAIR[0])).otherwise(F.col(PAIR[1])).alias("user_id"),
+        F.when(a_is_smaller, F.col(PAIR[1])).otherwise(F.col(PAIR[0])).alias("other"),
+    )
+    return (
+        probes.distinct()
+        .join(history, "user_id")
+        .join(history.withColumnRenamed("user_id", "other"), ["other", "field", "value"], "left_semi")
+        .groupBy(*PAIR)
+        .agg(F.collect_set("field").alias("shared"))
+    )
 
 
-def compare_pairs(pairs: DataFrame, accounts: DataFrame) -> DataFrame:
+def compare_pairs(pairs: DataFrame, accounts: Accounts) -> DataFrame:
     """Add each field's similarity, from 0 to 1, to pairs of accounts; null where either side lacks it.
 
-    The result is the same in either order, and first and last names may be swapped on one side.
+    Newest values are compared, but a value that both accounts ever had counts as equal. The result is
+    the same in either order, and first and last names may be swapped on one side.
     """
-    joined = pairs
+    paired = pairs
     for key, side in zip(PAIR, "ab"):
-        details = accounts.select(F.col("user_id").alias(key), F.struct(*FIELDS).alias(side))
-        joined = salted_join(joined, details, [key], pairs.columns, "left", keys_from=pairs)
+        details = accounts.newest.select(F.col("user_id").alias(key), F.struct("exports", *FIELDS).alias(side))
+        paired = salted_join(paired, details, [key], pairs.columns, "left", keys_from=pairs)
+    paired = materialize(paired)
 
     def alike(left: str, right: str) -> Column:
-        return edit_similarity(F.col(f"a.{left}"), F.col(f"b.{right}"))
+        a, b = F.col(f"a.{left}"), F.col(f"b.{right}")
+        if left not in NAMES:
+            return edit_similarity(a, b)
+        shortened = (a.startswith(b) | b.startswith(a)) & (F.least(F.length(a), F.length(b)) >= 3)
+        return F.greatest(edit_similarity(a, b), F.when(shortened, SHORT_FORM_SIMILARITY))
 
-    similarities = {field: alike(field, field) for field in FIELDS}
-    swapped = (alike("first_name", "last_name") + alike("last_name", "first_name")) / 2
-    for name in ("first_name", "last_name"):
-        similarities[name] = F.greatest(similarities[name], swapped)
-    return joined.withColumns(similarities).select(*pairs.columns, *FIELDS)
+    swapped = F.least(alike(*NAMES), alike(*reversed(NAMES)))
+    similarities = {
+        field: F.greatest(
+            alike(field, field), F.when(F.array_contains("shared", field), 1.0), *([swapped] if field in NAMES else [])
+        )
+        for field in FIELDS
+    }
+    compared = paired.join(_ever_shared(paired, accounts.history), list(PAIR), "left")
+    return compared.withColumns(similarities).select(*pairs.columns, *FIELDS)

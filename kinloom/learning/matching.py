@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinloom.functions.times import midnight
-from kinloom.learning.comparison import FIELDS, PAIR, comparable_accounts, compare_pairs
+from kinloom.learning.comparison import FIELDS, PAIR, Accounts, comparable_accounts, compare_pairs
 from kinloom.learning.logistic import LogisticModel
 from kinloom.sources.tables import load_all
 from kinloom.sources.workspace import materialize, new_folder
@@ -22,14 +22,14 @@ def _features() -> dict[str, Column]:
     return features
 
 
-def train_matcher(verdicts: DataFrame, accounts: DataFrame) -> LogisticModel:
+def train_matcher(verdicts: DataFrame, accounts: Accounts) -> LogisticModel:
     """Learn from the pairs that have a ``same_person`` verdict."""
     features = _features()
     examples = compare_pairs(verdicts.select(*PAIR, "same_person").dropna(), accounts)
     return LogisticModel.fit(materialize(examples).withColumns(features), list(features), "same_person")
 
 
-def score_pairs(pairs: DataFrame, accounts: DataFrame, model: LogisticModel) -> DataFrame:
+def score_pairs(pairs: DataFrame, accounts: Accounts, model: LogisticModel) -> DataFrame:
     """Add the probability that each pair is one person. Unknown accounts get the score of no evidence."""
     scored = compare_pairs(pairs, accounts).withColumns(_features()).withColumn("match_score", model.probability())
     return scored.select(*pairs.columns, "match_score", (F.col("match_score") >= 0.5).alias("is_match"))

@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 from kinloom.functions.json_files import explode_documents
 from kinloom.functions.json_values import lenient_columns, member_texts, members
 from kinloom.sources.objects import read_objects
+from kinloom.sources.workspace import new_folder
 
 CORRUPT = "_corrupt_record"
 SAMPLE_SIZE = 5
@@ -33,24 +34,28 @@ def type_lines(lines: DataFrame, schema: StructType, column: str = "value") -> D
     )
 
 
-def _inferred(spark: SparkSession, path: str, multi_line: bool) -> StructType:
-    found = spark.read.json(path, multiLine=multi_line, recursiveFileLookup=True).schema
+def _inferred(spark: SparkSession, path: str) -> StructType:
+    found = spark.read.json(path, recursiveFileLookup=True).schema
     return StructType([field for field in found if field.name != CORRUPT])
 
 
 def scan_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read newline-delimited JSON. Giving a schema saves the pass that infers one."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    return type_lines(lines, schema or _inferred(spark, path, multi_line=False))
+    return type_lines(spark.read.text(path, recursiveFileLookup=True), schema or _inferred(spark, path))
 
 
 def scan_json_documents(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a folder tree of JSON arrays, objects or lines; ``_corrupt_record`` names each unreadable file."""
-    documents = explode_documents(read_objects(spark, path))
-    return documents.select(
-        F.from_json("record", schema or _inferred(spark, path, multi_line=True)).alias("record"),
-        F.when(F.isnull("record"), F.col("object_key")).alias(CORRUPT),
-    ).select("record.*", CORRUPT)
+    """Read a folder tree of JSON arrays, objects or lines; ``_corrupt_record`` names each unreadable file.
+
+    Giving a schema saves the pass that infers one from all records.
+    """
+    documents = explode_documents(read_objects(spark, path, must_exist=True))
+    if schema is None:
+        lines = new_folder(spark, "records")
+        documents.select("record").dropna().write.text(lines)
+        schema = _inferred(spark, lines)
+    corrupt = F.when(F.isnull("record"), F.col("object_key")).alias(CORRUPT)
+    return documents.select(F.from_json("record", schema).alias("typed"), corrupt).select("typed.*", CORRUPT)
 
 
 def guard_corrupt(df: DataFrame, source: str = "the input") -> DataFrame:
