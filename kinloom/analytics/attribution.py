@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kinloom.functions.times import HOUR, time_slot
 from kinloom.operators.activity import is_click
 from kinloom.operators.ordering import sequence_rows
-from kinloom.operators.skew import salted_join
+from kinloom.operators.skew import is_hot_key, salted_join
 from kinloom.sources.tables import load_all
 from kinloom.sources.workspace import materialize
 
@@ -28,8 +28,9 @@ def journey_steps(marketing: DataFrame, orders: DataFrame) -> DataFrame:
     order = ["event_timestamp", "campaign_id"]
     touches = salted_join(clicks.distinct(), first_orders, ["user_id"], order, "left", keys_from=clicks)
     touches = touches.where(F.isnull("converted_at") | (F.col("event_timestamp") <= F.col("converted_at")))
+    hot, hour = is_hot_key(clicks, ["user_id"]), time_slot("event_timestamp", HOUR)
     return (
-        sequence_rows(touches, ["user_id"], time_slot("event_timestamp", HOUR), order, F.struct(*order))
+        sequence_rows(touches, ["user_id"], order, F.struct(*order), hot, hour)
         .groupBy("campaign_id", F.col("next.campaign_id").alias("next_campaign"))
         .agg(
             F.count("*").alias("steps"),
@@ -91,7 +92,9 @@ def removal_effects(steps: DataFrame, direct_campaigns: int = DIRECT_CAMPAIGNS)
     campaigns = steps.groupBy("campaign_id").agg(
         F.sum("steps").alias("touch_count"), F.sum("conversions").alias("conversions")
     )
-    size, journeys, conversions = steps.agg(F.count_distinct("campaign_id"), F.sum("firsts"), F.sum("conversions")).first()
+    size, journeys, conversions = steps.agg(
+        F.count_distinct("campaign_id"), F.sum("firsts"), F.sum("conversions")
+    ).first()
     solved = _solve_directly(steps) if size <= direct_campaigns else _solve_by_joins(steps, campaigns)
     base = F.try_divide(F.lit(conversions), F.lit(journeys))
     lost = F.col("touch_count") / F.lit(journeys) / F.col("returns") * F.col("converts")

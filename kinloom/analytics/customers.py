@@ -9,6 +9,7 @@ from kinloom.functions.text import blank_to_null, email_key, folded, normalize_n
 from kinloom.functions.times import HOUR, midnight, time_slot, utc_date, utc_month
 from kinloom.operators.activity import current_orders, newest_known, ordered_products, product_events, touches
 from kinloom.operators.ordering import nearest_facts, sequence_rows, weight_before
+from kinloom.operators.skew import is_hot_key
 from kinloom.sources.tables import EVENT_TABLES, RUN_DATE, load, load_all, union_all
 from kinloom.sources.workspace import materialize
 
@@ -51,7 +52,11 @@ def distinct_counts(rows: DataFrame, seen_at: Column | None = None, **counted: s
         .agg(F.max("seen_at").alias("seen_at"))
         .groupBy("user_id")
         .agg(
-            *(F.count(F.when(F.col("index") == index, F.col("value"))).alias(name) for index, name in enumerate(counted)),
+            *(
+                F.count(
+                    F.when(F.col("index") == index, F.col("value"))
+                ).alias(name) for index, name in enumerate(counted)
+            ),
             F.max("seen_at").alias("seen_at"),
         )
     )
@@ -69,7 +74,9 @@ def per_account(crm: DataFrame, facts: list[DataFrame], *measures: Column) -> Da
 
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide profile per account: its orders and its web, app and marketing activity."""
-    crm, orders, web, mobile, marketing = load_all(spark, data_dir, "crm_profiles", "shop_orders", *EVENT_TABLES.values())
+    crm, orders, web, mobile, marketing = load_all(
+        spark, data_dir, "crm_profiles", "shop_orders", *EVENT_TABLES.values()
+    )
     time = F.col("event_timestamp")
     facts = [
         current_orders(orders).select(
@@ -96,7 +103,8 @@ def customer_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     history = touches(load(spark, data_dir, "shop_orders"), **events).dropna(subset=["user_id", "occurred_at"])
     details = ["occurred_at", "source_name", "source_id", "activity"]
     order = [F.asc_nulls_last(name) for name in details]
-    numbered = sequence_rows(history.distinct(), ["user_id"], time_slot("occurred_at", HOUR), order, F.col("occurred_at"))
+    hot, hour = is_hot_key(history, ["user_id"]), time_slot("occurred_at", HOUR)
+    numbered = sequence_rows(history.distinct(), ["user_id"], order, F.col("occurred_at"), hot, hour)
     return numbered.select("user_id", "position", *details, F.col("previous").alias("previous_at"))
 
 
@@ -120,7 +128,9 @@ def rfm_scores(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) ->
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("spend_cents")}
     population = max(buyers.count(), 1)
     values = buyers.select(F.posexplode(F.array(*merits.values())).alias("measure", "merit"))
-    ranked = weight_before(values.groupBy("measure", "merit").count(), [F.asc("measure"), F.asc("merit")], "count", "before")
+    ranked = weight_before(
+        values.groupBy("measure", "merit").count(), [F.asc("measure"), F.asc("merit")], "count", "before"
+    )
     worse = F.col("before") - F.col("measure").cast("long") * population
     score = (F.call_function("div", worse * RFM_GRADES, F.lit(population)) + 1).alias("score")
     steps = ranked.groupBy("measure", score).agg(F.min("merit").alias("begins")).collect()
@@ -154,8 +164,10 @@ def tier_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with the loyalty tier that its buyer held when placing it."""
     orders, crm = load_all(spark, data_dir, "shop_orders", "crm_profiles")
     placed = orders.select("order_id", "user_id", "order_date").distinct()
-    tiers = crm.select("user_id", F.coalesce("updated_at", "created_at").alias("at"), folded("loyalty_tier").alias("value"))
-    return nearest_facts(placed, tiers, "user_id", "order_date").select(
+    effective = F.coalesce("updated_at", "created_at").alias("at")
+    tiers = crm.select("user_id", effective, folded("loyalty_tier").alias("value"))
+    hot = is_hot_key(union_all([orders, tiers]), ["user_id"])
+    return nearest_facts(placed, tiers, "user_id", "order_date", hot).select(
         *placed.columns, F.col("earlier.value").alias("loyalty_tier"), F.col("earlier.at").alias("tier_as_of")
     )
 

@@ -86,8 +86,18 @@ SELECT * FROM (
 WHERE finding IS NOT NULL
 """
 
+DELETED_CUSTOMER_FOOTPRINT = " UNION ALL ".join(
+    f"""
+SELECT row_key AS user_id, committed_at AS deleted_at, '{table}' AS table_name, count(*) AS row_count
+FROM (FROM db_changes WHERE db_schema = 'crm' AND db_table = 'customers'
+      QUALIFY op = 'D' AND row_number() OVER (PARTITION BY row_key ORDER BY seq DESC) = 1)
+JOIN {table} t ON row_key = {trimmed("t.user_id")} GROUP BY 1, 2"""
+    for table in ("crm_profiles", "shop_orders", "web_events", "mobile_events", "marketing_events", "profile_store")
+)
+
 EVENT_DELIVERY_AUDIT = f"""
-SELECT source_name, {utc_date("happened")} AS event_date, count(*) AS event_count, sum(copies - 1)::BIGINT AS extra_rows,
+SELECT source_name, {utc_date("happened")} AS event_date, count(*) AS event_count,
+       sum(copies - 1)::BIGINT AS extra_rows,
        count(*) FILTER (contents > 1) AS conflicting,
        count(*) FILTER (epoch_us(arrived) - epoch_us(happened) > 3600000000) AS late,
        count(*) FILTER (arrived < happened) AS early
@@ -186,7 +196,8 @@ QUALIFY position <= 3
 WEB_SESSIONS = """
 SELECT session_id, first(user_id ORDER BY event_timestamp NULLS LAST, user_id) FILTER (user_id IS NOT NULL) AS user_id,
        count(DISTINCT user_id) AS user_count, min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at,
-       count(DISTINCT event_id) AS event_count, first(page_url ORDER BY event_timestamp NULLS LAST, page_url) AS landing_url,
+       count(DISTINCT event_id) AS event_count, first(page_url ORDER BY event_timestamp NULLS LAST,
+       page_url) AS landing_url,
        bool_or(event_type = 'purchase') AS purchased
 FROM web_events GROUP BY session_id
 """
@@ -210,7 +221,8 @@ def _funnel_step(before: str, step: str, event_type: str) -> str:
 
 
 PURCHASE_FUNNEL = f"""
-WITH seen AS (SELECT session_id, min(event_timestamp) AS seen_at FROM web_events WHERE event_type = 'product_view' GROUP BY 1),
+WITH seen AS (SELECT session_id, min(event_timestamp) AS seen_at FROM web_events
+       WHERE event_type = 'product_view' GROUP BY 1),
 {_funnel_step("seen", "cart", "add_to_cart")},
 {_funnel_step("cart", "checkout", "checkout")},
 {_funnel_step("checkout", "purchase", "purchase")}

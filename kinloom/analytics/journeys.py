@@ -9,7 +9,7 @@ from kinloom.functions.text import nulls_last
 from kinloom.functions.times import DAY, MINUTE, midnight, plus_seconds, utc_date
 from kinloom.operators.activity import ordered_products, product_events
 from kinloom.operators.ordering import nearest_facts
-from kinloom.operators.skew import salted_join
+from kinloom.operators.skew import is_hot_key, salted_join
 from kinloom.sources.tables import RUN_DATE, load, load_all
 from kinloom.sources.workspace import materialize
 
@@ -52,7 +52,8 @@ def backfill_anonymous_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "session_id", F.col("event_timestamp").alias("at"), F.col("user_id").alias("value")
     )
     basis = F.when(F.isnotnull("earlier"), "earlier").when(F.isnotnull("later"), "later").otherwise("none")
-    return nearest_facts(anonymous, evidence, "session_id", "event_timestamp", 10 * MINUTE).select(
+    hot = is_hot_key(web, ["session_id"])
+    return nearest_facts(anonymous, evidence, "session_id", "event_timestamp", hot, 10 * MINUTE).select(
         *anonymous.columns, F.coalesce("earlier.value", "later.value").alias("resolved_user_id"), basis.alias("basis")
     )
 

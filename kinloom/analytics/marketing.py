@@ -8,7 +8,7 @@ from kinloom.functions.times import DAY, plus_seconds
 from kinloom.operators.activity import current_orders, is_click, is_send
 from kinloom.operators.golden import HIGH_VALUE_ORDERS
 from kinloom.operators.ordering import nearest_facts
-from kinloom.operators.skew import salted_join
+from kinloom.operators.skew import is_hot_key, salted_join
 from kinloom.sources.tables import load, load_all, union_all
 from kinloom.sources.workspace import new_folder
 from kinloom.sources.zones import write_zone
@@ -26,7 +26,9 @@ def high_value_audience(
     account, email = F.trim("user_id").alias("user_id"), email_key().alias("email")
     opt_outs = _unsubscribes(marketing)
     facts = union_all([orders.select(account, "order_id"), opt_outs.select(account, "event_type")])
-    accounts = facts.groupBy("user_id").agg(F.count("order_id").alias("orders"), F.count("event_type").alias("opt_outs"))
+    accounts = facts.groupBy("user_id").agg(
+        F.count("order_id").alias("orders"), F.count("event_type").alias("opt_outs")
+    )
     held = crm.select(email, account).dropna()
     audience = (
         salted_join(held.distinct(), accounts, ["user_id"], ["email"], "left", keys_from=held)
@@ -61,7 +63,9 @@ def campaign_performance(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(
             F.count("event_id").alias("send_count"),
             *(F.count_if(name).alias(name) for name in did),
-            F.try_divide(F.count_if(F.col("recipients") & F.col("clickers")), F.count_if("recipients")).alias("click_rate"),
+            F.try_divide(
+                F.count_if(F.col("recipients") & F.col("clickers")), F.count_if("recipients")
+            ).alias("click_rate"),
         )
     )
 
@@ -74,7 +78,8 @@ def last_click_attribution(spark: SparkSession, data_dir: str, window_days: int
         "user_id", F.col("event_timestamp").alias("at"), F.col("campaign_id").alias("value")
     )
     click = F.when(plus_seconds("earlier.at", window_days * DAY) >= F.col("order_date"), F.col("earlier"))
-    return nearest_facts(placed, clicks, "user_id", "order_date").select(
+    hot = is_hot_key(union_all([orders, clicks]), ["user_id"])
+    return nearest_facts(placed, clicks, "user_id", "order_date", hot).select(
         "order_id", "user_id", "total_amount", click["value"].alias("campaign_id"), click["at"].alias("clicked_at")
     )
 

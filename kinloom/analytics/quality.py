@@ -79,14 +79,18 @@ def reconcile_replica(spark: SparkSession, data_dir: str) -> DataFrame:
         email_key(string_member("row_json", "email")).alias("replica_email"),
         F.lit(True).alias("in_replica"),
     )
-    exports = crm.groupBy("user_id").agg(newest_known(email_key()).alias("export_email"), F.lit(True).alias("in_export"))
+    exports = crm.groupBy("user_id").agg(
+        newest_known(email_key()).alias("export_email"), F.lit(True).alias("in_export")
+    )
     finding = (
         F.when(F.isnull("in_export"), "only_in_replica")
         .when(F.isnull("in_replica"), "only_in_export")
         .when(~F.col("replica_email").eqNullSafe(F.col("export_email")), "email_differs")
     )
     compared = replica.join(exports, "user_id", "full")
-    return compared.select("user_id", finding.alias("finding"), "replica_email", "export_email").dropna(subset=["finding"])
+    return compared.select(
+        "user_id", finding.alias("finding"), "replica_email", "export_email"
+    ).dropna(subset=["finding"])
 
 
 def stale_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,11 +119,28 @@ def stale_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("profile_id", "user_id", finding.alias("finding")).dropna(subset=["finding"])
 
 
+def deleted_customer_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each customer deleted in the database, the tables that still hold rows of theirs: an erasure worklist."""
+    deleted = (
+        _customer_rows(load(spark, data_dir, "db_changes"))
+        .groupBy(F.col("row_key").alias("user_id"))
+        .agg(F.max_by(F.when(F.col("op") == "D", F.col("committed_at")), "seq").alias("deleted_at"))
+        .dropna()
+    )
+    held = union_all(
+        load(spark, data_dir, table).select(F.trim("user_id").alias("user_id"), F.lit(table).alias("table_name"))
+        for table in ("crm_profiles", "shop_orders", *EVENT_TABLES.values(), "profile_store")
+    )
+    return deleted.join(held.groupBy("user_id", "table_name").agg(F.count("*").alias("row_count")), "user_id")
+
+
 def event_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, conflicting, late and early events per source and day; undated ones have a null day."""
     content = F.struct("user_id", "event_type", "event_timestamp").alias("content")
     rows = union_all(
-        load(spark, data_dir, table).select(F.lit(source).alias("source_name"), "event_id", content, "ingestion_timestamp")
+        load(spark, data_dir, table).select(
+            F.lit(source).alias("source_name"), "event_id", content, "ingestion_timestamp"
+        )
         for source, table in EVENT_TABLES.items()
     )
     events = rows.groupBy("source_name", "event_id").agg(

@@ -9,6 +9,7 @@ from kinloom.functions.text import blank_to_null
 from kinloom.functions.times import utc_date, utc_month
 from kinloom.operators.skew import is_frequent
 from kinloom.sources.tables import EVENT_TABLES, load, load_all, union_all
+from kinloom.sources.workspace import observed
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
@@ -96,9 +97,9 @@ def hot_stream_keys(spark: SparkSession, data_dir: str, one_in: int = 1_000) ->
     key = F.coalesce(blank_to_null("user_id"), blank_to_null("event_id")).alias("partition_key")
     keys = union_all(rows.select(key) for rows in load_all(spark, data_dir, "web_events", "mobile_events")).dropna()
     seen = Observation()
-    counted = keys.observe(seen, F.count("*").alias("rows"))
+    counted = keys.observe(seen, F.count("*"))
     suspect = is_frequent(counted, ["partition_key"], 2 * one_in)
-    total = F.lit(seen.get["rows"]).cast("long")
+    total = F.lit(observed(seen)).cast("long")
     return (
         keys.where(suspect)
         .groupBy("partition_key")

@@ -1,5 +1,7 @@
 """Inspection of single JSON records in the JVM, through the variant type."""
 
+import json
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -17,10 +19,14 @@ _JSON_TYPES = {
 }
 
 
+def constant(value: object, kind: str) -> Column:
+    """A list or dictionary as one literal of the given type, built in a single call whatever its size."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def json_type(value: Column) -> Column:
     """The JSON type of a variant: string, number, boolean, object, array or the word null."""
-    names = F.str_to_map(F.lit(",".join(f"{prefix}:{name}" for prefix, name in _JSON_TYPES.items())))
-    return names[F.substring(F.schema_of_variant(value), 1, 3)]
+    return constant(_JSON_TYPES, "map<string,string>")[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
 def members(value: Column) -> Column:

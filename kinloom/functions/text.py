@@ -1,5 +1,7 @@
 """Cleaning of contact text. "Space" always means U+0020: tabs and no-break spaces are data."""
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,12 @@ def squeeze_spaces(text: Text) -> Column:
     return F.trim(F.regexp_replace(text, " {2,}", " "))
 
 
+def strip_accents(text: Text) -> Column:
+    """Replace each accented Latin letter with its base letter."""
+    letters = [chr(code) for code in range(0xC0, 0x250)]
+    return F.translate(text, "".join(letters), "".join(unicodedata.normalize("NFD", letter)[0] for letter in letters))
+
+
 def name_block_key(last_name: Text) -> Column:
     """The lowercased first character of a last name, or null without one."""
     return blank_to_null(F.lower(F.substring(F.trim(last_name), 1, 1)))

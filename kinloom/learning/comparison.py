@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kinloom.functions.text import blank_to_null, normalize_phone, postal_key
+from kinloom.functions.text import blank_to_null, normalize_phone, postal_key, strip_accents
 from kinloom.operators.activity import newest_known
 from kinloom.operators.similarity import edit_similarity
 from kinloom.operators.skew import salted_join
@@ -22,8 +22,8 @@ STREET_NOISE = (
     r"|\s(street|st|avenue|ave|road|rd|lane|ln|crescent|cres|drive|dr|boulevard|blvd|court|ct)\b"
 )
 
-# How alike a name and its short form are, such as "ben" and "benedict".
-SHORT_FORM_SIMILARITY = 0.8
+# How alike a name and a variant of it are at least, however short the name is.
+VARIANT_SIMILARITY = 0.8
 
 
 class Accounts(NamedTuple):
@@ -34,11 +34,20 @@ class Accounts(NamedTuple):
 
 
 def _compact(text: Column | str) -> Column:
-    return blank_to_null(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", "")))
+    return blank_to_null(strip_accents(F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}]+", ""))))
+
+
+def name_similarity(a: Column, b: Column) -> Column:
+    """Edit similarity that also knows a name's variants: a short form, one typo, or two letters swapped."""
+    edits = F.levenshtein(a, b)
+    same_letters = F.sort_array(F.split(a, "")) == F.sort_array(F.split(b, ""))
+    is_variant = a.startswith(b) | b.startswith(a) | (edits == 1) | ((edits == 2) & same_letters)
+    long_enough = F.least(F.length(a), F.length(b)) >= 3
+    return F.greatest(edit_similarity(a, b), F.when(long_enough & is_variant, VARIANT_SIMILARITY))
 
 
 def comparable_rows(crm: DataFrame) -> DataFrame:
-    """CRM rows with ``FIELDS`` stripped of what people type differently: case, spacing and punctuation.
+    """CRM rows with ``FIELDS`` stripped of what people type differently: case, accents, spacing and punctuation.
 
     Phones also lose their extension, and the country prefix 1 before a ten-digit number.
     """
@@ -97,11 +106,7 @@ def compare_pairs(pairs: DataFrame, accounts: Accounts) -> DataFrame:
     paired = materialize(paired)
 
     def alike(left: str, right: str) -> Column:
-        a, b = F.col(f"a.{left}"), F.col(f"b.{right}")
-        if left not in NAMES:
-            return edit_similarity(a, b)
-        shortened = (a.startswith(b) | b.startswith(a)) & (F.least(F.length(a), F.length(b)) >= 3)
-        return F.greatest(edit_similarity(a, b), F.when(shortened, SHORT_FORM_SIMILARITY))
+        return (name_similarity if left in NAMES else edit_similarity)(F.col(f"a.{left}"), F.col(f"b.{right}"))
 
     swapped = F.least(alike(*NAMES), alike(*reversed(NAMES)))
     similarities = {

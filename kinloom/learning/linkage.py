@@ -33,7 +33,9 @@ INITIAL_AGREEMENT = (
 def _levels() -> Column:
     def level(field: str) -> Column:
         alike = F.col(field)
-        return F.when(alike.isNull(), MISSING).when(alike == 1, EQUAL).when(alike >= CLOSE_FROM, CLOSE).otherwise(DIFFERENT)
+        return F.when(alike.isNull(), MISSING).when(alike == 1, EQUAL).when(
+            alike >= CLOSE_FROM, CLOSE
+        ).otherwise(DIFFERENT)
 
     return F.array(*map(level, COMPARED)).alias("levels")
 
@@ -93,7 +95,9 @@ def candidate_pairs(crm: DataFrame) -> DataFrame:
         .join(leaders.toDF("block", "text_a", "user_id"), ["block", "text_a"])
         .join(leaders.toDF("block", "text_b", "leader"), ["block", "text_b"])
     )
-    ties = [salted_join(rows, leaders, ["block", "text"], ["user_id"]), salted_join(rows, firsts, ["block"], ["user_id"])]
+    ties = [
+        salted_join(rows, leaders, ["block", "text"], ["user_id"]), salted_join(rows, firsts, ["block"], ["user_id"])
+    ]
     pairs = union_all([*ties, spellings]).where(F.col("user_id") != F.col("leader"))
     return pairs.select(F.least("user_id", "leader"), F.greatest("user_id", "leader")).toDF(*PAIR).distinct()
 
@@ -107,7 +111,9 @@ def likely_duplicates(crm: DataFrame) -> DataFrame:
 
 def resolve_people(crm: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Merge accounts into people along the pairs that reach the ``threshold``."""
-    links = likely_duplicates(crm).where(F.col("match_probability") >= threshold).toDF("src", "dst", "match_probability")
+    links = likely_duplicates(crm).where(
+        F.col("match_probability") >= threshold
+    ).toDF("src", "dst", "match_probability")
     alone = crm.select("user_id", "user_id")
     accounts = connected_components(links.select("src", "dst").union(alone)).withColumnRenamed("node", "user_id")
     people = accounts.groupBy("component").agg(F.min("user_id").alias("person_id"), F.count("*").alias("account_count"))

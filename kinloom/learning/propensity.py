@@ -85,7 +85,9 @@ def predict_high_value(
     )
 
 
-def predict_churn(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 5, 1), until: date = RUN_DATE) -> DataFrame:
+def predict_churn(
+    spark: SparkSession, data_dir: str, cutoff: date = date(2025, 5, 1), until: date = RUN_DATE
+) -> DataFrame:
     """Each customer's chance of staying silent on every channel after the cutoff, beside what they did."""
     days = active_days(*load_all(spark, data_dir, "shop_orders", "web_events", "mobile_events"))
     since, practice = _history(days, cutoff, until)

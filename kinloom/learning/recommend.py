@@ -26,7 +26,9 @@ POPULARITY_WEIGHT = 0.5
 def interactions(orders: DataFrame, web: DataFrame, mobile: DataFrame, before: date) -> DataFrame:
     """Per user and product, the ``strength`` of their interest before a day and whether they ``ordered`` it."""
     bought = ordered_products(orders).where(F.col("order_date") < midnight(before)).drop("order_date")
-    browsed = product_events(web, mobile, "product_view", "add_to_cart").where(F.col("event_timestamp") < midnight(before))
+    browsed = product_events(web, mobile, "product_view", "add_to_cart").where(
+        F.col("event_timestamp") < midnight(before)
+    )
     return (
         union_all([bought, browsed.select("user_id", "product_id", "event_id")])
         .distinct()
@@ -40,7 +42,9 @@ def interactions(orders: DataFrame, web: DataFrame, mobile: DataFrame, before: d
 
 def _indexed(history: DataFrame, key: str, index: str) -> DataFrame:
     counts = history.groupBy(key).agg(F.count("*").alias("partners"), F.lit(1).alias("one"))
-    return materialize(weight_before(counts, [F.asc(key)], "one", index).select(key, F.col(index).cast("int"), "partners"))
+    return materialize(
+        weight_before(counts, [F.asc(key)], "one", index).select(key, F.col(index).cast("int"), "partners")
+    )
 
 
 def _best_of_shard(users: DataFrame, shard: DataFrame, first_item: int, top: int) -> DataFrame:

@@ -1,40 +1,77 @@
 """Customer segments by k-means on how much accounts order, browse, use the app and respond."""
 
-from pyspark.ml.clustering import KMeans
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinloom.analytics.customers import per_account
 from kinloom.operators.activity import is_click, touches
 from kinloom.sources.tables import EVENT_TABLES, load_all
-from kinloom.sources.workspace import materialize
+from kinloom.sources.workspace import materialize, materialize_counted
 
 # Each measure, and the source whose distinct ids it counts.
 MEASURES = {"order_count": "orders", "web_count": "web", "mobile_count": "mobile", "response_count": "responses"}
 
 
+def _point() -> list[Column]:
+    return [F.log1p(name) for name in MEASURES]
+
+
+def _nearest(centres: list[list[float]]) -> Column:
+    """The squared ``distance`` to the nearest centre, and its number as ``segment``."""
+    point = _point()
+    options = (
+        F.struct(sum((x - mean) ** 2 for x, mean in zip(point, centre)).alias("distance"), F.lit(n).alias("segment"))
+        for n, centre in enumerate(centres)
+    )
+    return F.array_min(F.array(*options))
+
+
+def learn_centres(points: DataFrame, segments: int, starts: int) -> list[list[float]]:
+    """The centres of the best of several k-means starts, which run side by side.
+
+    K-means can leave a segment without points; the point farthest from its centre then starts a new one.
+    """
+    vectors = points.select(array_to_vector(F.array(*_point())).alias("features"), "count")
+
+    @inheritable_thread_target(points.sparkSession)
+    def fit(seed: int) -> KMeansModel:
+        return KMeans(k=segments, weightCol="count", seed=seed, maxIter=60, tol=1e-3, solver="row").fit(vectors)
+
+    with ThreadPoolExecutor(starts) as pool:
+        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    centres = [centre.tolist() for centre in best.clusterCenters()]
+    while True:
+        placed = points.select(F.array(*_point()).alias("point"), _nearest(centres).alias("nearest"))
+        farthest = dict(placed.groupBy("nearest.segment").agg(F.max(F.struct("nearest.distance", "point"))).collect())
+        centres, outlier = [centres[segment] for segment in farthest], max(farthest.values())
+        if len(centres) == segments or outlier.distance < 1e-12:
+            return sorted(centres, key=lambda centre: (sum(centre), centre))
+        centres.append(outlier.point)
+
+
 def assign_segments(accounts: DataFrame, segments: int = 5, starts: int = 3) -> DataFrame:
     """Add the ``segment`` of each account's log-scaled ``MEASURES``, numbered from least to most active.
 
-    Equal points are clustered once, with their number as weight. The best of several starts is kept.
+    Equal points are clustered once, with their number as weight.
     """
-    point = [F.log1p(name) for name in MEASURES]
-    points = materialize(accounts.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES))
-    if points.isEmpty():
-        return accounts.withColumn("segment", F.lit(0))
-    vectors = points.select(array_to_vector(F.array(*point)).alias("features"), "count")
-    fits = (KMeans(k=segments, weightCol="count", seed=seed, maxIter=60, tol=1e-3).fit(vectors) for seed in range(starts))
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    centres = sorted((centre.tolist() for centre in best.clusterCenters()), key=sum)
-    distances = F.array(*(sum((axis - mean) ** 2 for axis, mean in zip(point, centre)) for centre in centres))
-    return accounts.withColumn("segment", (F.array_position(distances, F.array_min(distances)) - 1).cast("int"))
+    points, size = materialize_counted(accounts.groupBy(*MEASURES).count().sortWithinPartitions(*MEASURES))
+    segment = _nearest(learn_centres(points, segments, starts))["segment"] if size else F.lit(0)
+    return accounts.withColumn("segment", segment)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's activity counts and its one of five learned segments."""
-    crm, orders, web, mobile, marketing = load_all(spark, data_dir, "crm_profiles", "shop_orders", *EVENT_TABLES.values())
+    crm, orders, web, mobile, marketing = load_all(
+        spark, data_dir, "crm_profiles", "shop_orders", *EVENT_TABLES.values()
+    )
     responses = marketing.where(is_click() | (F.col("event_type") == "email_open"))
-    activity = touches(orders, web=web, mobile=mobile, responses=responses).select("user_id", "source_name", "source_id")
+    activity = touches(
+        orders, web=web, mobile=mobile, responses=responses
+    ).select("user_id", "source_name", "source_id")
     counts = (F.count_if(F.col("source_name") == source).alias(name) for name, source in MEASURES.items())
     return assign_segments(materialize(per_account(crm, [activity.dropna().distinct()], *counts)))

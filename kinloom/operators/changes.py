@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinloom.operators.ordering import greatest_rows, sequence_rows
+from kinloom.operators.skew import is_hot_key
 from kinloom.sources.tables import union_all
 
 ROW_KEY = ("db_schema", "db_table", "row_key")
@@ -54,7 +55,8 @@ def change_history(snapshot: DataFrame, changes: DataFrame) -> DataFrame:
     # A struct with a null member is not null and sorts first, which is the snapshot's place.
     slot = F.struct(F.expr(f"seq div {width}").alias("number"))
     is_version = F.col("op") != "D"
-    ordered = sequence_rows(entries, ROW_KEY, slot, ["seq"], F.struct("seq", "committed_at"), counted=is_version)
+    hot = is_hot_key(changes, ROW_KEY)
+    ordered = sequence_rows(entries, ROW_KEY, ["seq"], F.struct("seq", "committed_at"), hot, slot, counted=is_version)
     return ordered.where(is_version).select(
         *ROW_KEY,
         F.col("position").alias("version_no"),

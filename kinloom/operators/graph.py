@@ -7,24 +7,18 @@ from itertools import count
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinloom.operators.skew import every_salt, is_hot_key, salt, salt_count, salted_join
 from kinloom.session import shuffle_partitions
 from kinloom.sources.tables import union_all
-from kinloom.sources.workspace import materialize
+from kinloom.sources.workspace import materialize, materialize_counted
 
 # Executors receive these helpers with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-EDGES_PER_TASK = 1_000_000
-
-
-def _stored_with_count(df: DataFrame, condition) -> tuple[DataFrame, int]:
-    seen = Observation()
-    stored = materialize(df.observe(seen, F.count_if(condition).alias("rows")))
-    return stored, seen.get.get("rows") or 0
+EDGES_PER_TASK = 500_000
 
 
 def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
@@ -34,12 +28,8 @@ def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, *np.split(encoded.indices.to_numpy(), 2)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give each node of a task's edges the lowest-ranked node that those edges connect it to."""
-    held = list(batches)
-    if not held:
-        return
-    edges = pa.Table.from_batches(held)
+def _roots(edges: pa.Table) -> list[pa.RecordBatch]:
+    """Give each node of some edges the lowest-ranked node that those edges connect it to."""
     nodes, src, dst = _numbered(edges)
     rank = np.empty(len(nodes), np.int64)
     rank[src], rank[dst] = edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()
@@ -51,7 +41,20 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (root != root[root]).any():
             root = root[root]
     labels = pa.table({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
-    yield from labels.cast(pa.schema([("node", pa.string()), ("root", pa.string())])).to_batches(65_536)
+    return labels.cast(pa.schema([("node", pa.string()), ("root", pa.string())])).to_batches(65_536)
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Contract a task's edges, in portions of bounded size if it was given far more than its share."""
+    held, size = [], 0
+    for batch in batches:
+        if size >= 2 * EDGES_PER_TASK:
+            yield from _roots(pa.Table.from_batches(held))
+            held, size = [], 0
+        held.append(batch)
+        size += len(batch)
+    if held:
+        yield from _roots(pa.Table.from_batches(held))
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
@@ -62,7 +65,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     smaller graph. Ranks are drawn afresh by hash in each step, so long chains shrink geometrically.
     A hub's edges are salted over many tasks, and a node has at most one label row per task.
     """
-    edges, size = _stored_with_count(edges.select("src", "dst").dropna().distinct(), F.lit(True))
+    edges, size = materialize_counted(edges.select("src", "dst").dropna().distinct())
     steps = []
     for step in count():
         arcs = edges.union(edges.select("dst", "src"))
@@ -76,7 +79,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             .withColumn("component", F.min_by("root", F.xxhash64("root", F.lit(step))).over(Window.partitionBy("node")))
         )
         disputed = F.col("root") != F.col("component")
-        labels, size = _stored_with_count(labels.distinct(), disputed)
+        labels, size = materialize_counted(labels.distinct(), disputed)
         steps.append(labels.where(~disputed).select("node", "component"))
         if not size:
             break
@@ -115,7 +118,7 @@ def _distances_by_joins(edges: DataFrame) -> DataFrame:
     copies = every_salt(hub, salts)
     levels, frontier = [], edges.where("from_origin").select(F.col("src").alias("node")).distinct()
     while True:
-        frontier, size = _stored_with_count(frontier, F.lit(True))
+        frontier, size = materialize_counted(frontier)
         levels.append(frontier.withColumn("distance", F.lit(len(levels))))
         if not size:
             return union_all(levels)
@@ -131,7 +134,7 @@ def distances(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFra
     measured first: those of up to ``edges_per_task`` edges are searched inside tasks, many at a
     time, and larger ones by joins across the cluster.
     """
-    edges, total = _stored_with_count(edges.withColumn("from_origin", F.col("src") == F.col("origin")), F.lit(True))
+    edges, total = materialize_counted(edges.withColumn("from_origin", F.col("src") == F.col("origin")))
     too_large = edges.groupBy("origin").count().where(F.col("count") > edges_per_task).select("origin")
     parts = []
     if total > edges_per_task and not (too_large := materialize(too_large)).isEmpty():

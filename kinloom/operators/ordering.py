@@ -1,10 +1,12 @@
-"""Order-dependent operations that never put a whole table, or a whole key, in one task."""
+"""Order-dependent operations that never put a whole table, or a hot key, in one task."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from kinloom.functions.json_values import constant
 from kinloom.functions.times import HOUR, time_slot
 from kinloom.session import shuffle_partitions
 from kinloom.sources.workspace import materialize
@@ -19,22 +21,26 @@ def greatest_rows(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     return best.select(*keys, "_row.*").select(*df.columns)
 
 
+def _running_weight(df: DataFrame, order_by: Sequence[Column], weight: str, name: str) -> tuple[DataFrame, int]:
+    """The result of ``weight_before``, and the largest single weight."""
+    ranged = materialize(df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
+    ranges = ranged.groupBy("_range").agg(F.sum(weight), F.max(weight)).collect()
+    totals = {number: total for number, total, _ in ranges}
+    offsets = accumulate((totals.get(number, 0) for number in range(max(totals, default=0))), initial=0)
+    offset = constant(list(offsets), "array<bigint>")[F.col("_range")]
+    inside = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranged.withColumn(name, offset + F.sum(weight).over(inside) - F.col(weight)).drop("_range")
+    return summed, max((largest for _, _, largest in ranges), default=0)
+
+
 def weight_before(df: DataFrame, order_by: Sequence[Column], weight: str, name: str) -> DataFrame:
     """Add the total ``weight`` of all earlier rows, for rows that are distinct in ``order_by``.
 
-    Rows are cut into ranges, summed inside each range and shifted by the earlier ranges' totals.
-    Range borders are sampled, so the cut is stored before its two uses. The totals have one row
-    per shuffle partition, which bounds their window and broadcast.
+    Rows are cut into ranges, summed inside each range and shifted by the earlier ranges' totals,
+    of which there is one per shuffle partition. Range borders are sampled, so the cut is stored
+    before its two uses.
     """
-    ranged = materialize(df.repartitionByRange(*order_by).withColumn("_range", F.spark_partition_id()))
-    totals = ranged.groupBy("_range").agg(F.sum(weight).alias("_total"))
-    offset = F.sum("_total").over(Window.orderBy("_range")) - F.col("_total")
-    inside = Window.partitionBy("_range").orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.join(F.broadcast(totals.select("_range", offset.alias("_offset"))), "_range")
-        .withColumn(name, F.col("_offset") + F.sum(weight).over(inside) - F.col(weight))
-        .drop("_range", "_offset")
-    )
+    return _running_weight(df, order_by, weight, name)[0]
 
 
 def number_rows(
@@ -48,41 +54,45 @@ def number_rows(
     columns = df.columns
     order = [F.asc_nulls_last(column) for column in dict.fromkeys([*order_by, *columns])]
     counted = df.groupBy(*columns).agg(F.count("*").alias("_copies"))
-    runs = weight_before(counted, order, "_copies", "_before").withColumns(
+    runs, longest = _running_weight(counted, order, "_copies", "_before")
+    runs = runs.withColumns(
         {"_first": F.col("_before") + start, "_last": F.col("_before") + F.col("_copies") + (start - 1)}
     )
-    is_long = F.col("_copies") > copies_per_task
-    pieces = (
-        runs.where(is_long)
-        .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(copies_per_task).cast("long"))))
-        .withColumn("_last", F.least("_last", F.col("_first") + (copies_per_task - 1)))
-        .repartition(shuffle_partitions(df.sparkSession), "_first")
-    )
-    number = F.explode(F.sequence("_first", "_last")).alias(name)
-    return runs.where(~is_long).unionByName(pieces).select(*columns, number)
+    if longest > copies_per_task:
+        is_long = F.col("_copies") > copies_per_task
+        pieces = (
+            runs.where(is_long)
+            .withColumn("_first", F.explode(F.sequence("_first", "_last", F.lit(copies_per_task).cast("long"))))
+            .withColumn("_last", F.least("_last", F.col("_first") + (copies_per_task - 1)))
+            .repartition(shuffle_partitions(df.sparkSession), "_first")
+        )
+        runs = runs.where(~is_long).unionByName(pieces)
+    return runs.select(*columns, F.explode(F.sequence("_first", "_last")).alias(name))
 
 
 def sequence_rows(
     df: DataFrame,
     keys: Sequence[str],
-    slot: Column,
     order_by: Sequence[Column | str],
     value: Column,
+    hot: Column,
+    slot: Column,
     counted: Column | None = None,
 ) -> DataFrame:
     """Add each row's ``position`` among its key's rows, and its neighbours' ``previous`` and ``next`` value.
 
-    This is row_number, lag and lead for keys of any size. Rows are sorted per key and ``slot``, and
-    only one summary row per slot is sorted per key. Keys must not be null; ``slot`` and ``value``
-    must not be null and must not fall along ``order_by``. With ``counted``, only such rows advance
-    the position.
+    This is row_number, lag and lead for keys of any size. The rows of a ``hot`` key are sorted per
+    ``slot``, and only one summary row per slot is sorted per key. Keys, ``slot`` and ``value`` must
+    not be null, and the last two must not fall along ``order_by``. With ``counted``, only such rows
+    advance the position.
     """
     group = [*keys, "_slot"]
     step = F.lit(1) if counted is None else counted.cast("int")
-    rows = df.withColumns({"_slot": slot, "_value": value, "_step": step})
+    rows = df.withColumns({"_slot": F.when(hot, slot), "_value": value, "_step": step})
     across = Window.partitionBy(*keys).orderBy("_slot")
     borders = (
-        rows.groupBy(*group)
+        rows.where(hot)
+        .groupBy(*group)
         .agg(F.sum("_step").alias("_rows"), F.min("_value").alias("_low"), F.max("_value").alias("_high"))
         .select(
             *group,
@@ -92,51 +102,55 @@ def sequence_rows(
         )
     )
     inside = Window.partitionBy(*group).orderBy(*order_by)
-    return rows.join(borders, group).select(
+    steps_so_far = F.sum("_step").over(inside.rowsBetween(Window.unboundedPreceding, 0))
+    return rows.join(borders, group, "left").select(
         *df.columns,
-        (F.col("_offset") + F.sum("_step").over(inside.rowsBetween(Window.unboundedPreceding, 0))).alias("position"),
+        (F.coalesce("_offset", F.lit(0)) + steps_so_far).alias("position"),
         F.coalesce(F.lag("_value").over(inside), "_previous").alias("previous"),
         F.coalesce(F.lead("_value").over(inside), "_next").alias("next"),
     )
 
 
-def nearest_facts(probes: DataFrame, facts: DataFrame, key: str, time: str, slot_seconds: int = HOUR) -> DataFrame:
+def _earlier_rows(partition: Sequence[str], *order: Column) -> WindowSpec:
+    return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def nearest_facts(
+    probes: DataFrame, facts: DataFrame, key: str, time: str, hot: Column, slot_seconds: int = HOUR
+) -> DataFrame:
     """As-of join: give each probe its key's last fact at or before its ``time``, and the first one after.
 
     ``facts`` has columns ``key``, ``at`` and ``value``; the lowest value wins among equal times. The
     new columns ``earlier`` and ``later`` are structs of ``at`` and ``value``, or null. Both sides are
-    sorted together per key and time slot, and facts cross slots through one summary row per slot,
-    so no probe is ever paired with all of its key's facts.
+    sorted together, so no probe is ever paired with all of its key's facts. A ``hot`` key is sorted
+    per time slot, and its facts cross slots through one summary row per slot.
     """
-    usable = F.isnotnull(key) & F.isnotnull(time)
     marks = (
         facts.dropna(subset=[key, "at"])
         .groupBy(key, "at")
         .agg(F.min("value").alias("value"))
         .select(key, F.col("at").alias(time), F.struct("at", "value").alias("_fact"))
     )
-    rows = probes.where(usable).unionByName(marks, allowMissingColumns=True)
-    rows = rows.withColumns({"_slot": time_slot(time, slot_seconds), "_probe": F.isnull("_fact")})
-
-    def up_to_here(partition: list[str], *order: Column):
-        return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-
+    # Probes without a key or time can match nothing, and are dealt evenly to groups without facts.
+    usable = F.isnotnull(key) & F.isnotnull(time)
+    slot = F.when(~usable, F.xxhash64(*probes.columns)).when(hot, time_slot(time, slot_seconds))
+    rows = probes.unionByName(marks, allowMissingColumns=True).withColumns(
+        {"_key": F.when(usable, F.col(key)), "_slot": slot, "_probe": F.isnull("_fact")}
+    )
+    group = ["_key", "_slot"]
     carried = (
-        rows.groupBy(key, "_slot")
+        rows.where(usable & hot)
+        .groupBy(*group)
         .agg(F.min("_fact").alias("_low"), F.max("_fact").alias("_high"))
         .select(
-            key,
-            "_slot",
-            F.max("_high").over(up_to_here([key], F.asc("_slot"))).alias("_earlier"),
-            F.min("_low").over(up_to_here([key], F.desc("_slot"))).alias("_later"),
+            *group,
+            F.max("_high").over(_earlier_rows(["_key"], F.asc("_slot"))).alias("_earlier"),
+            F.min("_low").over(_earlier_rows(["_key"], F.desc("_slot"))).alias("_later"),
         )
     )
-    forward = up_to_here([key, "_slot"], F.asc(time), F.asc("_probe"))
-    backward = up_to_here([key, "_slot"], F.desc(time), F.desc("_probe"))
-    matched = rows.join(carried, [key, "_slot"]).select(
-        *probes.columns,
-        "_probe",
-        F.coalesce(F.max("_fact").over(forward), "_earlier").alias("earlier"),
-        F.coalesce(F.min("_fact").over(backward), "_later").alias("later"),
+    earlier = F.max("_fact").over(_earlier_rows(group, F.asc(time), F.asc("_probe")))
+    later = F.min("_fact").over(_earlier_rows(group, F.desc(time), F.desc("_probe")))
+    matched = rows.join(carried, group, "left").withColumns(
+        {"earlier": F.coalesce(earlier, "_earlier"), "later": F.coalesce(later, "_later")}
     )
-    return matched.where("_probe").drop("_probe").unionByName(probes.where(~usable), allowMissingColumns=True)
+    return matched.where("_probe").select(*probes.columns, "earlier", "later")

@@ -3,7 +3,16 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql.types import ArrayType, BooleanType, DataType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 _KEYWORDS = {"type", "const", "enum", "format", "properties", "required", "items", "additionalProperties"}
 _ANNOTATIONS = {"$id", "$schema", "$comment", "title", "description", "default", "examples"}

@@ -110,7 +110,9 @@ def similar_texts(texts: DataFrame, threshold: float = 0.7, bands: int = 48, row
     collisions = salted_join(buckets("a"), buckets("b"), ["signature"], ["id_a"])
     pairs = collisions.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
     for side in "ab":
-        pairs = pairs.join(signed.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}")), f"id_{side}")
+        pairs = pairs.join(
+            signed.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}")), f"id_{side}"
+        )
     a, b = trigrams("text_a"), trigrams("text_b")
     jaccard = F.array_size(F.array_intersect(a, b)) / F.array_size(F.array_union(a, b))
     close = pairs.select("text_a", "text_b", jaccard.alias("score")).where(F.col("score") >= threshold)

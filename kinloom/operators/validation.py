@@ -5,7 +5,6 @@ they are typed, because typing coerces values and hides absent and undeclared ke
 function gives an array of (path, rule, message).
 """
 
-import json
 from collections.abc import Callable, Iterable
 from typing import NamedTuple
 
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from kinloom.functions.json_values import json_type, members, string_value
+from kinloom.functions.json_values import constant, json_type, members, string_value
 from kinloom.functions.times import parse_instant
 from kinloom.operators.schemas import REGISTRY, Registry, Schema
 
@@ -40,8 +39,8 @@ class JsonObject(NamedTuple):
 
 def _kind(value: Column) -> Column:
     """The JSON type, with whole numbers such as 1.0 told apart as integer."""
-    whole = (value.try_cast("double") % 1 == 0) & (json_type(value) == "number")
-    return F.when(whole, "integer").otherwise(json_type(value))
+    kind = json_type(value)
+    return F.when((kind == "number") & (value.try_cast("double") % 1 == 0), "integer").otherwise(kind)
 
 
 def _kinds(values: Column, schemas: Iterable[Schema]) -> Column:
@@ -54,20 +53,22 @@ def _allowed(schema: Schema) -> list[str]:
     return [*schema.types, "integer"] if "number" in schema.types else list(schema.types)
 
 
-def _constant(value: object, kind: str = "array<string>") -> Column:
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def _violation(path: Column, rule: str, message: Column | str) -> Column:
     return F.struct(path.alias("path"), F.lit(rule).alias("rule"), F.lit(message).alias("message"))
 
 
 def _none() -> Column:
-    return F.array().cast(VIOLATIONS)
+    return F.expr(f"CAST(array() AS {VIOLATIONS})")
 
 
 def _together(checks: Iterable[Column]) -> Column:
-    return F.concat(_none(), *checks)
+    first, *others = list(checks) or [_none()]
+    return F.concat(first, *others) if others else first
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Compute a value once for an expression that needs it several times."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _if(condition: Column, violations: Column) -> Column:
@@ -76,17 +77,19 @@ def _if(condition: Column, violations: Column) -> Column:
 
 def check_required(record: JsonObject, schema: Schema) -> Column:
     """Required keys must be present. A JSON null counts as present."""
-    absent = F.array_except(_constant(schema.required), F.map_keys(record.values))
+    absent = F.array_except(constant(schema.required, "array<string>"), F.map_keys(record.values))
     return F.transform(absent, lambda key: _violation(record.path_of(key), "required", "required key is absent"))
 
 
 def check_types(record: JsonObject, schema: Schema) -> Column:
     """Declared members must have an allowed JSON type, with nothing coerced."""
-    allowed = _constant({key: _allowed(value) for key, value in schema.properties.items()}, "map<string,array<string>>")
-    wrong = F.map_filter(record.kinds, lambda key, kind: ~F.array_contains(allowed[key], kind))
+    allowed = constant(
+        {key: " ".join(_allowed(value)) for key, value in schema.properties.items()}, "map<string,string>"
+    )
+    wrong = F.map_filter(record.kinds, lambda key, kind: ~allowed[key].contains(kind))
     return F.transform(
         F.map_entries(wrong),
-        lambda entry: _violation(record.path_of(entry["key"]), "type", F.concat(entry["value"], F.lit(" is not allowed"))),
+        lambda found: _violation(record.path_of(found.key), "type", F.format_string("%s is not allowed", found.value)),
     )
 
 
@@ -111,7 +114,7 @@ def check_closed(record: JsonObject, schema: Schema) -> Column:
     """A closed object may hold only the keys that it declares."""
     if not schema.closed:
         return _none()
-    extra = F.array_except(F.map_keys(record.values), _constant(list(schema.properties)))
+    extra = F.array_except(F.map_keys(record.values), constant(list(schema.properties), "array<string>"))
     return F.transform(extra, lambda key: _violation(record.path_of(key), "closed", "key is not declared"))
 
 
@@ -119,9 +122,12 @@ def _check_inside(value: Column, path: Column, schema: Schema) -> Column:
     """The violations within an object or array. A value of another type has none."""
     checks = []
     if schema.properties or schema.required or schema.closed:
-        values = members(value)
-        inner = JsonObject(path, values, _kinds(values, [schema]))
-        checks.append(_if(values.isNotNull(), check_object(inner, schema)))
+
+        def check_members(values: Column) -> Column:
+            found = _let(_kinds(values, [schema]), lambda kinds: check_object(JsonObject(path, values, kinds), schema))
+            return _if(values.isNotNull(), found)
+
+        checks.append(_let(members(value), check_members))
     if schema.items:
 
         def check_element(element: Column, index: Column) -> Column:

@@ -33,7 +33,9 @@ def contact_edges(crm: DataFrame) -> DataFrame:
 def label_accounts(components: DataFrame) -> DataFrame:
     """Name the cluster of each account node after its lowest account, and count its accounts."""
     accounts = components.where(F.col("node").startswith(USER)).select(_value("node").alias("user_id"), "component")
-    clusters = accounts.groupBy("component").agg(F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    clusters = accounts.groupBy("component").agg(
+        F.min("user_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     return salted_join(accounts, clusters, ["component"], ["user_id"]).drop("component")
 
 
@@ -70,7 +72,11 @@ def merge_profile_ids(crm: DataFrame, profiles: DataFrame) -> DataFrame:
     stored = materialize(salted_join(stored, components, ["node"], ["profile_id"]))
     survivors = materialize(
         stored.groupBy("component")
-        .agg(F.min("profile_id").alias("surviving_id"), F.min_by("node", "profile_id").alias("origin"), F.count("*").alias("ids"))
+        .agg(
+            F.min("profile_id").alias("surviving_id"),
+            F.min_by("node", "profile_id").alias("origin"),
+            F.count("*").alias("ids"),
+        )
         .where(F.col("ids") > 1)
     )
     members = salted_join(components, survivors, ["component"], ["node"]).select(F.col("node").alias("src"), "origin")

@@ -20,7 +20,8 @@ seen AS (
   SELECT {EMAIL} AS email_normalized, 'orders' AS source_system FROM shop_orders
   UNION SELECT {EMAIL}, 'marketing' FROM marketing_events
   UNION SELECT {EMAIL}, 'clickstream' FROM web_events)
-SELECT profile_id, email_normalized, source_system, 1.0::DOUBLE AS match_score FROM master JOIN seen USING (email_normalized)
+SELECT profile_id, email_normalized, source_system, 1.0::DOUBLE AS match_score FROM master
+       JOIN seen USING (email_normalized)
 UNION ALL SELECT profile_id, email_normalized, 'crm', 1.0 FROM master
 """
 
@@ -83,7 +84,8 @@ contacts AS (
   WHERE primary_id IS NOT NULL GROUP BY primary_id),
 names AS (
   SELECT primary_id, first_name, last_name FROM crm
-  QUALIFY row_number() OVER (PARTITION BY primary_id ORDER BY user_id, first_name NULLS LAST, last_name NULLS LAST) = 1),
+  QUALIFY row_number() OVER (PARTITION BY primary_id ORDER BY user_id, first_name NULLS LAST,
+         last_name NULLS LAST) = 1),
 bought AS (
   SELECT primary_id, list(order_id ORDER BY order_id) AS orders
   FROM (SELECT DISTINCT primary_id, user_id FROM crm) c JOIN shop_orders o ON c.user_id = {trimmed("o.user_id")}
@@ -95,6 +97,11 @@ FROM contacts LEFT JOIN names USING (primary_id) LEFT JOIN bought USING (primary
 
 GOLDEN_RECORDS = _golden_records()
 
+UNRESOLVED_CONTACTS = f"""
+SELECT 'crm' AS source_system, user_id, NULL AS event_id FROM crm_profiles WHERE coalesce({EMAIL}, {PHONE}) IS NULL
+UNION ALL SELECT 'clickstream', user_id, event_id FROM web_events WHERE coalesce({EMAIL}, {PHONE}) IS NULL
+"""
+
 ENRICHED_PROFILES = f"SELECT *, coalesce(len(g.orders) > 2, false) AS high_value_flag FROM ({GOLDEN_RECORDS}) g"
 
 INCREMENTAL_GOLDEN_RECORDS = f"""

@@ -123,6 +123,11 @@ def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_golden(*map(standardize_contacts, _match_inputs(spark, data_dir)), new_folder(spark, "golden"))
 
 
+def unresolved_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CRM rows and web events that no golden record covers, because they have no email or phone."""
+    return golden.unresolved_rows(*load_all(spark, data_dir, "crm_profiles", "web_events"))
+
+
 def enriched_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden records with the high-value flag: who the best customers are and how to reach them."""
     return build_enriched(*_match_inputs(spark, data_dir), new_folder(spark, "golden"))

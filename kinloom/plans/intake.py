@@ -10,7 +10,7 @@ from kinloom.operators.intake import UPLOADS, align_sources, folder_health, gate
 from kinloom.sources.json_records import CorruptInput
 from kinloom.sources.objects import put_objects, read_objects
 from kinloom.sources.tables import load
-from kinloom.sources.workspace import materialize, new_folder
+from kinloom.sources.workspace import materialize, new_folder, observed
 from kinloom.sources.zones import write_zone
 
 log = logging.getLogger(__name__)
@@ -57,9 +57,9 @@ def write_documents(files: DataFrame, output: str) -> DataFrame:
     """Store every record of the files, and the keys of unreadable files in the ``layout=unreadable`` part."""
     seen = Observation()
     documents = explode_documents(files, ("schema_name", "user_id"))
-    observed = documents.observe(seen, F.count_if(F.col("layout") == "unreadable").alias("unreadable"))
-    stored = write_zone(observed, output, partition_by=["layout"])
-    if unreadable := seen.get.get("unreadable"):
+    counted = documents.observe(seen, F.count_if(F.col("layout") == "unreadable"))
+    stored = write_zone(counted, output, partition_by=["layout"])
+    if unreadable := observed(seen):
         log.warning("%d unreadable files are listed in %s/layout=unreadable", unreadable, output)
     return stored.where(F.col("layout") != "unreadable")
 

@@ -12,7 +12,9 @@ from kinloom.sources.workspace import materialize
 def account_contacts(crm: DataFrame, *keep: str) -> DataFrame:
     """One row per CRM row and cleaned email or phone that it has."""
     contacts = F.stack(F.lit(2), F.lit("email"), email_key(), F.lit("phone"), phone_key())
-    return crm.select("user_id", *keep, contacts.alias("contact_type", "contact_value")).dropna(subset=["contact_value"])
+    return crm.select(
+        "user_id", *keep, contacts.alias("contact_type", "contact_value")
+    ).dropna(subset=["contact_value"])
 
 
 def match_names(crm: DataFrame) -> DataFrame:

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kinloom.operators import changes
 from kinloom.sources.database import IncludeRule, JdbcSource, is_included
-from kinloom.sources.tables import RUN_DATE, load, load_all, load_stream
+from kinloom.sources.tables import RUN_DATE, load, load_all
 from kinloom.sources.workspace import new_folder
 from kinloom.sources.zones import scan_parquet, write_zone
-from kinloom.streaming.replica import append_changes, read_full_load, read_landed_changes
+from kinloom.streaming.replica import append_changes, changes_to_land, read_full_load, read_landed_changes
 
 DEFAULT_RULES = (IncludeRule("crm", "%"),)
 
@@ -84,5 +84,5 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def retain_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = 7) -> DataFrame:
     """The row changes that landed within the retention period."""
     root = new_folder(spark, "lake")
-    append_changes(load_stream(spark, data_dir, "db_changes"), root, f"{root}/checkpoint").awaitTermination()
+    append_changes(changes_to_land(spark, data_dir), root, f"{root}/checkpoint").awaitTermination()
     return recent_changes(spark, root, run_date, days)

@@ -3,7 +3,7 @@
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from kinloom.sources.paths import is_file
 
@@ -16,14 +16,14 @@ EVENT_TABLES = {"web": "web_events", "mobile": "mobile_events", "marketing": "ma
 SOURCE_ZONES = {"orders": "shop_orders", "marketing": "marketing_events", "clickstream": "web_events"}
 
 
-def _spread(df: DataFrame, path: str, key: str | None) -> DataFrame:
+def _spread(df: DataFrame, path: str, key: Column | str | None) -> DataFrame:
     spark = df.sparkSession
-    if key and is_file(spark, path):
+    if key is not None and is_file(spark, path):
         return df.repartition(spark.sparkContext.defaultParallelism, key)
     return df
 
 
-def load(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def load(spark: SparkSession, data_dir: str, name: str, spread_by: Column | str | None = None) -> DataFrame:
     """Read a table. With ``spread_by``, a single-file table is dealt to all cores ahead of costly parsing."""
     path = f"{data_dir}/{name}.parquet"
     return _spread(spark.read.parquet(path), path, spread_by)
@@ -33,7 +33,7 @@ def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]
     return [load(spark, data_dir, name) for name in names]
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, spread_by: str | None = None) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str, spread_by: Column | str | None = None) -> DataFrame:
     """Read a table as a stream of its files. The pattern lets the table be a single file too."""
     schema = load(spark, data_dir, name).schema
     stream = spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}}}.parquet")

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -32,3 +33,18 @@ def materialize(df: DataFrame) -> DataFrame:
     path = new_folder(df.sparkSession, "stage")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def observed(observation: Observation) -> int:
+    """The value of a finished observation's one metric, or 0 if it saw no rows.
+
+    Observe the last step of a plan: Spark may drop an observation that lies below an empty shuffle.
+    """
+    return next(iter(observation.get.values()), None) or 0
+
+
+def materialize_counted(df: DataFrame, condition: Column | None = None) -> tuple[DataFrame, int]:
+    """Materialize rows, and count them, or those that meet a condition, in the same pass."""
+    seen = Observation()
+    stored = materialize(df.observe(seen, F.count("*") if condition is None else F.count_if(condition)))
+    return stored, observed(seen)

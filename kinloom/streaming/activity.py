@@ -86,7 +86,9 @@ def merge_spans(spans: DataFrame, gap: int = SESSION_GAP) -> DataFrame:
         .withColumn("key", F.explode(F.array_union("old_starts", F.array("started_at"))))
     )
     is_merged = (F.col("key") != F.col("started_at")).alias("is_merged")
-    return sessions.select("device_id", F.col("key").alias("started_at"), "ended_at", "row_count", "purchased", is_merged)
+    return sessions.select(
+        "device_id", F.col("key").alias("started_at"), "ended_at", "row_count", "purchased", is_merged
+    )
 
 
 def session_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -17,7 +17,8 @@ STREAM_UPSERT_PROFILES = f"""
 SELECT user_id, {EMAIL} AS email_normalized, {titled("first_name")} AS first_name_std,
        {titled("last_name")} AS last_name_std, updated_at
 FROM crm_profiles
-QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST, ingestion_timestamp DESC NULLS LAST,
+QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY updated_at DESC NULLS LAST,
+       ingestion_timestamp DESC NULLS LAST,
   email_normalized DESC NULLS LAST, first_name_std DESC NULLS LAST, last_name_std DESC NULLS LAST) = 1
 """
 
@@ -44,7 +45,8 @@ WITH gaps AS (
             - lag(epoch_us(event_timestamp)) OVER (PARTITION BY device_id ORDER BY event_timestamp) AS gap
   FROM mobile_events WHERE event_timestamp IS NOT NULL AND device_id <> 'device-000000000000'),
 numbered AS (
-  SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY device_id ORDER BY event_timestamp) AS visit FROM gaps)
+  SELECT *, count(*) FILTER (gap > 1800000000) OVER (PARTITION BY device_id ORDER BY event_timestamp) AS visit
+         FROM gaps)
 SELECT device_id, min(event_timestamp) AS started_at, max(event_timestamp) AS ended_at, count(*) AS row_count,
        bool_or(event_type = 'purchase') AS purchased
 FROM numbered GROUP BY device_id, visit

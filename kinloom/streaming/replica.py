@@ -84,10 +84,14 @@ def run_live_replica(
     start_replica(*_feed(spark, snapshot, change_feed), root, checkpoint, pace).awaitTermination()
 
 
+def changes_to_land(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_stream(spark, data_dir, "db_changes", spread_by=utc_date("landed_at"))
+
+
 def land_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Everything landed: the full load, marked with op L, and each change as it came."""
     root = root or new_folder(spark, "lake")
-    snapshot, stream = load(spark, data_dir, "db_snapshot"), load_stream(spark, data_dir, "db_changes")
+    snapshot, stream = load(spark, data_dir, "db_snapshot"), changes_to_land(spark, data_dir)
     start_landing(snapshot, stream, root, f"{root}/checkpoint").awaitTermination()
     landed = union_all([read_full_load(spark, root).withColumn("op", F.lit("L")), read_landed_changes(spark, root)])
     return landed.select(*ROW_KEY, "op", "seq", "row_json", "landed_date")

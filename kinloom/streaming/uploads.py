@@ -1,7 +1,6 @@
 """The file gate, run on each upload as it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kinloom.operators.intake import UPLOADS, under
@@ -37,18 +36,22 @@ def gate_new_uploads(spark: SparkSession, uploads: str, root: str) -> None:
         verdicts.upsert(copy_uploads(fetch_objects(keys, uploads), root))
 
 
-def run_watch_uploads(spark: SparkSession, uploads: str, root: str, checkpoint: str, pace: str | None = None) -> None:
-    """Gate new files under ``uploads/batch/``, once or every ``pace``.
+def start_folder_watch(spark: SparkSession, uploads: str, root: str, checkpoint: str, pace: str) -> StreamingQuery:
+    """Gate the new files of a folder every ``pace``.
 
     Spark's file stream never reports empty files, which must reach ``error/`` too. So a rate stream
     sets the pace, and each tick compares the folder's listing with the stored verdicts.
     """
-    if pace is None:
-        gate_new_uploads(spark, uploads, root)
-        return
     ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    writer = ticks.writeStream.foreachBatch(lambda *_: gate_new_uploads(spark, uploads, root))
-    start(writer, checkpoint, pace).awaitTermination()
+    return start(ticks.writeStream.foreachBatch(lambda *_: gate_new_uploads(spark, uploads, root)), checkpoint, pace)
+
+
+def run_watch_uploads(spark: SparkSession, uploads: str, root: str, checkpoint: str, pace: str | None = None) -> None:
+    """Gate new files under ``uploads/batch/``, once or every ``pace``."""
+    if pace:
+        start_folder_watch(spark, uploads, root, checkpoint, pace).awaitTermination()
+    else:
+        gate_new_uploads(spark, uploads, root)
 
 
 def watch_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

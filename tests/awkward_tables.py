@@ -16,18 +16,28 @@ DAYS = [datetime(2025, month, day, tzinfo=UTC) for month, day in ((1, 1), (3, 9)
 STEPS = [timedelta(minutes=minutes) for minutes in (0, 30, 60, 135, 24 * 60, 168 * 60)]
 TIMES = [day + step + timedelta(microseconds=nudge) for day in DAYS for step in STEPS for nudge in (-1, 0, 0, 1)]
 USERS = ["user-1"] * 14 + [f"user-{number}" for number in range(2, 24)] + [" user-2", "user-3 ", "", " ", "usér", "u:x"]
-EMAILS = ["desk@example.com"] * 6 + [f"p{n}@example.com" for n in range(40)] + [" P1@Example.com ", "p2@example.com\t", "", " "]
+EMAILS = ["desk@example.com"] * 6 + [f"p{n}@example.com" for n in range(40)] + [
+    " P1@Example.com ", "p2@example.com\t", "", " "
+]
 PHONES = ["0000000000"] * 3 + [f"(555) 010-{n:04}" for n in range(60)] + ["+1 555 010 0001 x2", "n/a", "", "５５５"]
 FIRST_NAMES = ["ada", " Ada ", "ADDA", "mary-jane", "Zoë", "Zoe", "ann  marie", "\tbo", "", " ", "🎁li"]
 LAST_NAMES = ["o'BRIEN", "obrien", "O'Brian ", "Øster", "Иванова", "van der berg", "vander berg", "", " ", "𝒳u"]
-STREETS = ["po box 12", "3-14b  Elm St", "14 elm st, apt 3", "14 Elm St unit 3", "14 ELM ST.", "14 ", "Elm", "", "7 a\nb"]
+STREETS = [
+    "po box 12", "3-14b  Elm St", "14 elm st, apt 3", "14 Elm St unit 3", "14 ELM ST.", "14 ", "Elm", "", "7 a\nb"
+]
 PRODUCTS = [f"sku-{number}" for number in range(14)]
-PROPERTIES = [json.dumps({"product_id": product}) for product in [*PRODUCTS[:6] * 3, 7, None, ""]] + ["{}", "[1]", "{oops", ""]
-TABLE_NAMES = [("crm", "customers")] * 3 + [("crm", "a b/c=%"), ("crm_archive", "customers"), ("CRM", "007"), ("crm", "")]
+PROPERTIES = [
+    json.dumps({"product_id": product}) for product in [*PRODUCTS[:6] * 3, 7, None, ""]
+] + ["{}", "[1]", "{oops", ""]
+TABLE_NAMES = [("crm", "customers")] * 3 + [
+    ("crm", "a b/c=%"), ("crm_archive", "customers"), ("CRM", "007"), ("crm", "")
+]
 UUID = "0a1b2c3d-0000-4000-8000-00000000abCD"
 FORMATTED = {
     "uuid": [UUID] * 4 + [UUID + "\n", "{" + UUID + "}", "", " "],
-    "email": ["a@b.c"] * 3 + [" A@B.c ", "a@b", "a@.c", "a@..c", "a@b.", "a@b..", "@b.c", "a@b@c.d", "a b@c.d", "é @b.c"],
+    "email": ["a@b.c"] * 3 + [
+        " A@B.c ", "a@b", "a@.c", "a@..c", "a@b.", "a@b..", "@b.c", "a@b@c.d", "a b@c.d", "é @b.c"
+    ],
     "date-time": ["2025-03-09T02:30:00Z", "2025-03-09T02:30:00.1234567891-18:00", "2024-02-29T23:59:59.5+05:30"] * 3
     + ["2025-02-30T00:00:00Z", "2025-03-09T24:00:00Z", "2025-03-09T10:00:00+18:01", "2025-03-09T10:00:00", "2025", ""],
 }
@@ -47,7 +57,9 @@ BODIES = [
 
 def _fitting(pick, schema):
     if schema.properties:
-        present = {key: member for key, member in schema.properties.items() if key in schema.required or pick([0, 1, 1])}
+        present = {
+            key: member for key, member in schema.properties.items() if key in schema.required or pick([0, 1, 1])
+        }
         return {key: _fitting(pick, member) for key, member in present.items()}
     if schema.items:
         return [_fitting(pick, schema.items) for _ in range(pick([0, 1, 2, 12]))]
@@ -107,7 +119,9 @@ def _tables(pick):
         }
 
     def account():
-        address = {"line1": maybe(STREETS), "city": maybe([" new  town", ""]), "postal_code": maybe(["a1 b", "A1B", " "])}
+        address = {
+            "line1": maybe(STREETS), "city": maybe([" new  town", ""]), "postal_code": maybe(["a1 b", "A1B", " "])
+        }
         return {
             "user_id": pick(USERS + [f"other-{number}" for number in range(60)]),
             "first_name": maybe(FIRST_NAMES),
@@ -151,7 +165,9 @@ def _tables(pick):
 
     def profile(number):
         names = {"first_name_std": maybe(FIRST_NAMES), "last_name_std": maybe(LAST_NAMES)}
-        owner = {"user_id": maybe(USERS + ["gone", *(f"other-{n}" for n in range(40))]), "email_normalized": maybe(EMAILS)}
+        owner = {
+            "user_id": maybe(USERS + ["gone", *(f"other-{n}" for n in range(40))]), "email_normalized": maybe(EMAILS)
+        }
         return {"profile_id": number, **owner, **names, "ingest_date": maybe([date(2025, 1, 2)])}
 
     def verdict(number):
@@ -175,7 +191,9 @@ def _tables(pick):
         "mobile_events": repeated(200, lambda: event("mobile_events", device_id=pick(devices))),
         "marketing_events": repeated(400, lambda: event("marketing", campaign_id=maybe(["c1", "c1", "c2", "c10", ""]))),
         "inbound_records": [record(number) for number in range(1500)],
-        "inbound_files": [{"object_key": key, "arrived_at": pick(TIMES[:40]), "body": body} for key, body in files.items()],
+        "inbound_files": [
+            {"object_key": key, "arrived_at": pick(TIMES[:40]), "body": body} for key, body in files.items()
+        ],
         "db_snapshot": list({tuple(row.values())[:3]: row for row in repeated(60, database_row)}.values()),
         "db_changes": changes + changes[::7],
         "profile_store": [profile(number) for number in range(-3, 300, 3)],
@@ -189,5 +207,7 @@ def write_awkward_tables(folder, like, seed=1):
     chance = random.Random(seed)
     for name, records in _tables(chance.choice).items():
         chance.shuffle(records)
-        pq.write_table(pa.Table.from_pylist(records, pq.read_schema(f"{like}/{name}.parquet")), f"{folder}/{name}.parquet")
+        pq.write_table(
+            pa.Table.from_pylist(records, pq.read_schema(f"{like}/{name}.parquet")), f"{folder}/{name}.parquet"
+        )
     return str(folder)

@@ -68,7 +68,9 @@ def digits(text):
 
 
 def titled(text):
-    return None if text is None else " ".join(word[:1].title() + word[1:] for word in text.strip(" ").lower().split(" "))
+    return None if text is None else " ".join(
+        word[:1].title() + word[1:] for word in text.strip(" ").lower().split(" ")
+    )
 
 
 def write_files(root, files):

@@ -38,7 +38,9 @@ def test_approx_source_overlap(spark, data_dir):
     names = {"crm": "crm_profiles", "orders": "shop_orders", **EVENT_TABLES}
     users = {source: {row["user_id"] for row in table(data_dir, name)} - {None} for source, name in names.items()}
     found = rows(QUERIES["approx_source_overlap"](spark, data_dir))
-    assert len({(row["source_a"], row["source_b"]) for row in found if row["source_a"] < row["source_b"]}) == len(found) == 10
+    assert len(
+        {(row["source_a"], row["source_b"]) for row in found if row["source_a"] < row["source_b"]}
+    ) == len(found) == 10
     for row in found:
         a, b = users[row["source_a"]], users[row["source_b"]]
         for column, truth in (("users_a", a), ("users_b", b), ("users_either", a | b)):
@@ -61,13 +63,19 @@ def test_approx_ingestion_lag(spark, data_dir):
         for percent in (50, 95, 99):
             value, slack = row[f"p{percent}_lag_us"], 0.005 * len(lags) + 1
             assert value in lags
-            assert bisect_left(lags, value) + 1 - slack <= percent / 100 * len(lags) <= bisect_right(lags, value) + slack
+            assert bisect_left(
+                lags, value
+            ) + 1 - slack <= percent / 100 * len(lags) <= bisect_right(lags, value) + slack
 
 
 def test_hot_stream_keys(spark, data_dir):
     counts = Counter(event["user_id"] or event["event_id"] for event in stream_events(data_dir))
     total = counts.total()
-    hot = [{"partition_key": key, "estimated_rows": n, "total_rows": total} for key, n in counts.items() if n * 1000 >= total]
+    hot = [
+        {
+            "partition_key": key, "estimated_rows": n, "total_rows": total
+        } for key, n in counts.items() if n * 1000 >= total
+    ]
     assert_same(QUERIES["hot_stream_keys"](spark, data_dir), hot)
 
 
@@ -85,13 +93,17 @@ def chain_solved_once_per_campaign(data_dir):
     touches = Counter(campaign for journey in clicks.values() for _, campaign in journey)
     states = {campaign: state for state, campaign in enumerate(touches, 3)}
     for user, journey in clicks.items():
-        moves.update(pairwise([start, *(states[c] for _, c in sorted(journey)), converted if user in first_order else lost]))
+        moves.update(
+            pairwise([start, *(states[c] for _, c in sorted(journey)), converted if user in first_order else lost])
+        )
 
     def chance(removed):
         counts = np.zeros((len(states) + 3, len(states) + 3))
         for (here, there), count in moves.items():
             counts[here, lost if there == removed else there] += count
-        return np.linalg.inv(np.eye(len(counts)) - counts / np.maximum(counts.sum(1, keepdims=True), 1))[start, converted]
+        return np.linalg.inv(
+            np.eye(len(counts)) - counts / np.maximum(counts.sum(1, keepdims=True), 1)
+        )[start, converted]
 
     return [
         {"campaign_id": c, "touch_count": n, "base_probability": chance(None), "removed_probability": chance(states[c])}

@@ -32,7 +32,9 @@ def files_under(data_dir, prefix):
 
 
 def array_records(files):
-    return [item for file in files if isinstance(file["value"], list) for item in file["value"] if isinstance(item, dict)]
+    return [
+        item for file in files if isinstance(file["value"], list) for item in file["value"] if isinstance(item, dict)
+    ]
 
 
 def by_folder(data_dir):
@@ -95,7 +97,9 @@ def test_scan_json_documents(spark, data_dir):
         lines = [parsed(line) for line in file["body"].split("\n") if line.strip()]
         layout, elements = "lines", lines if all(isinstance(line, dict) for line in lines) else []
         if isinstance(file["value"], (list, dict)):
-            layout, elements = ("array", file["value"]) if isinstance(file["value"], list) else ("object", [file["value"]])
+            layout, elements = ("array", file["value"]) if isinstance(file["value"], list) else (
+                "object", [file["value"]]
+            )
         for position, element in enumerate(elements):
             if isinstance(element, dict):
                 place = {"object_key": file["object_key"], "position": position, "layout": layout}

@@ -56,14 +56,21 @@ def test_profile_id_merges(spark, data_dir):
     for cluster in clusters(linked):
         ids = sorted((item["profile_id"], item["user_id"]) for item in store if item["user_id"] in cluster)
         for retired, user in ids[1:]:
-            expected.append({"retired_id": retired, "surviving_id": ids[0][0], "hops": hops_from(linked, ids[0][1])[user]})
+            expected.append(
+                {"retired_id": retired, "surviving_id": ids[0][0], "hops": hops_from(linked, ids[0][1])[user]}
+            )
     assert_same(QUERIES["profile_id_merges"](spark, data_dir), expected)
 
 
 def test_cross_device_graph(spark, data_dir):
     def identifiers(row):
         device = None if row.get("device_id") == "device-000000000000" else row.get("device_id")
-        values = {"user": row["user_id"], "email": folded(row.get("email")), "session": row.get("session_id"), "device": device}
+        values = {
+            "user": row["user_id"],
+            "email": folded(row.get("email")),
+            "session": row.get("session_id"),
+            "device": device,
+        }
         return {(kind, value) for kind, value in values.items() if value is not None}
 
     names = ("crm_profiles", "shop_orders", "marketing_events", "web_events", "mobile_events")
@@ -92,4 +99,6 @@ def test_distances_inside_tasks_and_by_joins(spark, edges_per_task):
     edges = [*ring, ("a", "b", "a"), ("c", "b", "a"), ("z", "z", "z")]
     linked = neighbours(edge[:2] for edge in edges)
     expected = [{"node": n, "distance": d} for origin in ("r0", "a", "z") for n, d in hops_from(linked, origin).items()]
-    assert_same(distances(spark.createDataFrame(edges, "src string, dst string, origin string"), edges_per_task), expected)
+    assert_same(
+        distances(spark.createDataFrame(edges, "src string, dst string, origin string"), edges_per_task), expected
+    )

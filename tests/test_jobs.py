@@ -32,7 +32,9 @@ def test_crm_route_from_the_command_line(spark, tmp_path, caplog):
     ]
     for _ in range(2):
         main(["run-crm-route", "--root", str(root), "--run-date", "2025-07-01"], spark)
-        assert_same(profiles.profile_store(spark, str(root)).read().select("item"), [{"item": json.dumps(e)} for e in expected])
+        assert_same(
+            profiles.profile_store(spark, str(root)).read().select("item"), [{"item": json.dumps(e)} for e in expected]
+        )
     assert (root / "raw/crm/batch/_new 1.json").read_text() == LEGACY_EXPORT
     assert (root / "error/crm/empty.json").read_bytes() == b""
     assert (root / "error/crm/latin.json.gz").read_bytes() == (root / "batch/crm/latin.json.gz").read_bytes()
@@ -89,7 +91,10 @@ def test_contacts_of_an_unknown_source_keep_their_types(spark, tmp_path):
 
 
 def test_documents_of_every_layout_are_read(spark, tmp_path):
-    write_files(tmp_path, {"a/b/array": '[{"n": 1}, {"n": 2}]', "one": '{\n"n": 3}', "lines": '{"n": 4}\n{"n": 5, "m": "x"}', "bad": ""})
+    write_files(
+        tmp_path,
+        {"a/b/array": '[{"n": 1}, {"n": 2}]', "one": '{\n"n": 3}', "lines": '{"n": 4}\n{"n": 5, "m": "x"}', "bad": ""},
+    )
     found = scan_json_documents(spark, str(tmp_path))
     expected = [{"n": n, "m": "x" if n == 5 else None, "_corrupt_record": None} for n in range(1, 6)]
     assert_same(found, [*expected, {"n": None, "m": None, "_corrupt_record": "bad"}])
@@ -100,19 +105,26 @@ def test_landings_of_one_second_and_earlier_runs_all_stay(spark, tmp_path):
     for bodies in (["[1]", "<html>"], ["[1]", "[ 2 ]"]):
         responses = [(f"feed/{len(body)}", fetched, body) for body in bodies]
         intake.land_feed(spark.createDataFrame(responses, ["object_key", "arrived_at", "body"]), str(tmp_path))
-    assert sorted(p.read_text() for p in tmp_path.glob("marketing/raw/events_20250309T021500.json/*")) == ["[ 2 ]", "[1]"]
+    assert sorted(
+        p.read_text() for p in tmp_path.glob("marketing/raw/events_20250309T021500.json/*")
+    ) == ["[ 2 ]", "[1]"]
 
 
 def test_recovered_events_are_rewritten_one_per_line(spark, tmp_path):
     write_files(tmp_path, {"streaming/raw/a": '{"a":\n1}{"b":"}"}{"cut'})
     intake.run_recover_events(spark, str(tmp_path))
     assert_same(spark.read.text(f"{tmp_path}/streaming/recovered"), [{"value": '{"a": 1}'}, {"value": '{"b":"}"}'}])
-    assert_same(spark.read.parquet(f"{tmp_path}/streaming/quarantine"), [{"object_key": "streaming/raw/a", "remainder": '{"cut'}])
+    assert_same(
+        spark.read.parquet(f"{tmp_path}/streaming/quarantine"),
+        [{"object_key": "streaming/raw/a", "remainder": '{"cut'}],
+    )
 
 
 def test_schemas_load_from_a_folder(spark, awkward_dir, tmp_path):
     write_files(tmp_path, {"schemas/support_tickets/schema_v1.json": '{"type": "object", "required": ["ticket_id"]}'})
-    summary = validation.run_validate(spark, f"{awkward_dir}/inbound_records.parquet", f"{tmp_path}/out", f"{tmp_path}/schemas")
+    summary = validation.run_validate(
+        spark, f"{awkward_dir}/inbound_records.parquet", f"{tmp_path}/out", f"{tmp_path}/schemas"
+    )
     assert_same(summary.where("failed = total").select("source_name"), [{"source_name": "support_tickets"}])
 
 

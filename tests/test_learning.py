@@ -8,7 +8,9 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
-from kinloom.learning import matching
+from kinloom.learning import matching, recommend
+from kinloom.learning.segments import MEASURES, assign_segments
+from kinloom.sources.tables import load_all
 from tests.support import QUERIES, assert_same, rows, sql_rows, table
 
 APRIL, MAY, JULY = (datetime(2025, month, 1, tzinfo=UTC) for month in (4, 5, 7))
@@ -36,12 +38,18 @@ def test_churn_outcomes(spark, data_dir):
         for user, times in activity(data_dir).items()
         if (past := [time for time, _ in times if time < MAY])
     ]
-    assert_same(QUERIES["predict_churn"](spark, data_dir).where("churn_score BETWEEN 0 AND 1").drop("churn_score"), expected)
+    assert_same(
+        QUERIES["predict_churn"](spark, data_dir).where("churn_score BETWEEN 0 AND 1").drop("churn_score"), expected
+    )
 
 
 def test_high_value_outcomes(spark, data_dir):
     expected = [
-        {"user_id": user, "became_high_value": len({order for time, order in times if order and APRIL <= time < JULY}) > 2}
+        {
+            "user_id": user, "became_high_value": len(
+                {order for time, order in times if order and APRIL <= time < JULY}
+            ) > 2
+        }
         for user, times in activity(data_dir).items()
         if any(time < APRIL for time, _ in times)
     ]
@@ -69,7 +77,9 @@ def test_scores_predict_a_future_that_they_cannot_see(spark, sample_dir, tmp_pat
 def test_matcher_ranks_later_verdicts(spark, sample_dir):
     verdicts = {row["review_id"]: row["same_person"] for row in table(sample_dir, "match_reviews")}
     found = rows(QUERIES["learned_profile_matching"](spark, sample_dir))
-    decided = [(row["match_score"], verdicts[row["review_id"]]) for row in found if verdicts[row["review_id"]] is not None]
+    decided = [
+        (row["match_score"], verdicts[row["review_id"]]) for row in found if verdicts[row["review_id"]] is not None
+    ]
     assert area_under_curve(*zip(*decided)) >= 0.78
 
 
@@ -79,7 +89,9 @@ def test_saved_matcher_scores_pairs_alike_in_either_order(spark, awkward_dir, tm
     later = [row for row in table(awkward_dir, "match_reviews") if row["reviewed_at"] >= MAY]
     assert scored.where("is_match = (match_score >= 0.5)").count() == len(later)
     scored.selectExpr("review_id", "user_id_b AS user_id_a", "user_id_a AS user_id_b").write.parquet(pairs)
-    again = matching.run_score_pairs(spark, pairs, f"{awkward_dir}/crm_profiles.parquet", model, str(tmp_path / "scores"))
+    again = matching.run_score_pairs(
+        spark, pairs, f"{awkward_dir}/crm_profiles.parquet", model, str(tmp_path / "scores")
+    )
     assert_same(again.select("review_id", "match_score"), rows(scored.select("review_id", "match_score")))
 
 
@@ -97,7 +109,9 @@ def test_people_found_without_labels_agree_with_clerks(spark, sample_dir):
 
 def test_every_account_belongs_to_one_person(spark, awkward_dir):
     found = rows(QUERIES["probabilistic_identity_resolution"](spark, awkward_dir))
-    assert sorted(row["user_id"] for row in found) == sorted({row["user_id"] for row in table(awkward_dir, "crm_profiles")})
+    assert sorted(row["user_id"] for row in found) == sorted(
+        {row["user_id"] for row in table(awkward_dir, "crm_profiles")}
+    )
     sizes = Counter(row["person_id"] for row in found)
     for row in found:
         assert row["account_count"] == sizes[row["person_id"]] and row["person_id"] <= row["user_id"]
@@ -123,12 +137,20 @@ def test_segments_are_tight_and_settled(spark, data_dir):
     assert (squared.argmin(1) == segments).mean() >= 0.95
 
 
+@pytest.mark.parametrize("distinct", [1, 3, 5])
+def test_few_distinct_points_each_get_a_segment(spark, distinct):
+    points = [(0, 0, 0, 0), *((9000 + n, 9000, 9000, 9000) for n in range(distinct - 1))]
+    found = rows(assign_segments(spark.createDataFrame(points * 2, list(MEASURES))))
+    assert sorted(row["segment"] for row in found) == sorted([*range(distinct)] * 2)
+
+
 def product_history(data_dir):
     statement = """
         SELECT * FROM (
           SELECT user_id, unnest(items).product_id AS product, order_date AS time, true AS ordered FROM shop_orders
           UNION ALL
-          SELECT user_id, CASE WHEN json_type(p, '$.product_id') = 'VARCHAR' THEN p ->> 'product_id' END, event_timestamp, false
+          SELECT user_id, CASE WHEN json_type(p, '$.product_id') = 'VARCHAR' THEN p ->> 'product_id' END,
+          event_timestamp, false
           FROM (SELECT *, try_cast(properties AS JSON) AS p FROM (FROM web_events UNION ALL BY NAME FROM mobile_events))
           WHERE event_type IN ('product_view', 'add_to_cart'))
         WHERE user_id IS NOT NULL AND product IS NOT NULL AND time IS NOT NULL"""
@@ -167,3 +189,8 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
     hits = sum(any(row["product_id"] in later[user] for row in lists[user]) for user in seen)
     plain = sum(not later[user].isdisjoint([p for p in popular if p not in owned[user]][:10]) for user in seen)
     assert hits > plain
+
+
+def test_a_catalog_scored_in_shards_gives_the_same_offers(spark, awkward_dir):
+    history = recommend.interactions(*load_all(spark, awkward_dir, *ACTIVITY_TIMES), MAY.date())
+    assert_same(recommend.recommend(history, products_per_shard=6), rows(recommend.recommend(history)))

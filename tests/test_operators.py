@@ -48,8 +48,12 @@ def test_trimming_reaches_nested_text_and_keeps_other_types(spark):
 
 
 def test_aliases_are_chosen_per_table_and_by_exact_case(spark, caplog):
-    raw = spark.createDataFrame([(None, "Ada", "Lo", "a@x.y")], "first_name string, FirstName string, LastName string, EMAIL string")
-    assert tuple(standardize.resolve_aliases(raw).select("first_name", "last_name", "email").first()) == (None, "Lo", None)
+    raw = spark.createDataFrame(
+        [(None, "Ada", "Lo", "a@x.y")], "first_name string, FirstName string, LastName string, EMAIL string"
+    )
+    assert tuple(
+        standardize.resolve_aliases(raw).select("first_name", "last_name", "email").first()
+    ) == (None, "Lo", None)
     assert "no email column" in caplog.text
 
 
@@ -70,7 +74,9 @@ def test_salted_join_equals_the_plain_join(spark, how):
 
 
 def test_profiles_sharing_an_email_each_match_a_source_once(spark):
-    customers = spark.createDataFrame([(1, "a@x.y"), (2, "a@x.y"), (3, None)], "profile_id long, email_normalized string")
+    customers = spark.createDataFrame(
+        [(1, "a@x.y"), (2, "a@x.y"), (3, None)], "profile_id long, email_normalized string"
+    )
     orders = spark.createDataFrame([(" A@x.y",)] * 5 + [(None,), ("other@x.y",)], "email string")
     assert sorted(row["profile_id"] for row in rows(identity.match_source(customers, orders, "orders"))) == [1, 2]
 
@@ -79,17 +85,25 @@ def test_items_skip_missing_ids_and_replace_whole(spark):
     schema = "profile_id long, last_name_std string, ingest_date date"
     old, new = date(2025, 1, 1), date(2025, 2, 1)
     current = serving.profile_items(spark.createDataFrame([(1, "Old", new), (2, "Kept", None)], schema))
-    incoming = serving.profile_items(spark.createDataFrame([(1, "First", None), (1, None, old), (None, "Lost", new)], schema))
-    expected = [{"item": '{"profile_id":"1","ingest_date":"2025-01-01"}'}, {"item": '{"profile_id":"2","last_name_std":"Kept"}'}]
+    incoming = serving.profile_items(
+        spark.createDataFrame([(1, "First", None), (1, None, old), (None, "Lost", new)], schema)
+    )
+    expected = [
+        {"item": '{"profile_id":"1","ingest_date":"2025-01-01"}'}, {"item": '{"profile_id":"2","last_name_std":"Kept"}'}
+    ]
     assert_same(serving.upsert_profiles(current, incoming).select("item"), expected)
 
 
 def test_rows_without_contacts_stay_unresolved(spark):
-    crm = spark.createDataFrame([("u1", None, "n/a"), ("u2", " ", ""), ("u3", None, "5")], "user_id string, email string, phone string")
+    crm = spark.createDataFrame(
+        [("u1", None, "n/a"), ("u2", " ", ""), ("u3", None, "5")], "user_id string, email string, phone string"
+    )
     clicks = spark.createDataFrame([("e1",)], "event_id string")
     orders = spark.createDataFrame([("u3", "o1")] * 3, "user_id string, order_id string")
     [record] = rows(golden.flag_high_value(golden.golden_records(crm, clicks, orders)))
-    assert (record["primary_id"], record["emails"], record["orders"], record["high_value_flag"]) == ("5", [], ["o1"] * 3, True)
+    assert (
+        record["primary_id"], record["emails"], record["orders"], record["high_value_flag"]
+    ) == ("5", [], ["o1"] * 3, True)
     assert golden.unresolved_rows(crm, clicks).count() == 3
 
 
@@ -97,7 +111,9 @@ def test_formats_count_only_on_request(spark):
     registry = {("notes", "v1"): Schema.from_json_schema({"type": "object", "properties": {"id": {"format": "uuid"}}})}
     payloads = ['{"id": "abc"}', "[]", "cut{"]
     records = spark.createDataFrame(
-        [(n, "notes", "v1", payload) for n, payload in enumerate(payloads)], ["record_id", "source_name", "source_version", "payload"]
+        [
+            (n, "notes", "v1", payload) for n, payload in enumerate(payloads)
+        ], ["record_id", "source_name", "source_version", "payload"]
     )
     assert [row["record_id"] for row in rows(stream_validate(records, registry))] == [0]
     assert sorted(row["first_rule"] for row in rows(validation.split_valid(records, registry)[1])) == ["parse", "type"]

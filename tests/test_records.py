@@ -51,7 +51,9 @@ def instant(text):
 
 def fits_format(name, text):
     if name == "uuid":
-        return [len(group) for group in text.split("-")] == [8, 4, 4, 4, 12] and set(text.lower()) <= set("0123456789abcdef-")
+        return [
+            len(group) for group in text.split("-")
+        ] == [8, 4, 4, 4, 12] and set(text.lower()) <= set("0123456789abcdef-")
     if name == "email":
         local, _, domain = text.partition("@")
         return local and text.count("@") == 1 and "." in domain[1:-1] and not set(text) & set(" \t\n\r\f\v")
@@ -96,7 +98,9 @@ def test_validation_summary(spark, data_dir, records, caplog):
     for record in records:
         outcome = "no_schema" if record["faults"] is None else "failed" if record["faults"] else "passed"
         totals[record["source"]].update(["total", outcome])
-    expected = [{"source_name": name, "source_version": version, **counts} for (name, version), counts in totals.items()]
+    expected = [
+        {"source_name": name, "source_version": version, **counts} for (name, version), counts in totals.items()
+    ]
     assert_same(QUERIES["validation_summary"](spark, data_dir), expected)
     assert "No schema for support_tickets v1" in caplog.text
 
@@ -128,7 +132,15 @@ def test_schema_drift_report(spark, data_dir, records):
             seen[record["source"], key, JSON_TYPES.get(type(value), "null")].append(record["received_at"])
     result = QUERIES["schema_drift_report"](spark, data_dir)
     expected = [
-        (*source, key, kind, len(times), min(times), max(times), REGISTRY.get(source) and key in REGISTRY[source].properties)
+        (
+            *source,
+            key,
+            kind,
+            len(times),
+            min(times),
+            max(times),
+            REGISTRY.get(source) and key in REGISTRY[source].properties,
+        )
         for (source, key, kind), times in seen.items()
     ]
     assert_same(result, [dict(zip(result.columns, row)) for row in expected])
@@ -158,7 +170,9 @@ def test_typed_tables(spark, data_dir, records, name, sources):
     result, expected = QUERIES[name](spark, data_dir), []
     for record in valid(records, *sources):
         product = record["value"].get("properties", {}).get("product_id")
-        row = keyed(record, **typed(record["value"], record["schema"]), product_id=product if type(product) is str else None)
+        row = keyed(
+            record, **typed(record["value"], record["schema"]), product_id=product if type(product) is str else None
+        )
         expected.append({column: row.get(column) for column in result.columns})
     assert_same(result, expected)
 
@@ -192,7 +206,9 @@ def test_stream_delivery_metrics(spark, data_dir, records):
     for record in records:
         if record["schema"] and record["source_name"] in EVENT_SOURCES:
             sent = int(not record["faults"])
-            counts = {"delivered": sent, "rejected": 1 - sent, "delivered_bytes": sent * len(record["payload"].encode())}
+            counts = {
+                "delivered": sent, "rejected": 1 - sent, "delivered_bytes": sent * len(record["payload"].encode())
+            }
             totals[record["source_name"], record["received_at"].date()].update(counts)
     expected = [{"source_name": name, "received_date": day, **counts} for (name, day), counts in totals.items()]
     assert_same(QUERIES["stream_delivery_metrics"](spark, data_dir), expected)

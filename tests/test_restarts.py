@@ -1,6 +1,7 @@
 """Streams that stop, replay their last batch and resume end up as if they had seen everything at once."""
 
 import shutil
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -69,3 +70,14 @@ def test_folder_watcher_takes_each_new_file_once_even_an_empty_one(spark, tmp_pa
     verdicts = uploads.verdict_table(spark, places[1])
     assert sorted(row["target_key"] for row in rows(verdicts.read())) == ["error/x/empty.json", "raw/a.json"]
     assert verdicts.version() == 1 and (tmp_path / "lake/error/x/empty.json").exists()
+
+
+def test_paced_folder_watcher_picks_up_a_later_upload(spark, tmp_path):
+    query = uploads.start_folder_watch(spark, str(tmp_path), str(tmp_path), str(tmp_path / "checkpoint"), "1 second")
+    write_files(tmp_path, {"incoming/late.json": "[]"})
+    (tmp_path / "incoming").rename(tmp_path / "batch")
+    deadline = time.monotonic() + 90
+    while uploads.verdict_table(spark, str(tmp_path)).version() is None and time.monotonic() < deadline:
+        query.awaitTermination(1)
+    query.stop()
+    assert (tmp_path / "raw/late.json").read_text() == "[]"

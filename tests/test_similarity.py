@@ -39,7 +39,9 @@ def test_close_spellings_misses_no_pair_in_one_dense_block(spark):
     texts = sorted({"".join(chance.choices("a🎁", [3, 1], k=chance.randint(1, 22))) for _ in range(260)})
     pairs = combinations_with_replacement(texts, 2)
     expected = [(a, b) for a, b in pairs if 5 * edit_distance(a, b) <= max(len(a), len(b))]
-    found = rows(close_spellings(spark.createDataFrame([("k", text) for text in texts], "k string, text string"), ["k"]))
+    found = rows(
+        close_spellings(spark.createDataFrame([("k", text) for text in texts], "k string, text string"), ["k"])
+    )
     assert sorted(tuple(sorted((row["text_a"], row["text_b"]))) for row in found) == expected
 
 
