@@ -22,6 +22,9 @@ STREET_NOISE = (
     r"|\s(street|st|avenue|ave|road|rd|lane|ln|crescent|cres|drive|dr|boulevard|blvd|court|ct)\b"
 )
 
+# The similarity from which two values count as close.
+CLOSE_FROM = 0.7
+
 # How alike a name and a variant of it are at least, however short the name is.
 VARIANT_SIMILARITY = 0.8
 
@@ -51,7 +54,7 @@ def comparable_rows(crm: DataFrame) -> DataFrame:
 
     Phones also lose their extension, and the country prefix 1 before a ten-digit number.
     """
-    email = blank_to_null(F.lower(F.regexp_replace("email", r"[\s ]+", "")))
+    email = blank_to_null(F.lower(F.regexp_replace("email", r"[\s\p{Z}]+", "")))
     digits = normalize_phone(F.regexp_replace("phone", r"(?i)(x|ext).*", ""))
     return crm.select(
         "user_id",
@@ -108,7 +111,8 @@ def compare_pairs(pairs: DataFrame, accounts: Accounts) -> DataFrame:
     def alike(left: str, right: str) -> Column:
         return (name_similarity if left in NAMES else edit_similarity)(F.col(f"a.{left}"), F.col(f"b.{right}"))
 
-    swapped = F.least(alike(*NAMES), alike(*reversed(NAMES)))
+    crosswise = F.least(alike(*NAMES), alike(*reversed(NAMES)))
+    swapped = F.when(crosswise >= CLOSE_FROM, crosswise)
     similarities = {
         field: F.greatest(
             alike(field, field), F.when(F.array_contains("shared", field), 1.0), *([swapped] if field in NAMES else [])

@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kinloom.learning.comparison import PAIR, comparable_accounts, comparable_rows, compare_pairs
+from kinloom.learning.comparison import CLOSE_FROM, PAIR, comparable_accounts, comparable_rows, compare_pairs
 from kinloom.operators.graph import connected_components
 from kinloom.operators.similarity import close_spellings
 from kinloom.operators.skew import salted_join
@@ -20,7 +20,7 @@ from kinloom.sources.workspace import materialize
 
 COMPARED = ("first_name", "last_name", "mailbox", "phone", "street")
 MISSING, DIFFERENT, CLOSE, EQUAL = range(4)
-CLOSE_FROM = 0.7
+PERSON, HOUSEHOLD, STRANGERS = range(3)
 
 # Where learning starts: the chance that each compared field agrees for one person, a household and strangers.
 INITIAL_AGREEMENT = (
@@ -58,12 +58,15 @@ class LinkageModel:
         agree = np.array(INITIAL_AGREEMENT)
         prior = np.stack([1 - agree, 0.2 * agree, 0.8 * agree], axis=-1)
         shares, chances = np.full(len(agree), 1 / len(agree)), prior
+        first_name = COMPARED.index("first_name")
         for _ in range(iterations):
             joint = shares * np.exp(np.einsum("pfl,cfl->pc", seen, np.log(chances)))
             members = counts[:, None] * joint / joint.sum(axis=1, keepdims=True)
             shares = (members.sum(axis=0) + 1) / (counts.sum() + len(shares))
             chances = np.einsum("pc,pfl->cfl", members, seen) + prior_pairs * prior
             chances /= chances.sum(axis=-1, keepdims=True)
+            # Relatives' first names agree only by chance. Left free, their class would absorb one person's typos.
+            chances[HOUSEHOLD, first_name] = chances[STRANGERS, first_name]
         return cls(shares, chances)
 
     def probability(self) -> Column:
@@ -74,7 +77,7 @@ class LinkageModel:
             for index, chances in enumerate(fields):
                 likelihood *= F.lit([1.0, *chances])[F.col("levels")[index]]
             joint.append(likelihood)
-        return joint[0] / sum(joint)
+        return joint[PERSON] / sum(joint)
 
 
 def candidate_pairs(crm: DataFrame) -> DataFrame:
