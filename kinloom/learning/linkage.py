@@ -88,18 +88,21 @@ def candidate_pairs(crm: DataFrame) -> DataFrame:
     Each account is also paired with its block's lowest, which brings in changed and missing names.
     """
     blocks = F.array(*(F.concat(F.lit(f"{key}:"), key) for key in ("mailbox", "phone", "street", "postal_code")))
-    names = F.array(F.concat_ws(" ", "first_name", "last_name"), F.concat_ws(" ", "last_name", "first_name"))
-    rows = comparable_rows(crm).withColumn("block", F.explode(blocks)).withColumn("text", F.explode(names))
-    rows = materialize(rows.select("block", "text", "user_id").dropna().distinct())
+    # The two names go in alphabetical order, so that it does not matter which was entered as the first.
+    name = F.array_join(F.sort_array(F.array("first_name", "last_name")), " ").alias("text")
+    rows = comparable_rows(crm).select(F.explode(blocks).alias("block"), name, "user_id")
+    rows = materialize(rows.dropna().distinct())
     leaders = materialize(rows.groupBy("block", "text").agg(F.min("user_id").alias("leader")))
     firsts = leaders.groupBy("block").agg(F.min("leader").alias("leader"))
     spellings = (
         close_spellings(leaders, ["block"])
+        .where(F.col("text_a") != F.col("text_b"))
         .join(leaders.toDF("block", "text_a", "user_id"), ["block", "text_a"])
         .join(leaders.toDF("block", "text_b", "leader"), ["block", "text_b"])
     )
     ties = [
-        salted_join(rows, leaders, ["block", "text"], ["user_id"]), salted_join(rows, firsts, ["block"], ["user_id"])
+        salted_join(rows, leaders, ["block", "text"], ["user_id"]),
+        salted_join(rows, firsts, ["block"], ["user_id"]),
     ]
     pairs = union_all([*ties, spellings]).where(F.col("user_id") != F.col("leader"))
     return pairs.select(F.least("user_id", "leader"), F.greatest("user_id", "leader")).toDF(*PAIR).distinct()

@@ -1,8 +1,5 @@
 """Customer segments by k-means on how much accounts order, browse, use the app and respond."""
 
-from concurrent.futures import ThreadPoolExecutor
-
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,6 +7,7 @@ from pyspark.sql import functions as F
 
 from kinloom.analytics.customers import per_account
 from kinloom.operators.activity import is_click, touches
+from kinloom.session import side_by_side
 from kinloom.sources.tables import EVENT_TABLES, load_all
 from kinloom.sources.workspace import materialize, materialize_counted
 
@@ -38,12 +36,10 @@ def learn_centres(points: DataFrame, segments: int, starts: int) -> list[list[fl
     """
     vectors = points.select(array_to_vector(F.array(*_point())).alias("features"), "count")
 
-    @inheritable_thread_target(points.sparkSession)
     def fit(seed: int) -> KMeansModel:
         return KMeans(k=segments, weightCol="count", seed=seed, maxIter=60, tol=1e-3, solver="row").fit(vectors)
 
-    with ThreadPoolExecutor(starts) as pool:
-        best = min(pool.map(fit, range(starts)), key=lambda model: model.summary.trainingCost)
+    best = min(side_by_side(points.sparkSession, fit, range(starts)), key=lambda model: model.summary.trainingCost)
     centres = [centre.tolist() for centre in best.clusterCenters()]
     while True:
         placed = points.select(F.array(*_point()).alias("point"), _nearest(centres).alias("nearest"))

@@ -64,6 +64,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     Where tasks disagree about a node, their choices are linked, and those links are the next, much
     smaller graph. Ranks are drawn afresh by hash in each step, so long chains shrink geometrically.
     A hub's edges are salted over many tasks, and a node has at most one label row per task.
+    Tasks sort their edges, so a retried task makes the same choices as its first attempt.
     """
     edges, size = materialize_counted(edges.select("src", "dst").dropna().distinct())
     steps = []
@@ -75,6 +76,7 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         labels = (
             arcs.repartition(tasks, ranks["src_rank"], salt(hub, ["dst"], salt_count(arcs)))
             .withColumns(ranks)
+            .sortWithinPartitions(*ranks)
             .mapInArrow(_contract, "node string, root string")
             .withColumn("component", F.min_by("root", F.xxhash64("root", F.lit(step))).over(Window.partitionBy("node")))
         )

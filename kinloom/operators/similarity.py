@@ -46,11 +46,12 @@ def close_spellings(texts: DataFrame, block: Sequence[str], characters_per_edit:
     longer = texts.select(*block, F.col("text").alias("text_a"), F.length("text").alias("size"))
     indexed = longer.withColumn("piece", pieces).select(*block, "text_a", signature("text_a", F.lit(0)))
 
-    # A text probes only the lengths that occur in its block, which keeps very long texts cheap.
+    # A text probes only the lengths that other texts of its block have, so most texts probe nothing.
     own = F.length("text_b")
     longest = F.floor(own * characters_per_edit / (characters_per_edit - 1)).cast("int")
     reach = texts.select(*block, F.col("text").alias("text_b")).withColumn("size", F.explode(F.sequence(own, longest)))
-    reach = salted_join(reach, longer.select(*block, "size").distinct(), [*block, "size"], ["text_b"], "left_semi")
+    reach = salted_join(reach, longer.groupBy(*block, "size").count(), [*block, "size"], ["text_b"])
+    reach = reach.where((size > own) | (F.col("count") > 1))
     after = edits - piece
     lowest, highest = F.greatest(-piece, own - size - after), F.least(piece, own - size + after)
     probes = (
@@ -62,10 +63,11 @@ def close_spellings(texts: DataFrame, block: Sequence[str], characters_per_edit:
     a, b = F.col("text_a"), F.col("text_b")
     candidates = (
         salted_join(probes, indexed, [*block, "signature"], ["text_b"], keys_from=indexed)
-        .where((F.length(a) > own) | (a <= b))
+        .where((F.length(a) > own) | (a < b))
         .where(F.levenshtein(a, b) * characters_per_edit <= F.length(a))
     )
-    return candidates.select(*block, a, b).distinct().withColumn("score", edit_similarity(a, b))
+    different = candidates.select(*block, a, b).distinct().withColumn("score", edit_similarity(a, b))
+    return different.union(texts.select(*block, "text", "text", F.lit(1.0)))
 
 
 def trigrams(text: Column | str) -> Column:

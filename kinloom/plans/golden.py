@@ -11,7 +11,7 @@ from kinloom.operators.standardize import standardize_contacts
 from kinloom.sources.keyed_table import KeyedTable
 from kinloom.sources.tables import load_all, union_all
 from kinloom.sources.workspace import new_folder
-from kinloom.sources.zones import scan_parquet, write_zone
+from kinloom.sources.zones import scan_parquet, write_zone, write_zones
 
 # The columns of each input that golden records are built from.
 MATCH_COLUMNS = {
@@ -23,8 +23,11 @@ MATCH_COLUMNS = {
 
 def write_golden(crm: DataFrame, clicks: DataFrame, orders: DataFrame, output: str) -> DataFrame:
     """Replace ``output/golden`` and ``output/unresolved`` from cleaned inputs; return the golden table."""
-    write_zone(golden.unresolved_rows(crm, clicks), f"{output}/unresolved")
-    return write_zone(golden.golden_records(crm, clicks, orders), f"{output}/golden")
+    zones = {
+        f"{output}/golden": golden.golden_records(crm, clicks, orders),
+        f"{output}/unresolved": golden.unresolved_rows(crm, clicks),
+    }
+    return write_zones(crm.sparkSession, zones)[0]
 
 
 def build_enriched(
@@ -32,7 +35,8 @@ def build_enriched(
 ) -> DataFrame:
     """Clean, match and enrich in turn, storing each stage under ``output``."""
     inputs = {"crm": crm, "clickstream": clicks, "orders": orders}
-    cleaned = [write_zone(standardize_contacts(rows), f"{output}/clean/{name}") for name, rows in inputs.items()]
+    zones = {f"{output}/clean/{name}": standardize_contacts(rows) for name, rows in inputs.items()}
+    cleaned = write_zones(crm.sparkSession, zones)
     return write_zone(golden.flag_high_value(write_golden(*cleaned, output), more_than), f"{output}/enriched")
 
 

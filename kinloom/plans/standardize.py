@@ -13,6 +13,7 @@ from kinloom.operators import standardize
 from kinloom.operators.schemas import ADDRESS, CRM_PROFILE, REGISTRY
 from kinloom.plans.intake import inbound_files
 from kinloom.plans.validation import inbound_records
+from kinloom.session import side_by_side
 from kinloom.sources.json_records import CORRUPT, guard_corrupt, scan_json_lines, type_lines
 from kinloom.sources.objects import read_objects
 from kinloom.sources.tables import RUN_DATE, SOURCE_ZONES, load, union_all
@@ -67,6 +68,7 @@ def run_standardize_contacts(spark: SparkSession, path: str, output: str, source
 
 
 def write_source_zones(
+    spark: SparkSession,
     sources: Mapping[str, DataFrame],
     root: str,
     run_date: date,
@@ -74,15 +76,12 @@ def write_source_zones(
     files: int | None = None,
 ) -> dict[str, DataFrame]:
     """Replace each source's zone with its rows, match key and lineage; a prefix registers catalog tables."""
-    return {
-        zone: write_zone(
-            standardize.stamp_lineage(standardize.ensure_match_key(rows), zone, run_date),
-            f"{root}/standardized/{zone}",
-            files=files,
-            table=table_prefix and table_prefix + zone,
-        )
-        for zone, rows in sources.items()
-    }
+
+    def write(zone: str) -> DataFrame:
+        rows = standardize.stamp_lineage(standardize.ensure_match_key(sources[zone]), zone, run_date)
+        return write_zone(rows, f"{root}/standardized/{zone}", files=files, table=table_prefix and table_prefix + zone)
+
+    return dict(zip(sources, side_by_side(spark, write, sources)))
 
 
 def run_source_zone(
@@ -95,7 +94,7 @@ def run_source_zone(
     files: int | None = None,
 ) -> DataFrame:
     """Build the orders, marketing or clickstream zone from a Parquet table and register it."""
-    return write_source_zones({zone: scan_parquet(spark, path)}, root, run_date, table_prefix, files)[zone]
+    return write_source_zones(spark, {zone: scan_parquet(spark, path)}, root, run_date, table_prefix, files)[zone]
 
 
 def source_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -121,7 +120,7 @@ def build_source_zones(spark: SparkSession, data_dir: str, run_date: date = RUN_
     """Build the three source zones and tally their rows and match keys per day of activity."""
     root = new_folder(spark, "lake")
     prefix = root.rsplit("/", 1)[-1].replace("-", "_") + "_"
-    zones = write_source_zones(source_tables(spark, data_dir), root, run_date, prefix)
+    zones = write_source_zones(spark, source_tables(spark, data_dir), root, run_date, prefix)
     dated = union_all(
         rows.select(
             "source_system",

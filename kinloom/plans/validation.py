@@ -45,12 +45,13 @@ def sort_records(records: DataFrame, output: str, registry: Registry = REGISTRY,
 def load_typed(records: DataFrame, root: str, registry: Registry = REGISTRY) -> dict[tuple[str, str], DataFrame]:
     """Validate records, quarantine the invalid ones and write one typed table per source and version."""
     filed = sort_records(records, f"{root}/checked", registry).where(F.col("outcome") == "valid")
-    tables = {}
+    zones = {}
     for (source, version), schema in registry.items():
         valid = filed.where((F.col("source") == source) & (F.col("source_version") == version))
-        typed = validation.parse_records(valid, schema, keep=("record_id", "source_name"))
-        tables[source, version] = write_zone(typed, f"{root}/typed/{source}/{version}")
-    return tables
+        zones[f"{root}/typed/{source}/{version}"] = validation.parse_records(
+            valid, schema, ("record_id", "source_name")
+        )
+    return dict(zip(registry, write_zones(records.sparkSession, zones)))
 
 
 def run_validate(

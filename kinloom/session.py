@@ -1,5 +1,9 @@
 """Session defaults for the command line and tests. The library also runs on any existing session."""
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 DEFAULTS = {
@@ -20,3 +24,10 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
+    """Run an action for each argument as concurrent Spark jobs, so that none waits for another's last tasks."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action), argument) for argument in arguments]
+        return [job.result() for job in running]

@@ -7,6 +7,7 @@ neither, so executors list, read and write the files through Arrow's file system
 import posixpath
 import sys
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -24,10 +25,18 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BYTES_PER_BATCH = 32 << 20
 
+# The success markers and checksums that Hadoop leaves beside the files that it writes.
+_BOOKKEEPING = r"(^|/)(_SUCCESS|\.[^/]+\.crc)$"
+
+
+def _arrow_uri(spark: SparkSession, path: str) -> str:
+    scheme, rest = qualified(spark, path).split(":", 1)
+    return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
+
 
 def list_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The ``object_key`` (relative to ``root``) and ``size`` of every file below a folder, level by level."""
-    uri = qualified(spark, root)
+    uri = _arrow_uri(spark, root)
     schema = pa.schema([("object_key", pa.string()), ("size", pa.int64()), ("is_file", pa.bool_())])
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -44,14 +53,14 @@ def list_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
         levels.append(materialize(folders.mapInArrow(children, "object_key string, size bigint, is_file boolean")))
         folders = levels[-1].where(~F.col("is_file"))
         if folders.isEmpty():
-            return union_all(levels).where("is_file").drop("is_file")
+            return union_all(levels).where(F.col("is_file") & ~F.col("object_key").rlike(_BOOKKEEPING)).drop("is_file")
         folders = folders.repartition(shuffle_partitions(spark), "object_key")
 
 
 def fetch_objects(keys: DataFrame, root: str) -> DataFrame:
     """The ``body`` of each ``object_key``, as bytes."""
     spark = keys.sparkSession
-    uri = qualified(spark, root)
+    uri = _arrow_uri(spark, root)
     schema = pa.schema([("object_key", pa.string()), ("body", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +97,7 @@ def put_objects(files: DataFrame, root: str, key_column: str = "target_key") ->
 
     Rows with a null key write nothing. A retried task writes the same bytes to the same keys.
     """
-    uri = qualified(files.sparkSession, root)
+    uri = _arrow_uri(files.sparkSession, root)
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)

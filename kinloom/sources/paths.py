@@ -30,6 +30,6 @@ def complete_folders(spark: SparkSession, path: str) -> list[str]:
 
 
 def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, so that it means the same on every machine."""
+    """The path with its scheme and from the root, so that it means the same on every machine."""
     file_system, target = _resolve(spark, path)
-    return file_system.makeQualified(target).toUri().toASCIIString()
+    return file_system.makeQualified(target).toString()

@@ -1,12 +1,13 @@
 """Parquet zones of the lake."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from kinloom.session import side_by_side
 from kinloom.sources.paths import exists, qualified
 
 log = logging.getLogger(__name__)
@@ -47,3 +48,8 @@ def write_zone(
     writer.save(path)
     stored = spark.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns) if partition_by else stored
+
+
+def write_zones(spark: SparkSession, zones: Mapping[str, DataFrame]) -> list[DataFrame]:
+    """Replace several independent zones at once, given by path, and return them as read back."""
+    return side_by_side(spark, lambda path: write_zone(zones[path], path), zones)

@@ -33,11 +33,14 @@ def start_with_disk_state(
         spark.conf.unset(STATE_STORE_SETTING)
 
 
-def upserts(stream: DataFrame, table: KeyedTable, reduce: Callable[[DataFrame], DataFrame] | None = None):
-    """A writer that upserts each batch, reduced to one row per key. Version 0 is left for an initial load."""
+def upserts(stream: DataFrame, table: KeyedTable, reduce: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """A writer that upserts each batch, reduced to one row per key.
+
+    Versions follow batch numbers, so a table belongs to one checkpoint. Version 0 is left for an initial load.
+    """
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(reduce(batch) if reduce else batch, batch_id + 1)
+        table.upsert(reduce(batch), batch_id + 1)
 
     return stream.writeStream.foreachBatch(upsert)
 

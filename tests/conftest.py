@@ -5,6 +5,8 @@ import pytest
 from kinloom.session import build_session
 from tests.awkward_tables import write_awkward_tables
 
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -12,7 +14,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={home}",
+        # Test queries are too short to repay the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": f"{QUICK_JVM} -Dderby.system.home={home}",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(home / "checkpoints"),
         "spark.sql.warehouse.dir": str(home / "warehouse"),

@@ -129,10 +129,11 @@ def test_schemas_load_from_a_folder(spark, awkward_dir, tmp_path):
 
 
 def test_source_zone_is_a_catalog_table_in_the_asked_number_of_files(spark, awkward_dir, tmp_path):
+    root = tmp_path / "the lake"
     for _ in range(2):
-        standardize.run_source_zone(spark, f"{awkward_dir}/shop_orders.parquet", "orders", str(tmp_path), DAY, files=3)
+        standardize.run_source_zone(spark, f"{awkward_dir}/shop_orders.parquet", "orders", str(root), DAY, files=3)
     zone, orders = spark.table("standardized_orders"), load(spark, awkward_dir, "shop_orders")
-    assert (zone.count(), len(zone.inputFiles())) == (orders.count(), 3)
+    assert (zone.count(), len(list(root.glob("standardized/orders/part-*")))) == (orders.count(), 3)
     assert set(orders.dtypes) < set(zone.dtypes)
 
 
