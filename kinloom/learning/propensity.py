@@ -6,7 +6,7 @@ from the activity before an earlier day what happened between that day and the c
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinloom.functions.times import utc_date
@@ -61,7 +61,7 @@ def _history(days: DataFrame, cutoff: date, until: date) -> tuple[date, date]:
 
 
 def _with_order_count(users: DataFrame, orders: DataFrame, start: date, end: date) -> DataFrame:
-    day: Column = utc_date("order_date")
+    day = utc_date("order_date")
     placed = orders.where((day >= F.lit(start)) & (day < F.lit(end)))
     counts = placed.groupBy("user_id").agg(F.count_distinct("order_id").alias("order_count"))
     return users.join(counts, "user_id", "left").fillna({"order_count": 0})

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinloom.functions.text import blank_to_null, email_key, nulls_last, phone_key
-from kinloom.operators.skew import salted_join
+from kinloom.operators.skew import balanced_outer_join, salted_join
 from kinloom.operators.standardize import ensure_columns
 from kinloom.sources.tables import union_all
 
@@ -37,26 +37,13 @@ def identify(rows: DataFrame) -> DataFrame:
 
 
 def stitch_contacts(crm: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Full outer join of CRM rows and web events on email, with each pair's contact and identity.
-
-    Spark cannot split a hot key of a full outer join. It is therefore built from a salted left
-    join, the CRM rows that no event matches, and the rows without an email, which skip the shuffle.
-    """
+    """Full outer join of CRM rows and web events on email, with each pair's contact and identity."""
     email = F.col("email")
     accounts = identify(crm).select(
         email, email.alias("crm_email"), F.col("phone").alias("crm_phone"), F.col("user_id").alias("crm_user_id")
     )
     visits = identify(clicks).select(email, email.alias("web_email"), F.col("phone").alias("web_phone"), "event_id")
-    keyed_accounts, keyed_visits = accounts.where(email.isNotNull()), visits.where(email.isNotNull())
-    visited = keyed_visits.select("email").distinct()
-    stitched = union_all(
-        [
-            salted_join(keyed_visits, keyed_accounts, ["email"], ["event_id"], "left"),
-            salted_join(keyed_accounts, visited, ["email"], ["crm_user_id"], "left_anti"),
-            visits.where(email.isNull()),
-            accounts.where(email.isNull()),
-        ]
-    )
+    stitched = balanced_outer_join(accounts, visits, "email")
     resolved = fill_missing(primary_identity(preferred_contact(stitched)), {"match_phone": ""})
     return resolved.select("crm_user_id", "event_id", "match_email", "match_phone", "primary_id")
 

@@ -6,9 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kinloom.session import shuffle_partitions
+from kinloom.sources.workspace import materialize
 
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
+MIN_HOT_PAIRS = 100
 
 
 def is_frequent(df: DataFrame, keys: Sequence[str], one_in: int) -> Column:
@@ -57,3 +59,41 @@ def salted_join(
     hot, salts = is_hot_key(facts if keys_from is None else keys_from, keys), salt_count(facts)
     dealt = facts.withColumn("_salt", salt(hot, spread_by, salts))
     return dealt.join(lookup.withColumn("_salt", every_salt(hot, salts)), [*keys, "_salt"], how).drop("_salt")
+
+
+def balanced_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Full outer join for keys that may be hot on either side, which Spark cannot split by itself.
+
+    For the keys that cause the most work, the larger side is salted and the smaller copied. A copy
+    that meets no partner is dropped, since its row has partners under other salts. The broadcast
+    list of those keys has at most ``MAX_HOT_KEYS`` rows. Rows with a null key skip the join.
+    """
+    sides = left.select(key, F.lit(True).alias("is_left")).union(right.select(key, F.lit(False)))
+    on_left, on_right = F.count_if("is_left"), F.count_if(~F.col("is_left"))
+    heaviest = materialize(
+        sides.dropna()
+        .groupBy(key)
+        .agg(((on_left + 1.0) * (on_right + 1.0)).alias("work"), (on_left >= on_right).alias("left_is_larger"))
+        .where(F.col("work") >= MIN_HOT_PAIRS)
+        .orderBy(F.desc("work"))
+        .limit(MAX_HOT_KEYS)
+        .drop("work")
+    )
+    salts = salt_count(left)
+
+    def dealt(rows: DataFrame, is_left: bool, marker: str) -> DataFrame:
+        larger = F.col("left_is_larger") == is_left
+        choices = F.when(~larger, F.sequence(F.lit(0), F.lit(salts - 1)))
+        return (
+            rows.dropna(subset=[key])
+            .join(F.broadcast(heaviest), key, "left")
+            .withColumn("_salt", F.explode(choices.otherwise(F.array(salt(larger, rows.columns, salts)))))
+            .select(*rows.columns, "_salt", larger.eqNullSafe(False).alias(marker))
+        )
+
+    joined = dealt(left, True, "_left_copy").join(dealt(right, False, "_right_copy"), [key, "_salt"], "full")
+    is_pair = F.isnotnull("_left_copy") & F.isnotnull("_right_copy")
+    result = joined.where(is_pair | ~F.coalesce("_left_copy", "_right_copy")).drop("_salt", "_left_copy", "_right_copy")
+    for rows in (left, right):
+        result = result.unionByName(rows.where(F.isnull(key)), allowMissingColumns=True)
+    return result

@@ -112,6 +112,13 @@ def fold_increment(crm: DataFrame, clicks: DataFrame, orders: DataFrame, root: s
     return records.upsert(changed, increment)
 
 
+def run_fold_increment(
+    spark: SparkSession, crm: str, clickstream: str, orders: str, root: str, increment: int
+) -> DataFrame:
+    """Fold three Parquet tables of newly arrived rows into the stored golden records, as a numbered increment."""
+    return fold_increment(*(scan_parquet(spark, path) for path in (crm, clickstream, orders)), root, increment)
+
+
 def _match_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     tables = load_all(spark, data_dir, *MATCH_COLUMNS)
     return [table.select(*columns) for table, columns in zip(tables, MATCH_COLUMNS.values())]

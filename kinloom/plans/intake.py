@@ -11,7 +11,7 @@ from kinloom.sources.json_records import CorruptInput
 from kinloom.sources.objects import put_objects, read_objects
 from kinloom.sources.tables import load
 from kinloom.sources.workspace import materialize, new_folder, observed
-from kinloom.sources.zones import write_zone
+from kinloom.sources.zones import scan_parquet, write_zone
 
 log = logging.getLogger(__name__)
 
@@ -53,6 +53,11 @@ def land_feed(responses: DataFrame, root: str) -> DataFrame:
     return materialize(put_objects(named, root, "file_key").drop("file_key"))
 
 
+def run_land_feed(spark: SparkSession, responses: str, root: str, report: str) -> DataFrame:
+    """Land a Parquet table of fetched feed responses, and write the report of what landed."""
+    return write_zone(land_feed(scan_parquet(spark, responses), root), report)
+
+
 def write_documents(files: DataFrame, output: str) -> DataFrame:
     """Store every record of the files, and the keys of unreadable files in the ``layout=unreadable`` part."""
     seen = Observation()

@@ -1,5 +1,6 @@
 """The platform's input tables: one Parquet file or folder per table, side by side in a data folder."""
 
+from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
@@ -40,6 +41,6 @@ def load_stream(spark: SparkSession, data_dir: str, name: str, spread_by: Column
     return _spread(stream, f"{data_dir}/{name}.parquet", spread_by)
 
 
-def union_all(frames) -> DataFrame:
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, aligned by column name; a column that a frame lacks is null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -4,7 +4,7 @@ Events count however late they come, so none of these jobs sets a watermark. Sta
 the input lives in RocksDB or in the output table itself, never on the heap.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -43,7 +43,7 @@ def start_hourly_activity(events: DataFrame, output: str, checkpoint: str, pace:
     return start(aggregate_upserts(counts, hourly_table(events.sparkSession, output)), checkpoint, pace)
 
 
-def _span_totals():
+def _span_totals() -> tuple[Column, ...]:
     return (
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),

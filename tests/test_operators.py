@@ -11,7 +11,7 @@ from kinloom.functions import text
 from kinloom.operators import golden, identity, serving, standardize, validation
 from kinloom.operators.ordering import number_rows
 from kinloom.operators.schemas import Schema
-from kinloom.operators.skew import salted_join
+from kinloom.operators.skew import balanced_outer_join, salted_join
 from kinloom.streaming.delivery import stream_validate
 from tests.support import assert_same, rows
 
@@ -73,6 +73,16 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert_same(salted_join(facts, lookup, ["key"], ["id"], how), rows(facts.join(lookup, "key", how)))
 
 
+def test_balanced_outer_join_equals_the_plain_join(spark):
+    def side(name, sizes):
+        keys = [key for key, size in sizes.items() for _ in range(size)]
+        return spark.createDataFrame(list(enumerate(keys)), f"{name} long, key string")
+
+    left = side("a", {"hot left": 60, "hot right": 2, "both": 12, "only left": 120, "rare": 1, None: 3})
+    right = side("b", {"hot left": 1, "hot right": 50, "both": 12, "only right": 120, "other": 1, None: 2})
+    assert_same(balanced_outer_join(left, right, "key"), rows(left.join(right, "key", "full")))
+
+
 def test_profiles_sharing_an_email_each_match_a_source_once(spark):
     customers = spark.createDataFrame(
         [(1, "a@x.y"), (2, "a@x.y"), (3, None)], "profile_id long, email_normalized string"
