@@ -13,6 +13,11 @@ from kinloom.sources.workspace import observed
 
 # Sketches of 2**14 entries have a standard error of about 0.8%.
 SKETCH_BITS = 14
+OVERLAP_BITS = 16
+
+# Overlap sketches are large, so those of the tasks are merged in two levels rather than all by one task.
+MERGE_BRANCHES = 256
+
 QUANTILES = {"p50_lag_us": 0.5, "p95_lag_us": 0.95, "p99_lag_us": 0.99}
 QUANTILE_ACCURACY = 2_000
 
@@ -47,7 +52,12 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         load(spark, data_dir, table).where(F.isnotnull("user_id")).select(F.xxhash64("user_id").alias(source))
         for source, table in tables.items()
     )
-    sketches = users.agg(*(F.theta_sketch_agg(source, SKETCH_BITS + 2).alias(source) for source in tables))
+    sketches = (
+        users.withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES)
+        .groupBy("branch")
+        .agg(*(F.theta_sketch_agg(source, OVERLAP_BITS).alias(source) for source in tables))
+        .agg(*(F.theta_union_agg(source, OVERLAP_BITS).alias(source) for source in tables))
+    )
 
     def overlap(a: str, b: str) -> Column:
         in_a, in_b = F.theta_sketch_estimate(a), F.theta_sketch_estimate(b)
@@ -56,7 +66,7 @@ def approx_source_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
             F.lit(b).alias("source_b"),
             in_a.alias("users_a"),
             in_b.alias("users_b"),
-            F.theta_sketch_estimate(F.theta_union(a, b, SKETCH_BITS + 2)).alias("users_either"),
+            F.theta_sketch_estimate(F.theta_union(a, b, OVERLAP_BITS)).alias("users_either"),
             F.least(F.theta_sketch_estimate(F.theta_intersection(a, b)), in_a, in_b).alias("users_both"),
         )
 

@@ -17,9 +17,12 @@ def is_frequent(df: DataFrame, keys: Sequence[str], one_in: int) -> Column:
     """A predicate that holds for every key with more than one in ``one_in`` rows, and for a few others.
 
     One pass with a fixed-size frequent-items sketch finds them, so at most ``one_in`` hashes enter the plan.
+    Input splits are grouped first, so the number of sketches to merge follows the cluster and not the table.
     """
+    spark = df.sparkSession
+    sketches = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    found = df.select(F.expr(digest).alias("digest")).freqItems(["digest"], 1 / one_in).first()[0]
+    found = df.select(F.expr(digest).alias("digest")).coalesce(sketches).freqItems(["digest"], 1 / one_in).first()[0]
     return F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in found)})") if found else F.lit(False)
 
 
@@ -56,6 +59,8 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A salted join cannot keep unmatched lookup rows: {how}")
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"Equal keys must hash alike, so {list(keys)} need the same types on both sides")
     hot, salts = is_hot_key(facts if keys_from is None else keys_from, keys), salt_count(facts)
     dealt = facts.withColumn("_salt", salt(hot, spread_by, salts))
     return dealt.join(lookup.withColumn("_salt", every_salt(hot, salts)), [*keys, "_salt"], how).drop("_salt")

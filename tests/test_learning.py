@@ -32,6 +32,13 @@ def activity(data_dir):
     return times
 
 
+def history_only(data_dir, cutoff, folder):
+    for source, column in ACTIVITY_TIMES.items():
+        history = pq.read_table(f"{data_dir}/{source}.parquet").filter(pc.field(column) < cutoff)
+        pq.write_table(history, folder / f"{source}.parquet")
+    return str(folder)
+
+
 def test_churn_outcomes(spark, data_dir):
     expected = [
         {"user_id": user, "last_active_at": max(past), "churned": not any(MAY <= time < JULY for time, _ in times)}
@@ -67,10 +74,7 @@ def test_high_value_outcomes(spark, data_dir):
 def test_scores_predict_a_future_that_they_cannot_see(spark, sample_dir, tmp_path, name, cutoff, score, outcome, floor):
     found = rows(QUERIES[name](spark, sample_dir))
     assert area_under_curve([row[score] for row in found], [row[outcome] for row in found]) >= floor
-    for source, column in ACTIVITY_TIMES.items():
-        history = pq.read_table(f"{sample_dir}/{source}.parquet").filter(pc.field(column) < cutoff)
-        pq.write_table(history, tmp_path / f"{source}.parquet")
-    blind = QUERIES[name](spark, str(tmp_path)).select("user_id", score)
+    blind = QUERIES[name](spark, history_only(sample_dir, cutoff, tmp_path)).select("user_id", score)
     assert_same(blind, [{"user_id": row["user_id"], score: row[score]} for row in found])
 
 
@@ -191,6 +195,11 @@ def test_recommendations_beat_the_most_popular_products(spark, sample_dir):
     assert hits > plain
 
 
+def test_recommendations_depend_on_history_alone(spark, sample_dir, tmp_path):
+    blind = QUERIES["recommend_products"](spark, history_only(sample_dir, MAY, tmp_path))
+    assert_same(blind, rows(QUERIES["recommend_products"](spark, sample_dir)))
+
+
 def test_a_catalog_scored_in_shards_gives_the_same_offers(spark, awkward_dir):
     history = recommend.interactions(*load_all(spark, awkward_dir, *ACTIVITY_TIMES), MAY.date())
     assert_same(recommend.recommend(history, products_per_shard=6), rows(recommend.recommend(history)))

@@ -73,6 +73,11 @@ def test_salted_join_equals_the_plain_join(spark, how):
     assert_same(salted_join(facts, lookup, ["key"], ["id"], how), rows(facts.join(lookup, "key", how)))
 
 
+def test_salted_join_refuses_keys_that_would_hash_differently(spark):
+    with pytest.raises(TypeError):
+        salted_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"], ["id"])
+
+
 def test_balanced_outer_join_equals_the_plain_join(spark):
     def side(name, sizes):
         keys = [key for key, size in sizes.items() for _ in range(size)]
