@@ -29,14 +29,15 @@ _BYTES_PER_BATCH = 32 << 20
 _BOOKKEEPING = r"(^|/)(_SUCCESS|\.[^/]+\.crc)$"
 
 
-def _arrow_uri(spark: SparkSession, path: str) -> str:
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """A Spark path as the URI by which Arrow's file systems reach it from any machine."""
     scheme, rest = qualified(spark, path).split(":", 1)
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
 
 def list_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
     """The ``object_key`` (relative to ``root``) and ``size`` of every file below a folder, level by level."""
-    uri = _arrow_uri(spark, root)
+    uri = arrow_uri(spark, root)
     schema = pa.schema([("object_key", pa.string()), ("size", pa.int64()), ("is_file", pa.bool_())])
 
     def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -60,7 +61,7 @@ def list_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
 def fetch_objects(keys: DataFrame, root: str) -> DataFrame:
     """The ``body`` of each ``object_key``, as bytes."""
     spark = keys.sparkSession
-    uri = _arrow_uri(spark, root)
+    uri = arrow_uri(spark, root)
     schema = pa.schema([("object_key", pa.string()), ("body", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +98,7 @@ def put_objects(files: DataFrame, root: str, key_column: str = "target_key") ->
 
     Rows with a null key write nothing. A retried task writes the same bytes to the same keys.
     """
-    uri = _arrow_uri(files.sparkSession, root)
+    uri = arrow_uri(files.sparkSession, root)
 
     def put(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
