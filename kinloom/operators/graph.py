@@ -28,6 +28,16 @@ def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return encoded.dictionary, *np.split(encoded.indices.to_numpy(), 2)
 
 
+def lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """For each of ``size`` numbered nodes inside one task, the lowest number that the edges connect it to."""
+    root = np.arange(size)
+    while (root[src] != root[dst]).any():
+        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def _roots(edges: pa.Table) -> list[pa.RecordBatch]:
     """Give each node of some edges the lowest-ranked node that those edges connect it to."""
     nodes, src, dst = _numbered(edges)
@@ -35,11 +45,7 @@ def _roots(edges: pa.Table) -> list[pa.RecordBatch]:
     rank[src], rank[dst] = edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()
     by_rank = np.argsort(rank, kind="stable")
     place = np.argsort(by_rank)
-    src, dst, root = place[src], place[dst], np.arange(len(nodes))
-    while (root[src] != root[dst]).any():
-        np.minimum.at(root, np.maximum(root[src], root[dst]), np.minimum(root[src], root[dst]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = lowest_connected(len(nodes), place[src], place[dst])
     labels = pa.table({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
     return labels.cast(pa.schema([("node", pa.string()), ("root", pa.string())])).to_batches(65_536)
 
