@@ -1,7 +1,11 @@
 """Markov attribution: what each campaign is worth, by the conversions lost when it is taken away."""
 
+import sys
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,11 +13,13 @@ from kinloom.functions.times import HOUR, time_slot
 from kinloom.operators.activity import is_click
 from kinloom.operators.ordering import sequence_rows
 from kinloom.operators.skew import is_hot_key, salted_join
+from kinloom.session import shuffle_partitions
 from kinloom.sources.tables import load_all
 from kinloom.sources.workspace import materialize
 
-# Up to this many campaigns, the chain is a matrix of at most 8 MB and is solved directly.
-DIRECT_CAMPAIGNS = 1_000
+# Executors receive these helpers with the task and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TOLERANCE = 1e-13
 
 
@@ -40,62 +46,53 @@ def journey_steps(marketing: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _solve_directly(steps: DataFrame) -> DataFrame:
-    counts = steps.toPandas()
-    campaigns = pd.Index(sorted(set(counts.campaign_id)))
-    totals = counts.groupby("campaign_id")[["steps", "conversions"]].sum().reindex(campaigns)
-    moves = counts.dropna(subset="next_campaign")
-    chances = np.zeros((len(campaigns), len(campaigns)))
-    chances[campaigns.get_indexer(moves.campaign_id), campaigns.get_indexer(moves.next_campaign)] = moves.steps
-    visits = np.linalg.inv(np.eye(len(campaigns)) - chances / totals.steps.to_numpy(float)[:, None])
-    converts = visits @ (totals.conversions / totals.steps).to_numpy(float)
-    solved = pd.DataFrame({"campaign_id": campaigns, "returns": np.diag(visits), "converts": converts})
-    return steps.sparkSession.createDataFrame(solved, "campaign_id string, returns double, converts double")
-
-
-def _solve_by_joins(steps: DataFrame, campaigns: DataFrame) -> DataFrame:
-    """Sum the powers of the transition matrix by repeated squaring, doubling the path length each time."""
-
-    def summed(entries: DataFrame) -> DataFrame:
-        return materialize(entries.groupBy("row", "column").agg(F.sum("value").alias("value")))
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        joined = salted_join(left.toDF("row", "via", "left"), right.toDF("via", "column", "right"), ["via"], ["row"])
-        return joined.select("row", "column", (F.col("left") * F.col("right")).alias("value"))
-
-    moves = steps.dropna().join(campaigns.select("campaign_id", "touch_count"), "campaign_id")
-    power = moves.select("campaign_id", "next_campaign", F.col("steps") / F.col("touch_count"))
-    power = materialize(power.toDF("row", "column", "value"))
-    visits = campaigns.select("campaign_id", "campaign_id", F.lit(1.0)).toDF("row", "column", "value")
-    while (power.agg(F.sum("value")).first()[0] or 0) > TOLERANCE:
-        visits, power = summed(visits.union(product(power, visits))), summed(product(power, power))
-    exits = campaigns.select(F.col("campaign_id").alias("column"), F.expr("conversions / touch_count AS exit"))
-    return (
-        visits.join(exits, "column")
-        .groupBy(F.col("row").alias("campaign_id"))
-        .agg(
-            F.sum(F.when(F.col("row") == F.col("column"), F.col("value"))).alias("returns"),
-            F.sum(F.col("value") * F.col("exit")).alias("converts"),
-        )
-    )
+def _solve_share(steps: pa.Table) -> pa.Table:
+    """For the campaigns marked ``is_own``: a walk's expected visits there and its chance to convert, once there."""
+    campaigns = pc.unique(steps["campaign_id"])
 
+    def places(ids: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(ids, campaigns).to_numpy()
 
-def removal_effects(steps: DataFrame, direct_campaigns: int = DIRECT_CAMPAIGNS) -> DataFrame:
+    touches, conversions = (np.bincount(places(steps["campaign_id"]), steps[n]) for n in ("steps", "conversions"))
+    moves = steps.drop_null()
+    here, there = places(moves["campaign_id"]), places(moves["next_campaign"])
+    chances = moves["steps"].to_numpy() / touches[here]
+
+    def expected(reward: np.ndarray) -> np.ndarray:
+        """What a walk from each campaign collects, summed over ever longer paths along the observed moves."""
+        total = reward.astype(float)
+        while reward.max() > TOLERANCE:
+            reward = np.bincount(here, chances * reward[there], len(campaigns))
+            total += reward
+        return total
+
+    own = np.unique(places(steps["campaign_id"].filter(steps["is_own"])))
+    returns = np.array([expected(np.arange(len(campaigns)) == place)[place] for place in own])
+    converts = expected(conversions / touches)[own]
+    return pa.table({"campaign_id": campaigns.take(own), "returns": returns, "converts": converts})
+
+
+def removal_effects(steps: DataFrame) -> DataFrame:
     """The chance of a conversion with all campaigns, and with each one taken away.
 
     Taking a campaign away loses the walks that reach it and would convert from there. A chain fitted
     to whole journeys visits a campaign as often, and converts as often, as they did. So the chance of
-    reaching it is its touches per journey over its expected visits once there, and one solution of
-    the chain serves all campaigns.
+    reaching it is its touches per journey over its expected visits once there.
+
+    Campaigns are dealt to tasks. Each task iterates over its own copy of the counted steps, one row per
+    pair of campaigns that ever followed each other, and builds no matrix.
     """
     steps = materialize(steps)
-    campaigns = steps.groupBy("campaign_id").agg(
-        F.sum("steps").alias("touch_count"), F.sum("conversions").alias("conversions")
+    campaigns = steps.groupBy("campaign_id").agg(F.sum("steps").alias("touch_count"))
+    journeys, conversions = steps.agg(F.sum("firsts"), F.sum("conversions")).first()
+    tasks = shuffle_partitions(steps.sparkSession)
+    solved = (
+        steps.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        .withColumn("is_own", F.pmod(F.hash("campaign_id"), F.lit(tasks)) == F.col("share"))
+        .repartitionById(tasks, "share")
+        .groupBy("share")
+        .applyInArrow(_solve_share, "campaign_id string, returns double, converts double")
     )
-    size, journeys, conversions = steps.agg(
-        F.count_distinct("campaign_id"), F.sum("firsts"), F.sum("conversions")
-    ).first()
-    solved = _solve_directly(steps) if size <= direct_campaigns else _solve_by_joins(steps, campaigns)
     base = F.try_divide(F.lit(conversions), F.lit(journeys))
     lost = F.col("touch_count") / F.lit(journeys) / F.col("returns") * F.col("converts")
     return campaigns.join(solved, "campaign_id").select(

@@ -1,6 +1,7 @@
 """What visitors do on the way to an order: sessions, funnels and carts."""
 
 from datetime import date, timedelta
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from kinloom.functions.text import nulls_last
 from kinloom.functions.times import DAY, MINUTE, midnight, plus_seconds, utc_date
 from kinloom.operators.activity import ordered_products, product_events
 from kinloom.operators.ordering import nearest_facts
-from kinloom.operators.skew import is_hot_key, salted_join
+from kinloom.operators.skew import every_salt, is_hot_key, salt, salted_join, salts_per_key
 from kinloom.sources.tables import RUN_DATE, load, load_all
 from kinloom.sources.workspace import materialize
 
@@ -60,21 +61,19 @@ def backfill_anonymous_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """By day of entry, the sessions that go from product view through cart and checkout to purchase."""
-    web = load(spark, data_dir, "web_events").where(F.isnotnull("event_timestamp"))
+    web = load(spark, data_dir, "web_events").select("session_id", "event_type", "event_timestamp")
+    web = materialize(web.where(F.isnotnull("event_timestamp") & F.col("event_type").isin(*FUNNEL.values())))
+    salts, time = salts_per_key(web, ["session_id"]), F.col("event_timestamp")
 
     def events(step: str) -> DataFrame:
-        return web.where(F.col("event_type") == FUNNEL[step]).select("session_id", "event_timestamp")
-
-    entry, *later_steps = FUNNEL
-    earliest = F.min("event_timestamp").alias("reached_at")
-    sessions = events(entry).groupBy("session_id").agg(earliest).withColumn("entry_date", utc_date("reached_at"))
-    reached = sessions.select("entry_date", F.lit(entry).alias("step"))
-    for step in later_steps:
-        following = salted_join(events(step), sessions, ["session_id"], ["event_timestamp"])
-        in_order = following.where(F.col("event_timestamp") >= F.col("reached_at"))
-        sessions = in_order.groupBy("session_id", "entry_date").agg(earliest)
-        reached = reached.union(sessions.select("entry_date", F.lit(step)))
-    return reached.groupBy("entry_date").agg(*(F.count_if(F.col("step") == step).alias(step) for step in FUNNEL))
+        return web.where(F.col("event_type") == FUNNEL[step]).withColumn("salt", salt(["event_timestamp"], salts))
+
+    sessions = events("viewed").groupBy("session_id").agg(F.min(time).alias("viewed"))
+    for before, step in pairwise(FUNNEL):
+        copies = sessions.withColumn("salt", every_salt(salts))
+        joined = copies.join(events(step), ["session_id", "salt"], "left")
+        sessions = joined.groupBy(*sessions.columns).agg(F.min(F.when(time >= F.col(before), time)).alias(step))
+    return sessions.groupBy(utc_date("viewed").alias("entry_date")).agg(*(F.count(step).alias(step) for step in FUNNEL))
 
 
 def abandoned_carts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:

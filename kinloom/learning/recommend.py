@@ -1,23 +1,25 @@
 """Product recommendations from orders, carts and views, by implicit-feedback matrix factorization."""
 
-from collections.abc import Iterator
 from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kinloom.functions.times import midnight
 from kinloom.operators.activity import ordered_products, product_events
 from kinloom.operators.ordering import weight_before
 from kinloom.operators.skew import salted_join
+from kinloom.session import shuffle_partitions
 from kinloom.sources.tables import load_all, union_all
 from kinloom.sources.workspace import materialize
 
-# One shard of product factors, the most that is ever collected or broadcast at once, is about 14 MB.
+# A task scores one shard of products, about 14 MB of factors, for one group of users.
 PRODUCTS_PER_SHARD = 100_000
+USERS_PER_GROUP = 100_000
+SCORE_UNITS = 1_000_000
 SCORES_PER_STEP = 4_000_000
 PAIRS_PER_BLOCK = 2_000_000
 POPULARITY_WEIGHT = 0.5
@@ -47,32 +49,39 @@ def _indexed(history: DataFrame, key: str, index: str) -> DataFrame:
     )
 
 
-def _best_of_shard(users: DataFrame, shard: DataFrame, first_item: int, top: int) -> DataFrame:
-    """Each user's ``top`` products among a shard of consecutively numbered ones, ordered ones left out."""
-    factors = shard.toArrow().sort_by("item")
-    vectors = factors["features"].combine_chunks().flatten().to_numpy().reshape(len(factors), -1)
-    shared = users.sparkSession.sparkContext.broadcast((vectors.astype(float), factors["bias"].to_numpy()))
-    step = max(SCORES_PER_STEP // len(factors), 1)
+def _best_of_blocks(users: DataFrame, catalog: DataFrame, groups: int, shards: int, top: int) -> DataFrame:
+    """Each user's ``top`` products of each shard, ordered ones left out. Groups and shards meet in a shuffle."""
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        products, bias = shared.value
-        for batch in (whole.slice(start, step) for whole in batches for start in range(0, len(whole), step)):
-            tastes = batch["features"].flatten().to_numpy().reshape(len(batch), -1)
-            scores = np.round(tastes @ products.T + bias, 6)
+    def best(group: pa.Table, shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by("item")
+        items, bias = shard["item"].to_numpy(), shard["bias"].to_numpy()
+        products = np.vstack(shard["features"].to_numpy()).astype(float)
+        found = [pa.record_batch({"user": items[:0], "item": items[:0], "score": bias[:0]})]
+        for batch in group.to_batches(max(SCORES_PER_STEP // len(items), 1)):
+            tastes = batch["features"].flatten().to_numpy().reshape(-1, products.shape[1])
+            units = np.rint((tastes @ products.T + bias) * SCORE_UNITS)
             owners = np.repeat(np.arange(len(batch)), batch["owned"].value_lengths().to_numpy())
-            owned = batch["owned"].flatten().to_numpy() - first_item
-            here = (owned >= 0) & (owned < len(bias))
-            scores[owners[here], owned[here]] = -np.inf
-            kept = min(top, len(bias))
-            items = np.argpartition(-scores, kept - 1, axis=1)[:, :kept]
+            place, home = np.divmod(batch["owned"].flatten().to_numpy(), shards)
+            units[owners[home == items[0]], place[home == items[0]]] = -np.inf
+            kept = min(top, len(items))
+            # Scores are whole units, so a fraction that grows with the item breaks their ties.
+            chosen = np.argpartition(np.arange(len(items)) / len(items) - units, kept - 1, axis=1)[:, :kept]
             columns = {
                 "user": np.repeat(batch["user"].to_numpy(), kept),
-                "item": (items.ravel() + first_item).astype(np.int32),
-                "score": np.take_along_axis(scores, items, axis=1).ravel(),
+                "item": items[chosen.ravel()],
+                "score": np.take_along_axis(units, chosen, axis=1).ravel() / SCORE_UNITS,
             }
-            yield pa.record_batch(columns).filter(np.isfinite(columns["score"]))
+            found.append(pa.record_batch(columns).filter(np.isfinite(columns["score"])))
+        return pa.Table.from_batches(found)
 
-    return users.mapInArrow(best, "user int, item int, score double")
+    def every(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    users = users.withColumn("group", F.col("user") % groups).withColumn("shard", every(shards))
+    catalog = catalog.withColumn("shard", F.col("item") % shards).withColumn("group", every(groups))
+    block = ["group", "shard"]
+    left, right = (side.repartition(groups * shards, *block).groupBy(*block) for side in (users, catalog))
+    return left.cogroup(right).applyInArrow(best, "user int, item int, score double")
 
 
 def recommend(history: DataFrame, top: int = 10, products_per_shard: int = PRODUCTS_PER_SHARD) -> DataFrame:
@@ -91,12 +100,11 @@ def recommend(history: DataFrame, top: int = 10, products_per_shard: int = PRODU
 
     owned = ratings.groupBy("user").agg(F.collect_list(F.when(F.col("ordered"), F.col("item"))).alias("owned"))
     tastes = materialize(model.userFactors.toDF("user", "features").join(owned, "user"))
-    bias = (F.col("partners") * (POPULARITY_WEIGHT / users.count())).alias("bias")
+    user_count = users.count()
+    bias = (F.col("partners") * (POPULARITY_WEIGHT / user_count)).alias("bias")
     catalog = model.itemFactors.toDF("item", "features").join(products.select("item", bias), "item")
-    candidates = union_all(
-        _best_of_shard(tastes, catalog.where(F.col("item").between(first, first + products_per_shard - 1)), first, top)
-        for first in range(0, products.count(), products_per_shard)
-    )
+    groups = max(-(-user_count // USERS_PER_GROUP), shuffle_partitions(history.sparkSession))
+    candidates = _best_of_blocks(tastes, catalog, groups, -(-products.count() // products_per_shard), top)
     position = F.row_number().over(Window.partitionBy("user").orderBy(F.desc("score"), "item"))
     chosen = candidates.withColumn("position", position).where(F.col("position") <= top)
     return chosen.join(users, "user").join(products, "item").select("user_id", "position", "product_id", "score")

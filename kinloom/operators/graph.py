@@ -1,6 +1,9 @@
 """Connected components and distances in identity graphs, for chains of any length and hubs of any size."""
 
+import heapq
+import math
 import sys
+from collections import defaultdict
 from collections.abc import Iterator
 from itertools import count
 
@@ -10,9 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinloom.operators.skew import every_salt, is_hot_key, salt, salt_count, salted_join
+from kinloom.operators.skew import salt, salted_join, salts_per_key
 from kinloom.session import shuffle_partitions
-from kinloom.sources.tables import union_all
 from kinloom.sources.workspace import materialize, materialize_counted
 
 # Executors receive these helpers with the task and need no installed copy of the package.
@@ -63,8 +65,10 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _roots(pa.Table.from_batches(held))
 
 
-def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Label each ``node`` of the text edges ``src``-``dst`` with one ``component``, a node of its own.
+def nested_regions(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Give each ``node`` of the text edges ``src``-``dst`` the connected ``regions`` that hold it, largest first.
+
+    The first is its whole component, and sorting by ``regions`` keeps neighbourhoods together.
 
     In each step, tasks contract the neighbourhoods that they hold onto their lowest-ranked nodes.
     Where tasks disagree about a node, their choices are linked, and those links are the next, much
@@ -77,10 +81,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     for step in count():
         arcs = edges.union(edges.select("dst", "src"))
         tasks = max(-(-2 * size // edges_per_task), 1 if steps else shuffle_partitions(edges.sparkSession))
-        hub = is_hot_key(arcs, ["src"]) if tasks > 1 else F.lit(False)
+        salts = salts_per_key(arcs, ["src"]) if tasks > 1 else F.lit(1)
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")}
         labels = (
-            arcs.repartition(tasks, ranks["src_rank"], salt(hub, ["dst"], salt_count(arcs)))
+            arcs.repartition(tasks, ranks["src_rank"], salt(["dst"], salts))
             .withColumns(ranks)
             .sortWithinPartitions(*ranks)
             .mapInArrow(_contract, "node string, root string")
@@ -93,61 +97,53 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
             break
         edges = labels.where(disputed).select(F.col("root").alias("src"), F.col("component").alias("dst")).distinct()
 
-    final = steps.pop()
+    final = steps.pop().select("node", F.array("component").alias("regions"))
     for earlier in reversed(steps):
-        joined = salted_join(earlier, final.toDF("component", "final"), ["component"], ["node"], "left")
-        final = joined.select("node", F.coalesce("final", "component").alias("component"))
+        joined = salted_join(earlier, final.toDF("component", "regions"), ["component"], ["node"], "left")
+        final = joined.select("node", F.concat(F.coalesce("regions", F.array()), F.array("component")).alias("regions"))
     return materialize(final) if steps else final
 
 
-def _distances_in_task(edges: pa.Table) -> pa.Table:
-    """Breadth-first search from every edge's ``origin`` at once, over whole small components."""
-    nodes, src, dst = _numbered(edges)
-    tails, heads = np.concatenate([src, dst]), np.concatenate([dst, src])
-    heads = heads[np.argsort(tails, kind="stable")]
-    degree = np.bincount(tails, minlength=len(nodes))
-    first = np.cumsum(degree) - degree
-    distance = np.full(len(nodes), -1, np.int32)
-    frontier = np.unique(src[edges["from_origin"].to_numpy()])
-    for level in count():
-        if not frontier.size:
-            return pa.table({"node": nodes.cast(pa.string()), "distance": distance})
-        distance[frontier] = level
-        sizes = degree[frontier]
-        reached = heads[np.repeat(first[frontier] - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())]
-        frontier = np.unique(reached[distance[reached] < 0])
-
-
-def _distances_by_joins(edges: DataFrame) -> DataFrame:
-    """Breadth-first search with one join per level. A new level can only touch the two before it."""
-    arcs = materialize(edges.select("src", "dst").union(edges.select("dst", "src")))
-    hub, salts = is_hot_key(arcs, ["src"]), salt_count(arcs)
-    arcs = arcs.withColumn("salt", salt(hub, ["dst"], salts))
-    copies = every_salt(hub, salts)
-    levels, frontier = [], edges.where("from_origin").select(F.col("src").alias("node")).distinct()
-    while True:
-        frontier, size = materialize_counted(frontier)
-        levels.append(frontier.withColumn("distance", F.lit(len(levels))))
-        if not size:
-            return union_all(levels)
-        leaving = arcs.join(frontier.toDF("src").withColumn("salt", copies), ["src", "salt"], "left_semi")
-        reached = leaving.select(F.col("dst").alias("node")).distinct()
-        frontier = reached.join(union_all(levels[-2:]), "node", "left_anti")
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Label each ``node`` of the text edges ``src``-``dst`` with one ``component``, a node of its own."""
+    return nested_regions(edges, edges_per_task).select("node", F.col("regions")[0].alias("component"))
+
+
+def _search_block(key: tuple, edges: pa.Table, known: pa.Table) -> pa.Table:
+    """Carry the distances that are ``news`` to a block through all of its edges; unreached nodes are infinitely far."""
+    distance = dict(zip(known["node"].to_pylist(), known["distance"].to_pylist()))
+    waiting = sorted((distance[node], node) for node in known["node"].filter(known["news"]).to_pylist())
+    neighbours = defaultdict(list)
+    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist()):
+        neighbours[src].append(dst)
+        neighbours[dst].append(src)
+    distance = dict.fromkeys(neighbours, math.inf) | distance
+    while waiting:
+        so_far, node = heapq.heappop(waiting)
+        for other in neighbours.pop(node, ()):
+            if so_far + 1 < distance[other]:
+                distance[other] = so_far + 1
+                heapq.heappush(waiting, (so_far + 1, other))
+    block = pa.repeat(key[0], len(distance))
+    return pa.table({"block": block, "node": list(distance), "distance": list(distance.values())})
 
 
 def distances(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Each ``node``'s ``distance`` in edges from the ``origin`` of its component.
 
-    Every edge names its component's origin, which must be the ``src`` of some edge. Components are
-    measured first: those of up to ``edges_per_task`` edges are searched inside tasks, many at a
-    time, and larger ones by joins across the cluster.
+    Every edge names that origin, which must be the ``src`` of some edge, and the ``regions`` of its own ``src``.
+    Edges are sorted by those and cut into blocks of bounded size. In each round, tasks search their whole blocks,
+    and then the blocks agree on the nodes that they share. So a chain costs a round per block, not per link.
     """
-    edges, total = materialize_counted(edges.withColumn("from_origin", F.col("src") == F.col("origin")))
-    too_large = edges.groupBy("origin").count().where(F.col("count") > edges_per_task).select("origin")
-    parts = []
-    if total > edges_per_task and not (too_large := materialize(too_large)).isEmpty():
-        parts.append(_distances_by_joins(salted_join(edges, too_large, ["origin"], ["src", "dst"], "left_semi")))
-        edges = salted_join(edges, too_large, ["origin"], ["src", "dst"], "left_anti")
-    groups = max(total // edges_per_task + 1, shuffle_partitions(edges.sparkSession))
-    grouped = edges.withColumn("group", F.pmod(F.xxhash64("origin"), F.lit(groups))).drop("origin").groupBy("group")
-    return union_all([*parts, grouped.applyInArrow(_distances_in_task, "node string, distance int")])
+    edges, total = materialize_counted(edges)
+    blocks = max(-(-total // edges_per_task), shuffle_partitions(edges.sparkSession))
+    ranged = edges.repartitionByRange(blocks, "regions", "src", "dst").drop("regions")
+    edges = materialize(ranged.withColumn("block", F.spark_partition_id()))
+    known = edges.where("src = origin").selectExpr("block", "src AS node", "0D AS distance", "true AS news")
+    shortest, news = F.min("distance").over(Window.partitionBy("node")), total
+    while news:
+        both = edges.select("block", "src", "dst").groupBy("block").cogroup(known.toDF(*known.columns).groupBy("block"))
+        searched = both.applyInArrow(_search_block, "block int, node string, distance double")
+        agreed = searched.select("block", "node", shortest, shortest < F.col("distance")).toDF(*known.columns)
+        known, news = materialize_counted(agreed, F.col("news"))
+    return known.select("node", F.col("distance").cast("int")).distinct()

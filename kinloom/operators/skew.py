@@ -1,10 +1,12 @@
 """Joins that stay balanced when a few keys hold much of a table."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinloom.functions.json_values import constant
 from kinloom.session import shuffle_partitions
 from kinloom.sources.workspace import materialize
 
@@ -13,36 +15,61 @@ MAX_SALTS = 1_024
 MIN_HOT_PAIRS = 100
 
 
-def is_frequent(df: DataFrame, keys: Sequence[str], one_in: int) -> Column:
-    """A predicate that holds for every key with more than one in ``one_in`` rows, and for a few others.
+def _digest(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+
+
+def _frequent_shares(df: DataFrame, keys: Sequence[str], one_in: int) -> dict[int, float]:
+    """The share of the rows, by key hash, of every key with more than one in ``one_in``, and of some just below.
 
-    One pass with a fixed-size frequent-items sketch finds them, so at most ``one_in`` hashes enter the plan.
-    Input splits are grouped first, so the number of sketches to merge follows the cluster and not the table.
+    One pass with a fixed-size frequent-items sketch finds them; its counts are never too low. Input splits
+    are grouped first, so the number of sketches to merge follows the cluster and not the table.
     """
     spark = df.sparkSession
     sketches = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-    digest = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
-    found = df.select(F.expr(digest).alias("digest")).coalesce(sketches).freqItems(["digest"], 1 / one_in).first()[0]
-    return F.expr(f"{digest} IN ({', '.join(f'{value}L' for value in found)})") if found else F.lit(False)
+    digests = df.select(F.expr(_digest(keys)).alias("digest")).coalesce(sketches)
+    total, top = digests.agg(F.count("*"), F.expr(f"approx_top_k(digest, {2 * one_in}, {16 * one_in})")).first()
+    return {digest: count / total for digest, count in top or () if count * one_in >= total}
+
+
+def _is_among(keys: Sequence[str], digests: Collection[int]) -> Column:
+    return F.expr(f"{_digest(keys)} IN ({', '.join(f'{value}L' for value in digests)})") if digests else F.lit(False)
+
+
+def is_frequent(df: DataFrame, keys: Sequence[str], one_in: int) -> Column:
+    """A predicate that holds for every key with more than one in ``one_in`` rows, and for a few others."""
+    return _is_among(keys, _frequent_shares(df, keys, one_in))
+
+
+def _hot_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    return _frequent_shares(df, keys, min(2 * shuffle_partitions(df.sparkSession), MAX_HOT_KEYS))
 
 
 def is_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
     """A predicate that holds for the keys with more than half a task's fair share of the rows."""
-    return is_frequent(df, keys, min(2 * shuffle_partitions(df.sparkSession), MAX_HOT_KEYS))
+    return _is_among(keys, _hot_shares(df, keys))
 
 
 def salt_count(df: DataFrame) -> int:
     return min(4 * shuffle_partitions(df.sparkSession), MAX_SALTS)
 
 
-def salt(hot: Column, spread_by: Sequence[str], salts: int) -> Column:
-    """0 for ordinary keys. It depends only on the row's values, so a retried task repeats it."""
-    return F.when(hot, F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int")).otherwise(0)
+def salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column:
+    """1 for an ordinary key. A hot key gets enough salts to leave each a quarter of a task's fair share."""
+    slices = 4 * shuffle_partitions(df.sparkSession)
+    counts = {digest: math.ceil(share * slices) for digest, share in _hot_shares(df, keys).items()}
+    own = constant(counts, "map<string,int>")[F.expr(_digest(keys)).cast("string")]
+    return F.when(_is_among(keys, counts), own).otherwise(1)
+
+
+def salt(spread_by: Sequence[str], salts: Column) -> Column:
+    """A number below ``salts``. It depends only on the row's values, so a retried task repeats it."""
+    return F.when(salts > 1, F.pmod(F.xxhash64(*spread_by), salts).cast("int")).otherwise(0)
 
 
-def every_salt(hot: Column, salts: int) -> Column:
+def every_salt(salts: Column) -> Column:
     """A generator of all salts that a row's key can have."""
-    return F.explode(F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0)))
+    return F.explode(F.sequence(F.lit(0), salts - 1))
 
 
 def salted_join(
@@ -61,9 +88,9 @@ def salted_join(
         raise ValueError(f"A salted join cannot keep unmatched lookup rows: {how}")
     if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"Equal keys must hash alike, so {list(keys)} need the same types on both sides")
-    hot, salts = is_hot_key(facts if keys_from is None else keys_from, keys), salt_count(facts)
-    dealt = facts.withColumn("_salt", salt(hot, spread_by, salts))
-    return dealt.join(lookup.withColumn("_salt", every_salt(hot, salts)), [*keys, "_salt"], how).drop("_salt")
+    salts = salts_per_key(facts if keys_from is None else keys_from, keys)
+    copies = lookup.withColumn("_salt", every_salt(salts))
+    return facts.withColumn("_salt", salt(spread_by, salts)).join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def balanced_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
@@ -88,11 +115,12 @@ def balanced_outer_join(left: DataFrame, right: DataFrame, key: str) -> DataFram
 
     def dealt(rows: DataFrame, is_left: bool, marker: str) -> DataFrame:
         larger = F.col("left_is_larger") == is_left
-        choices = F.when(~larger, F.sequence(F.lit(0), F.lit(salts - 1)))
+        own = F.array(salt(rows.columns, F.when(larger, salts)))
+        choices = F.when(~larger, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(own)
         return (
             rows.dropna(subset=[key])
             .join(F.broadcast(heaviest), key, "left")
-            .withColumn("_salt", F.explode(choices.otherwise(F.array(salt(larger, rows.columns, salts)))))
+            .withColumn("_salt", F.explode(choices))
             .select(*rows.columns, "_salt", larger.eqNullSafe(False).alias(marker))
         )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kinloom.functions.text import email_key
 from kinloom.operators.activity import HIDDEN_DEVICE
-from kinloom.operators.graph import connected_components, distances
+from kinloom.operators.graph import connected_components, distances, nested_regions
 from kinloom.operators.skew import salted_join
 from kinloom.plans.matching import account_contacts
 from kinloom.sources.tables import load, load_all, union_all
@@ -67,9 +67,9 @@ def identity_graph(
 def merge_profile_ids(crm: DataFrame, profiles: DataFrame) -> DataFrame:
     """Redirect each person's stored ids to their lowest, with the number of links between the two accounts."""
     edges = contact_edges(crm)
-    components = connected_components(edges)
+    components = nested_regions(edges).withColumn("component", F.col("regions")[0])
     stored = profiles.select("profile_id", _node(USER, "user_id").alias("node")).dropna()
-    stored = materialize(salted_join(stored, components, ["node"], ["profile_id"]))
+    stored = materialize(salted_join(stored, components.drop("regions"), ["node"], ["profile_id"]))
     survivors = materialize(
         stored.groupBy("component")
         .agg(
@@ -79,7 +79,8 @@ def merge_profile_ids(crm: DataFrame, profiles: DataFrame) -> DataFrame:
         )
         .where(F.col("ids") > 1)
     )
-    members = salted_join(components, survivors, ["component"], ["node"]).select(F.col("node").alias("src"), "origin")
+    members = salted_join(components, survivors, ["component"], ["node"])
+    members = members.select(F.col("node").alias("src"), "origin", "regions")
     steps = distances(salted_join(edges.distinct(), members, ["src"], ["dst"], keys_from=edges))
     retired = salted_join(stored, survivors, ["component"], ["profile_id"])
     retired = retired.where(F.col("profile_id") != F.col("surviving_id"))

@@ -6,8 +6,8 @@ from itertools import pairwise
 
 import numpy as np
 
-from kinloom.analytics.attribution import journey_steps, removal_effects
-from kinloom.sources.tables import EVENT_TABLES, load_all
+from kinloom.analytics.attribution import removal_effects
+from kinloom.sources.tables import EVENT_TABLES
 from tests.support import QUERIES, assert_same, rows, table
 
 
@@ -115,6 +115,11 @@ def test_markov_attribution(spark, data_dir):
     assert_same(QUERIES["markov_attribution"](spark, data_dir), chain_solved_once_per_campaign(data_dir))
 
 
-def test_markov_attribution_with_too_many_campaigns_for_one_matrix(spark, awkward_dir):
-    steps = journey_steps(*load_all(spark, awkward_dir, "marketing_events", "shop_orders"))
-    assert_same(removal_effects(steps, direct_campaigns=0), chain_solved_once_per_campaign(awkward_dir))
+def test_markov_attribution_with_thousands_of_campaigns(spark):
+    # Every campaign has one journey that converts at once, and one that is lost after going on to the next.
+    steps = spark.range(3000).selectExpr(
+        "string(id) AS campaign_id",
+        "stack(2, string((id + 1) % 3000), 1, 1, 0, NULL, 2, 1, 1) AS (next_campaign, steps, firsts, conversions)",
+    )
+    found = [row["removed_probability"] for row in rows(removal_effects(steps))]
+    assert len(found) == 3000 and np.allclose(found, 0.5 - 0.5 * 1.5 / 3000, rtol=0, atol=1e-12)

@@ -2,10 +2,12 @@
 
 import random
 from collections import defaultdict
+from unittest.mock import patch
 
 import pytest
 
-from kinloom.operators.graph import connected_components, distances
+from kinloom.operators import graph
+from kinloom.operators.graph import connected_components, distances, nested_regions
 from tests.support import QUERIES, assert_same, digits, folded, rows, table
 
 
@@ -93,12 +95,16 @@ def test_components_of_a_graph_far_larger_than_one_task(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, clusters(neighbours(edges))))
 
 
-@pytest.mark.parametrize("edges_per_task", [5, 1000])
-def test_distances_inside_tasks_and_by_joins(spark, edges_per_task):
-    ring = [(f"r{n}", f"r{(n + 1) % 7}", "r0") for n in range(7)] + [("r3", f"leaf{n}", "r0") for n in range(50)]
-    edges = [*ring, ("a", "b", "a"), ("c", "b", "a"), ("z", "z", "z")]
+@pytest.mark.parametrize("edges_per_task", [300, 100_000])
+def test_distances_take_far_fewer_rounds_than_a_chain_has_links(spark, edges_per_task):
+    ring = [(f"r{n}", f"r{(n + 1) % 77}", "r0") for n in range(77)] + [("r3", f"leaf{n}", "r0") for n in range(500)]
+    chain = [(f"c{n * 7919 % 2003}", f"c{(n + 1) * 7919 % 2003}", "c0") for n in range(2000)]
+    edges = [*ring, *chain, ("a", "b", "a"), ("c", "b", "a"), ("z", "z", "z")]
     linked = neighbours(edge[:2] for edge in edges)
-    expected = [{"node": n, "distance": d} for origin in ("r0", "a", "z") for n, d in hops_from(linked, origin).items()]
-    assert_same(
-        distances(spark.createDataFrame(edges, "src string, dst string, origin string"), edges_per_task), expected
-    )
+    origins = {origin for *_, origin in edges}
+    expected = [{"node": n, "distance": d} for origin in origins for n, d in hops_from(linked, origin).items()]
+    edges = spark.createDataFrame(edges, "src string, dst string, origin string")
+    located = edges.join(nested_regions(edges, edges_per_task).withColumnRenamed("node", "src"), "src")
+    with patch.object(graph, "materialize_counted", wraps=graph.materialize_counted) as rounds:
+        assert_same(distances(located, edges_per_task), expected)
+    assert rounds.call_count < 50
