@@ -49,6 +49,10 @@ def name_similarity(a: Column, b: Column) -> Column:
     return F.greatest(edit_similarity(a, b), F.when(long_enough & is_variant, VARIANT_SIMILARITY))
 
 
+def similarity(field: str, a: Column, b: Column) -> Column:
+    return (name_similarity if field in NAMES else edit_similarity)(a, b)
+
+
 def comparable_rows(crm: DataFrame) -> DataFrame:
     """CRM rows with ``FIELDS`` stripped of what people type differently: case, accents, spacing and punctuation.
 
@@ -69,7 +73,11 @@ def comparable_rows(crm: DataFrame) -> DataFrame:
 
 
 def comparable_accounts(crm: DataFrame) -> Accounts:
-    rows = materialize(comparable_rows(crm))
+    return accounts_of(materialize(comparable_rows(crm)))
+
+
+def accounts_of(rows: DataFrame) -> Accounts:
+    """The accounts behind stored ``comparable_rows``."""
     newest = rows.groupBy("user_id").agg(
         F.count("*").alias("exports"), *(newest_known(F.col(field)).alias(field) for field in FIELDS)
     )
@@ -87,13 +95,10 @@ def _ever_shared(paired: DataFrame, history: DataFrame) -> DataFrame:
         F.when(a_is_smaller, F.col(PAIR[0])).otherwise(F.col(PAIR[1])).alias("user_id"),
         F.when(a_is_smaller, F.col(PAIR[1])).otherwise(F.col(PAIR[0])).alias("other"),
     )
-    return (
-        probes.distinct()
-        .join(history, "user_id")
-        .join(history.withColumnRenamed("user_id", "other"), ["other", "field", "value"], "left_semi")
-        .groupBy(*PAIR)
-        .agg(F.collect_set("field").alias("shared"))
-    )
+    values = salted_join(probes.distinct(), history, ["user_id"], ["other"], keys_from=probes)
+    theirs = history.withColumnRenamed("user_id", "other")
+    shared = salted_join(materialize(values), theirs, ["other", "field", "value"], ["user_id"], "left_semi")
+    return shared.groupBy(*PAIR).agg(F.collect_set("field").alias("shared"))
 
 
 def compare_pairs(pairs: DataFrame, accounts: Accounts) -> DataFrame:
@@ -109,7 +114,7 @@ def compare_pairs(pairs: DataFrame, accounts: Accounts) -> DataFrame:
     paired = materialize(paired)
 
     def alike(left: str, right: str) -> Column:
-        return (name_similarity if left in NAMES else edit_similarity)(F.col(f"a.{left}"), F.col(f"b.{right}"))
+        return similarity(left, F.col(f"a.{left}"), F.col(f"b.{right}"))
 
     crosswise = F.least(alike(*NAMES), alike(*reversed(NAMES)))
     swapped = F.when(crosswise >= CLOSE_FROM, crosswise)

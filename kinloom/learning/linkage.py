@@ -1,125 +1,184 @@
 """Identity resolution without labels, after Fellegi and Sunter, "A Theory for Record Linkage" (1969).
 
-Each field of a pair is equal, close or different. Expectation maximization learns how often that is
-so for one person, for members of one household and for strangers. The household class matters:
-relatives share a last name, an address and contacts, and a two-class model would merge them.
+Each field of a pair is equal, close or different. Expectation maximization learns how often that is so for one
+person and for members of one household, who share a last name, an address and contacts. How often it is so for
+strangers, and how many of them are namesakes, is measured on the whole CRM: the candidate pairs cannot tell,
+because they were chosen for agreeing.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kinloom.learning.comparison import CLOSE_FROM, PAIR, comparable_accounts, comparable_rows, compare_pairs
+from kinloom.learning.comparison import (
+    CLOSE_FROM,
+    FIELDS,
+    NAMES,
+    PAIR,
+    accounts_of,
+    comparable_rows,
+    compare_pairs,
+    similarity,
+)
 from kinloom.operators.graph import connected_components
-from kinloom.operators.similarity import close_spellings
 from kinloom.operators.skew import salted_join
 from kinloom.sources.tables import load, union_all
 from kinloom.sources.workspace import materialize
 
 COMPARED = ("first_name", "last_name", "mailbox", "phone", "street")
 MISSING, DIFFERENT, CLOSE, EQUAL = range(4)
-PERSON, HOUSEHOLD, STRANGERS = range(3)
+PERSON, HOUSEHOLD, NAMESAKES, STRANGERS = range(4)
+LEARNED = slice(NAMESAKES)
 
-# Where learning starts: the chance that each compared field agrees for one person, a household and strangers.
+# Where learning starts: the chance that each compared field agrees for one person and for a household.
 INITIAL_AGREEMENT = (
     (0.9, 0.9, 0.5, 0.5, 0.7),
     (0.02, 0.8, 0.2, 0.3, 0.9),
-    (0.02, 0.02, 0.01, 0.01, 0.01),
 )
 
+# The contact fields, each with the fields that make up one value of it.
+CONTACTS = {"mailbox": ("mailbox",), "phone": ("phone",), "street": ("street", "postal_code")}
+# A contact given under more last names than any household has, typos included, is a filler such as none@example.com.
+HOUSEHOLD_NAMES = 12
+MEETING_GROUPS = 256
+
+
+def _level(alike: Column) -> Column:
+    return F.when(alike.isNull(), MISSING).when(alike == 1, EQUAL).when(alike >= CLOSE_FROM, CLOSE).otherwise(DIFFERENT)
 
-def _levels() -> Column:
-    def level(field: str) -> Column:
-        alike = F.col(field)
-        return F.when(alike.isNull(), MISSING).when(alike == 1, EQUAL).when(
-            alike >= CLOSE_FROM, CLOSE
-        ).otherwise(DIFFERENT)
 
-    return F.array(*map(level, COMPARED)).alias("levels")
+def _full_name() -> Column:
+    """Both names in alphabetical order, so that it does not matter which was entered as the first; else null."""
+    ordered = F.sort_array(F.array(*NAMES))
+    return F.concat(ordered[0], F.lit(" "), ordered[1])
+
+
+@dataclass(frozen=True)
+class Chance:
+    """Among all pairs of accounts: how many there are, how many share a full name, and each field's ``levels``."""
+
+    pairs: float
+    namesakes: float
+    levels: np.ndarray
+
+    @classmethod
+    def measure(cls, accounts: DataFrame) -> "Chance":
+        """Equality follows from how often each value occurs. For closeness, each account meets an arbitrary other."""
+        named = accounts.withColumns({"full_name": _full_name(), "anyone": F.lit("")})
+        values = named.unpivot([], [*COMPARED, "full_name", "anyone"], "field", "value").dropna()
+        holders = F.col("count").cast("double")
+        totals = values.groupBy("field", "value").count().groupBy("field").agg(
+            F.sum(holders * (holders - 1) / 2).alias("equal"), (F.sum(holders) * (F.sum(holders) - 1) / 2).alias("all")
+        )
+        pairs = {field: (equal, among) for field, equal, among in totals.collect()}
+
+        content = F.xxhash64(*COMPARED)
+        arbitrary = Window.partitionBy(F.pmod(content, F.lit(MEETING_GROUPS))).orderBy(content, *COMPARED)
+        others = {f"other_{field}": F.lag(field).over(arbitrary) for field in COMPARED}
+        levels = [_level(similarity(field, F.col(field), F.col(f"other_{field}"))) for field in COMPARED]
+        met = accounts.select(*COMPARED).distinct().withColumns(others)
+        close = met.agg(*((F.count_if(level == CLOSE) + 1) / (F.count_if(level != MISSING) + 100) for level in levels))
+
+        equal = [(same + 1) / (among + 10_000) for same, among in (pairs.get(field, (0, 0)) for field in COMPARED)]
+        equal, close = np.array(equal), np.array(close.first())
+        chances = np.stack([(1 - equal) * (1 - close), (1 - equal) * close, equal], axis=-1)
+        return cls(*(pairs.get(field, (0, 0))[0] + 1 for field in ("anyone", "full_name")), chances)
 
 
 @dataclass(frozen=True)
 class LinkageModel:
-    """The shares of the three classes, and the chance of each level by class and field."""
+    """The number of pairs in each of the four classes, and the chance of each level by class and field."""
 
-    shares: np.ndarray
+    sizes: np.ndarray
     chances: np.ndarray
 
     @classmethod
-    def fit(cls, compared: DataFrame, iterations: int = 200, prior_pairs: float = 20.0) -> "LinkageModel":
+    def fit(
+        cls, compared: DataFrame, chance: Chance, iterations: int = 200, prior_pairs: float = 20.0
+    ) -> "LinkageModel":
         """Fit to the counts of the patterns of ``levels``, of which there are at most 4**5."""
-        tallies = compared.groupBy("levels").count().collect()
-        tallies.sort()
+        tallies = sorted(compared.groupBy("levels").count().collect())
         patterns = np.array([row.levels for row in tallies], int).reshape(-1, len(COMPARED))
         counts = np.array([row["count"] for row in tallies], float)
         seen = np.eye(4)[patterns][:, :, DIFFERENT:]
         agree = np.array(INITIAL_AGREEMENT)
         prior = np.stack([1 - agree, 0.2 * agree, 0.8 * agree], axis=-1)
-        shares, chances = np.full(len(agree), 1 / len(agree)), prior
-        first_name = COMPARED.index("first_name")
+        sizes = np.array([counts.sum() / 2 + 1, counts.sum() / 2 + 1, chance.namesakes, chance.pairs])
+        chances = np.array([*prior, chance.levels, chance.levels])
+        first_name, last_name, mailbox = map(COMPARED.index, (*NAMES, "mailbox"))
         for _ in range(iterations):
-            joint = shares * np.exp(np.einsum("pfl,cfl->pc", seen, np.log(chances)))
-            members = counts[:, None] * joint / joint.sum(axis=1, keepdims=True)
-            shares = (members.sum(axis=0) + 1) / (counts.sum() + len(shares))
-            chances = np.einsum("pc,pfl->cfl", members, seen) + prior_pairs * prior
+            joint = sizes * np.exp(np.einsum("pfl,cfl->pc", seen, np.log(chances)))
+            members = (counts[:, None] * joint / joint.sum(axis=1, keepdims=True))[:, LEARNED]
+            sizes[LEARNED] = members.sum(axis=0) + 1
+            chances[LEARNED] = np.einsum("pc,pfl->cfl", members, seen) + prior_pairs * prior
             chances /= chances.sum(axis=-1, keepdims=True)
             # Relatives' first names agree only by chance. Left free, their class would absorb one person's typos.
             chances[HOUSEHOLD, first_name] = chances[STRANGERS, first_name]
-        return cls(shares, chances)
+            # Namesakes' names look like one person's, and so do mailboxes made from them, short of being equal.
+            chances[NAMESAKES, [first_name, last_name]] = chances[PERSON, [first_name, last_name]]
+            chances[NAMESAKES, mailbox, :-1] = chances[PERSON, mailbox, :-1] / chances[PERSON, mailbox, :-1].sum()
+        return cls(sizes, chances)
 
     def probability(self) -> Column:
         """The chance that a pair with these ``levels`` is one person. A missing field says nothing."""
         joint = []
-        for share, fields in zip(self.shares.tolist(), self.chances.tolist()):
-            likelihood = F.lit(share)
+        for size, fields in zip(self.sizes.tolist(), self.chances.tolist()):
+            likelihood = F.lit(size)
             for index, chances in enumerate(fields):
                 likelihood *= F.lit([1.0, *chances])[F.col("levels")[index]]
             joint.append(likelihood)
         return joint[PERSON] / sum(joint)
 
 
-def candidate_pairs(crm: DataFrame) -> DataFrame:
-    """The pairs of accounts worth comparing, from blocks on mailbox, phone, street and postal code.
+def without_fillers(rows: DataFrame) -> DataFrame:
+    """Blank the contact values that identify no household, so that they count neither for nor against a match."""
+    cleaned = rows
+    for field, parts in CONTACTS.items():
+        holders = rows.dropna(subset=[field]).groupBy(F.struct(*parts).alias("value"))
+        fillers = holders.agg(F.count_distinct("last_name").alias("names")).where(F.col("names") > HOUSEHOLD_NAMES)
+        keyed, source = (side.withColumn("value", F.struct(*parts)) for side in (cleaned, rows))
+        marked = salted_join(keyed, fillers, ["value"], ["user_id", "updated_at"], "left", keys_from=source)
+        cleaned = marked.withColumn(field, F.when(F.isnull("names"), F.col(field))).select(*rows.columns)
+    return cleaned
+
+
+def candidate_pairs(rows: DataFrame, newest: DataFrame) -> DataFrame:
+    """All pairs of accounts that ever shared a mailbox, a phone, an address, a street and a name, or name and district.
 
-    Within a block, accounts of one name are tied to the lowest of them, and those leaders to the
-    leaders of all close spellings. So a filler value or a mass of copies costs one pair per account.
-    Each account is also paired with its block's lowest, which brings in changed and missing names.
+    Accounts whose rows are equal in every field are paired with one of them, which stands for all in the blocks.
     """
-    blocks = F.array(*(F.concat(F.lit(f"{key}:"), key) for key in ("mailbox", "phone", "street", "postal_code")))
-    # The two names go in alphabetical order, so that it does not matter which was entered as the first.
-    name = F.array_join(F.sort_array(F.array("first_name", "last_name")), " ").alias("text")
-    rows = comparable_rows(crm).select(F.explode(blocks).alias("block"), name, "user_id")
-    rows = materialize(rows.dropna().distinct())
-    leaders = materialize(rows.groupBy("block", "text").agg(F.min("user_id").alias("leader")))
-    firsts = leaders.groupBy("block").agg(F.min("leader").alias("leader"))
-    spellings = (
-        close_spellings(leaders, ["block"])
-        .where(F.col("text_a") != F.col("text_b"))
-        .join(leaders.toDF("block", "text_a", "user_id"), ["block", "text_a"])
-        .join(leaders.toDF("block", "text_b", "leader"), ["block", "text_b"])
-    )
-    ties = [
-        salted_join(rows, leaders, ["block", "text"], ["user_id"]),
-        salted_join(rows, firsts, ["block"], ["user_id"]),
-    ]
-    pairs = union_all([*ties, spellings]).where(F.col("user_id") != F.col("leader"))
-    return pairs.select(F.least("user_id", "leader"), F.greatest("user_id", "leader")).toDF(*PAIR).distinct()
+    both = union_all([rows, newest.withColumn("is_newest", F.lit(True))])
+    states = both.select("user_id", F.to_json(F.struct(*FIELDS, "is_newest")).alias("state")).distinct()
+    digests = [F.bit_xor(F.xxhash64(F.lit(seed), "state")) for seed in range(2)]
+    accounts = materialize(states.groupBy("user_id").agg(F.array(*digests).alias("content")))
+    twins = accounts.groupBy("content").agg(F.min("user_id").alias("other"))
+    copies = salted_join(accounts, twins, ["content"], ["user_id"]).select("other", "user_id")
+
+    keys = [*CONTACTS.values(), *(("street", name) for name in NAMES), ("postal_code", "full_name")]
+    blocks = F.array(*(F.concat(F.lit(key[0]), *(F.concat(F.lit(":"), part) for part in key)) for key in keys))
+    members = rows.withColumn("full_name", _full_name()).select(F.explode(blocks).alias("block"), "user_id")
+    members = members.dropna().distinct().join(twins.select(F.col("other").alias("user_id")), "user_id", "left_semi")
+    members = materialize(members)
+    met = salted_join(members, members.withColumnRenamed("user_id", "other"), ["block"], ["user_id"])
+    return met.select("other", "user_id").union(copies).where("other < user_id").toDF(*PAIR).distinct()
 
 
 def likely_duplicates(crm: DataFrame) -> DataFrame:
     """Every candidate pair with its learned ``match_probability``."""
-    compared = compare_pairs(materialize(candidate_pairs(crm)), comparable_accounts(crm))
-    compared = materialize(compared.select(*PAIR, _levels()))
-    return compared.select(*PAIR, LinkageModel.fit(compared).probability().alias("match_probability"))
+    rows = materialize(without_fillers(materialize(comparable_rows(crm))))
+    accounts = accounts_of(rows)
+    compared = compare_pairs(materialize(candidate_pairs(rows, accounts.newest)), accounts)
+    compared = materialize(compared.select(*PAIR, F.array(*(_level(F.col(name)) for name in COMPARED)).alias("levels")))
+    model = LinkageModel.fit(compared, Chance.measure(accounts.newest))
+    return compared.select(*PAIR, model.probability().alias("match_probability"))
 
 
 def resolve_people(crm: DataFrame, threshold: float = 0.9) -> DataFrame:
     """Merge accounts into people along the pairs that reach the ``threshold``."""
-    links = likely_duplicates(crm).where(
-        F.col("match_probability") >= threshold
-    ).toDF("src", "dst", "match_probability")
+    links = likely_duplicates(crm).toDF("src", "dst", "match_probability")
+    links = links.where(F.col("match_probability") >= threshold)
     alone = crm.select("user_id", "user_id")
     accounts = connected_components(links.select("src", "dst").union(alone)).withColumnRenamed("node", "user_id")
     people = accounts.groupBy("component").agg(F.min("user_id").alias("person_id"), F.count("*").alias("account_count"))

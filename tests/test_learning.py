@@ -7,8 +7,9 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from kinloom.learning import matching, recommend
+from kinloom.learning import linkage, matching, recommend
 from kinloom.learning.segments import MEASURES, assign_segments
 from kinloom.sources.tables import load_all
 from tests.support import QUERIES, assert_same, rows, sql_rows, table
@@ -111,6 +112,26 @@ def test_people_found_without_labels_agree_with_clerks(spark, sample_dir):
     assert outcomes[True, True] / (outcomes[True, True] + outcomes[False, True]) >= 0.75
 
 
+def test_people_depend_on_neither_the_order_of_ids_nor_a_shared_name_alone(spark, sample_dir):
+    [crm] = load_all(spark, sample_dir, "crm_profiles")
+    # Made-up accounts: one person twice, and a namesake in the same postal code.
+    planted = [
+        ("one", "Quill", "Varnabee", "quill@example.com", "555 010 7001", ("4 Reed Walk", "Ayr", "Q1Q 1Q1", "CA")),
+        ("again", "Quil", "Varnabee", "qv@example.com", "(555) 010-7001", ("4 Reed Walk", "Ayr", "Q1Q 1Q1", "CA")),
+        ("namesake", "Quill", "Varnabee", "zed9@example.org", "555 019 2468", ("913 Mill End", "Ayr", "Q1Q 1Q1", "CA")),
+    ]
+    schema = crm.select("user_id", "first_name", "last_name", "email", "phone", "address").schema
+    crm = crm.unionByName(spark.createDataFrame(planted, schema), allowMissingColumns=True)
+
+    def people(accounts, original_id):
+        found = linkage.resolve_people(accounts).groupBy("person_id").agg(F.collect_set(original_id).alias("ids"))
+        return {frozenset(row["ids"]) for row in rows(found)}
+
+    groups = people(crm, "user_id")
+    assert groups >= {frozenset({"one", "again"}), frozenset({"namesake"})}
+    assert people(crm.withColumn("user_id", F.reverse("user_id")), F.reverse("user_id")) == groups
+
+
 def test_every_account_belongs_to_one_person(spark, awkward_dir):
     found = rows(QUERIES["probabilistic_identity_resolution"](spark, awkward_dir))
     assert sorted(row["user_id"] for row in found) == sorted(
