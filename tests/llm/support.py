@@ -46,7 +46,8 @@ def _odd_documents():
     passage, long_text = prose("passage", 60), prose("long", 200_000)
     texts = [
         *(None, "", " \t\r\n\x0b\x0c", "one", "Two Words", "1234 ... ?!", "a\u00a0b\u2003c \x1c \x00 \U0001f600"),
-        *("日本語のテキスト。 続き", "say <|endoftext|> it's  done.\n\n  ok ", "spam " * 300, "same line\n" * 40 + " \n \n"),
+        *("日本語のテキスト。 続き", "say <|endoftext|> it's  done.\n\n  ok "),
+        *("spam " * 300, "same line\n" * 40 + " \n \n"),
         *(prose(1, 400), prose(1, 400), prose(1, 400).upper(), prose(1, 400) + " tail"),
         *(f"{prose(2, 90)}\n{passage}", f"{passage}\t{prose(3, 83)}", f" {prose(4, 71)} {passage} {prose(5, 99)}\n"),
         *(f"{prose(6, 35)} {prose(7, 90)} {prose(6, 35)}", f"{prose(8, 34)} {prose(9, 90)} {prose(8, 34)}"),
@@ -63,7 +64,8 @@ def _odd_pages():
     body, record_like = f"<p>{prose('page', 40)}</p>", "x\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n" * 9
     urls = [
         *(None, "", "no scheme/en/", "http://EXAMPLE.Net/en/a?x#y", "https://a.example.net/EN/", "http://example.net"),
-        *("http://notexample.net/en/", "http://x.example.com/de/1", "ftp://online-casino.org/fr/", "http://É.com#/de/"),
+        *("http://notexample.net/en/", "http://x.example.com/de/1", "ftp://online-casino.org/fr/"),
+        "http://É.com#/de/",
         *("http://example.net:80/en/", "a?b://c.net/d://e", "http://free-bets.example.com/\r\nWARC-Type: x", "://"),
     ]
     bodies = [body, None, "", body, "é" * 50, "é" * 50, "x" * 99, "x" * 99, record_like, prose("big", 300_000)]

@@ -17,7 +17,8 @@ def in_fold(doc_id, fold, folds):
 
 @pytest.mark.parametrize(("query", "fold"), [(queries.document_languages, (2, 4)), (queries.toxicity_scores, (1, 3))])
 def test_every_document_gets_a_score(spark, corpus, query, fold):
-    expected = [{"doc_id": doc["doc_id"], "held_out": in_fold(doc["doc_id"], *fold)} for doc in table(corpus, "documents")]
+    ids = [doc["doc_id"] for doc in table(corpus, "documents")]
+    expected = [{"doc_id": doc_id, "held_out": in_fold(doc_id, *fold)} for doc_id in ids]
     assert_same(query(spark, corpus).where("score BETWEEN 0 AND 1").select("doc_id", "held_out"), expected)
 
 

@@ -19,14 +19,19 @@ def judged(spark, urls, **options):
     return {row["url"]: row for row in rows(judge_urls(pages, **options))}
 
 
+def fits(rule, host, path):
+    domain, _, prefix = rule.partition("/")
+    return f".{host}".endswith(f".{domain}") and path.startswith(f"/{prefix}")
+
+
 def test_hosts_paths_and_rules_match_brute_force(spark, corpus):
     expected = []
     for page in table(corpus, "pages"):
         address = re.split("[?#]", (page["url"] or "").partition("://")[2])[0]
         host = brute_force.ascii_lower(address.split("/")[0])
         path = address[len(host) :]
-        fitting = [r for r in RULES if f".{host}".endswith("." + r.split("/")[0]) and path.startswith(r[r.index("/") :])]
-        expected.append({"page_id": page["page_id"], "host": host, "path": path, "rule": max(fitting, key=len, default=None)})
+        rule = max((rule for rule in RULES if fits(rule, host, path)), key=len, default=None)
+        expected.append({"page_id": page["page_id"], "host": host, "path": path, "rule": rule})
     verdicts = queries.url_verdicts(spark, corpus)
     assert_same(verdicts.select("page_id", "host", "path", "rule"), expected)
     assert all(row["verdict"] == RULES[row["rule"]] for row in rows(verdicts) if row["rule"])
@@ -51,7 +56,8 @@ def test_one_strict_or_several_distinct_soft_terms_block(spark):
 def test_rules_overrule_the_vocabulary_and_blocking_wins_a_tie(spark):
     rules = [Rule.parse(line) for line in ("allow A.example/", "allow b.example/x", "block b.example/x")]
     vocabulary = Vocabulary(strict=["spam"], soft={"ham": 1.0, "ham-egg": 1.0})
-    found = judged(spark, ["x://a.example/spam", "x://b.example/xy", "x://c/ham-egg"], rules=rules, vocabulary=vocabulary)
+    urls = ["x://a.example/spam", "x://b.example/xy", "x://c/ham-egg"]
+    found = judged(spark, urls, rules=rules, vocabulary=vocabulary)
     assert [(row["verdict"], row["strict_terms"], row["soft_terms"]) for _, row in sorted(found.items())] == [
         ("allow", ["spam"], []),
         ("block", [], []),

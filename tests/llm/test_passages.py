@@ -47,19 +47,18 @@ def test_repeated_passages_match_brute_force(spark, odd_corpus):
     expected = []
     for doc, kept in zip(docs, brute_force.kept_words([doc["text"] for doc in docs], 35)):
         count = len(words_of(doc["text"]))
-        digest = sha256(" ".join(kept))
-        expected.append({"doc_id": doc["doc_id"], "n_words": count, "n_removed": count - len(kept), "kept_sha256": digest})
+        counts = {"n_words": count, "n_removed": count - len(kept)}
+        expected.append({"doc_id": doc["doc_id"], **counts, "kept_sha256": sha256(" ".join(kept))})
     assert_same(queries.repeated_passages(spark, odd_corpus), expected)
 
 
 def test_a_passage_is_found_at_every_pair_of_alignments_and_one_word_less_is_not(spark):
     period = substrings.Anchoring(35).period
-    cases = [(length, a, b) for length in (34, 35) for a in range(period) for b in range(period)]
-    texts = [f"{prose(f'{case}{side}', case[side])} {prose(str(case), case[0])}" for case in cases for side in (1, 2)]
-    texts = [" ".join(f"{row}{word}" if place < cases[row // 2][1 + row % 2] else word for place, word in enumerate(words_of(text))) for row, text in enumerate(texts)]
+    pairs = [(length, a, b) for length in (34, 35) for a in range(period) for b in range(period)]
+    cases = [(lead, pair[0], prose(str(pair), pair[0])) for pair in pairs for lead in pair[1:]]
+    texts = [f"own{row} " * lead + passage for row, (lead, _, passage) in enumerate(cases)]
     for row in rows(substrings.remove_repeats(frame(spark, texts))):
-        length, *leads = cases[row["doc_id"] // 2]
-        lead = leads[row["doc_id"] % 2]
+        lead, length, _ = cases[row["doc_id"]]
         assert row["removed_spans"] == ([{"start": lead, "stop": lead + 35}] if length == 35 else [])
 
 
@@ -71,7 +70,8 @@ def test_other_windows_match_brute_force_on_repetitive_texts(spark, window):
 
 
 def test_cutting_keeps_the_layout_and_the_callers_columns(spark):
-    docs = frame(spark, ["Title\n\nx y z\tend  é\n", "x y z", " as  it\nwas "]).selectExpr("*", "7 _id_key", "'old' n_words")
+    docs = frame(spark, ["Title\n\nx y z\tend  é\n", "x y z", " as  it\nwas "])
+    docs = docs.selectExpr("*", "7 AS _id_key", "'old' AS n_words")
     cut = rows(substrings.remove_repeats(docs, window=3).orderBy("doc_id"))
     assert [row["kept_text"] for row in cut] == ["Title\n\nend  é", "", " as  it\nwas "]
     assert [(row["_id_key"], row["n_words"]) for row in cut] == [(7, 6), (7, 3), (7, 3)]
@@ -83,7 +83,8 @@ def test_search_matches_brute_force_however_the_benchmark_is_sharded(spark, shar
     items = [{"item_id": place, "text": text} for place, text in enumerate(babble(2, 24, 9, "abcdefgh"))]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
     found = decontamination.find_contamination(frame(spark, texts), benchmark, window=4, shard_bytes=shard_bytes)
-    for row, (count, hit, item_ids) in zip(rows(found.orderBy("doc_id")), brute_force.benchmark_hits(texts, items, 4), strict=True):
+    expected = brute_force.benchmark_hits(texts, items, 4)
+    for row, (count, hit, item_ids) in zip(rows(found.orderBy("doc_id")), expected, strict=True):
         assert (row["n_words"], row["n_hit"], row["item_ids"]) == (count, len(hit), item_ids)
         assert {place for span in row["hit_spans"] for place in range(span["start"], span["stop"])} == hit
 

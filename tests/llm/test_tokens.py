@@ -39,11 +39,11 @@ def test_token_files_hold_every_document_in_order_of_id(spark, corpus):
     assert starts == list(accumulate((row["n_tokens"] for row in stored), initial=0))[:-1]
     order = [(row["doc_id"] is None, row["doc_id"]) for row in stored]
     assert order == sorted(order)
-    encoded = zip(docs, token_ids(doc["text"] for doc in docs))
-    assert_same(
-        stored,
-        [{"doc_id": doc["doc_id"], "n_tokens": len(ids), "ids_crc32": brute_force.checksum(ids)} for doc, ids in encoded],
-    )
+    expected = [
+        {"doc_id": doc["doc_id"], "n_tokens": len(ids), "ids_crc32": brute_force.checksum(ids)}
+        for doc, ids in zip(docs, token_ids(doc["text"] for doc in docs))
+    ]
+    assert_same(stored, expected)
 
 
 @pytest.mark.parametrize(("end_id", "token_type"), [(0, "<u2"), (70_000, "<u4")])
@@ -77,7 +77,8 @@ def test_packing_places_every_piece_of_every_document(spark, corpus):
     expected = list(brute_force.pieces(table(corpus, "documents")))
     sequential = brute_force.best_fit_decreasing([piece["length"] for piece in expected], 2048)
     assert brute_force.sequence_count(placed, 2048) <= sequential + 1
-    assert_same([{name: row[name] for name in row if name not in ("sequence_id", "offset")} for row in placed], expected)
+    unplaced = [{name: row[name] for name in row if name not in ("sequence_id", "offset")} for row in placed]
+    assert_same(unplaced, expected)
 
 
 @pytest.mark.parametrize(
@@ -97,7 +98,8 @@ def test_best_fit_is_as_tight_as_the_sequential_algorithm(spark, lengths):
 
 
 def test_a_piece_takes_the_tightest_gap_and_unfit_rows_get_no_place(spark):
-    pieces = spark.createDataFrame([(n, "mine", "old") for n in (6, 7, 9, 3, None, 0, 11)], "length int, key string, offset string")
+    lengths = (6, 7, 9, 3, None, 0, 11)
+    pieces = spark.createDataFrame([(n, "mine", "old") for n in lengths], "length int, key string, offset string")
     placed = {row["length"]: row for row in rows(packing.best_fit(pieces, capacity=10))}
     assert (placed[3]["sequence_id"], placed[3]["offset"], placed[3]["key"]) == (placed[7]["sequence_id"], 7, "mine")
     assert [placed[length]["sequence_id"] for length in (None, 0, 11)] == [None] * 3

@@ -37,8 +37,8 @@ def test_pages_survive_the_round_trip_as_responses_and_revisits(spark, corpus):
 
 def test_payloads_are_stored_once_and_come_back_whole(spark, odd_corpus, tmp_path):
     (tmp_path / "part-000000-lostattempt.warc.gz").write_bytes(b"half written")
-    pages = table(odd_corpus, "pages")
-    manifest = warc.write_archives(spark.read.parquet(f"{odd_corpus}/pages.parquet"), str(tmp_path), archive_bytes=3_000)
+    pages, source = table(odd_corpus, "pages"), spark.read.parquet(f"{odd_corpus}/pages.parquet")
+    manifest = warc.write_archives(source, str(tmp_path), archive_bytes=3_000)
     stored = [gzip.decompress(Path(tmp_path, entry["archive"]).read_bytes()) for entry in rows(manifest)]
     assert len(stored) > 3 and all(archive.startswith(b"WARC/1.1\r\n") for archive in stored)
     assert b"".join(stored).count(("é" * 50).encode()) == 1
