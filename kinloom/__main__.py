@@ -6,13 +6,25 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
 
 from pyspark.sql import SparkSession
 
-from kinloom.analytics import attribution, customers, journeys, marketing, quality, sketches
+from kinloom.analytics import attribution, customers, journeys, marketing, privacy, quality, sketches
 from kinloom.learning import linkage, propensity, recommend, segments
 from kinloom.learning import matching as learned_matching
-from kinloom.plans import clusters, golden, intake, matching, profiles, replica, standardize, validation
+from kinloom.plans import (
+    clusters,
+    database_route,
+    golden,
+    intake,
+    landed,
+    matching,
+    profiles,
+    replica,
+    standardize,
+    validation,
+)
 from kinloom.session import build_session
 from kinloom.sources.zones import write_zone
 from kinloom.streaming import activity, delivery, uploads
@@ -20,18 +32,18 @@ from kinloom.streaming import profiles as live_profiles
 from kinloom.streaming import replica as live_replica
 
 MODULES = (
-    *(intake, validation, standardize, profiles, golden, replica, matching, clusters),
+    *(intake, landed, validation, standardize, profiles, golden, replica, database_route, matching, clusters),
     *(uploads, delivery, live_replica, live_profiles, activity),
-    *(quality, customers, journeys, marketing, attribution, sketches),
+    *(quality, privacy, customers, journeys, marketing, attribution, sketches),
     *(learned_matching, linkage, propensity, segments, recommend),
 )
 CONVERTERS = {date: date.fromisoformat, int: int, float: float, str: str}
 
 
-def commands() -> dict[str, Callable]:
+def commands(modules: Sequence[ModuleType] = MODULES) -> dict[str, Callable]:
     """The ``run_`` jobs, which take paths, and the queries, which take a folder of input tables."""
     found = {}
-    for module in MODULES:
+    for module in modules:
         for name, function in vars(module).items():
             is_own = inspect.isfunction(function) and function.__module__ == module.__name__
             if is_own and function.__doc__ and not name.startswith("_"):
@@ -51,10 +63,10 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -
         parser.add_argument(flag, type=CONVERTERS[kind], required=required, default=argparse.SUPPRESS, help=note)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="kinloom", description="Customer profiles on Spark.")
+def build_parser(modules: Sequence[ModuleType] = MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="kinloom", description="Run a job or a query on Spark.")
     choices = parser.add_subparsers(required=True, metavar="JOB")
-    for name, function in commands().items():
+    for name, function in commands(modules).items():
         summary = inspect.getdoc(function).splitlines()[0].replace("``", "")
         command = choices.add_parser(name, help=summary, description=summary)
         command.set_defaults(function=function, save_to=None)
@@ -65,8 +77,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    options = vars(build_parser().parse_args(arguments))
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, modules: Sequence[ModuleType] = MODULES
+) -> None:
+    options = vars(build_parser(modules).parse_args(arguments))
     function, save_to = options.pop("function"), options.pop("save_to")
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("kinloom").setLevel(logging.INFO)

@@ -1,5 +1,6 @@
 """What the reports return, stated plainly in DuckDB's SQL. Each constant is named after its query."""
 
+from kinloom.analytics.privacy import ACCOUNT_IN_TEXT, EMAIL_IN_TEXT
 from kinloom.functions.equivalent_sql import (
     EMAIL,
     LATEST_STATES,
@@ -86,14 +87,68 @@ SELECT * FROM (
 WHERE finding IS NOT NULL
 """
 
-DELETED_CUSTOMER_FOOTPRINT = " UNION ALL ".join(
-    f"""
-SELECT row_key AS user_id, committed_at AS deleted_at, '{table}' AS table_name, count(*) AS row_count
-FROM (FROM db_changes WHERE db_schema = 'crm' AND db_table = 'customers'
-      QUALIFY op = 'D' AND row_number() OVER (PARTITION BY row_key ORDER BY seq DESC) = 1)
-JOIN {table} t ON row_key = {trimmed("t.user_id")} GROUP BY 1, 2"""
-    for table in ("crm_profiles", "shop_orders", "web_events", "mobile_events", "marketing_events", "profile_store")
-)
+
+def _held(table: str, accounts: str = "[]", emails: str = "[]", profile: str = "NULL") -> str:
+    return f"""
+  SELECT '{table}' AS table_name, list_transform({accounts}::VARCHAR[], lambda id: {trimmed("id")}) AS accounts,
+         list_transform({emails}::VARCHAR[], lambda e: {folded("e")}) AS emails, {profile} AS profile FROM {table}"""
+
+
+def _held_in_text(table: str, text: str) -> str:
+    return _held(table, *(f"regexp_extract_all({text}, $${rule}$$, 1)" for rule in (ACCOUNT_IN_TEXT, EMAIL_IN_TEXT)))
+
+
+_ROW_OWNER = f"[CASE WHEN db_table = 'customers' THEN row_key ELSE {string_member('row_json', 'user_id')} END]"
+_HELD = [
+    *(
+        _held(table, "[user_id]", "[CASE WHEN user_id IS NULL THEN email END]")
+        for table in ("crm_profiles", "shop_orders", "web_events", "marketing_events")
+    ),
+    _held("profile_store", "[user_id]", "[CASE WHEN user_id IS NULL THEN email_normalized END]"),
+    _held("mobile_events", "[user_id]"),
+    _held("match_reviews", "[user_id_a, user_id_b]"),
+    _held("db_snapshot", _ROW_OWNER),
+    _held("db_changes", _ROW_OWNER),
+    _held("lookup_requests", profile="path_id"),
+    _held_in_text("inbound_records", "payload"),
+    _held_in_text("inbound_files", "body"),
+]
+
+DELETED_CUSTOMER_FOOTPRINT = f"""
+WITH versions AS (
+  FROM (FROM db_snapshot UNION ALL BY NAME FROM db_changes) WHERE db_schema = 'crm' AND db_table = 'customers'),
+known AS (
+  SELECT row_key AS user_id, {string_member("row_json", "email")} AS email, NULL AS profile FROM versions
+  UNION SELECT user_id, email, NULL FROM crm_profiles
+  UNION SELECT user_id, email_normalized, profile_id::VARCHAR FROM profile_store),
+deleted AS (
+  SELECT user_id, committed_at AS deleted_at, list({EMAIL}) AS own_emails, list(profile) AS own_profiles
+  FROM (FROM versions QUALIFY op = 'D' AND row_number() OVER (PARTITION BY row_key ORDER BY seq DESC NULLS LAST) = 1)
+  JOIN known ON row_key = user_id GROUP BY ALL)
+SELECT user_id, deleted_at, table_name, count(*) AS row_count
+FROM deleted JOIN ({" UNION ALL ".join(_HELD)})
+  ON list_contains(accounts, {trimmed("user_id")}) OR list_has_any(emails, own_emails)
+     OR list_contains(own_profiles, profile)
+GROUP BY ALL
+"""
+
+CONSENT_STATUS = f"""
+WITH standing AS (
+  SELECT *, CASE WHEN json_valid(row_json) THEN row_json END AS readable
+  FROM (FROM db_snapshot UNION ALL BY NAME FROM db_changes) WHERE db_schema = 'crm' AND db_table = 'consents'
+  QUALIFY op IS DISTINCT FROM 'D' AND row_number() OVER (PARTITION BY row_key ORDER BY seq DESC NULLS LAST) = 1),
+decisions AS (
+  SELECT {string_member("row_json", "user_id")} AS user_id, {folded(string_member("row_json", "channel"))} AS channel,
+         (readable ->> 'granted') = 'true' AS permitted, 'consent' AS basis, committed_at AS decided_at
+  FROM standing WHERE json_type(readable, '$.granted') = 'BOOLEAN'
+  UNION ALL
+  SELECT user_id, unnest(CASE WHEN {folded("channel")} IS NULL THEN ['email', 'sms'] ELSE [{folded("channel")}] END),
+         false, 'unsubscribe', event_timestamp
+  FROM marketing_events WHERE event_type = 'unsubscribe')
+FROM decisions WHERE user_id IS NOT NULL AND channel IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY user_id, channel
+  ORDER BY (basis = 'unsubscribe' AND decided_at IS NULL) DESC, decided_at DESC NULLS LAST, basis DESC, permitted) = 1
+"""
 
 EVENT_DELIVERY_AUDIT = f"""
 SELECT source_name, {utc_date("happened")} AS event_date, count(*) AS event_count,

@@ -7,7 +7,7 @@ from kinloom.functions.json_values import string_member
 from kinloom.functions.text import email_key, folded
 from kinloom.functions.times import HOUR, plus_seconds, utc_date
 from kinloom.operators.activity import newest_known
-from kinloom.operators.changes import apply_changes
+from kinloom.operators.changes import apply_changes, rows_of
 from kinloom.operators.skew import salted_join
 from kinloom.sources.tables import EVENT_TABLES, SOURCE_ZONES, load, load_all, union_all
 from kinloom.sources.workspace import materialize
@@ -20,7 +20,7 @@ TOTAL_TOLERANCE = 0.005
 
 
 def _customer_rows(rows: DataFrame) -> DataFrame:
-    return rows.where((F.col("db_schema") == "crm") & (F.col("db_table") == "customers"))
+    return rows_of(rows, "crm", "customers")
 
 
 def crm_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,21 +119,6 @@ def stale_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return checked.select("profile_id", "user_id", finding.alias("finding")).dropna(subset=["finding"])
 
 
-def deleted_customer_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each customer deleted in the database, the tables that still hold rows of theirs: an erasure worklist."""
-    deleted = (
-        _customer_rows(load(spark, data_dir, "db_changes"))
-        .groupBy(F.col("row_key").alias("user_id"))
-        .agg(F.max_by(F.when(F.col("op") == "D", F.col("committed_at")), "seq").alias("deleted_at"))
-        .dropna()
-    )
-    held = union_all(
-        load(spark, data_dir, table).select(F.trim("user_id").alias("user_id"), F.lit(table).alias("table_name"))
-        for table in ("crm_profiles", "shop_orders", *EVENT_TABLES.values(), "profile_store")
-    )
-    return deleted.join(held.groupBy("user_id", "table_name").agg(F.count("*").alias("row_count")), "user_id")
-
-
 def event_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated, conflicting, late and early events per source and day; undated ones have a null day."""
     content = F.struct("user_id", "event_type", "event_timestamp").alias("content")

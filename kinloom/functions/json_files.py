@@ -5,10 +5,12 @@ file is exactly one JSON value. The standard decoder makes that call and cuts fi
 everything after that runs in the JVM.
 """
 
+import codecs
 import json
 import re
 import sys
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import suppress
 from itertools import islice
 
 import pyarrow as pa
@@ -21,7 +23,9 @@ from pyspark.sql.types import StructType
 # Executors receive these helpers with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_WHITE_SPACE = re.compile(r"[ \t\r\n]*")
+_BLANKS = " \t\r\n"
+_WHITE_SPACE = re.compile(f"[{_BLANKS}]*")
+_AFTER_ELEMENT = re.compile(rf"[{_BLANKS}]*(?:,[{_BLANKS}]*|(?P<last>\])\Z)")
 _ROWS_PER_BATCH = 2_000
 
 
@@ -52,40 +56,67 @@ def describe_document(body: Column) -> Column:
     return describe(body.cast("binary"))
 
 
+def _encoded(text: str) -> bytes:
+    """UTF-8, with a question mark for each half of a surrogate pair that JSON escapes left alone."""
+    return text.encode("utf-8", "replace")
+
+
+def _compact(value: object) -> str:
+    return json.dumps(value, ensure_ascii=False, separators=(",", ":"))
+
+
 def _strings(record: dict, keys: Sequence[str]) -> list[bytes | None]:
-    values = (record.get(key) for key in keys)
-    return [value.encode("utf-8", "replace") if isinstance(value, str) else None for value in values]
+    return [_encoded(value) if isinstance(value, str) else None for value in map(record.get, keys)]
 
 
 def _explode_files(files: DataFrame, split: Callable[[bytes], Iterable[tuple]], columns: list[str]) -> DataFrame:
-    schema = StructType.fromDDL(", ".join(["object_key string", *columns]))
+    """Replace each file's ``body`` by the rows that ``split`` makes of it, keeping its other columns."""
+    kept = files.drop("body").schema
+    schema = StructType([*kept, *StructType.fromDDL(", ".join(columns))])
     arrow_schema = to_arrow_schema(schema)
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (
-            (key, *row)
-            for batch in batches
-            for key, body in zip(batch.column(0).to_pylist(), batch.column(1))
-            for row in split(body.as_py() or b"")
-        )
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.record_batch([list(column) for column in zip(*chunk)], schema=arrow_schema)
-
-    return files.select("object_key", F.col("body").cast("binary")).mapInArrow(explode, schema)
-
-
-def _layout(body: bytes) -> tuple[str, list]:
-    value, _ = _decode(body)
-    if isinstance(value, list):
-        return "array", value
-    if isinstance(value, dict):
-        return "object", [value]
-    lines = [_decode(line)[0] for line in body.split(b"\n") if line.strip(b" \t\r")]
-    if lines and all(isinstance(line, dict) for line in lines):
-        return "lines", lines
+        for batch in batches:
+            rows = ((file, *row) for file, body in enumerate(batch["body"]) for row in split(body.as_py() or b""))
+            while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+                owners, *made = map(list, zip(*chunk))
+                yield pa.record_batch([*(batch[name].take(owners) for name in kept.names), *made], schema=arrow_schema)
+
+    return files.withColumn("body", F.col("body").cast("binary")).mapInArrow(explode, schema)
+
+
+def _elements(text: str) -> list[tuple[object, str]]:
+    """The value and exact text of each element of a text that is one JSON array; else a ValueError."""
+    decoder, elements, start = json.JSONDecoder(), [], _WHITE_SPACE.match(text, 1).end()
+    closed = text[start:] == "]"
+    while not closed:
+        value, end = decoder.raw_decode(text, start)
+        elements.append((value, text[start:end]))
+        if not (after := _AFTER_ELEMENT.match(text, end)):
+            raise ValueError("Expected a comma or the end of the array")
+        start, closed = after.end(), after["last"]
+    return elements
+
+
+def _layout(body: bytes) -> tuple[str, list[tuple[object, str]]]:
+    """Whether a file is an array, an object, lines of objects or unreadable, and each record's value and text."""
+    with suppress(ValueError, RecursionError):
+        text = body.decode("utf-8").strip(_BLANKS)
+        if text.startswith("["):
+            return "array", _elements(text)
+        value, end = json.JSONDecoder().raw_decode(text)
+        if isinstance(value, dict) and end == len(text):
+            return "object", [(value, text)]
+        lines = [(json.loads(line), line) for line in _lines(text)]
+        if all(isinstance(value, dict) for value, _ in lines):
+            return "lines", lines
     return "unreadable", []
 
 
+def _lines(text: str) -> Iterator[str]:
+    return filter(None, (line.strip(_BLANKS) for line in text.split("\n")))
+
+
 def explode_documents(files: DataFrame, string_keys: Sequence[str] = ()) -> DataFrame:
     """One ``record`` per top-level object of each file, with its ``position`` and the file's ``layout``.
 
@@ -97,15 +128,58 @@ def explode_documents(files: DataFrame, string_keys: Sequence[str] = ()) -> Data
         layout, elements = _layout(body)
         if layout == "unreadable":
             yield None, layout, None, *_strings({}, string_keys)
-        for position, element in enumerate(elements):
-            if isinstance(element, dict):
-                text = json.dumps(element, ensure_ascii=False, separators=(",", ":"))
-                yield position, layout, text.encode("utf-8", "replace"), *_strings(element, string_keys)
+        for position, (value, text) in enumerate(elements):
+            if isinstance(value, dict):
+                yield position, layout, text, *_strings(value, string_keys)
 
     picked = [f"`{key}` string" for key in string_keys]
     return _explode_files(files, split, ["position int", "layout string", "record string", *picked])
 
 
+def explode_fields(files: DataFrame) -> DataFrame:
+    """Each top-level object's ``fields``, strings decoded and other values as JSON text, with its file's ``layout``.
+
+    A file without objects gives one row without fields, so that every file is accounted for.
+    """
+
+    def as_text(value: object) -> bytes | None:
+        return None if value is None else _encoded(value if isinstance(value, str) else _compact(value))
+
+    def split(body: bytes) -> Iterator[tuple]:
+        layout, elements = _layout(body)
+        records = [value for value, _ in elements if isinstance(value, dict)]
+        if not records:
+            yield layout, None
+        for record in records:
+            yield layout, list({_encoded(key): as_text(value) for key, value in record.items()}.items())
+
+    return _explode_files(files, split, ["layout string", "fields map<string,string>"])
+
+
+def explode_events(files: DataFrame) -> DataFrame:
+    """The exact text (``payload``) and ``position`` of each element of array files, and of each line of other files."""
+
+    def split(body: bytes) -> Iterator[tuple]:
+        text = body.decode("utf-8", "replace")
+        with suppress(ValueError, RecursionError):
+            if text.lstrip(_BLANKS).startswith("["):
+                return enumerate(payload for _, payload in _elements(text.strip(_BLANKS)))
+        return enumerate(line.removesuffix("\r") for line in text.split("\n") if line.strip(_BLANKS))
+
+    return _explode_files(files, split, ["position int", "payload string"])
+
+
+def _back_to_back(text: str) -> tuple[list[tuple[object, str]], str]:
+    """The value and exact text of the objects that follow each other from the start, and the text that remains."""
+    decoder, objects, start = json.JSONDecoder(), [], _WHITE_SPACE.match(text).end()
+    with suppress(ValueError, RecursionError):
+        while text.startswith("{", start):
+            value, end = decoder.raw_decode(text, start)
+            objects.append((value, text[start:end]))
+            start = _WHITE_SPACE.match(text, end).end()
+    return objects, text[start:]
+
+
 def explode_concatenated(files: DataFrame, string_keys: Sequence[str] = ()) -> DataFrame:
     """The exact text (``payload``) of each object in files whose objects follow with no separator.
 
@@ -113,17 +187,55 @@ def explode_concatenated(files: DataFrame, string_keys: Sequence[str] = ()) -> D
     """
 
     def split(body: bytes) -> Iterator[tuple]:
-        text, decoder = body.decode("utf-8", "replace"), json.JSONDecoder()
-        position, start = 0, _WHITE_SPACE.match(text).end()
-        while text.startswith("{", start):
-            try:
-                record, end = decoder.raw_decode(text, start)
-            except (ValueError, RecursionError):
-                break
-            yield position, text[start:end], None, *_strings(record, string_keys)
-            position, start = position + 1, _WHITE_SPACE.match(text, end).end()
-        if start < len(text):
-            yield position, None, text[start:], *_strings({}, string_keys)
+        objects, remainder = _back_to_back(body.decode("utf-8", "replace"))
+        for position, (value, text) in enumerate(objects):
+            yield position, text, None, *_strings(value, string_keys)
+        if remainder:
+            yield len(objects), None, remainder, *_strings({}, string_keys)
 
     picked = [f"`{key}` string" for key in string_keys]
     return _explode_files(files, split, ["position int", "payload string", "remainder string", *picked])
+
+
+def explode_arrays(files: DataFrame) -> DataFrame:
+    """The exact text (``payload``) of each element of array files. Any other file is one row with a ``remainder``."""
+
+    def split(body: bytes) -> Iterable[tuple]:
+        layout, elements = _layout(body)
+        if layout != "array":
+            return [(0, None, body.decode("utf-8", "replace"))]
+        return ((position, text, None) for position, (_, text) in enumerate(elements))
+
+    return _explode_files(files, split, ["position int", "payload string", "remainder string"])
+
+
+def rewrite_as_arrays(files: DataFrame) -> DataFrame:
+    """The files that are an array, an object or lines of objects after any byte order mark, with an array ``body``."""
+
+    def split(body: bytes) -> Iterator[tuple]:
+        body = body.removeprefix(codecs.BOM_UTF8)
+        layout, elements = _layout(body)
+        if layout != "unreadable":
+            yield (body if layout == "array" else f"[{',\n'.join(text for _, text in elements)}]".encode(),)
+
+    return _explode_files(files, split, ["body binary"])
+
+
+def plain_json(payload: Column) -> Column:
+    """A JSON value in the forms that Spark's parsers take, the last of any repeated keys winning.
+
+    ``typed`` keeps NaN and Infinity. In ``checked``, for the stricter variant parser, they are some other fraction.
+    """
+    result = pa.struct([("typed", pa.string()), ("checked", pa.string())])
+
+    def forms(text: str) -> tuple[bytes, bytes]:
+        typed = _compact(json.loads(text))
+        is_strict = "NaN" not in typed and "Infinity" not in typed
+        checked = typed if is_strict else _compact(json.loads(typed, parse_constant=lambda _: 0.5))
+        return _encoded(typed), _encoded(checked)
+
+    @F.arrow_udf("struct<typed:string,checked:string>")
+    def rewrite(payloads: pa.Array) -> pa.Array:
+        return pa.array([text and forms(text) for text in payloads.to_pylist()], result)
+
+    return rewrite(payload)

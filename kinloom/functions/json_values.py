@@ -1,10 +1,23 @@
 """Inspection of single JSON records in the JVM, through the variant type."""
 
 import json
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    MapType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 # The first letters of Spark's name for a variant's type, and the JSON type they stand for.
 _JSON_TYPES = {
@@ -18,6 +31,9 @@ _JSON_TYPES = {
     "VOI": "null",
 }
 
+# In compact JSON: a key, or else a string's opening quote, its content inside the padding, and its closing quote.
+_KEY_OR_STRING = r'''("(?:[^"\\]++|\\.)*+":)|(") *+((?: *+(?:[^"\\ ]++|\\.))*+) *+(")'''
+
 
 def constant(value: object, kind: str) -> Column:
     """A list or dictionary as one literal of the given type, built in a single call whatever its size."""
@@ -29,6 +45,12 @@ def json_type(value: Column) -> Column:
     return constant(_JSON_TYPES, "map<string,string>")[F.substring(F.schema_of_variant(value), 1, 3)]
 
 
+def json_kind(value: Column) -> Column:
+    """The JSON type, with whole numbers such as 1.0 told apart as integer."""
+    kind = json_type(value)
+    return F.when((kind == "number") & (value.try_cast("double") % 1 == 0), "integer").otherwise(kind)
+
+
 def members(value: Column) -> Column:
     """A variant object as a map, in which a JSON null differs from an absent key; else null."""
     return value.try_cast("map<string,variant>")
@@ -49,6 +71,38 @@ def string_member(record: Column | str, key: str) -> Column:
     return string_value(F.try_variant_get(F.try_parse_json(record), f"$.{key}", "variant"))
 
 
+def trim_inside(value: Column) -> Column:
+    """A variant with all of its strings trimmed, at any depth. Keys stay as they are."""
+    return F.parse_json(F.regexp_replace(F.to_json(value), _KEY_OR_STRING, "$1$2$3$4"))
+
+
+def without_variants(kind: DataType) -> DataType:
+    """A type with text in the place of every variant."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(field.name, without_variants(field.dataType)) for field in kind])
+    if isinstance(kind, ArrayType):
+        return ArrayType(without_variants(kind.elementType))
+    if isinstance(kind, MapType):
+        return MapType(kind.keyType, without_variants(kind.valueType))
+    return StringType() if isinstance(kind, VariantType) else kind
+
+
+def fits(value: Column, kind: DataType) -> Column:
+    """Whether a column of this type holds all of a variant. Text holds anything, as JSON if need be."""
+    if isinstance(kind, StructType):
+        no_others = F.forall(F.map_keys(members(value)), lambda key: key.isin(kind.names))
+        held = reduce(and_, (fits(members(value)[field.name], field.dataType) for field in kind), no_others)
+    elif isinstance(kind, ArrayType):
+        held = F.forall(value.try_cast("array<variant>"), lambda element: fits(element, kind.elementType))
+    elif isinstance(kind, IntegralType):
+        held = (json_kind(value) == "integer") & value.try_cast(kind).isNotNull()
+    elif isinstance(kind, (NumericType, BooleanType)):
+        held = json_type(value) == ("number" if isinstance(kind, NumericType) else "boolean")
+    else:
+        return F.lit(True)
+    return value.isNull() | F.is_variant_null(value) | held.eqNullSafe(True)
+
+
 def lenient_columns(values: Column, texts: Column, schema: StructType) -> list[Column]:
     """Type an object's ``members`` and ``member_texts``, so that one odd value costs no other."""
     columns = []

@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 Text = Column | str
 
 
+def column(name: str) -> Column:
+    """The column of exactly this name, which may hold dots and backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def blank_to_null(text: Text) -> Column:
     return F.nullif(text, F.lit(""))
 

@@ -1,10 +1,12 @@
 """Database state from a snapshot and its change feed. The log position ``seq`` alone decides order."""
 
+from collections.abc import Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kinloom.functions.text import column
 from kinloom.operators.ordering import greatest_rows, sequence_rows
 from kinloom.operators.skew import is_hot_key
 from kinloom.sources.tables import union_all
@@ -19,6 +21,20 @@ def with_table_folders(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"schema": F.col("db_schema"), "table": F.col("db_table")})
 
 
+def rows_of(rows: DataFrame, schema: str, table: str) -> DataFrame:
+    return rows.where((F.col("db_schema") == schema) & (F.col("db_table") == table))
+
+
+def as_snapshot(rows: DataFrame, schema: str, table: str, primary_key: Sequence[str]) -> DataFrame:
+    """A table with ordinary columns as snapshot rows that changes can continue. A ``|`` joins the parts of a key."""
+    return rows.select(
+        F.lit(schema).alias("db_schema"),
+        F.lit(table).alias("db_table"),
+        F.concat_ws("|", *map(column, primary_key)).alias("row_key"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"}).alias("row_json"),
+    )
+
+
 def snapshot_states(snapshot: DataFrame) -> DataFrame:
     untouched = F.lit(None).cast("long").alias("last_seq")
     return snapshot.select(*ROW_KEY, "row_json", untouched, F.lit(False).alias("is_deleted"))

@@ -64,11 +64,16 @@ def account_bridge(crm: DataFrame) -> DataFrame:
     return identify(crm).select("user_id", "primary_id").dropna().distinct()
 
 
-def collect_orders(orders: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Each identity's order ids, sorted, one for every order row of any of its accounts."""
+def identity_orders(orders: DataFrame, bridge: DataFrame) -> DataFrame:
+    """A ``primary_id`` and ``order_id`` for every order row of any of an identity's accounts."""
     placed = orders.select("user_id", "order_id").dropna(subset=["user_id"])
-    owned = salted_join(placed, bridge, ["user_id"], ["order_id"])
-    return owned.groupBy("primary_id").agg(F.sort_array(F.collect_list("order_id")).alias("orders"))
+    return salted_join(placed, bridge, ["user_id"], ["order_id"]).select("primary_id", "order_id")
+
+
+def collect_orders(orders: DataFrame, bridge: DataFrame) -> DataFrame:
+    """Each identity's order ids in one sorted list."""
+    listed = F.sort_array(F.collect_list("order_id")).alias("orders")
+    return identity_orders(orders, bridge).groupBy("primary_id").agg(listed)
 
 
 def attach_orders(golden: DataFrame, orders: DataFrame, bridge: DataFrame) -> DataFrame:
@@ -96,14 +101,10 @@ def golden_records(crm: DataFrame, clicks: DataFrame, orders: DataFrame) -> Data
     return attach_orders(people, orders, account_bridge(crm))
 
 
-def unresolved_rows(crm: DataFrame, clicks: DataFrame) -> DataFrame:
-    """The ids of the rows that have neither an email nor a phone, and so no golden record."""
-    return union_all(
-        identify(ensure_columns(rows, "user_id", "event_id"))
-        .where(F.isnull("primary_id"))
-        .select(F.lit(source).alias("source_system"), "user_id", "event_id")
-        for source, rows in (("crm", crm), ("clickstream", clicks))
-    )
+def unresolved_rows(rows: DataFrame) -> DataFrame:
+    """The whole rows of a source that have neither an email nor a phone, and so no golden record."""
+    keys = (key() for name, key in (("email", email_key), ("phone", phone_key)) if name in rows.columns)
+    return rows.where(F.coalesce(*keys, F.lit(None)).isNull())
 
 
 def flag_high_value(golden: DataFrame, more_than: int = HIGH_VALUE_ORDERS) -> DataFrame:

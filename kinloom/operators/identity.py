@@ -56,16 +56,12 @@ def source_keys(sources: Mapping[str, DataFrame], key: str = MATCH_KEY) -> DataF
     return materialize(union_mappings(*tagged))
 
 
-def match_keys(customers: DataFrame, keys: DataFrame, key: str = MATCH_KEY) -> DataFrame:
+def match_source(customers: DataFrame, keys: DataFrame, key: str = MATCH_KEY) -> DataFrame:
     """One row per profile and source that holds its key. All sources share a single join."""
     keyed = customers.select("profile_id", key).dropna()
     return salted_join(keyed, keys, [key], ["profile_id"]).select("profile_id", key, "source_system")
 
 
-def match_source(customers: DataFrame, source: DataFrame, name: str, key: str = MATCH_KEY) -> DataFrame:
-    return match_keys(customers, source_keys({name: source}, key), key)
-
-
 def union_mappings(*mappings: DataFrame) -> DataFrame:
     return union_all(mappings)
 
@@ -77,7 +73,7 @@ def score_matches(crosswalk: DataFrame) -> DataFrame:
 
 def build_crosswalk(customers: DataFrame, keys: DataFrame, key: str = MATCH_KEY) -> DataFrame:
     """Which sources know each profile, given their ``source_keys``."""
-    return score_matches(union_mappings(anchor_mapping(customers, key), match_keys(customers, keys, key)))
+    return score_matches(union_mappings(anchor_mapping(customers, key), match_source(customers, keys, key)))
 
 
 def link_sources(crm: DataFrame, sources: Mapping[str, DataFrame], key: Column, name: str) -> DataFrame:

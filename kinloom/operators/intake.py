@@ -5,8 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kinloom.functions.json_files import describe_document, explode_documents
-from kinloom.functions.json_values import member_texts
+from kinloom.functions.json_files import describe_document, explode_fields
 from kinloom.functions.text import blank_to_null, normalize_email
 from kinloom.sources.json_records import SAMPLE_SIZE
 from kinloom.sources.workspace import materialize
@@ -75,8 +74,9 @@ def folder_health(files: DataFrame) -> DataFrame:
 def align_sources(files: DataFrame) -> DataFrame:
     """Bring the records of all upload folders to one shape, choosing each folder's spellings once."""
     wanted = ["user_id", *(spelling for spellings in SOURCE_ALIASES.values() for spelling in spellings)]
-    documents = explode_documents(files.where(upload_folder().isNotNull())).where(F.col("layout") == "array")
-    fields = F.map_filter(member_texts("record"), lambda key, _: key.isin(wanted))
+    documents = explode_fields(files.where(upload_folder().isNotNull()).select("object_key", "body"))
+    documents = documents.where((F.col("layout") == "array") & F.isnotnull("fields"))
+    fields = F.map_filter("fields", lambda key, _: key.isin(wanted))
     records = materialize(documents.select(upload_folder().alias("folder"), fields.alias("fields")))
 
     def first_present(spellings: tuple[str, ...]) -> Column:

@@ -52,14 +52,15 @@ class Schema:
             closed=document.get("additionalProperties") is False,
         )
 
-    def spark_type(self, integer: DataType = LongType()) -> DataType:
-        """The value's Spark type. Times stay text, and open objects are kept as JSON text."""
+    def spark_type(self, integer: DataType = LongType(), open_object: DataType = StringType()) -> DataType:
+        """The value's Spark type. Times stay text, and by default open objects are kept as JSON text."""
         if self.properties:
-            return StructType([StructField(key, value.spark_type(integer)) for key, value in self.properties.items()])
+            members = self.properties.items()
+            return StructType([StructField(key, value.spark_type(integer, open_object)) for key, value in members])
         if self.items:
-            return ArrayType(self.items.spark_type(integer))
-        scalars = {("integer",): integer, ("number",): DoubleType(), ("boolean",): BooleanType()}
-        return scalars.get(tuple(kind for kind in self.types if kind != "null"), StringType())
+            return ArrayType(self.items.spark_type(integer, open_object))
+        plain = {"integer": integer, "number": DoubleType(), "boolean": BooleanType(), "object": open_object}
+        return plain.get(" ".join(kind for kind in self.types if kind != "null"), StringType())
 
 
 Registry = Mapping[tuple[str, str], Schema]

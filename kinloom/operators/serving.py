@@ -10,6 +10,8 @@ from kinloom.operators.identity import PROFILE_ATTRIBUTES
 from kinloom.operators.ordering import greatest_rows
 from kinloom.operators.skew import salted_join
 from kinloom.operators.standardize import ensure_columns
+from kinloom.sources.keyed_table import KeyedTable
+from kinloom.sources.workspace import materialize_counted
 
 # The body of the answer to a request for an unknown id.
 NOT_FOUND = '{"error": "Customer not found"}'
@@ -18,22 +20,33 @@ NOT_FOUND = '{"error": "Customer not found"}'
 def profile_items(master: DataFrame, order_by: Sequence[str] = ("ingest_date",)) -> DataFrame:
     """One item per id, all text, with ``item`` as a JSON object that leaves null attributes out.
 
-    Rows without an id are skipped. Of several with one id, the last by ``order_by`` is kept.
+    Rows without an id are skipped. Of several with one id, the last by ``order_by`` is kept. The
+    ``user_id`` that an id was issued to, if known, is kept beside the item and never served.
     """
-    rows = ensure_columns(master, "profile_id", "profile_id_str", *PROFILE_ATTRIBUTES)
+    rows = ensure_columns(master, "profile_id", "profile_id_str", "user_id", *PROFILE_ATTRIBUTES)
     served_id = F.coalesce(blank_to_null("profile_id_str"), blank_to_null(F.col("profile_id").cast("string")))
-    order = list(dict.fromkeys([*order_by, *PROFILE_ATTRIBUTES]))
+    order = list(dict.fromkeys([*order_by, *PROFILE_ATTRIBUTES, "user_id"]))
     keyed = rows.select(served_id.alias("profile_id"), *order).dropna(subset=["profile_id"])
     items = greatest_rows(keyed, ["profile_id"], order).select(
-        "profile_id", *(F.col(name).cast("string") for name in PROFILE_ATTRIBUTES)
+        "profile_id", *(F.col(name).cast("string") for name in ("user_id", *PROFILE_ATTRIBUTES))
     )
-    return items.withColumn("item", F.to_json(F.struct(*items.columns), {"ignoreNullFields": "true"}))
+    served = F.struct("profile_id", *PROFILE_ATTRIBUTES)
+    return items.withColumn("item", F.to_json(served, {"ignoreNullFields": "true"}))
 
 
-def upsert_profiles(current: DataFrame, incoming: DataFrame, order_by: Sequence[str] = ("ingest_date",)) -> DataFrame:
-    """Replace whole items by id. Items that the batch does not mention stay."""
-    both = current.withColumn("_incoming", F.lit(False)).unionByName(incoming.withColumn("_incoming", F.lit(True)))
-    return greatest_rows(both, ["profile_id"], ["_incoming", *order_by]).drop("_incoming")
+def upsert_profiles(store: KeyedTable, items: DataFrame) -> None:
+    """Replace whole items by id, writing only those that are new or differ. Items that are not mentioned stay."""
+    if store.version() is not None:
+        stored = ensure_columns(store.read(), *items.columns).select(*items.columns)
+        items, changed = materialize_counted(items.subtract(stored))
+        if not changed:
+            return
+    store.upsert(items)
+
+
+def lookup_in_store(store: KeyedTable, requests: DataFrame) -> DataFrame:
+    """Answer requests from a store, reading only the buckets and merging only the versions of the ids asked for."""
+    return lookup_profiles(store.read(among=requests.select(F.col("path_id").alias("profile_id"))), requests)
 
 
 def lookup_profiles(items: DataFrame, requests: DataFrame) -> DataFrame:

@@ -6,10 +6,12 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType, VariantType
 
+from kinloom.functions.json_values import trim_inside
 from kinloom.functions.text import (
     blank_to_null,
+    column,
     email_key,
     normalize_email,
     normalize_name,
@@ -38,42 +40,41 @@ STREET_FORMS = (
 
 
 def _columns(df: DataFrame) -> dict[str, Column]:
-    return {name: F.col("`" + name.replace("`", "``") + "`") for name in df.columns}
+    return {name: column(name) for name in df.columns}
 
 
-def _trimmed(value: Column, kind: DataType) -> Column:
+def trim_value(value: Column, kind: DataType = StringType()) -> Column:
+    """Trim a text, or each text inside a nested or open value, such as an address in either form."""
+    if isinstance(kind, VariantType):
+        return trim_inside(value)
     if isinstance(kind, StringType):
         return F.trim(value)
     if isinstance(kind, StructType):
-        return F.when(value.isNotNull(), F.struct(*(_trimmed(value[f.name], f.dataType).alias(f.name) for f in kind)))
+        fields = (trim_value(value[field.name], field.dataType).alias(field.name) for field in kind)
+        return F.when(value.isNotNull(), F.struct(*fields))
     if isinstance(kind, ArrayType):
-        return F.transform(value, lambda element: _trimmed(element, kind.elementType))
+        return F.transform(value, lambda element: trim_value(element, kind.elementType))
     if isinstance(kind, MapType):
-        return F.transform_values(value, lambda _, member: _trimmed(member, kind.valueType))
+        return F.transform_values(value, lambda _, member: trim_value(member, kind.valueType))
     return value
 
 
-def normalize_address(address: Column, kind: DataType = StringType()) -> Column:
-    """Trim an address that is one line of text, or each text member of a structured one."""
-    return _trimmed(address, kind)
+def trim_strings(df: DataFrame, leave: Sequence[str] = ()) -> DataFrame:
+    """Trim all text, at any depth, except in the columns to ``leave``. Other types stay as they are."""
+    fields = (field for field in df.schema if field.name not in leave)
+    return df.withColumns({field.name: trim_value(column(field.name), field.dataType) for field in fields})
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Trim all text, at any depth. Other types stay as they are."""
-    columns = _columns(df)
-    return df.select(*(_trimmed(columns[f.name], f.dataType).alias(f.name) for f in df.schema))
-
-
-def standardize_contacts(df: DataFrame) -> DataFrame:
+def standardize_contacts(df: DataFrame, leave: Sequence[str] = ()) -> DataFrame:
     """Clean a source in place: trim text, lowercase ``email`` and reduce ``phone`` to digits, if present."""
     cleaners = {"email": normalize_email, "phone": normalize_phone}
-    return trim_strings(df).withColumns(
+    return trim_strings(df, leave).withColumns(
         {name: clean(F.col(name).cast("string")) for name, clean in cleaners.items() if name in df.columns}
     )
 
 
-def choose_columns(available: Mapping[str, Column], aliases: Mapping[str, Sequence[str]]) -> dict[str, Column]:
-    """For each name, the first of its spellings that a source has, else null with a warning."""
+def resolve_aliases(available: Mapping[str, Column], aliases: Mapping[str, Sequence[str]]) -> dict[str, Column]:
+    """For each name, the first of its spellings that a source has, else null with a warning. Case matters."""
     chosen = {}
     for name, spellings in aliases.items():
         found = [available[spelling] for spelling in spellings if spelling in available]
@@ -83,11 +84,6 @@ def choose_columns(available: Mapping[str, Column], aliases: Mapping[str, Sequen
     return chosen
 
 
-def resolve_aliases(df: DataFrame, aliases: Mapping[str, Sequence[str]] = CRM_ALIASES) -> DataFrame:
-    """Add canonical columns. Case matters, and one spelling is chosen for the table, never per row."""
-    return df.withColumns(choose_columns(_columns(df), aliases))
-
-
 def ensure_columns(df: DataFrame, *names: str, kind: str = "string") -> DataFrame:
     """Add those of the columns that the table lacks, as nulls."""
     return df.withColumns({name: F.lit(None).cast(kind) for name in names if name not in df.columns})
@@ -97,7 +93,7 @@ def ensure_match_key(df: DataFrame) -> DataFrame:
     """Keep ``email_normalized``, else derive it from ``email``, else leave it null. Blank is null."""
     if "email_normalized" in df.columns:
         return df.withColumn("email_normalized", blank_to_null("email_normalized"))
-    email = choose_columns(_columns(df), {"email": CRM_ALIASES["email"]})["email"]
+    email = resolve_aliases(_columns(df), {"email": CRM_ALIASES["email"]})["email"]
     return df.withColumn("email_normalized", email_key(email))
 
 
@@ -111,7 +107,7 @@ def standardize_crm(df: DataFrame, as_of: date | None, available: Mapping[str, C
 
     ``available`` maps the spellings that the source has to their values, by default the table's columns.
     """
-    chosen = choose_columns(_columns(df) if available is None else available, CRM_ALIASES)
+    chosen = resolve_aliases(_columns(df) if available is None else available, CRM_ALIASES)
     normalized = {
         "email_normalized": normalize_email(chosen["email"]),
         "first_name_std": normalize_name(chosen["first_name"]),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from kinloom.functions.json_values import constant, json_type, members, string_value
+from kinloom.functions.json_values import constant, json_kind, json_type, members, string_value
 from kinloom.functions.times import parse_instant
 from kinloom.operators.schemas import REGISTRY, Registry, Schema
 
@@ -37,16 +37,10 @@ class JsonObject(NamedTuple):
         return F.concat_ws(".", self.path, F.lit(key))
 
 
-def _kind(value: Column) -> Column:
-    """The JSON type, with whole numbers such as 1.0 told apart as integer."""
-    kind = json_type(value)
-    return F.when((kind == "number") & (value.try_cast("double") % 1 == 0), "integer").otherwise(kind)
-
-
 def _kinds(values: Column, schemas: Iterable[Schema]) -> Column:
     """Each member's type. Integers are told apart only where a schema asks for one."""
     integers = any("integer" in member.types for schema in schemas for member in schema.properties.values())
-    return F.transform_values(values, lambda _, value: _kind(value) if integers else json_type(value))
+    return F.transform_values(values, lambda _, value: json_kind(value) if integers else json_type(value))
 
 
 def _allowed(schema: Schema) -> list[str]:
@@ -93,21 +87,27 @@ def check_types(record: JsonObject, schema: Schema) -> Column:
     )
 
 
-def _check_listed(record: JsonObject, rule: str, listed: dict[str, tuple[str, ...]]) -> Column:
-    def check(key: str, values: tuple[str, ...]) -> Column:
-        differs = (record.kinds[key] != "string") | ~record.values[key].try_cast("string").isin(*values)
-        return _if(differs, F.array(_violation(record.path_of(key), rule, f"expected {' or '.join(values)}")))
+def _constants(schema: Schema) -> tuple[str, ...]:
+    return () if schema.const is None else (schema.const,)
+
+
+def _check_listed(value: Column, path: Column, rule: str, listed: tuple[str, ...]) -> Column:
+    differs = (F.schema_of_variant(value) != "STRING") | ~value.try_cast("string").isin(*listed)
+    return _if(differs, F.array(_violation(path, rule, f"expected {' or '.join(listed)}")))
 
-    return _together(check(key, values) for key, values in listed.items() if values)
+
+def _check_members(record: JsonObject, rule: str, listed: dict[str, tuple[str, ...]]) -> Column:
+    return _together(
+        _check_listed(record.values[key], record.path_of(key), rule, values) for key, values in listed.items() if values
+    )
 
 
 def check_const(record: JsonObject, schema: Schema) -> Column:
-    constants = {key: (value.const,) for key, value in schema.properties.items() if value.const is not None}
-    return _check_listed(record, "const", constants)
+    return _check_members(record, "const", {key: _constants(value) for key, value in schema.properties.items()})
 
 
 def check_enum(record: JsonObject, schema: Schema) -> Column:
-    return _check_listed(record, "enum", {key: value.enum for key, value in schema.properties.items()})
+    return _check_members(record, "enum", {key: value.enum for key, value in schema.properties.items()})
 
 
 def check_closed(record: JsonObject, schema: Schema) -> Column:
@@ -132,9 +132,11 @@ def _check_inside(value: Column, path: Column, schema: Schema) -> Column:
 
         def check_element(element: Column, index: Column) -> Column:
             place = F.concat(path, F.lit("["), index.cast("string"), F.lit("]"))
-            fits = F.coalesce(_kind(element), F.lit("null")).isin(_allowed(schema.items))
+            fits = F.coalesce(json_kind(element), F.lit("null")).isin(_allowed(schema.items))
             wrong = F.array(_violation(place, "type", f"expected {' or '.join(schema.items.types)}"))
-            return F.when(fits, _check_inside(element, place, schema.items)).otherwise(wrong)
+            listed = {"const": _constants(schema.items), "enum": schema.items.enum}
+            unlisted = (_check_listed(element, place, rule, values) for rule, values in listed.items() if values)
+            return _together([F.when(fits, _check_inside(element, place, schema.items)).otherwise(wrong), *unlisted])
 
         checks.append(F.coalesce(F.flatten(F.transform(value.try_cast("array<variant>"), check_element)), _none()))
     return _together(checks)
@@ -229,11 +231,10 @@ def judge_records(records: DataFrame, registry: Registry = REGISTRY, formats: bo
     return bind_contracts(records, registry, formats).withColumns({**details, "outcome": outcome}).drop("violations")
 
 
-def split_valid(records: DataFrame, registry: Registry = REGISTRY) -> tuple[DataFrame, DataFrame]:
-    """The valid records, and the invalid ones with their first violation."""
-    judged = judge_records(records, registry)
-    valid = judged.where(F.col("outcome") == "valid").select(*records.columns)
-    return valid, judged.where(F.col("outcome") == "invalid").drop("outcome")
+def split_valid(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of judged records, the valid ones, and all others with their first violation."""
+    is_valid = F.col("outcome") == "valid"
+    return judged.where(is_valid).drop("first_path", "first_rule", "first_message"), judged.where(~is_valid)
 
 
 def violation_report(records: DataFrame, registry: Registry = REGISTRY, formats: bool = False) -> DataFrame:

@@ -1,6 +1,16 @@
 """What the batch queries return, stated plainly in DuckDB's SQL. Each constant is named after its query."""
 
-from kinloom.functions.equivalent_sql import EMAIL, LATEST_STATES, PHONE, folded, midnight, titled, trimmed, utc_date
+from kinloom.functions.equivalent_sql import (
+    EMAIL,
+    LATEST_STATES,
+    PHONE,
+    folded,
+    midnight,
+    string_member,
+    titled,
+    trimmed,
+    utc_date,
+)
 
 MASTER_PROFILES = f"""
 WITH rows AS (
@@ -52,6 +62,24 @@ SELECT user_id, (SELECT coalesce(max(profile_id), 0) FROM profile_store) + row_n
 FROM (SELECT DISTINCT user_id FROM crm_profiles ANTI JOIN profile_store USING (user_id))
 """
 
+DATABASE_TO_SERVED_PROFILES = f"""
+WITH customers AS (
+  SELECT row_key AS user_id, {folded(string_member("row_json", "email"))} AS email_normalized,
+         {titled(string_member("row_json", "first_name"))} AS first_name_std,
+         {titled(string_member("row_json", "last_name"))} AS last_name_std,
+         (SELECT min(profile_id) FROM profile_store WHERE profile_store.user_id = row_key) AS known_id
+  FROM ({LATEST_STATES}) WHERE db_schema = 'crm' AND db_table = 'customers' AND NOT is_deleted),
+written AS (
+  SELECT coalesce(known_id, (SELECT coalesce(max(profile_id), 0) FROM profile_store)
+                            + row_number() OVER (PARTITION BY known_id ORDER BY user_id)) AS profile_id,
+         user_id, email_normalized, first_name_std, last_name_std, DATE '2025-07-01' AS ingest_date,
+         CASE WHEN known_id IS NULL THEN 'inserted' ELSE 'updated' END AS action
+  FROM customers c
+  ANTI JOIN profile_store s ON s.profile_id = known_id AND [s.email_normalized, s.first_name_std, s.last_name_std]
+       IS NOT DISTINCT FROM [c.email_normalized, c.first_name_std, c.last_name_std])
+FROM written UNION ALL BY NAME SELECT *, 'kept' AS action FROM profile_store ANTI JOIN written USING (profile_id)
+"""
+
 LINK_SOURCES_BY_USER_ID = f"""
 SELECT {trimmed("id")} AS user_id, source_system, count(*) AS source_rows, 1.0::DOUBLE AS match_score
 FROM (SELECT user_id AS id, 'crm' AS source_system FROM crm_profiles
@@ -97,6 +125,11 @@ FROM contacts LEFT JOIN names USING (primary_id) LEFT JOIN bought USING (primary
 
 GOLDEN_RECORDS = _golden_records()
 
+GOLDEN_RECORD_ORDERS = f"""
+SELECT primary_id, order_id, count(*) AS row_count
+FROM (SELECT primary_id, unnest(orders) AS order_id FROM ({GOLDEN_RECORDS})) GROUP BY ALL
+"""
+
 UNRESOLVED_CONTACTS = f"""
 SELECT 'crm' AS source_system, user_id, NULL AS event_id FROM crm_profiles WHERE coalesce({EMAIL}, {PHONE}) IS NULL
 UNION ALL SELECT 'clickstream', user_id, event_id FROM web_events WHERE coalesce({EMAIL}, {PHONE}) IS NULL

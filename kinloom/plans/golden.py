@@ -13,19 +13,15 @@ from kinloom.sources.tables import load_all, union_all
 from kinloom.sources.workspace import new_folder
 from kinloom.sources.zones import scan_parquet, write_zone, write_zones
 
-# The columns of each input that golden records are built from.
-MATCH_COLUMNS = {
-    "crm_profiles": ("user_id", "first_name", "last_name", "email", "phone"),
-    "web_events": ("event_id", "user_id", "email", "phone"),
-    "shop_orders": ("order_id", "user_id"),
-}
+INPUT_TABLES = ("crm_profiles", "web_events", "shop_orders")
 
 
 def write_golden(crm: DataFrame, clicks: DataFrame, orders: DataFrame, output: str) -> DataFrame:
-    """Replace ``output/golden`` and ``output/unresolved`` from cleaned inputs; return the golden table."""
+    """Replace ``output/golden`` and the tables in ``output/unresolved`` from cleaned inputs; return the first."""
     zones = {
         f"{output}/golden": golden.golden_records(crm, clicks, orders),
-        f"{output}/unresolved": golden.unresolved_rows(crm, clicks),
+        f"{output}/unresolved/crm": golden.unresolved_rows(crm),
+        f"{output}/unresolved/clickstream": golden.unresolved_rows(clicks),
     }
     return write_zones(crm.sparkSession, zones)[0]
 
@@ -119,11 +115,6 @@ def run_fold_increment(
     return fold_increment(*(scan_parquet(spark, path) for path in (crm, clickstream, orders)), root, increment)
 
 
-def _match_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
-    tables = load_all(spark, data_dir, *MATCH_COLUMNS)
-    return [table.select(*columns) for table, columns in zip(tables, MATCH_COLUMNS.values())]
-
-
 def stitch_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """CRM rows paired with web events by email, the unmatched of both sides included."""
     return golden.stitch_contacts(*load_all(spark, data_dir, "crm_profiles", "web_events"))
@@ -131,22 +122,32 @@ def stitch_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per email or phone identity, with its names, contacts and orders."""
-    return write_golden(*map(standardize_contacts, _match_inputs(spark, data_dir)), new_folder(spark, "golden"))
+    cleaned = map(standardize_contacts, load_all(spark, data_dir, *INPUT_TABLES))
+    return write_golden(*cleaned, new_folder(spark, "golden"))
+
+
+def golden_record_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each identity's orders as rows of their own, so that even a hot account's need not fit in one list."""
+    crm, orders = map(standardize_contacts, load_all(spark, data_dir, "crm_profiles", "shop_orders"))
+    owned = golden.identity_orders(orders, golden.account_bridge(crm))
+    return owned.groupBy("primary_id", "order_id").agg(F.count("*").alias("row_count"))
 
 
 def unresolved_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM rows and web events that no golden record covers, because they have no email or phone."""
-    return golden.unresolved_rows(*load_all(spark, data_dir, "crm_profiles", "web_events"))
+    crm, clicks = map(golden.unresolved_rows, load_all(spark, data_dir, "crm_profiles", "web_events"))
+    accounts = crm.select(F.lit("crm").alias("source_system"), "user_id")
+    return union_all([accounts, clicks.select(F.lit("clickstream").alias("source_system"), "user_id", "event_id")])
 
 
 def enriched_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Golden records with the high-value flag: who the best customers are and how to reach them."""
-    return build_enriched(*_match_inputs(spark, data_dir), new_folder(spark, "golden"))
+    return build_enriched(*load_all(spark, data_dir, *INPUT_TABLES), new_folder(spark, "golden"))
 
 
 def incremental_golden_records(spark: SparkSession, data_dir: str, since: date = date(2025, 6, 1)) -> DataFrame:
     """The identities that the rows arriving from ``since`` on create or change."""
-    root, tables = new_folder(spark, "golden"), load_all(spark, data_dir, *MATCH_COLUMNS)
+    root, tables = new_folder(spark, "golden"), load_all(spark, data_dir, *INPUT_TABLES)
     is_late = F.col("ingestion_timestamp") >= midnight(since)
     fold_increment(*(rows.where(F.isnull("ingestion_timestamp") | ~is_late) for rows in tables), root, 0)
     return fold_increment(*(rows.where(is_late) for rows in tables), root, 1)

@@ -1,6 +1,7 @@
 """Jobs at the lake's door: gate uploads, land feed responses and read records out of files."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +18,13 @@ log = logging.getLogger(__name__)
 
 
 def inbound_files(spark: SparkSession, data_dir: str, prefix: str) -> DataFrame:
-    return under(load(spark, data_dir, "inbound_files", spread_by="object_key"), prefix)
+    return under(load(spark, data_dir, "inbound_files"), prefix)
 
 
-def copy_uploads(files: DataFrame, root: str) -> DataFrame:
+def copy_uploads(files: DataFrame, root: str, keep: Sequence[str] = ()) -> DataFrame:
     """The verdict on each upload. Computing it copies the upload to ``raw/`` or ``error/`` under ``root``."""
     routed = route_files(gate_files(under(files, UPLOADS)))
-    return put_objects(routed.select("object_key", "accepted", "target_key", "reason", "body"), root)
+    return put_objects(routed.select("object_key", "accepted", "target_key", "reason", *keep, "body"), root)
 
 
 def run_gate(spark: SparkSession, root: str, files: DataFrame | None = None) -> DataFrame:
@@ -61,7 +62,7 @@ def run_land_feed(spark: SparkSession, responses: str, root: str, report: str) -
 def write_documents(files: DataFrame, output: str) -> DataFrame:
     """Store every record of the files, and the keys of unreadable files in the ``layout=unreadable`` part."""
     seen = Observation()
-    documents = explode_documents(files, ("schema_name", "user_id"))
+    documents = explode_documents(files.select("object_key", "body"), ("schema_name", "user_id"))
     counted = documents.observe(seen, F.count_if(F.col("layout") == "unreadable"))
     stored = write_zone(counted, output, partition_by=["layout"])
     if unreadable := observed(seen):
@@ -86,7 +87,7 @@ def run_recover_events(spark: SparkSession, root: str, files: DataFrame | None =
     """Rewrite back-to-back events of ``streaming/raw/`` one per line, and quarantine unreadable remainders."""
     files = read_objects(spark, root, "streaming/raw") if files is None else files
     keys = ("schema_name", "event_id", "user_id")
-    pieces = materialize(explode_concatenated(files, keys))
+    pieces = materialize(explode_concatenated(files.select("object_key", "body"), keys))
     events = pieces.where(F.isnotnull("payload"))
     lines = events.select(F.translate("payload", "\r\n", "  "))
     lines.write.mode("overwrite").text(f"{root}/streaming/recovered")

@@ -17,10 +17,11 @@ from kinloom.sources.workspace import new_folder
 from kinloom.sources.zones import scan_optional, scan_parquet, write_zone
 
 MATCH_KEYS = {"user_id": account_key, "email": email_key, "phone": phone_key}
+STORE_BUCKETS = 1_024
 
 
 def profile_store(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/serving/profiles", ["profile_id"])
+    return KeyedTable(spark, f"{root}/serving/profiles", ["profile_id"], buckets=STORE_BUCKETS)
 
 
 def issued_ids(spark: SparkSession, root: str) -> KeyedTable:
@@ -35,7 +36,7 @@ def write_master(crm: DataFrame, root: str) -> DataFrame:
 def publish(master: DataFrame, root: str) -> KeyedTable:
     """Upsert master rows into the profile store, replacing whole items and deleting none."""
     store = profile_store(master.sparkSession, root)
-    store.upsert(serving.profile_items(master))
+    serving.upsert_profiles(store, serving.profile_items(master))
     return store
 
 
@@ -84,22 +85,22 @@ def run_issue_ids(spark: SparkSession, root: str) -> DataFrame:
 
 def run_lookup(spark: SparkSession, root: str, requests: str, output: str) -> DataFrame:
     """Answer a table of ``request_id`` and ``path_id`` from the profile store."""
-    return write_zone(serving.lookup_profiles(profile_store(spark, root).read(), scan_parquet(spark, requests)), output)
+    return write_zone(serving.lookup_in_store(profile_store(spark, root), scan_parquet(spark, requests)), output)
 
 
-def run_crm_route(spark: SparkSession, root: str, run_date: date, files: DataFrame | None = None) -> DataFrame:
+def run_crm_route(spark: SparkSession, root: str, run_date: date, files: DataFrame | None = None) -> KeyedTable:
     """Gate uploads, standardize, resolve and publish. A failed stage stops the run before publishing."""
     run_gate(spark, root, files)
     run_standardize_crm(spark, root, run_date)
     run_resolve(spark, root, run_date)
-    return profile_store(spark, root).read()
+    return profile_store(spark, root)
 
 
 def _standardized_crm(spark: SparkSession, data_dir: str, run_date: date) -> DataFrame:
     return standardize_crm(load(spark, data_dir, "crm_profiles"), run_date)
 
 
-def _lake_with_store(spark: SparkSession, data_dir: str) -> str:
+def lake_with_store(spark: SparkSession, data_dir: str) -> str:
     root = new_folder(spark, "lake")
     publish(load(spark, data_dir, "profile_store"), root)
     return root
@@ -118,8 +119,8 @@ def resolve_identities(spark: SparkSession, data_dir: str, run_date: date = RUN_
 
 def publish_profiles(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The profile store after the master table has been published into it."""
-    root = _lake_with_store(spark, data_dir)
-    return publish(write_master(_standardized_crm(spark, data_dir, run_date), root), root).read()
+    root = lake_with_store(spark, data_dir)
+    return publish(write_master(_standardized_crm(spark, data_dir, run_date), root), root).read().drop("user_id")
 
 
 def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +131,9 @@ def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads_to_served_profiles(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The answers to profile requests once the uploaded CRM files have gone the whole route."""
-    items = run_crm_route(spark, _lake_with_store(spark, data_dir), run_date, inbound_files(spark, data_dir, "batch/"))
-    return serving.lookup_profiles(items, load(spark, data_dir, "lookup_requests")).drop("path_id", "body")
+    root = lake_with_store(spark, data_dir)
+    store = run_crm_route(spark, root, run_date, inbound_files(spark, data_dir, "batch/"))
+    return serving.lookup_in_store(store, load(spark, data_dir, "lookup_requests")).drop("path_id", "body")
 
 
 def stable_profile_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,46 +2,64 @@
 
 from collections.abc import Sequence
 from datetime import date
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from kinloom.operators import changes
-from kinloom.sources.database import IncludeRule, JdbcSource, is_included
-from kinloom.sources.tables import RUN_DATE, load, load_all
+from kinloom.session import side_by_side
+from kinloom.sources.database import IncludeRule, JdbcSource, columns_by_table, copy_folder, is_included
+from kinloom.sources.tables import RUN_DATE, load, load_all, load_stream
 from kinloom.sources.workspace import new_folder
 from kinloom.sources.zones import scan_parquet, write_zone
-from kinloom.streaming.replica import append_changes, changes_to_land, read_full_load, read_landed_changes
+from kinloom.streaming.replica import append_changes, read_full_load, read_landed_changes
 
 DEFAULT_RULES = (IncludeRule("crm", "%"),)
+TABLES_AT_ONCE = 4
 
 
-def write_tables(rows: DataFrame, path: str) -> DataFrame:
-    """Replace a zone of database rows, with one folder for each schema and table."""
-    stored = write_zone(changes.with_table_folders(rows), path, partition_by=changes.TABLE_FOLDERS)
+def write_tables(rows: DataFrame, path: str, keep_others: bool = False) -> DataFrame:
+    """Replace a zone of database rows, or only its given tables, with one folder for each schema and table."""
+    foldered = changes.with_table_folders(rows)
+    stored = write_zone(foldered, path, partition_by=changes.TABLE_FOLDERS, keep_other_partitions=keep_others)
     return stored.drop(*changes.TABLE_FOLDERS)
 
 
 def snapshot_export(export: DataFrame, rules: Sequence[IncludeRule], root: str) -> DataFrame:
-    """Copy the selected tables of a database export to ``dms/raw/``, all in one scan."""
-    return write_tables(export.where(is_included(rules)).select(*changes.ROW_KEY, "row_json"), f"{root}/dms/raw")
+    """Copy the selected tables of a database export to ``dms/raw/`` in one scan. Other tables' copies stay."""
+    selected = export.where(is_included(rules)).select(*changes.ROW_KEY, "row_json")
+    return write_tables(selected, f"{root}/dms/raw", keep_others=True).where(is_included(rules))
 
 
 def snapshot_database(spark: SparkSession, source: JdbcSource, rules: Sequence[IncludeRule], root: str) -> list[str]:
     """Copy the selected tables of a live database to ``dms/raw/``, keeping their types; return the folders."""
-    folders = []
-    for schema, table in source.tables(spark).where(is_included(rules)).distinct().toLocalIterator():
-        folders.append(f"{root}/dms/raw/schema={quote(schema, safe='')}/table={quote(table, safe='')}")
-        write_zone(source.read(spark, schema, table), folders[-1])
-    return sorted(folders)
 
+    def copy(name: tuple[str, str]) -> str:
+        folder = copy_folder(f"{root}/dms/raw", *name)
+        write_zone(source.read(spark, *name), folder)
+        return folder
 
-def run_snapshot(spark: SparkSession, source: str, root: str, include: str = "crm.%") -> None:
-    """Copy the tables that match comma-separated ``schema.table`` patterns from a JDBC URL or an export."""
+    names = source.tables(spark).where(is_included(rules)).distinct().toLocalIterator()
+    return sorted(side_by_side(spark, copy, names, TABLES_AT_ONCE))
+
+
+def run_snapshot(
+    spark: SparkSession,
+    source: str,
+    root: str,
+    include: str = "crm.%",
+    split_by: str | None = None,
+    connections: int = JdbcSource.connections,
+    listing_query: str = JdbcSource.listing_query,
+) -> None:
+    """Copy the tables that match comma-separated ``schema.table`` patterns from a JDBC URL or an export.
+
+    ``split_by``, as in ``crm.orders=id``, overrules the column by which a table is shared among ``connections``.
+    """
     rules = [IncludeRule(*rule.split(".", 1)) for rule in include.split(",")]
     if source.startswith("jdbc:"):
-        quote_mark = "`" if source.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
-        snapshot_database(spark, JdbcSource(source, quote=quote_mark), rules, root)
+        quote = "`" if source.startswith(("jdbc:mysql:", "jdbc:mariadb:")) else '"'
+        splits = {name: columns[0] for name, columns in columns_by_table(split_by).items()}
+        snapshot_database(spark, JdbcSource(source, {}, listing_query, splits, connections, quote), rules, root)
     else:
         snapshot_export(scan_parquet(spark, source), rules, root)
 
@@ -84,5 +102,5 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def retain_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = 7) -> DataFrame:
     """The row changes that landed within the retention period."""
     root = new_folder(spark, "lake")
-    append_changes(changes_to_land(spark, data_dir), root, f"{root}/checkpoint").awaitTermination()
+    append_changes(load_stream(spark, data_dir, "db_changes"), root, f"{root}/checkpoint").awaitTermination()
     return recent_changes(spark, root, run_date, days)

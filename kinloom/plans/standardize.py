@@ -3,23 +3,27 @@
 from collections.abc import Mapping
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType, VariantType
 
-from kinloom.functions.json_files import explode_documents
-from kinloom.functions.json_values import member_texts
+from kinloom.functions.json_files import explode_fields
+from kinloom.functions.json_values import fits, without_variants
+from kinloom.functions.text import column
 from kinloom.functions.times import utc_date
 from kinloom.operators import standardize
 from kinloom.operators.schemas import ADDRESS, CRM_PROFILE, REGISTRY
 from kinloom.plans.intake import inbound_files
 from kinloom.plans.validation import inbound_records
 from kinloom.session import side_by_side
-from kinloom.sources.json_records import CORRUPT, guard_corrupt, scan_json_lines, type_lines
+from kinloom.sources.json_records import CORRUPT, EXTRA, guard_corrupt, scan_json_documents, scan_json_lines, type_lines
 from kinloom.sources.objects import read_objects
 from kinloom.sources.tables import RUN_DATE, SOURCE_ZONES, load, union_all
-from kinloom.sources.workspace import materialize, new_folder
+from kinloom.sources.workspace import materialize, materialize_counted, new_folder
 from kinloom.sources.zones import scan_parquet, write_zone
 
+CONTACT_KEYS = ("email", "phone")
+
 
 def standardize_crm_files(
     files: DataFrame, run_date: date, layouts: tuple[str, ...] = ("array", "object", "lines")
@@ -27,24 +31,30 @@ def standardize_crm_files(
     """Standardize the records of CRM files that have one of the ``layouts``; fail if no file is readable.
 
     Declared fields become columns. Other keys go to the ``extra_fields`` map, because they may differ
-    from a declared one only by case, which Parquet columns cannot.
+    from a declared one only by case, which Parquet columns cannot. So does an address that its column
+    cannot hold in full.
     """
-    documents = explode_documents(files).select(
-        "layout",
-        member_texts("record").alias("fields"),
-        F.when(F.isnull("record"), F.col("object_key")).alias(CORRUPT),
-    )
-    records = guard_corrupt(materialize(documents), "the CRM files").where(F.col("layout").isin(*layouts))
-    fields, declared = F.col("fields"), list(CRM_PROFILE.properties)
+    fields, declared, seen = F.col("fields"), list(CRM_PROFILE.properties), Observation()
+    wanted, unreadable = F.col("layout").isin(*layouts), F.col("layout") == "unreadable"
     spellings = [key for keys in standardize.CRM_ALIASES.values() for key in keys]
-    present = records.agg(F.array(*(F.bool_or(F.map_contains_key(fields, key)) for key in spellings))).first()[0]
+    findings = [~unreadable, *(wanted & F.map_contains_key(fields, key) for key in spellings)]
+    documents = explode_fields(files.select("object_key", "body"))
+    documents = materialize(documents.observe(seen, *(F.count_if(c).alias(str(n)) for n, c in enumerate(findings))))
+    readable, *present = (seen.get.get(str(number)) for number in range(len(findings)))
+    if not readable:
+        guard_corrupt(documents.select(F.col("object_key").alias(CORRUPT)), "the CRM files")
+
+    address, shape = fields["address"], ADDRESS.spark_type()
+    parsed = F.try_parse_json(address)
+    is_held = address.isNull() | (address.startswith("{") & parsed.isNotNull() & fits(parsed, shape))
     columns = {
         **{key: fields[key] for key in declared},
-        "address": F.when(fields["address"].startswith("{"), F.from_json(fields["address"], ADDRESS.spark_type())),
-        "extra_fields": F.map_filter(fields, lambda key, _: ~key.isin(declared)),
+        "address": F.when(address.startswith("{"), F.from_json(address, shape)),
+        EXTRA: F.map_filter(fields, lambda key, _: ~key.isin(declared) | ((key == "address") & ~is_held)),
     }
+    records = documents.where(wanted & fields.isNotNull()).select(fields).withColumns(columns)
     available = {key: fields[key] for key, found in zip(spellings, present) if found}
-    return standardize.standardize_crm(records.select(fields).withColumns(columns), run_date, available).drop("fields")
+    return standardize.standardize_crm(records, run_date, available).drop("fields")
 
 
 def run_standardize_crm(spark: SparkSession, root: str, run_date: date) -> DataFrame:
@@ -54,17 +64,30 @@ def run_standardize_crm(spark: SparkSession, root: str, run_date: date) -> DataF
 
 
 def write_clean_contacts(typed: DataFrame, output: str) -> DataFrame:
-    """Replace ``output`` with the cleaned records, and ``output/_rejected`` with the lines that were none."""
-    rows = materialize(typed)
-    cleaned = write_zone(standardize.standardize_contacts(rows.where(F.isnull(CORRUPT)).drop(CORRUPT)), output)
+    """Replace ``output`` with the cleaned records, and ``output/_rejected`` with the lines that were none.
+
+    Open objects and extra fields are stored as text, which every Parquet reader understands.
+    """
+    cleaned = standardize.standardize_contacts(typed, leave=[CORRUPT])
+    texts = {field.name: column(field.name).cast(field.dataType) for field in without_variants(cleaned.schema)}
+    rows, records = materialize_counted(cleaned.withColumns(texts), F.isnull(CORRUPT))
+    if not records:
+        guard_corrupt(rows)
+    stored = write_zone(rows.where(F.isnull(CORRUPT)).drop(CORRUPT), output)
     write_zone(rows.select(F.col(CORRUPT).alias("line")).dropna(), f"{output}/_rejected/lines")
-    return cleaned
+    return stored
 
 
-def run_standardize_contacts(spark: SparkSession, path: str, output: str, source: str | None = None) -> DataFrame:
-    """Clean JSON lines of any source. Naming a known ``source`` uses its schema instead of inferring one."""
-    schema = REGISTRY[source, "v1"].spark_type() if source else None
-    return write_clean_contacts(guard_corrupt(scan_json_lines(spark, path, schema), path), output)
+def _declared(source: str | None) -> StructType | None:
+    return REGISTRY[source, "v1"].spark_type(open_object=VariantType()) if source else None
+
+
+def run_standardize_contacts(
+    spark: SparkSession, path: str, output: str, source: str | None = None, documents: bool = False
+) -> DataFrame:
+    """Clean JSON lines, or whole JSON ``documents``, of any source. A known ``source`` fixes its fields' types."""
+    scan = scan_json_documents if documents else scan_json_lines
+    return write_clean_contacts(scan(spark, path, declared=_declared(source), text_keys=CONTACT_KEYS), output)
 
 
 def write_source_zones(
@@ -112,7 +135,8 @@ def standardize_crm(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
 def standardize_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw CRM records with trimmed text, lowercase emails and phones reduced to digits."""
     lines = inbound_records(spark, data_dir).where(F.col("source_name") == "crm_profile")
-    cleaned = write_clean_contacts(type_lines(lines, CRM_PROFILE.spark_type(), "payload"), new_folder(spark, "clean"))
+    typed = type_lines(lines.select(F.col("payload").alias("value")), _declared("crm_profile"), CONTACT_KEYS)
+    cleaned = write_clean_contacts(typed, new_folder(spark, "clean"))
     return cleaned.select("user_id", "first_name", "last_name", "email", "phone", "address.*", "loyalty_tier")
 
 

@@ -44,7 +44,7 @@ def sort_records(records: DataFrame, output: str, registry: Registry = REGISTRY,
 
 def load_typed(records: DataFrame, root: str, registry: Registry = REGISTRY) -> dict[tuple[str, str], DataFrame]:
     """Validate records, quarantine the invalid ones and write one typed table per source and version."""
-    filed = sort_records(records, f"{root}/checked", registry).where(F.col("outcome") == "valid")
+    filed, _ = validation.split_valid(sort_records(records, f"{root}/checked", registry))
     zones = {}
     for (source, version), schema in registry.items():
         valid = filed.where((F.col("source") == source) & (F.col("source_version") == version))
@@ -69,7 +69,7 @@ def run_load_typed(spark: SparkSession, records: str, root: str, schemas: str |
 
 
 def inbound_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, "inbound_records", spread_by="record_id")
+    return load(spark, data_dir, "inbound_records")
 
 
 def _typed(spark: SparkSession, data_dir: str, *sources: str) -> DataFrame:

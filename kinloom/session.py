@@ -26,8 +26,8 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable) -> list:
+def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable, at_once: int | None = None) -> list:
     """Run an action for each argument as concurrent Spark jobs, so that none waits for another's last tasks."""
-    with ThreadPoolExecutor() as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), argument) for argument in arguments]
         return [job.result() for job in running]

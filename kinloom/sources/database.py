@@ -5,9 +5,11 @@ from dataclasses import dataclass, field
 from functools import reduce
 from operator import or_
 from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, IntegralType, TimestampNTZType, TimestampType
 
 
 class IncludeRule(NamedTuple):
@@ -26,12 +28,27 @@ def is_included(rules: Sequence[IncludeRule]) -> Column:
     return reduce(or_, (fits("db_schema", schema) & fits("db_table", table) for schema, table in rules), F.lit(False))
 
 
+def columns_by_table(text: str | None) -> dict[tuple[str, str], list[str]]:
+    """Read an option like ``crm.customers=user_id,crm.lines=order_id+line``."""
+    entries = (entry.rsplit("=", 1) for entry in text.split(",")) if text else ()
+    return {tuple(name.split(".", 1)): columns.split("+") for name, columns in entries}
+
+
+def copy_folder(zone: str, schema: str, table: str) -> str:
+    return f"{zone}/schema={quote(schema, safe='')}/table={quote(table, safe='')}"
+
+
+def _splittable(table: DataFrame) -> str | None:
+    kinds = (IntegralType, (DateType, TimestampType, TimestampNTZType))
+    return next((field.name for kind in kinds for field in table.schema if isinstance(field.dataType, kind)), None)
+
+
 @dataclass(frozen=True)
 class JdbcSource:
     """A database reached through Spark's JDBC reader.
 
-    ``split_columns`` names, for each large table, a numeric or time column over whose range
-    ``connections`` tasks read side by side.
+    ``connections`` tasks read each table side by side, over the range of one column. That is the one that
+    ``split_columns`` names, else the first of whole numbers, else the first of dates or times.
     """
 
     url: str
@@ -53,7 +70,7 @@ class JdbcSource:
     def read(self, spark: SparkSession, schema: str, table: str) -> DataFrame:
         name = self._quoted(schema, table)
         reader = self._reader(spark).option("dbtable", name)
-        if column := self.split_columns.get((schema, table)):
+        if column := self.split_columns.get((schema, table)) or _splittable(reader.load()):
             span = f"SELECT MIN({self._quoted(column)}) AS lo, MAX({self._quoted(column)}) AS hi FROM {name}"
             low, high = self._reader(spark).option("query", span).load().first()
             if low is not None:

@@ -1,17 +1,37 @@
 """Records from JSON files, with nothing dropped silently."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections import Counter, defaultdict
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    DoubleType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from kinloom.functions.json_files import explode_documents
-from kinloom.functions.json_values import lenient_columns, member_texts, members
+from kinloom.functions.json_values import fits, json_kind, lenient_columns, member_texts, members
 from kinloom.sources.objects import read_objects
-from kinloom.sources.workspace import new_folder
+from kinloom.sources.workspace import materialize
 
 CORRUPT = "_corrupt_record"
+EXTRA = "extra_fields"
 SAMPLE_SIZE = 5
 
+# Discovery types values this deep, and learns of this many pairs of path and type, the most frequent ones.
+# Deeper values stay open, and rarer keys go to the extra fields, so neither bound loses anything.
+TYPED_DEPTH = 3
+MAX_PATHS = 5_000
+SCALAR_TYPES = {"string": StringType(), "integer": LongType(), "number": DoubleType(), "boolean": BooleanType()}
+
 
 class CorruptInput(ValueError):
     """Nothing in an input could be parsed."""
@@ -21,41 +41,80 @@ class CorruptInput(ValueError):
         self.samples = samples
 
 
-def type_lines(lines: DataFrame, schema: StructType, column: str = "value") -> DataFrame:
-    """Type lines of JSON by ``schema``. A line that is not an object is kept in ``_corrupt_record``."""
-    parsed = lines.select(
-        F.col(column).alias("line"),
-        members(F.try_parse_json(column)).alias("values"),
-        member_texts(column).alias("texts"),
-    )
-    return parsed.select(
-        *lenient_columns(F.col("values"), F.col("texts"), schema),
-        F.when(F.isnull("values"), F.col("line")).alias(CORRUPT),
+def _kinds_by_path(value: Column, path: Column, depth: int) -> Column:
+    """The path and JSON type of a value and of everything in it. A null step of a path stands for any element."""
+    own = F.array(F.struct(path.alias("path"), json_kind(value).alias("kind")))
+    if not depth:
+        return own
+    no_key = F.lit(None).cast("string").alias("key")
+    elements = F.transform(value.try_cast("array<variant>"), lambda element: F.struct(no_key, element.alias("value")))
+    inside = F.transform(
+        F.coalesce(F.map_entries(members(value)), elements, F.array()),
+        lambda child: _kinds_by_path(child["value"], F.array_append(path, child["key"]), depth - 1),
     )
+    return F.concat(own, F.flatten(inside))
 
 
-def _inferred(spark: SparkSession, path: str) -> StructType:
-    found = spark.read.json(path, recursiveFileLookup=True).schema
-    return StructType([field for field in found if field.name != CORRUPT])
+def discover_schema(lines: DataFrame, declared: StructType | None = None, text_keys: Sequence[str] = ()) -> StructType:
+    """The ``declared`` fields, and a field of its most frequent JSON type for each other key of the lines.
 
+    Of keys that differ only by case, which columns cannot, the declared or most frequent one gets the field.
+    ``text_keys`` are text wherever they occur. Beside a declared schema, other objects and arrays stay open.
+    """
+    objects = lines.select(F.explode(members(F.try_parse_json("value"))))
+    depth = 0 if declared else TYPED_DEPTH - 1
+    entries = objects.select(F.inline(_kinds_by_path(F.col("value"), F.array("key"), depth)))
+    counts = entries.groupBy("path", "kind").count().orderBy(F.desc("count"), "path", "kind")
+    seen = defaultdict(lambda: defaultdict(Counter))
+    for (*parent, key), kind, count in counts.take(MAX_PATHS):
+        seen[tuple(parent)][key][kind] = 0 if kind == "null" else count
+
+    def struct_at(path: tuple, given: Sequence[StructField] = ()) -> StructType:
+        fields = {field.name.lower(): field for field in given}
+        for key in filter(None, seen[path]):
+            fields.setdefault(key.lower(), StructField(key, type_at(path, key)))
+        return StructType([field for name, field in fields.items() if path or name not in (CORRUPT, EXTRA)])
+
+    def type_at(parent: tuple, key: str | None) -> DataType:
+        kinds, path = +seen[parent][key], (*parent, key)
+        if kinds["number"]:
+            kinds["number"] += kinds.pop("integer", 0)
+        kind = "string" if key in text_keys or not kinds else kinds.most_common(1)[0][0]
+        if kind == "object" and (struct := struct_at(path)):
+            return struct
+        if kind == "array" and None in seen[path]:
+            return ArrayType(type_at(path, None))
+        return SCALAR_TYPES.get(kind, VariantType())
+
+    return struct_at((), declared or ())
+
+
+def type_lines(lines: DataFrame, declared: StructType | None = None, text_keys: Sequence[str] = ()) -> DataFrame:
+    """Type the JSON objects in a column ``value`` by their discovered schema, losing nothing.
+
+    The map ``extra_fields`` keeps each member that has no column, or that its column cannot hold in full.
+    A line that is not an object is kept in ``_corrupt_record``.
+    """
+    schema, values = discover_schema(lines, declared, text_keys), F.col("values")
+    parsed = lines.withColumns({"values": members(F.try_parse_json("value")), "texts": member_texts("value")})
+    held = [F.when(fits(values[field.name], field.dataType), field.name) for field in schema]
+    parsed = parsed.withColumn("others", F.array_except(F.map_keys(values), F.array(*held)))
+    return parsed.select(
+        *lenient_columns(values, F.col("texts"), schema),
+        F.map_from_arrays("others", F.transform("others", lambda key: values[key])).alias(EXTRA),
+        F.when(values.isNull(), F.col("value")).alias(CORRUPT),
+    )
 
-def scan_json_lines(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read newline-delimited JSON. Giving a schema saves the pass that infers one."""
-    return type_lines(spark.read.text(path, recursiveFileLookup=True), schema or _inferred(spark, path))
 
+def scan_json_lines(spark: SparkSession, path: str, **typing) -> DataFrame:
+    """Read newline-delimited JSON, with the options of ``type_lines``."""
+    return type_lines(spark.read.text(path, recursiveFileLookup=True), **typing)
 
-def scan_json_documents(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a folder tree of JSON arrays, objects or lines; ``_corrupt_record`` names each unreadable file.
 
-    Giving a schema saves the pass that infers one from all records.
-    """
+def scan_json_documents(spark: SparkSession, path: str, **typing) -> DataFrame:
+    """Read a folder tree of JSON arrays, objects or lines; ``_corrupt_record`` names each unreadable file."""
     documents = explode_documents(read_objects(spark, path, must_exist=True))
-    if schema is None:
-        lines = new_folder(spark, "records")
-        documents.select("record").dropna().write.text(lines)
-        schema = _inferred(spark, lines)
-    corrupt = F.when(F.isnull("record"), F.col("object_key")).alias(CORRUPT)
-    return documents.select(F.from_json("record", schema).alias("typed"), corrupt).select("typed.*", CORRUPT)
+    return type_lines(materialize(documents.select(F.coalesce("record", "object_key").alias("value"))), **typing)
 
 
 def guard_corrupt(df: DataFrame, source: str = "the input") -> DataFrame:

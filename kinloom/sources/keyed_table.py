@@ -2,23 +2,42 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinloom.operators.ordering import greatest_rows
-from kinloom.sources.paths import complete_folders
+from kinloom.sources.paths import complete_folders, total_bytes
 from kinloom.sources.tables import union_all
 
 
+class _Folder(NamedTuple):
+    """A folder named ``kind-number``, or ``kind-number-batch`` if a batch of a stream wrote it."""
+
+    number: int
+    kind: str
+    batch: str | None = None
+
+    @classmethod
+    def parse(cls, name: str) -> "_Folder":
+        kind, number, *batch = name.split("-", 2)
+        return cls(int(number), kind, *batch)
+
+    def __str__(self) -> str:
+        return f"{self.kind}-{self.number}" + (f"-{self.batch}" if self.batch else "")
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per key, kept as numbered Parquet folders by a single writer.
+    """A table with one row per key, kept as numbered Parquet folders by one writer at a time.
 
     An upsert writes only its own rows, to ``upsert-N``, so it costs the size of the batch and not
     of the table. Readers take each key's greatest row by ``order_by``, then by N. Half-written
-    folders are invisible. Every ``compact_every`` upserts the state is saved as ``state-N`` and
-    readers skip the older folders, which are left to the store's expiry rules.
+    folders are invisible. Once the folders hold twice the bytes of the largest, or number more than
+    ``compact_every``, the state is saved as ``state-N`` and readers skip the older folders, which are
+    left to the store's expiry rules. With ``buckets``, rows are clustered by a hash of their key, so
+    that reading a few keys skips the files and pages of all other buckets.
     """
 
     spark: SparkSession
@@ -26,40 +45,69 @@ class KeyedTable:
     keys: Sequence[str]
     order_by: Sequence[str] = ()
     compact_every: int = 24
+    buckets: int | None = None
+
+    def _folders(self) -> list[_Folder]:
+        return [_Folder.parse(name) for name in complete_folders(self.spark, self.path)]
 
-    def _live(self, before: int | None = None) -> list[tuple[int, str]]:
-        names = (name.split("-") for name in complete_folders(self.spark, self.path))
-        folders = [(int(number), kind) for kind, number in names if before is None or int(number) < before]
-        state = max((folder for folder in folders if folder[1] == "state"), default=None)
-        return sorted(folder for folder in folders if not state or folder == state or folder[0] > state[0])
+    def _live(self, before: int | None = None) -> list[_Folder]:
+        folders = [folder for folder in self._folders() if before is None or folder.number < before]
+        state = max((folder for folder in folders if folder.kind == "state"), default=None)
+        return [folder for folder in folders if not state or folder == state or folder.number > state.number]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*(F.col(key).cast("string") for key in self.keys)), F.lit(self.buckets))
 
     def version(self, before: int | None = None) -> int | None:
         """The number of the newest finished upsert, or None for a table never written."""
-        return max((number for number, _ in self._live(before)), default=None)
+        return max((folder.number for folder in self._live(before)), default=None)
+
+    def batches(self) -> set[str]:
+        """The names of the stream batches that have been stored."""
+        return {folder.batch for folder in self._folders() if folder.batch}
 
     def read(self, before: int | None = None, among: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version; ``among`` narrows them to some key values."""
+        """The current rows, or those ``before`` a version; ``among`` narrows them to some key values before merging."""
         parts = [
-            self.spark.read.parquet(f"{self.path}/{kind}-{number}").withColumn("_version", F.lit(number))
-            for number, kind in self._live(before)
+            self.spark.read.parquet(f"{self.path}/{folder}").withColumn("_version", F.lit(folder.number))
+            for folder in self._live(before)
         ]
         if not parts:
             raise FileNotFoundError(f"No table has been written at {self.path}")
-        rows = union_all(parts)
+        if among is not None and self.buckets:
+            wanted = among.agg(F.collect_set(self._bucket())).first()[0]
+            in_wanted = f"_bucket IN ({', '.join(map(str, wanted or ['NULL']))})"
+            parts = [part.where(in_wanted) if "_bucket" in part.columns else part for part in parts]
+        rows = union_all(part.drop("_bucket") for part in parts)
         if among is not None:
-            rows = rows.join(among, among.columns, "left_semi").select(*rows.columns)
+            rows = rows.join(among.distinct(), among.columns, "left_semi").select(*rows.columns)
         if len(parts) > 1:
             rows = greatest_rows(rows, self.keys, [*self.order_by, "_version"])
         return rows.drop("_version")
 
-    def upsert(self, rows: DataFrame, version: int | None = None) -> DataFrame:
-        """Store rows, at most one per key, and return them as stored. A finished ``version`` is left as it is."""
-        live = self._live()
-        following = live[-1][0] + 1 if live else 0
-        version = following if version is None else version
-        folder = f"{self.path}/upsert-{version}"
-        if version >= following:
-            rows.write.mode("overwrite").parquet(folder)
-            if len(live) >= self.compact_every:
-                self.read().write.mode("overwrite").parquet(f"{self.path}/state-{version}")
-        return self.spark.read.schema(rows.schema).parquet(folder)
+    def _write(self, rows: DataFrame, folder: _Folder) -> None:
+        if self.buckets:
+            rows = rows.withColumn("_bucket", self._bucket()).repartition("_bucket").sortWithinPartitions("_bucket")
+        rows.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+
+    def _needs_compacting(self) -> bool:
+        sizes = [total_bytes(self.spark, f"{self.path}/{folder}") for folder in self._live()]
+        return len(sizes) > self.compact_every or sum(sizes) > 2 * max(sizes)
+
+    def upsert(self, rows: DataFrame, version: int | None = None, batch: str | None = None) -> DataFrame:
+        """Store rows, at most one per key, and return them as stored.
+
+        A ``version`` or ``batch`` that is stored already is left as it is, so replays change nothing.
+        """
+        folders = self._folders()
+        upserts = (folder for folder in folders if folder.kind == "upsert")
+        folder = next((done for done in upserts if done.number == version or batch and done.batch == batch), None)
+        if folder is None:
+            following = max((folder.number + 1 for folder in folders), default=0)
+            folder = _Folder(following if version is None else version, "upsert", batch)
+            if folder.number < following:
+                raise ValueError(f"{self.path} is past version {version}, which it does not hold")
+            self._write(rows, folder)
+            if self._needs_compacting():
+                self._write(self.read(), _Folder(folder.number, "state"))
+        return self.spark.read.schema(rows.schema).parquet(f"{self.path}/{folder}")

@@ -4,9 +4,11 @@ Spark's file sources skip empty files and its writers choose their own file name
 neither, so executors list, read and write the files through Arrow's file systems.
 """
 
+import os
 import posixpath
 import sys
 from collections.abc import Iterator
+from itertools import batched
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -14,16 +16,22 @@ from pyarrow import fs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from kinloom.session import shuffle_partitions
 from kinloom.sources.paths import exists, qualified
-from kinloom.sources.tables import union_all
-from kinloom.sources.workspace import materialize
 
 # Executors receive these helpers with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _BYTES_PER_BATCH = 32 << 20
+_ENTRIES_PER_BATCH = 10_000
+# Folders down to this depth are dealt to tasks one by one; each task then walks what lies below its own.
+_SHARED_LEVELS = 3
+
+# What tells two writes to one key apart: the file's bytes, and its modification time in nanoseconds.
+STAMP = ("size", "modified")
+_STAMP_SCHEMA = "size bigint, modified bigint"
 
 # The success markers and checksums that Hadoop leaves beside the files that it writes.
 _BOOKKEEPING = r"(^|/)(_SUCCESS|\.[^/]+\.crc)$"
@@ -35,49 +43,83 @@ def arrow_uri(spark: SparkSession, path: str) -> str:
     return f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}"
 
 
-def list_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """The ``object_key`` (relative to ``root``) and ``size`` of every file below a folder, level by level."""
-    uri = arrow_uri(spark, root)
-    schema = pa.schema([("object_key", pa.string()), ("size", pa.int64()), ("is_file", pa.bool_())])
+def _entries(store: fs.FileSystem, folder: str) -> Iterator[tuple[str, int | None, int | None]]:
+    """The name and stamp of each file in a folder, and the name of each folder. Only a mounted one is streamed."""
+    if not isinstance(store, fs.LocalFileSystem):
+        for found in store.get_file_info(fs.FileSelector(folder, allow_not_found=True)):
+            yield found.base_name, found.size, found.mtime_ns
+    elif os.path.isdir(folder):
+        with os.scandir(folder) as listing:
+            for entry in listing:
+                if entry.is_dir():
+                    yield entry.name, None, None
+                elif entry.is_file():
+                    yield entry.name, entry.stat().st_size, entry.stat().st_mtime_ns
+
+
+def _opened(listed: DataFrame, uri: str, to_the_bottom: bool) -> DataFrame:
+    """Replace each listed folder by what it holds, in batches of bounded size. Files pass through."""
+    schema = pa.schema([("object_key", pa.string()), *((name, pa.int64()) for name in STAMP)])
 
-    def children(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
+
+        def below(folder: str) -> Iterator[tuple]:
+            for name, size, modified in _entries(store, posixpath.join(base, folder)):
+                key = posixpath.join(folder, name)
+                yield from below(key) if size is None and to_the_bottom else [(key, size, modified)]
+
         for batch in batches:
-            for key in batch.column("object_key").to_pylist():
-                found = store.get_file_info(fs.FileSelector(posixpath.join(base, key), allow_not_found=True))
-                keys = [posixpath.relpath(entry.path, base) for entry in found]
-                yield pa.record_batch([keys, [e.size for e in found], [e.is_file for e in found]], schema=schema)
-
-    levels = []
-    folders = spark.range(1, numPartitions=1).select(F.lit(folder).alias("object_key"))
-    while True:
-        levels.append(materialize(folders.mapInArrow(children, "object_key string, size bigint, is_file boolean")))
-        folders = levels[-1].where(~F.col("is_file"))
-        if folders.isEmpty():
-            return union_all(levels).where(F.col("is_file") & ~F.col("object_key").rlike(_BOOKKEEPING)).drop("is_file")
-        folders = folders.repartition(shuffle_partitions(spark), "object_key")
-
-
-def fetch_objects(keys: DataFrame, root: str) -> DataFrame:
-    """The ``body`` of each ``object_key``, as bytes."""
+            yield batch.filter(batch["size"].is_valid()).cast(schema)
+            for folder in batch["object_key"].filter(batch["size"].is_null()).to_pylist():
+                for page in batched(below(folder), _ENTRIES_PER_BATCH):
+                    yield pa.record_batch(list(map(list, zip(*page))), schema=schema)
+
+    return listed.mapInArrow(open_folders, f"object_key string, {_STAMP_SCHEMA}")
+
+
+def list_objects(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """The ``object_key`` (relative to ``root``) and ``STAMP`` of every file below a folder. Nothing is staged."""
+    uri, unknown = arrow_uri(spark, root), F.lit(None).cast("long")
+    listed = spark.range(1, numPartitions=1).select(F.lit(folder), unknown, unknown).toDF("object_key", *STAMP)
+    for _ in range(_SHARED_LEVELS - 1):
+        listed = _opened(listed, uri, False).repartition(shuffle_partitions(spark), "object_key")
+    return _opened(listed, uri, True).where(~F.col("object_key").rlike(_BOOKKEEPING))
+
+
+def fetch_objects(keys: DataFrame, root: str, key_column: str = "object_key") -> DataFrame:
+    """Add the ``body`` of each key, as bytes."""
     spark = keys.sparkSession
     uri = arrow_uri(spark, root)
-    schema = pa.schema([("object_key", pa.string()), ("body", pa.binary())])
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, base = fs.FileSystem.from_uri(uri)
         for batch in batches:
-            rows, held = [], 0
-            for key in batch.column("object_key").to_pylist():
-                with store.open_input_stream(posixpath.join(base, key), compression=None) as stream:
-                    rows.append({"object_key": key, "body": stream.read()})
-                held += len(rows[-1]["body"])
-                if held >= _BYTES_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, schema)
-                    rows, held = [], 0
-            yield pa.RecordBatch.from_pylist(rows, schema)
-
-    return keys.repartition(shuffle_partitions(spark), "object_key").mapInArrow(read, "object_key string, body binary")
+            bodies, held = [], 0
+            for done, key in enumerate(batch[key_column].to_pylist(), 1):
+                with store.open_input_stream(_inside(base, key), compression=None) as stream:
+                    bodies.append(stream.read())
+                held += len(bodies[-1])
+                if held >= _BYTES_PER_BATCH or done == len(batch):
+                    yield batch[done - len(bodies) : done].append_column("body", pa.array(bodies, pa.binary()))
+                    bodies, held = [], 0
+
+    schema = StructType([*keys.schema.toNullable(), *StructType.fromDDL("body binary")])
+    return keys.repartition(shuffle_partitions(spark), key_column).mapInArrow(read, schema)
+
+
+def stamp_objects(keys: DataFrame, root: str) -> DataFrame:
+    """Each ``object_key`` with its present ``STAMP``."""
+    uri = arrow_uri(keys.sparkSession, root)
+
+    def stamp(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            found = store.get_file_info([_inside(base, key) for key in batch["object_key"].to_pylist()])
+            stamps = [pa.array([getattr(file, name) for file in found], pa.int64()) for name in ("size", "mtime_ns")]
+            yield pa.record_batch([batch["object_key"], *stamps], ["object_key", *STAMP])
+
+    return keys.select("object_key").mapInArrow(stamp, f"object_key string, {_STAMP_SCHEMA}")
 
 
 def read_objects(spark: SparkSession, root: str, folder: str = "", must_exist: bool = False) -> DataFrame:

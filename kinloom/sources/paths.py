@@ -13,9 +13,9 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
+def total_bytes(spark: SparkSession, path: str) -> int:
     file_system, target = _resolve(spark, path)
-    return file_system.isFile(target)
+    return file_system.getContentSummary(target).getLength()
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:

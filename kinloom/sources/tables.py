@@ -4,9 +4,7 @@ from collections.abc import Iterable
 from datetime import date
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from kinloom.sources.paths import is_file
+from pyspark.sql import DataFrame, SparkSession
 
 # The day that queries over a data folder are run for, unless the caller gives another.
 RUN_DATE = date(2025, 7, 1)
@@ -16,29 +14,22 @@ EVENT_TABLES = {"web": "web_events", "mobile": "mobile_events", "marketing": "ma
 # The zones that identity resolution links to the CRM, and the input table behind each.
 SOURCE_ZONES = {"orders": "shop_orders", "marketing": "marketing_events", "clickstream": "web_events"}
 
-
-def _spread(df: DataFrame, path: str, key: Column | str | None) -> DataFrame:
-    spark = df.sparkSession
-    if key is not None and is_file(spark, path):
-        return df.repartition(spark.sparkContext.defaultParallelism, key)
-    return df
+# The most files that one batch of a stream takes. A backlog is drained in as many batches as it needs.
+FILES_PER_BATCH = 200
 
 
-def load(spark: SparkSession, data_dir: str, name: str, spread_by: Column | str | None = None) -> DataFrame:
-    """Read a table. With ``spread_by``, a single-file table is dealt to all cores ahead of costly parsing."""
-    path = f"{data_dir}/{name}.parquet"
-    return _spread(spark.read.parquet(path), path, spread_by)
+def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
 def load_all(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [load(spark, data_dir, name) for name in names]
 
 
-def load_stream(spark: SparkSession, data_dir: str, name: str, spread_by: Column | str | None = None) -> DataFrame:
+def load_stream(spark: SparkSession, data_dir: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """Read a table as a stream of its files. The pattern lets the table be a single file too."""
-    schema = load(spark, data_dir, name).schema
-    stream = spark.readStream.schema(schema).parquet(f"{data_dir}/{{{name}}}.parquet")
-    return _spread(stream, f"{data_dir}/{name}.parquet", spread_by)
+    reader = spark.readStream.schema(load(spark, data_dir, name).schema).option("maxFilesPerTrigger", max_files)
+    return reader.parquet(f"{data_dir}/{{{name}}}.parquet")
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -36,12 +36,14 @@ def write_zone(
     files: int | None = None,
     table: str | None = None,
     partition_by: Sequence[str] = (),
+    keep_other_partitions: bool = False,
 ) -> DataFrame:
     """Replace a zone and return it as read back, optionally in ``files`` files or as a catalog ``table``."""
     spark = df.sparkSession
     writer = (df.repartition(files) if files else df).write.mode("overwrite").format("parquet")
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
+        mode = "dynamic" if keep_other_partitions else "static"
+        writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", mode)
     if table:
         writer.option("path", qualified(spark, path)).saveAsTable(table)
         return spark.table(table)

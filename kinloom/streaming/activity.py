@@ -13,14 +13,14 @@ from kinloom.operators.activity import HIDDEN_DEVICE, is_click
 from kinloom.sources.keyed_table import KeyedTable
 from kinloom.sources.tables import EVENT_TABLES, load_stream, union_all
 from kinloom.sources.workspace import new_folder
-from kinloom.streaming.runtime import aggregate_upserts, start, start_with_disk_state
+from kinloom.streaming.runtime import aggregate_upserts, file_sink, start, start_with_disk_state, upserts
 
 EVENT_IDENTITY = ("source_name", "event_id", "user_id", "event_type", "event_timestamp")
 SESSION_GAP = 30 * MINUTE
 
 
 def _append_table(rows: DataFrame, output: str, checkpoint: str, pace: str | None) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", output)
+    writer = file_sink(rows, output, checkpoint).format("parquet")
     return start_with_disk_state(rows.sparkSession, writer, checkpoint, pace)
 
 
@@ -105,16 +105,15 @@ def start_sessions(
     """Keep a table of app sessions. A late event may extend an old session or join two."""
     table = session_table(events.sparkSession, output)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merged(batch: DataFrame) -> DataFrame:
         spans = activity_spans(batch, gap).withColumn("is_stored", F.lit(False))
-        if table.version(before=batch_id) is not None:
-            stored = current_sessions(table.read(before=batch_id, among=spans.select("device_id")))
+        if table.version() is not None:
+            stored = current_sessions(table.read(among=spans.select("device_id")))
             spans = spans.unionByName(stored.withColumn("is_stored", F.lit(True)))
-        table.upsert(merge_spans(spans, gap), batch_id)
+        return merge_spans(spans, gap)
 
     usable = events.where(F.isnotnull("event_timestamp") & (F.col("device_id") != HIDDEN_DEVICE))
-    writer = usable.select("device_id", "event_timestamp", "event_type").writeStream.foreachBatch(merge)
-    return start(writer, checkpoint, pace)
+    return start(upserts(usable.select("device_id", "event_timestamp", "event_type"), table, merged), checkpoint, pace)
 
 
 def clicks_before_purchases(marketing: DataFrame, web: DataFrame, within: int = HOUR) -> DataFrame:

@@ -6,14 +6,16 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kinloom.functions.json_files import explode_events
 from kinloom.functions.json_values import string_member
 from kinloom.functions.text import blank_to_null
 from kinloom.functions.times import utc_date
 from kinloom.operators.schemas import Registry, schemas_of
 from kinloom.operators.validation import has_schema, judge_records, split_valid
-from kinloom.sources.tables import load_stream, union_all
+from kinloom.plans.validation import load_registry
+from kinloom.sources.tables import FILES_PER_BATCH, load_stream, union_all
 from kinloom.sources.workspace import new_folder
-from kinloom.streaming.runtime import read_batches, start, write_batch
+from kinloom.streaming.runtime import each_batch, read_batches, start, write_batch
 
 log = logging.getLogger(__name__)
 
@@ -21,14 +23,32 @@ EVENT_SCHEMAS = schemas_of("web_clickstream", "mobile_events")
 METRICS = ("delivered", "rejected", "delivered_bytes")
 
 
-def stream_events(spark: SparkSession, path: str, source: str, max_files: int, version: str = "v1") -> DataFrame:
-    """One source's JSON-lines files as a stream of raw records, at most ``max_files`` files per batch."""
-    return spark.readStream.option("maxFilesPerTrigger", max_files).text(path).select(
-        F.lit(source).alias("source_name"),
-        F.lit(version).alias("source_version"),
-        F.col("_metadata.file_modification_time").alias("received_at"),
-        F.col("value").alias("payload"),
+def _raw_events(spark: SparkSession, path: str, max_files: int, lines: bool) -> DataFrame:
+    reader = spark.readStream.options(maxFilesPerTrigger=max_files, recursiveFileLookup=True)
+    read = reader.text(path, wholetext=not lines).select(
+        "_metadata.file_path", F.col("_metadata.file_modification_time").alias("received_at"), "value"
     )
+    if lines:
+        return read.withColumnRenamed("value", "payload")
+    return explode_events(read.withColumnRenamed("value", "body"))
+
+
+def stream_events(
+    spark: SparkSession, path: str, source: str, max_files: int, version: str = "v1", lines: bool = False
+) -> DataFrame:
+    """One source's event files as a stream of raw records, at most ``max_files`` files per batch.
+
+    A file is a JSON array or has one event per line. If all are ``lines``, they can be split among tasks.
+    """
+    named = {"source_name": F.lit(source), "source_version": F.lit(version)}
+    return _raw_events(spark, path, max_files, lines).withColumns(named)
+
+
+def stream_event_files(spark: SparkSession, path: str, max_files: int) -> DataFrame:
+    """The event files in ``path/<source>/<version>/`` as one stream of raw records."""
+    steps = F.split("file_path", "/")
+    named = {"source_name": F.element_at(steps, -3), "source_version": F.element_at(steps, -2)}
+    return _raw_events(spark, path, max_files, lines=False).withColumns(named)
 
 
 def multiplex_events(*streams: DataFrame) -> DataFrame:
@@ -36,11 +56,6 @@ def multiplex_events(*streams: DataFrame) -> DataFrame:
     return union_all(streams)
 
 
-def stream_validate(stream: DataFrame, registry: Registry = EVENT_SCHEMAS) -> DataFrame:
-    """Only the valid events of a stream, for sinks that keep no rejects."""
-    return split_valid(stream, registry)[0]
-
-
 def key_events(events: DataFrame) -> DataFrame:
     """Add the ``partition_key``: the user, else the event id, else a digest, so that replays agree."""
     ids = (blank_to_null(string_member("payload", key)) for key in ("user_id", "event_id"))
@@ -67,17 +82,17 @@ def start_delivery(
     """Append valid events unchanged, one per line, to ``streaming/raw/``.
 
     ``streaming/ledger/`` keeps every event with its key and outcome, and each reject's first error.
+    An event without a schema is rejected too.
     """
 
-    def deliver(batch: DataFrame, batch_id: int) -> None:
+    def deliver(batch: DataFrame, name: str) -> None:
         counts = Observation()
-        ledger = write_batch(batch.observe(counts, *_counts()), f"{root}/streaming/ledger", batch_id)
-        lines = ledger.where(F.col("outcome") == "valid").select(F.translate("payload", "\r\n", "  "))
-        lines.write.mode("overwrite").text(f"{root}/streaming/raw/batch={batch_id}")
-        log.info("Batch %d: %s", batch_id, counts.get)
+        ledger = write_batch(batch.observe(counts, *_counts()), f"{root}/streaming/ledger", name)
+        lines = split_valid(ledger)[0].select(F.translate("payload", "\r\n", "  "))
+        lines.write.mode("overwrite").text(f"{root}/streaming/raw/batch={name}")
+        log.info("Batch %s: %s", name, counts.get)
 
-    judged = key_events(judge_records(records.where(has_schema(registry)), registry))
-    return start(judged.writeStream.foreachBatch(deliver), checkpoint, pace)
+    return start(each_batch(key_events(judge_records(records, registry)), deliver), checkpoint, pace)
 
 
 def start_delivery_metrics(
@@ -85,11 +100,10 @@ def start_delivery_metrics(
 ) -> StreamingQuery:
     """Record each batch's counts per source and day under ``output``."""
 
-    def record(batch: DataFrame, batch_id: int) -> None:
-        write_batch(delivery_metrics(batch), output, batch_id)
+    def record(batch: DataFrame, name: str) -> None:
+        write_batch(delivery_metrics(batch), output, name)
 
-    judged = judge_records(records.where(has_schema(registry)), registry)
-    return start(judged.writeStream.foreachBatch(record), checkpoint, pace)
+    return start(each_batch(judge_records(records, registry), record), checkpoint, pace)
 
 
 def running_metrics(spark: SparkSession, output: str) -> DataFrame:
@@ -97,8 +111,18 @@ def running_metrics(spark: SparkSession, output: str) -> DataFrame:
     return batches.groupBy("source_name", "received_date").agg(*(F.sum(name).alias(name) for name in METRICS))
 
 
-def delivered_events(spark: SparkSession, root: str) -> DataFrame:
-    return read_batches(spark, f"{root}/streaming/ledger").where(F.col("outcome") == "valid")
+def read_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Every event that was offered for delivery, with its ``batch``, its ``outcome`` and a reject's first error."""
+    return read_batches(spark, f"{root}/streaming/ledger")
+
+
+def batch_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Delivered and rejected events, and delivered bytes, per batch."""
+    return read_ledger(spark, root).groupBy("batch").agg(*_counts())
+
+
+def _event_schemas(spark: SparkSession, schemas: str | None) -> Registry:
+    return load_registry(spark, schemas) if schemas else EVENT_SCHEMAS
 
 
 def run_deliver_events(
@@ -107,26 +131,49 @@ def run_deliver_events(
     mobile: str,
     root: str,
     checkpoint: str,
-    max_files: int = 200,
+    max_files: int = FILES_PER_BATCH,
     pace: str | None = None,
+    schemas: str | None = None,
+    version: str = "v1",
+    lines: bool = False,
 ) -> None:
-    """Deliver the event files that arrive in the web and mobile folders to the raw zone."""
+    """Deliver the event files, JSON arrays or lines, that arrive in the web and mobile folders to the raw zone."""
     folders = {"web_clickstream": web, "mobile_events": mobile}
-    records = multiplex_events(*(stream_events(spark, path, source, max_files) for source, path in folders.items()))
-    start_delivery(records, root, checkpoint, pace).awaitTermination()
+    streams = (stream_events(spark, path, source, max_files, version, lines) for source, path in folders.items())
+    records = multiplex_events(*streams)
+    start_delivery(records, root, checkpoint, pace, _event_schemas(spark, schemas)).awaitTermination()
+
+
+def run_deliver_event_files(
+    spark: SparkSession,
+    files: str,
+    root: str,
+    checkpoint: str,
+    schemas: str | None = None,
+    max_files: int = FILES_PER_BATCH,
+    pace: str | None = None,
+) -> None:
+    """Deliver the event files in ``files/<source>/<version>/``, each checked against the schema of that name."""
+    records = stream_event_files(spark, files, max_files)
+    start_delivery(records, root, checkpoint, pace, _event_schemas(spark, schemas)).awaitTermination()
+
+
+def _event_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return load_stream(spark, data_dir, "inbound_records").where(has_schema(EVENT_SCHEMAS))
 
 
 def deliver_events(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The valid web and mobile events as delivered, each with its partition key."""
     root = root or new_folder(spark, "lake")
-    records = load_stream(spark, data_dir, "inbound_records", spread_by="record_id")
+    records = _event_records(spark, data_dir)
     start_delivery(records, root, f"{root}/checkpoint").awaitTermination()
-    return delivered_events(spark, root).select("record_id", "source_name", "partition_key", "payload")
+    delivered, _ = split_valid(read_ledger(spark, root))
+    return delivered.select("record_id", "source_name", "partition_key", "payload")
 
 
 def stream_delivery_metrics(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Running counts of delivered and rejected events per source and day."""
     root = root or new_folder(spark, "metrics")
-    records = load_stream(spark, data_dir, "inbound_records", spread_by="record_id")
+    records = _event_records(spark, data_dir)
     start_delivery_metrics(records, f"{root}/counts", f"{root}/checkpoint").awaitTermination()
     return running_metrics(spark, f"{root}/counts")

@@ -13,6 +13,7 @@ from kinloom.sources.tables import load, load_stream, union_all
 from kinloom.sources.workspace import materialize, new_folder
 from kinloom.streaming.runtime import (
     aggregate_upserts,
+    each_batch,
     read_batches,
     start,
     start_with_disk_state,
@@ -53,15 +54,15 @@ def start_identify_events(
     by_account, by_email = lowest_ids(F.col("user_id"), "user_id"), lowest_ids(email_key("email_normalized"), "email")
     matched_on = F.when(F.isnotnull("by_user_id"), "user_id").when(F.isnotnull("by_email"), "email").otherwise("none")
 
-    def tag(batch: DataFrame, batch_id: int) -> None:
+    def tag(batch: DataFrame, name: str) -> None:
         spread = ["event_id", "event_timestamp"]
         known = salted_join(batch, by_account, ["user_id"], spread, "left")
         known = salted_join(known, by_email, ["email"], spread, "left", keys_from=batch)
         profile_id = F.coalesce("by_user_id", "by_email").alias("profile_id")
-        write_batch(known.select(*spread, profile_id, matched_on.alias("matched_on")), output, batch_id)
+        write_batch(known.select(*spread, profile_id, matched_on.alias("matched_on")), output, name)
 
     keyed = events.select("event_id", "event_timestamp", "user_id", email_key().alias("email"))
-    return start(keyed.writeStream.foreachBatch(tag), checkpoint, pace)
+    return start(each_batch(keyed, tag), checkpoint, pace)
 
 
 def flag_table(spark: SparkSession, path: str) -> KeyedTable:

@@ -7,32 +7,38 @@ from pyspark.sql.streaming import StreamingQuery
 from kinloom.functions.times import utc_date
 from kinloom.operators import changes
 from kinloom.operators.changes import ROW_KEY, TABLE_FOLDERS, with_table_folders
+from kinloom.session import shuffle_partitions
+from kinloom.sources.database import columns_by_table, copy_folder
 from kinloom.sources.keyed_table import KeyedTable
 from kinloom.sources.paths import is_complete
-from kinloom.sources.tables import load, load_stream, union_all
+from kinloom.sources.tables import FILES_PER_BATCH, load, load_stream, union_all
 from kinloom.sources.workspace import new_folder
 from kinloom.sources.zones import scan_parquet
-from kinloom.streaming.runtime import start, upserts
+from kinloom.streaming.runtime import file_sink, start, upserts
 
 ROW_SCHEMA = "db_schema string, db_table string, row_key string, row_json string"
 CHANGE_SCHEMA = f"{ROW_SCHEMA}, op string, seq bigint, committed_at timestamp, landed_at timestamp"
 FOLDER_SCHEMA = "schema string, table string"
 LANDING_OPTIONS = {"compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+# One task, and so one file, takes a table's changes of one day within this many log positions.
+POSITIONS_PER_FILE = 2_000_000
 
 
 def write_full_load(snapshot: DataFrame, root: str) -> None:
     """Land the snapshot, unless an earlier run finished doing so."""
     path = f"{root}/dms-data/full-load"
     if not is_complete(snapshot.sparkSession, path):
-        rows = with_table_folders(snapshot.select(*ROW_KEY, "row_json"))
+        rows = with_table_folders(snapshot.select(*ROW_KEY, "row_json")).hint("rebalance", *TABLE_FOLDERS)
         rows.write.mode("overwrite").options(**LANDING_OPTIONS).partitionBy(*TABLE_FOLDERS).json(path)
 
 
 def append_changes(stream: DataFrame, root: str, checkpoint: str, pace: str | None = None) -> StreamingQuery:
     """Append changes as they come, as gzip JSON lines by table and landing day."""
     rows = with_table_folders(stream).withColumn("landed_date", utc_date("landed_at"))
-    writer = rows.writeStream.format("json").options(path=f"{root}/dms-data/changes", **LANDING_OPTIONS)
-    return start(writer.partitionBy(*TABLE_FOLDERS, "landed_date"), checkpoint, pace)
+    folders = [*TABLE_FOLDERS, "landed_date"]
+    rows = rows.repartition(shuffle_partitions(stream.sparkSession), *folders, F.expr(f"seq div {POSITIONS_PER_FILE}"))
+    writer = file_sink(rows, f"{root}/dms-data/changes", checkpoint).format("json").options(**LANDING_OPTIONS)
+    return start(writer.partitionBy(*folders), checkpoint, pace)
 
 
 def read_full_load(spark: SparkSession, root: str) -> DataFrame:
@@ -66,32 +72,54 @@ def start_replica(
     return start(upserts(changes.change_states(stream), table, changes.latest_states), checkpoint, pace)
 
 
-def _feed(spark: SparkSession, snapshot: str, change_feed: str) -> tuple[DataFrame, DataFrame]:
-    return scan_parquet(spark, snapshot), spark.readStream.schema(CHANGE_SCHEMA).parquet(change_feed)
+def open_feed(
+    spark: SparkSession, snapshot: str, change_feed: str, keys: str | None = None, max_files: int = FILES_PER_BATCH
+) -> tuple[DataFrame, DataFrame]:
+    """A full load, and the change files that follow it as a stream of bounded batches.
+
+    The full load is a database export. With primary ``keys``, as in ``crm.customers=user_id``, it is
+    instead a zone of table copies with ordinary columns, such as a JDBC snapshot leaves.
+    """
+    copies = [
+        changes.as_snapshot(scan_parquet(spark, copy_folder(snapshot, *name)), *name, key)
+        for name, key in columns_by_table(keys).items()
+    ]
+    stream = spark.readStream.schema(CHANGE_SCHEMA).option("maxFilesPerTrigger", max_files).parquet(change_feed)
+    return union_all(copies) if copies else scan_parquet(spark, snapshot), stream
 
 
 def run_land_changes(
-    spark: SparkSession, snapshot: str, change_feed: str, root: str, checkpoint: str, pace: str | None = None
+    spark: SparkSession,
+    snapshot: str,
+    change_feed: str,
+    root: str,
+    checkpoint: str,
+    pace: str | None = None,
+    keys: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> None:
-    """Land a database export and the change files that follow it under ``dms-data/``."""
-    start_landing(*_feed(spark, snapshot, change_feed), root, checkpoint, pace).awaitTermination()
+    """Land a full load and the change files that follow it under ``dms-data/``."""
+    start_landing(*open_feed(spark, snapshot, change_feed, keys, max_files), root, checkpoint, pace).awaitTermination()
 
 
 def run_live_replica(
-    spark: SparkSession, snapshot: str, change_feed: str, root: str, checkpoint: str, pace: str | None = None
+    spark: SparkSession,
+    snapshot: str,
+    change_feed: str,
+    root: str,
+    checkpoint: str,
+    pace: str | None = None,
+    keys: str | None = None,
+    max_files: int = FILES_PER_BATCH,
 ) -> None:
-    """Keep ``replica/live`` current from a database export and the change files that follow it."""
-    start_replica(*_feed(spark, snapshot, change_feed), root, checkpoint, pace).awaitTermination()
-
-
-def changes_to_land(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_stream(spark, data_dir, "db_changes", spread_by=utc_date("landed_at"))
+    """Keep ``replica/live`` current from a full load and the change files that follow it."""
+    start_replica(*open_feed(spark, snapshot, change_feed, keys, max_files), root, checkpoint, pace).awaitTermination()
 
 
 def land_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Everything landed: the full load, marked with op L, and each change as it came."""
     root = root or new_folder(spark, "lake")
-    snapshot, stream = load(spark, data_dir, "db_snapshot"), changes_to_land(spark, data_dir)
+    snapshot, stream = load(spark, data_dir, "db_snapshot"), load_stream(spark, data_dir, "db_changes")
     start_landing(snapshot, stream, root, f"{root}/checkpoint").awaitTermination()
     landed = union_all([read_full_load(spark, root).withColumn("op", F.lit("L")), read_landed_changes(spark, root)])
     return landed.select(*ROW_KEY, "op", "seq", "row_json", "landed_date")

@@ -1,14 +1,15 @@
 """What all streaming jobs share: their trigger, state store and repeat-safe sinks."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from kinloom.sources.keyed_table import KeyedTable
-from kinloom.sources.paths import complete_folders
+from kinloom.sources.paths import complete_folders, exists
 from kinloom.sources.zones import write_zone
 
+QUERY_ID_PROPERTY = "sql.streaming.queryId"
 STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 DISK_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -33,38 +34,58 @@ def start_with_disk_state(
         spark.conf.unset(STATE_STORE_SETTING)
 
 
-def upserts(stream: DataFrame, table: KeyedTable, reduce: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
-    """A writer that upserts each batch, reduced to one row per key.
+def file_sink(stream: DataFrame, path: str, checkpoint: str) -> DataStreamWriter:
+    """Spark's own file sink. It would silently skip a new checkpoint's first batches in a used folder, so refuse."""
+    spark = stream.sparkSession
+    if exists(spark, f"{path}/_spark_metadata") and not exists(spark, f"{checkpoint}/metadata"):
+        raise RuntimeError(f"{path} holds batches of another checkpoint; resume that one or write elsewhere")
+    return stream.writeStream.option("path", path)
+
 
-    Versions follow batch numbers, so a table belongs to one checkpoint. Version 0 is left for an initial load.
+def each_batch(stream: DataFrame, store: Callable[[DataFrame, str], object]) -> DataStreamWriter:
+    """A writer that hands on each batch with a name of its own, ``<number>_<query id>``.
+
+    The query id is kept in the checkpoint. So a replay has the name of its first attempt, while a new
+    checkpoint or a second producer, which both count from 0 again, never take that of an earlier batch.
     """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(reduce(batch), batch_id + 1)
+    def named(batch: DataFrame, number: int) -> None:
+        store(batch, f"{number}_{batch.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)}")
+
+    return stream.writeStream.foreachBatch(named)
 
-    return stream.writeStream.foreachBatch(upsert)
+
+def upserts(stream: DataFrame, table: KeyedTable, reduce: Callable[[DataFrame], DataFrame]) -> DataStreamWriter:
+    """A writer that upserts each batch, reduced to one row per key."""
+    return each_batch(stream, lambda batch, name: table.upsert(reduce(batch), batch=name))
 
 
 def aggregate_upserts(aggregates: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """A writer that upserts the groups of a streaming aggregation that each batch changes."""
+    """A writer that upserts the groups of a streaming aggregation that each batch changes.
+
+    The running totals live in the checkpoint, so a table that another checkpoint has written is refused.
+    """
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        if (table.version() or 0) > batch_id:
+    def upsert(batch: DataFrame, name: str) -> None:
+        stored = table.batches()
+        if len({known.partition("_")[2] for known in {name, *stored}}) > 1:
+            raise RuntimeError(f"{table.path} holds totals of another checkpoint; resume that one or write elsewhere")
+        if name in stored:
             # The rows of a replayed batch are stored already, but Spark saves its state only by computing it.
             batch.write.format("noop").mode("overwrite").save()
         else:
-            table.upsert(batch, batch_id + 1)
+            table.upsert(batch, batch=name)
 
-    return aggregates.writeStream.outputMode("update").foreachBatch(upsert)
+    return each_batch(aggregates, upsert).outputMode("update")
 
 
-def write_batch(rows: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> DataFrame:
+def write_batch(rows: DataFrame, path: str, name: str) -> DataFrame:
     """Append rows as one folder per batch, so that a replayed batch replaces its first attempt."""
-    return write_zone(rows, f"{path}/batch={batch_id}", partition_by=partition_by)
+    return write_zone(rows, f"{path}/batch={name}")
 
 
 def read_batches(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of all finished batches under a path, with their ``batch`` number."""
+    """The rows of all finished batches under a path, with their ``batch`` name."""
     folders = [f"{path}/{name}" for name in complete_folders(spark, path)]
     if not folders:
         raise FileNotFoundError(f"No batch has been written at {path}")

@@ -1,39 +1,64 @@
 """The file gate, run on each upload as it arrives."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from kinloom.functions.json_files import describe_document, rewrite_as_arrays
 from kinloom.operators.intake import UPLOADS, under
+from kinloom.operators.standardize import ensure_columns
 from kinloom.plans.intake import copy_uploads
 from kinloom.sources.keyed_table import KeyedTable
-from kinloom.sources.objects import fetch_objects, list_objects
+from kinloom.sources.objects import STAMP, fetch_objects, list_objects, put_objects, stamp_objects
 from kinloom.sources.tables import load_stream
-from kinloom.sources.workspace import materialize, new_folder
-from kinloom.streaming.runtime import start
+from kinloom.sources.workspace import materialize_counted, new_folder
+from kinloom.streaming.runtime import start, upserts
 
 
 def verdict_table(spark: SparkSession, root: str) -> KeyedTable:
+    """The last verdict on each upload, and how many of its writes have been judged."""
     return KeyedTable(spark, f"{root}/reports/watched_uploads", ["object_key"])
 
 
-def start_upload_gate(files: DataFrame, root: str, checkpoint: str, pace: str | None = None) -> StreamingQuery:
-    """Gate a stream of files and copy them under ``root``. A replay rewrites the same copies and verdicts."""
-    verdicts = verdict_table(files.sparkSession, root)
+def _judged_writes(files: DataFrame, root: str) -> DataFrame:
+    """The new rows of the verdict table. Computing them copies each file to its zone."""
+    verdicts, counted = verdict_table(files.sparkSession, root), "verdict_count"
+    judged = copy_uploads(ensure_columns(files, *STAMP, kind="long"), root, keep=STAMP)
+    if verdicts.version() is None:
+        return judged.withColumn(counted, F.lit(1))
+    earlier = verdicts.read().select("object_key", counted)
+    return judged.join(earlier, "object_key", "left").withColumn(counted, F.coalesce(counted, F.lit(0)) + 1)
 
-    def gate(batch: DataFrame, _: int) -> None:
-        verdicts.upsert(copy_uploads(batch, root))
 
-    return start(under(files, UPLOADS).writeStream.foreachBatch(gate), checkpoint, pace)
+def start_upload_gate(files: DataFrame, root: str, checkpoint: str, pace: str | None = None) -> StreamingQuery:
+    """Gate a stream of files and copy them under ``root``. A replay adds no verdict."""
+    verdicts = verdict_table(files.sparkSession, root)
+    return start(upserts(under(files, UPLOADS), verdicts, lambda batch: _judged_writes(batch, root)), checkpoint, pace)
 
 
 def gate_new_uploads(spark: SparkSession, uploads: str, root: str) -> None:
-    """Gate the files under ``uploads/batch/`` that have no verdict yet, reading no other file."""
+    """Gate the files under ``uploads/batch/`` that are new or rewritten. With none, nothing is read or written."""
     verdicts = verdict_table(spark, root)
-    keys = list_objects(spark, uploads, UPLOADS)
+    writes = list_objects(spark, uploads, UPLOADS)
     if verdicts.version() is not None:
-        keys = materialize(keys.join(verdicts.read(), "object_key", "left_anti"))
-    if not keys.isEmpty():
-        verdicts.upsert(copy_uploads(fetch_objects(keys, uploads), root))
+        writes = writes.join(verdicts.read(), ["object_key", *STAMP], "left_anti")
+    if not writes.isEmpty():
+        verdicts.upsert(_judged_writes(fetch_objects(writes, uploads), root))
+
+
+def repair_uploads(spark: SparkSession, uploads: str, root: str) -> None:
+    """Upload again, as arrays, the files that were rejected only for their layout, and gate those writes.
+
+    Repairs are made from the copies in ``error/``, which stay, so a retried task writes the same bytes.
+    """
+    verdicts = verdict_table(spark, root)
+    if verdicts.version() is None:
+        return
+    rejected = verdicts.read().where(~F.col("accepted")).select("object_key", "target_key")
+    repaired = rewrite_as_arrays(fetch_objects(rejected, root, "target_key").drop("target_key"))
+    written, count = materialize_counted(put_objects(repaired, uploads, "object_key"))
+    if count:
+        verdicts.upsert(_judged_writes(fetch_objects(stamp_objects(written, uploads), uploads), root))
 
 
 def start_folder_watch(spark: SparkSession, uploads: str, root: str, checkpoint: str, pace: str) -> StreamingQuery:
@@ -54,9 +79,26 @@ def run_watch_uploads(spark: SparkSession, uploads: str, root: str, checkpoint:
         gate_new_uploads(spark, uploads, root)
 
 
+def run_repair_uploads(spark: SparkSession, uploads: str, root: str) -> None:
+    """Gate new uploads, then rewrite as arrays those rejected only for their layout and gate them again."""
+    gate_new_uploads(spark, uploads, root)
+    repair_uploads(spark, uploads, root)
+
+
 def watch_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The verdict and destination of every upload that has arrived."""
     root = root or new_folder(spark, "lake")
-    files = load_stream(spark, data_dir, "inbound_files", spread_by="object_key")
+    files = load_stream(spark, data_dir, "inbound_files")
     start_upload_gate(files, root, f"{root}/checkpoint").awaitTermination()
-    return verdict_table(spark, root).read().drop("reason")
+    return verdict_table(spark, root).read().select("object_key", "accepted", "target_key")
+
+
+def repair_rejected_uploads(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each upload's last verdict once wrong layouts are repaired, and the records of its copy in the raw zone."""
+    root = root or new_folder(spark, "lake")
+    watch_uploads(spark, data_dir, root)
+    repair_uploads(spark, root, root)
+    verdicts = verdict_table(spark, root).read().select("object_key", "verdict_count", "accepted", "target_key")
+    copies = fetch_objects(verdicts.where("accepted"), root, "target_key")
+    counted = copies.withColumn("record_count", describe_document(F.col("body"))["size"]).drop("body")
+    return counted.unionByName(verdicts.where(~F.col("accepted")), allowMissingColumns=True)

@@ -25,6 +25,7 @@ LAST_NAMES = ["o'BRIEN", "obrien", "O'Brian ", "Øster", "Иванова", "van
 STREETS = [
     "po box 12", "3-14b  Elm St", "14 elm st, apt 3", "14 Elm St unit 3", "14 ELM ST.", "14 ", "Elm", "", "7 a\nb"
 ]
+CHANNELS = ["email", " Email ", "sms", "post", " "]
 PRODUCTS = [f"sku-{number}" for number in range(14)]
 PROPERTIES = [
     json.dumps({"product_id": product}) for product in [*PRODUCTS[:6] * 3, 7, None, ""]
@@ -153,8 +154,13 @@ def _tables(pick):
         row = pick([json.dumps({"email": maybe(EMAILS + [5])})] * 5 + ["", "not json\n"])
         return {"db_schema": schema, "db_table": name, "row_key": pick(USERS), "row_json": row}
 
-    def change(seq):
-        row = database_row()
+    def consent():
+        values = {"user_id": maybe([*USERS, 7]), "channel": maybe(CHANNELS), "granted": maybe([True, False, "true"])}
+        key = {"db_schema": "crm", "db_table": "consents", "row_key": str(pick(range(90)))}
+        return {**key, "row_json": json.dumps(values)}
+
+    def change(seq, make=database_row):
+        row = make()
         times = {"committed_at": pick(TIMES), "landed_at": pick(TIMES[-52::7])}
         return {**row, **times, "seq": seq, "op": pick("IUUD"), "row_json": maybe([row["row_json"]])}
 
@@ -182,7 +188,7 @@ def _tables(pick):
     sessions = ["s0"] * 12 + [f"s{number}" for number in range(40)]
     devices = ["device-000000000000", "d0", "d0", "d0", "d1", "d2", ""]
     paths = ["3", "3", "3", "03", " 3", "+3", "3.0", "-3", "0", "", "x", "9" * 30, "1", "297"]
-    return {
+    tables = {
         "crm_profiles": repeated(140, account),
         "shop_orders": repeated(240, order),
         "web_events": repeated(
@@ -200,6 +206,11 @@ def _tables(pick):
         "lookup_requests": [{"request_id": n, "requested_at": DAYS[0], "path_id": pick(paths)} for n in range(80)],
         "match_reviews": [verdict(number) for number in range(80)],
     }
+    tables["db_snapshot"] += {row["row_key"]: row for row in repeated(60, consent)}.values()
+    tables["db_changes"] += [change(seq**3 + 2, consent) for seq in range(2, 100)]
+    for message in tables["marketing_events"]:
+        message["channel"] = maybe(CHANNELS)
+    return tables
 
 
 def write_awkward_tables(folder, like, seed=1):

@@ -6,7 +6,10 @@ from datetime import date
 
 import pytest
 
-from tests.support import QUERIES, assert_same, rows, table, titled
+from kinloom.plans import landed
+from tests.support import QUERIES, assert_same, rows, table, titled, write_files
+from tests.test_records import faults, instant
+from tests.version_one import SCHEMAS
 
 UNREADABLE = object()
 
@@ -135,18 +138,84 @@ def test_resolve_column_aliases(spark, data_dir, caplog):
     assert "lacks" in caplog.text
 
 
+def back_to_back(body):
+    start = 0
+    for end in (index + 1 for index, character in enumerate(body) if character == "}"):
+        if isinstance(event := parsed(body[start:end]), dict):
+            yield event, body[start:end].lstrip()
+            start = end
+
+
 def test_recover_delivered_events(spark, data_dir):
-    expected = []
-    for file in files_under(data_dir, "streaming/raw/"):
-        body, start, position = file["body"], 0, 0
-        for end in (index + 1 for index, character in enumerate(body) if character == "}"):
-            if isinstance(event := parsed(body[start:end]), dict):
-                place = {"object_key": file["object_key"], "position": position, "payload": body[start:end].lstrip()}
-                expected.append(place | strings(event, "schema_name", "event_id", "user_id"))
-                start, position = end, position + 1
+    expected = [
+        {"object_key": file["object_key"], "position": position, "payload": text}
+        | strings(event, "schema_name", "event_id", "user_id")
+        for file in files_under(data_dir, "streaming/raw/")
+        for position, (event, text) in enumerate(back_to_back(file["body"]))
+    ]
     assert_same(QUERIES["recover_delivered_events"](spark, data_dir), expected)
 
 
+def test_repair_rejected_uploads(spark, data_dir):
+    expected = []
+    for file in files_under(data_dir, "batch/"):
+        body = file["body"].removeprefix("\ufeff")
+        lines = [parsed(line) for line in body.split("\n") if line.strip()]
+        whole = [parsed(body)] if isinstance(parsed(body), dict) else parsed(body)
+        in_lines = lines and all(isinstance(line, dict) for line in lines)
+        records = whole if isinstance(whole, list) else lines if in_lines else None
+        expected.append(
+            {
+                "object_key": file["object_key"],
+                "verdict_count": 1 if records is None or isinstance(file["value"], list) else 2,
+                "accepted": records is not None,
+                "target_key": file["object_key"].replace("batch/", "error/" if records is None else "raw/", 1),
+                "record_count": None if records is None else len(records),
+            }
+        )
+    assert_same(QUERIES["repair_rejected_uploads"](spark, data_dir), expected)
+
+
+def test_load_landed_files(spark, data_dir):
+    copies = defaultdict(list)
+    for file in sorted(files_under(data_dir, ""), key=lambda file: (file["arrived_at"], file["object_key"])):
+        key, found = file["object_key"], []
+        if key.startswith(("batch/orders/", "batch/marketing/", "feed/marketing/")):
+            found = [(key.split("/")[1], record) for record in array_records([file])]
+        elif key.startswith("streaming/raw/"):
+            for event, _ in back_to_back(file["body"]):
+                is_mobile = event.get("schema_name") == "mobile_event"
+                found.append(("mobile_events" if is_mobile else "web_clickstream", event))
+        for source, record in found:
+            if not any(faults(record, SCHEMAS[source, "v1"])):
+                time = instant(record.get("order_date", record.get("event_timestamp")))
+                row = {"user_id": record.get("user_id"), "occurred_at": time, "object_key": key}
+                copies[source, record.get("order_id", record.get("event_id"))].append(row)
+    expected = [
+        {"source_name": source, "source_id": source_id, **found[-1], "copy_count": len(found)}
+        for (source, source_id), found in copies.items()
+    ]
+    assert_same(QUERIES["load_landed_files"](spark, data_dir), expected)
+
+
+def test_landed_files_load_from_a_store_with_a_quarantine(spark, tmp_path):
+    # Made-up orders, one of them with a repeated key, and a cut-off delivery.
+    order = '{"schema_name":"order","schema_version":"v1","order_id":"o","user_id":5,"user_id":"u","order_date":"x",'
+    item = '"total_amount":1,"items":[{"product_id":"p","quantity":Infinity,"price":1}]}'
+    orders = f'[{order}"total_amount":2}}, {order}"total_amount":-Infinity}}, {order}{item}]'
+    write_files(tmp_path, {"batch/orders/a": orders, "feed/marketing/b": "", "streaming/raw/c": '{}{"cut'})
+    for _ in range(2):
+        landed.run_load_landed_files(spark, str(tmp_path), f"{tmp_path}/out")
+
+    def stored(zone, *columns):
+        return sorted(map(tuple, spark.read.parquet(f"{tmp_path}/out/{zone}").select(*columns).collect()))
+
+    assert stored("typed/orders", "user_id", "total_amount", "copy_count") == [("u", float("-inf"), 2)]
+    assert stored("quarantine/records", "object_key", "position") == [("batch/orders/a", 2), ("streaming/raw/c", 0)]
+    unusable = stored("quarantine/files", "object_key", "remainder")
+    assert unusable == [("feed/marketing/b", ""), ("streaming/raw/c", '{"cut')]
+
+
 def test_standardize_crm(spark, data_dir):
     assert_same(QUERIES["standardize_crm"](spark, data_dir), standardized_crm(data_dir))
 

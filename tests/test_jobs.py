@@ -9,14 +9,16 @@ from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import functions as F
 
 from kinloom.__main__ import main
-from kinloom.plans import golden, intake, profiles, replica, standardize, validation
+from kinloom.operators.schemas import REGISTRY
+from kinloom.plans import database_route, golden, intake, profiles, replica, standardize, validation
 from kinloom.sources.database import IncludeRule, JdbcSource
 from kinloom.sources.json_records import CorruptInput, scan_json_documents
 from kinloom.sources.keyed_table import KeyedTable
 from kinloom.sources.tables import load, load_all
 from kinloom.sources.workspace import new_folder
 from kinloom.sources.zones import scan_optional
-from tests.support import assert_same, rows, write_files
+from kinloom.streaming.replica import CHANGE_SCHEMA
+from tests.support import assert_same, rows, table, write_files
 
 DAY = date(2025, 7, 1)
 LEGACY_EXPORT = '[\n{"user_id": "u2", "Email": " B@X.y", "FirstName": "bo", "vip": true},\n{"user_id": "u1"}\n]'
@@ -84,7 +86,7 @@ def test_issued_ids_last(spark, tmp_path):
 def test_contacts_of_an_unknown_source_keep_their_types(spark, tmp_path):
     write_files(tmp_path, {"in/a.jsonl": '{"phone": 5550100, "total": 1.5, "items": [{"id": " p "}]}\n[1]\n{"cut\n'})
     cleaned = standardize.run_standardize_contacts(spark, str(tmp_path / "in"), str(tmp_path / "out"))
-    expected = [{"phone": "5550100", "total": 1.5, "items": [{"id": "p"}]}]
+    expected = [{"phone": "5550100", "total": 1.5, "items": [{"id": "p"}], "extra_fields": []}]
     assert_same(cleaned, expected)
     assert_same(spark.read.parquet(str(tmp_path / "out")), expected)
     assert_same(spark.read.parquet(str(tmp_path / "out/_rejected/lines")), [{"line": "[1]"}, {"line": '{"cut'}])
@@ -95,7 +97,7 @@ def test_documents_of_every_layout_are_read(spark, tmp_path):
         tmp_path,
         {"a/b/array": '[{"n": 1}, {"n": 2}]', "one": '{\n"n": 3}', "lines": '{"n": 4}\n{"n": 5, "m": "x"}', "bad": ""},
     )
-    found = scan_json_documents(spark, str(tmp_path))
+    found = scan_json_documents(spark, str(tmp_path)).drop("extra_fields")
     expected = [{"n": n, "m": "x" if n == 5 else None, "_corrupt_record": None} for n in range(1, 6)]
     assert_same(found, [*expected, {"n": None, "m": None, "_corrupt_record": "bad"}])
 
@@ -138,9 +140,9 @@ def test_source_zone_is_a_catalog_table_in_the_asked_number_of_files(spark, awkw
 
 
 def test_increments_add_up_to_a_full_rebuild(spark, awkward_dir, tmp_path):
-    tables = load_all(spark, awkward_dir, *golden.MATCH_COLUMNS)
+    tables = load_all(spark, awkward_dir, *golden.INPUT_TABLES)
     for increment in (0, 1, 1, 2):
-        parts = (table.where(F.pmod(F.hash(*table.columns), 3) == increment) for table in tables)
+        parts = (whole.where(F.pmod(F.hash(*whole.columns), 3) == increment) for whole in tables)
         golden.fold_increment(*parts, str(tmp_path), increment)
     rebuilt = golden.enriched_profiles(spark, awkward_dir).selectExpr(
         "primary_id", "phones", "coalesce(array_size(orders), 0) AS order_count", "high_value_flag"
@@ -149,14 +151,14 @@ def test_increments_add_up_to_a_full_rebuild(spark, awkward_dir, tmp_path):
 
 
 def test_keyed_table_compacts_and_ignores_unfinished_writes(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
+    keyed = KeyedTable(spark, str(tmp_path), ["key"], compact_every=2)
     for number in range(4):
         write_files(tmp_path, {f"upsert-{number}/part-0.parquet": "half written"})
-        assert table.version() == (number - 1 if number else None)
-        table.upsert(spark.createDataFrame([("same", number), (f"own{number}", number)], ["key", "value"]))
-    assert dict(table.read().collect()) == {"same": 3, **{f"own{n}": n for n in range(4)}}
-    assert dict(table.read(before=2).collect()) == {"same": 1, "own0": 0, "own1": 1}
-    assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"state-2", "upsert-3"}
+        assert keyed.version() == (number - 1 if number else None)
+        keyed.upsert(spark.createDataFrame([("same", number), (f"own{number}", number)], ["key", "value"]))
+    assert dict(keyed.read().collect()) == {"same": 3, **{f"own{n}": n for n in range(4)}}
+    assert dict(keyed.read(before=2).collect()) == {"same": 1, "own0": 0, "own1": 1}
+    assert {path.split("/")[-2] for path in keyed.read().inputFiles()} == {"state-2", "upsert-3"}
 
 
 def test_snapshot_of_a_database_inside_this_process(spark, tmp_path):
@@ -173,3 +175,96 @@ def test_snapshot_of_a_database_inside_this_process(spark, tmp_path):
 
 def test_working_folders_lie_in_the_configured_checkpoint_folder(spark):
     assert new_folder(spark, "stage").startswith(spark.conf.get("spark.checkpoint.dir"))
+
+
+@pytest.mark.parametrize("declared", [False, True])
+@pytest.mark.parametrize("source", [name for name, _ in REGISTRY])
+def test_every_source_is_cleaned_without_losing_a_key(spark, sample_dir, tmp_path, source, declared):
+    lines = [row["payload"] for row in table(sample_dir, "inbound_records") if row["source_name"] == source]
+    write_files(tmp_path, {"in/records.jsonl": "\n".join(lines) + "\n"})
+    output = f"{tmp_path}/out"
+    cleaned = rows(standardize.run_standardize_contacts(spark, f"{tmp_path}/in", output, source if declared else None))
+    rejected = {row["line"] for row in rows(spark.read.parquet(f"{output}/_rejected/lines"))}
+
+    def keys(*records):
+        return {"keys": sorted({key for record in records for key, value in record.items() if value is not None})}
+
+    kept = [keys(dict(row.pop("extra_fields")), row) for row in cleaned]
+    assert len(kept) > 0.8 * len(lines)
+    assert_same(kept, [keys(json.loads(line)) for line in lines if line not in rejected])
+
+
+@pytest.mark.parametrize("source", [None, "web_clickstream"])
+def test_undeclared_clashing_and_nested_text_is_cleaned(spark, tmp_path, source):
+    deep = {" k ": {"a": [{"b": ' x\\" ', "c": "  ", "d": " y:  z" + " w" * 50_000}]}}
+    usual = {"user_id": " u ", "email": " A@X.y", "address": {"city": " Ayr "}, "properties": deep}
+    records = [usual, usual, {"User_Id": " U ", "phone": "(555) 1", "address": " 1 Elm St "}]
+    write_files(tmp_path, {"in/records.json": json.dumps(records, indent=1)})
+    cleaned = standardize.run_standardize_contacts(spark, f"{tmp_path}/in", f"{tmp_path}/out", source, documents=True)
+    odd, _, clean = rows(cleaned.orderBy("user_id"))
+    assert (clean["user_id"], clean["email"], odd["phone"]) == ("u", "a@x.y", "5551")
+    inner = json.loads(clean["properties"])[" k "]["a"] if source else json.loads(clean["properties"][" k "]["a"])
+    assert inner == [{"b": 'x\\"', "c": "", "d": "y:  z" + " w" * 50_000}]
+    assert clean["address"] == ('{"city":"Ayr"}' if source else {"city": "Ayr"})
+    assert {"address": odd["address"], **dict(odd["extra_fields"])} == {"User_Id": "U", "address": "1 Elm St"}
+
+
+def test_the_crm_zone_keeps_values_of_unexpected_types(spark, tmp_path):
+    write_files(tmp_path, {"raw/crm/none.json": "[]", "raw/crm/cut.json": '[{"user_id'})
+    assert standardize.run_standardize_crm(spark, str(tmp_path), DAY).isEmpty()
+    addresses = ["1 Elm St", {"city": "Ayr", "floor": 2}, {"city": "Ayr"}]
+    records = [{"user_id": n, "email": float("nan"), "address": address} for n, address in enumerate(addresses)]
+    write_files(tmp_path, {"raw/crm/odd.json": json.dumps(records)})
+    standardize.run_standardize_crm(spark, str(tmp_path), DAY)
+    stored = spark.read.parquet(f"{tmp_path}/standardized/crm").orderBy("user_id")
+    assert [tuple(row) for row in stored.select("email", "address.city", "extra_fields.address").collect()] == [
+        ("NaN", None, "1 Elm St"),
+        ("NaN", "Ayr", '{"city":"Ayr","floor":2}'),
+        ("NaN", "Ayr", None),
+    ]
+
+
+def test_cleaned_and_unresolved_zones_hold_whole_rows(spark, awkward_dir, tmp_path):
+    crm, clicks, orders = load_all(spark, awkward_dir, *golden.INPUT_TABLES)
+    golden.build_enriched(crm, clicks, orders, str(tmp_path))
+    for name, source in (("crm", crm), ("clickstream", clicks)):
+        cleaned = spark.read.parquet(f"{tmp_path}/clean/{name}")
+        assert cleaned.dtypes == source.dtypes
+        contactless = [{"row": row} for row in rows(cleaned) if not row["email"] and not row["phone"]]
+        assert_same(spark.read.parquet(f"{tmp_path}/unresolved/{name}").select(F.struct("*").alias("row")), contactless)
+
+
+def test_a_snapshot_leaves_the_tables_of_an_earlier_rule(spark, awkward_dir, tmp_path):
+    for include in ("crm.%", "crm_archive.%", "crm.%"):
+        replica.run_snapshot(spark, f"{awkward_dir}/db_snapshot.parquet", str(tmp_path), include)
+    expected = [row for row in table(awkward_dir, "db_snapshot") if row["db_schema"].startswith("crm")]
+    assert_same(spark.read.parquet(f"{tmp_path}/dms/raw").drop("schema", "table"), expected)
+
+
+def test_publishing_stores_only_what_changed(spark, tmp_path):
+    def published(changed_id):
+        master = spark.range(500).selectExpr("id AS profile_id", f"if(id = {changed_id}, 'B', 'A') AS last_name_std")
+        return profiles.publish(master, str(tmp_path)).version()
+
+    assert [published(-1), published(-1), published(7)] == [0, 0, 1]
+    assert spark.read.parquet(f"{tmp_path}/serving/profiles/upsert-1").count() == 1
+
+
+def test_a_database_is_copied_in_parallel_and_continued_to_served_profiles(spark, tmp_path):
+    url, root = "jdbc:derby:memory:route;create=true", str(tmp_path)
+    customers = spark.range(1, 9, numPartitions=1).selectExpr("concat(' P', id, '@X.y') AS email", "id")
+    customers.write.jdbc(url, '"crm"."customers"')
+    listing = "SELECT schemaname, tablename FROM sys.systables JOIN sys.sysschemas USING (schemaid)"
+    replica.run_snapshot(spark, url, root, connections=3, listing_query=listing)
+    assert len(list(tmp_path.glob("dms/raw/schema=crm/table=customers/part-*"))) == 3
+
+    def route(*changes):
+        feed = [("crm", "customers", *change, None, None) for change in changes]
+        spark.createDataFrame(feed, CHANGE_SCHEMA).write.mode("append").parquet(f"{root}/feed")
+        places = (f"{root}/dms/raw", f"{root}/feed", root, f"{root}/checkpoint")
+        return dict(database_route.run_database_route(spark, *places, DAY, keys="crm.customers=id").collect())
+
+    assert route(("1", None, "D", 5)) == dict.fromkeys(range(1, 8), "inserted")
+    later = [("1", "{}", "U", 4), ("2", '{"email": "p2@x.y"}', "U", 6), ("3", "{}", "U", 7), ("0", "{}", "I", 8)]
+    assert route(*later) == {2: "updated", 8: "inserted"}
+    assert route() == {} and profiles.profile_store(spark, root).version() == 1

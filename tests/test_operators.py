@@ -11,8 +11,8 @@ from kinloom.functions import text
 from kinloom.operators import golden, identity, serving, standardize, validation
 from kinloom.operators.ordering import number_rows
 from kinloom.operators.schemas import Schema
-from kinloom.operators.skew import balanced_outer_join, salted_join
-from kinloom.streaming.delivery import stream_validate
+from kinloom.operators.skew import balanced_outer_join, salted_join, salts_per_key
+from kinloom.sources.keyed_table import KeyedTable
 from tests.support import assert_same, rows
 
 
@@ -25,7 +25,7 @@ from tests.support import assert_same, rows
         (text.normalize_phone, "n/a ５", ""),
         (text.phone_key, "n/a", None),
         (text.name_block_key, " Øster", "ø"),
-        (standardize.normalize_address, " 1 Elm St ", "1 Elm St"),
+        (standardize.trim_value, " 1 Elm St ", "1 Elm St"),
     ],
 )
 def test_text_cleaning(spark, function, value, expected):
@@ -51,9 +51,8 @@ def test_aliases_are_chosen_per_table_and_by_exact_case(spark, caplog):
     raw = spark.createDataFrame(
         [(None, "Ada", "Lo", "a@x.y")], "first_name string, FirstName string, LastName string, EMAIL string"
     )
-    assert tuple(
-        standardize.resolve_aliases(raw).select("first_name", "last_name", "email").first()
-    ) == (None, "Lo", None)
+    chosen = standardize.resolve_aliases({name: raw[name] for name in raw.columns}, standardize.CRM_ALIASES)
+    assert tuple(raw.select(*chosen.values()).first()) == (None, None, "Lo")
     assert "no email column" in caplog.text
 
 
@@ -93,10 +92,11 @@ def test_profiles_sharing_an_email_each_match_a_source_once(spark):
         [(1, "a@x.y"), (2, "a@x.y"), (3, None)], "profile_id long, email_normalized string"
     )
     orders = spark.createDataFrame([(" A@x.y",)] * 5 + [(None,), ("other@x.y",)], "email string")
-    assert sorted(row["profile_id"] for row in rows(identity.match_source(customers, orders, "orders"))) == [1, 2]
+    matched = identity.match_source(customers, identity.source_keys({"orders": orders}))
+    assert sorted(row["profile_id"] for row in rows(matched)) == [1, 2]
 
 
-def test_items_skip_missing_ids_and_replace_whole(spark):
+def test_items_skip_missing_ids_and_replace_whole(spark, tmp_path):
     schema = "profile_id long, last_name_std string, ingest_date date"
     old, new = date(2025, 1, 1), date(2025, 2, 1)
     current = serving.profile_items(spark.createDataFrame([(1, "Old", new), (2, "Kept", None)], schema))
@@ -106,7 +106,10 @@ def test_items_skip_missing_ids_and_replace_whole(spark):
     expected = [
         {"item": '{"profile_id":"1","ingest_date":"2025-01-01"}'}, {"item": '{"profile_id":"2","last_name_std":"Kept"}'}
     ]
-    assert_same(serving.upsert_profiles(current, incoming).select("item"), expected)
+    store = KeyedTable(spark, str(tmp_path), ["profile_id"])
+    for items in (current, incoming):
+        serving.upsert_profiles(store, items)
+    assert_same(store.read().select("item"), expected)
 
 
 def test_rows_without_contacts_stay_unresolved(spark):
@@ -119,7 +122,7 @@ def test_rows_without_contacts_stay_unresolved(spark):
     assert (
         record["primary_id"], record["emails"], record["orders"], record["high_value_flag"]
     ) == ("5", [], ["o1"] * 3, True)
-    assert golden.unresolved_rows(crm, clicks).count() == 3
+    assert [golden.unresolved_rows(source).count() for source in (crm, clicks)] == [2, 1]
 
 
 def test_formats_count_only_on_request(spark):
@@ -130,8 +133,9 @@ def test_formats_count_only_on_request(spark):
             (n, "notes", "v1", payload) for n, payload in enumerate(payloads)
         ], ["record_id", "source_name", "source_version", "payload"]
     )
-    assert [row["record_id"] for row in rows(stream_validate(records, registry))] == [0]
-    assert sorted(row["first_rule"] for row in rows(validation.split_valid(records, registry)[1])) == ["parse", "type"]
+    valid, invalid = validation.split_valid(validation.judge_records(records, registry))
+    assert [row["record_id"] for row in rows(valid)] == [0]
+    assert sorted(row["first_rule"] for row in rows(invalid)) == ["parse", "type"]
     strict = validation.violation_report(records, registry, formats=True).where("record_id = 0")
     assert_same(strict.select("path", "rule"), [{"path": "$.id", "rule": "format"}])
 
@@ -139,3 +143,18 @@ def test_formats_count_only_on_request(spark):
 def test_schema_keywords_that_would_go_unchecked_are_refused():
     with pytest.raises(ValueError, match="minimum"):
         Schema.from_json_schema({"type": "number", "minimum": 0})
+
+
+def test_listed_values_are_checked_inside_arrays(spark):
+    members = {"tags": {"items": {"enum": ["a", "b"]}}, "marks": {"items": {"const": "x"}}}
+    registry = {("notes", "v1"): Schema.from_json_schema({"type": "object", "properties": members})}
+    record = (1, "notes", "v1", '{"tags": ["a", "c", null], "marks": ["x", 1]}')
+    records = spark.createDataFrame([record], ["record_id", "source_name", "source_version", "payload"])
+    found = [(row["path"], row["rule"]) for row in rows(validation.violation_report(records, registry))]
+    assert found == [("$.marks[1]", "const"), ("$.tags[1]", "enum"), ("$.tags[2]", "enum")]
+
+
+def test_only_hot_keys_are_salted_and_in_proportion_to_their_rows(spark):
+    facts = spark.range(10_000).selectExpr("CASE WHEN id < 5000 THEN -1 WHEN id < 6000 THEN -2 ELSE id % 500 END key")
+    salted = facts.select("key", salts_per_key(facts, ["key"]).alias("salts")).where("salts > 1").distinct()
+    assert dict(salted.collect()) == {-1: pytest.approx(16, abs=1), -2: 4}

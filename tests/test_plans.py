@@ -6,9 +6,10 @@ from datetime import date
 import pyarrow.parquet as pq
 import pytest
 
-from kinloom.operators import golden, validation
+from kinloom.operators import golden, serving
+from kinloom.plans.profiles import publish
 from kinloom.plans.replica import retain_changes
-from kinloom.sources.tables import load, load_all
+from kinloom.sources.tables import load_all
 from tests.support import QUERIES, TABLES
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "BatchEvalPython")
@@ -32,7 +33,7 @@ def test_no_step_gathers_or_multiplies_a_whole_table(spark, awkward_dir, plan, n
 
 
 def test_validation_parses_each_record_once_without_a_shuffle(spark, awkward_dir, plan):
-    text = plan(validation.split_valid(load(spark, awkward_dir, "inbound_records"))[0])
+    text = plan(QUERIES["violation_report"](spark, awkward_dir))
     assert text.count("parseJson") == 1 and "Exchange" not in text and "Python" not in text
 
 
@@ -50,7 +51,28 @@ def test_retention_prunes_folders(spark, awkward_dir, plan):
     assert re.search(r"PartitionFilters: .*landed_date#\d+ >= 2025-06-29", text)
 
 
-@pytest.mark.parametrize("name", ["resolve_identities", "identity_clusters", "markov_attribution", "land_changes"])
+def test_the_funnel_does_not_return_to_the_web_events(spark, awkward_dir, plan):
+    assert "web_events" not in plan(QUERIES["purchase_funnel"](spark, awkward_dir))
+
+
+def test_lookups_narrow_the_store_before_merging_its_versions(spark, tmp_path, plan):
+    for size, name in ((5000, "Old"), (10, "New")):
+        store = publish(spark.range(size).selectExpr("id AS profile_id", f"'{name}' AS last_name_std"), str(tmp_path))
+    answers = serving.lookup_in_store(store, spark.createDataFrame([(1, "7"), (2, "70")], ["request_id", "path_id"]))
+    text = plan(answers)
+    assert len(re.findall(r"PushedFilters: .*In\(_bucket, \[\d+,\d+\]\)", text)) == 2
+    assert text.index("Aggregate") < text.index("LeftSemi")
+    assert dict(answers.select("path_id", "last_name_std").collect()) == {"7": "New", "70": "Old"}
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("resolve_identities", "profile_id_merges", "markov_attribution", "land_changes", "identity_clusters"),
+        *("snapshot_tables", "standardize_crm", "standardize_contacts", "load_landed_files", "repair_rejected_uploads"),
+        *("database_to_served_profiles", "probabilistic_identity_resolution"),
+    ],
+)
 def test_tables_without_rows_give_no_rows(spark, awkward_dir, tmp_path, name):
     for table in TABLES:
         pq.write_table(pq.read_schema(f"{awkward_dir}/{table}.parquet").empty_table(), tmp_path / f"{table}.parquet")

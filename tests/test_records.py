@@ -8,8 +8,8 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from kinloom.operators.schemas import REGISTRY
 from tests.support import QUERIES, assert_same, digits, rows, table
+from tests.version_one import SCHEMAS
 
 UNREADABLE = object()
 JSON_TYPES = {str: "string", int: "number", float: "number", bool: "boolean", dict: "object", list: "array"}
@@ -69,7 +69,7 @@ def records(data_dir):
         except ValueError:
             record["value"] = UNREADABLE
         record["source"] = record["source_name"], record["source_version"]
-        record["schema"] = REGISTRY.get(record["source"])
+        record["schema"] = SCHEMAS.get(record["source"])
         record["faults"] = sorted(faults(record["value"], record["schema"])) if record["schema"] else None
     return loaded
 
@@ -139,7 +139,7 @@ def test_schema_drift_report(spark, data_dir, records):
             len(times),
             min(times),
             max(times),
-            REGISTRY.get(source) and key in REGISTRY[source].properties,
+            SCHEMAS.get(source) and key in SCHEMAS[source].properties,
         )
         for (source, key, kind), times in seen.items()
     ]

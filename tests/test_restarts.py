@@ -1,12 +1,15 @@
 """Streams that stop, replay their last batch and resume end up as if they had seen everything at once."""
 
+import json
 import shutil
 import time
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
-from kinloom.streaming import delivery, uploads
+from kinloom.streaming import delivery, replica, uploads
 from tests.support import QUERIES, assert_same, rows, sql_rows, table, write_files
 from tests.test_equivalent_sql import STATEMENTS
 
@@ -25,6 +28,16 @@ STREAMED_TABLES = {
     "stream_click_to_purchase": ["marketing_events", "web_events"],
 }
 
+# The streams whose totals, remembered events or log of files belong to a single checkpoint.
+BOUND_TO_ONE_CHECKPOINT = {
+    *("stream_high_value_flags", "stream_hourly_activity", "stream_dedupe_events", "stream_click_to_purchase"),
+    "land_changes",
+}
+
+
+def all_at_once(spark, data_dir, name):
+    return sql_rows(data_dir, STATEMENTS[name]) if name in STATEMENTS else rows(QUERIES[name](spark, data_dir))
+
 
 def forget_last_commit(checkpoint, batch):
     """Leave a checkpoint as a crash does that comes after a batch's output and before its commit."""
@@ -46,8 +59,7 @@ def test_stream_survives_restarts(spark, awkward_dir, tmp_path, name):
         result = QUERIES[name](spark, str(data), str(root))
         if batch == 1:
             forget_last_commit(root / "checkpoint", batch)
-    at_once = sql_rows(awkward_dir, STATEMENTS[name]) if name in STATEMENTS else rows(QUERIES[name](spark, awkward_dir))
-    assert_same(result, at_once)
+    assert_same(result, all_at_once(spark, awkward_dir, name))
 
 
 def test_event_files_are_delivered_in_bounded_batches(spark, awkward_dir, tmp_path):
@@ -81,3 +93,67 @@ def test_paced_folder_watcher_picks_up_a_later_upload(spark, tmp_path):
         query.awaitTermination(1)
     query.stop()
     assert (tmp_path / "raw/late.json").read_text() == "[]"
+
+
+def test_a_corrected_upload_reaches_the_raw_zone_and_an_idle_run_writes_nothing(spark, tmp_path):
+    root, lines = str(tmp_path), '\ufeff{"a": 1.0}\r\n\n{"a": NaN, "a": 2}'
+    write_files(tmp_path, {"batch/a/b/c/d/cut.json": "[1", "batch/lines.json": lines, "batch/x.csv": "a,b"})
+    uploads.run_repair_uploads(spark, root, root)
+    write_files(tmp_path, {"batch/a/b/c/d/cut.json": "[]"})
+    uploads.run_repair_uploads(spark, root, root)
+    assert (tmp_path / "raw/a/b/c/d/cut.json").read_text() == "[]"
+    assert (tmp_path / "raw/lines.json").read_text() == '[{"a": 1.0},\n{"a": NaN, "a": 2}]'
+    assert (tmp_path / "error/lines.json").read_bytes() == lines.encode()
+    assert sorted(row["verdict_count"] for row in rows(uploads.verdict_table(spark, root).read())) == [1, 2, 2]
+
+    def written():
+        return {*tmp_path.rglob("*"), *Path(spark.conf.get("spark.checkpoint.dir")).iterdir()}
+
+    before = written()
+    uploads.gate_new_uploads(spark, root, root)
+    assert written() == before
+
+
+@pytest.mark.parametrize("name", STREAMED_TABLES)
+def test_a_second_checkpoint_adds_to_a_destination_or_is_refused(spark, awkward_dir, tmp_path, name):
+    def produce(half):
+        data = tmp_path / f"data-{half}"
+        shutil.copytree(awkward_dir, data)
+        for streamed in STREAMED_TABLES[name]:
+            whole = pq.read_table(f"{awkward_dir}/{streamed}.parquet")
+            pq.write_table(whole.take(list(range(half, len(whole), 2))), data / f"{streamed}.parquet")
+        return rows(QUERIES[name](spark, str(data), str(tmp_path / "lake")))
+
+    produce(0)
+    (tmp_path / "lake/checkpoint").rename(tmp_path / "first-checkpoint")
+    if name in BOUND_TO_ONE_CHECKPOINT:
+        before = set(tmp_path.glob("lake/**/part-*"))
+        with pytest.raises((RuntimeError, StreamingQueryException), match="another checkpoint"):
+            produce(1)
+        assert set(tmp_path.glob("lake/**/part-*")) == before
+    else:
+        assert_same(produce(1), all_at_once(spark, awkward_dir, name))
+
+
+def test_array_files_are_checked_against_the_callers_schemas(spark, tmp_path):
+    events = [{"event_id": "e1", "n": 1}, {"n": 2}, 3, {"event_id": "e2", "user_id": "u"}]
+    files = {"in/till/v7/a.json": json.dumps(events, indent=2), "in/till/v7/b.json": json.dumps(events[:2])}
+    write_files(tmp_path, {**files, "in/till/v8/c.json": "[{}]"})
+    write_files(tmp_path, {"schemas/till/schema_v7.json": '{"type": "object", "required": ["event_id"]}'})
+    places = [str(tmp_path / name) for name in ("in", "lake", "checkpoint", "schemas")]
+    delivery.run_deliver_event_files(spark, *places, max_files=1)
+    lines = rows(spark.read.text(f"{places[1]}/streaming/raw"))
+    assert_same([json.loads(line["value"]) for line in lines], [events[0], events[0], events[3]])
+    rejects = rows(delivery.read_ledger(spark, places[1]).where("outcome = 'invalid'"))
+    first_errors = sorted((row["position"], row["first_path"], row["first_rule"]) for row in rejects)
+    assert first_errors == [(1, "$.event_id", "required"), (1, "$.event_id", "required"), (2, "$", "type")]
+    counts = rows(delivery.batch_counts(spark, places[1]))
+    assert sorted((row["delivered"], row["rejected"]) for row in counts) == [(0, 1), (1, 1), (2, 2)]
+
+
+def test_landed_files_do_not_multiply_with_the_tasks_that_read_the_feed(spark, awkward_dir, tmp_path):
+    spark.read.parquet(f"{awkward_dir}/db_changes.parquet").repartition(12).write.parquet(f"{tmp_path}/feed")
+    places = [str(tmp_path / name) for name in ("feed", "lake", "checkpoint")]
+    replica.run_land_changes(spark, f"{awkward_dir}/db_snapshot.parquet", *places)
+    files = list(tmp_path.glob("lake/dms-data/changes/*/*/*/part-*"))
+    assert 1 < len(files) == len({file.parent for file in files})
