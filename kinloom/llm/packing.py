@@ -132,7 +132,7 @@ def best_fit(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length"
 
     Every row is placed once, repeated ones too; ties go by input order. A row whose ``length`` is null or not
     from 1 to ``capacity`` fits nowhere and gets nulls. Columns named like the two new ones are replaced.
-    The number of rounds follows the logarithm of ``capacity``, not the number of rows.
+    A round serves at least one class of lengths, so a corpus takes some twenty rounds, on ever fewer rows.
     """
     key = spare_name(pieces, "key")
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))

@@ -124,7 +124,8 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema(f"{SHARDS}, base bigint").parquet(f"{folder}/manifest")
+    """A folder's shards. This fails if their writing never finished."""
+    return spark.read.parquet(f"{folder}/manifest")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:

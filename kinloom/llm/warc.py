@@ -154,7 +154,7 @@ def write_archives(
     manifest = _with_originals(pages, min_revisit_bytes).withColumns(requested).mapInArrow(write, MANIFEST)
     with releasing_shuffles(spark):
         manifest.write.parquet(f"{folder}/manifest")
-    return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest")
+    return spark.read.parquet(f"{folder}/manifest")
 
 
 def _record_row(archive: str, number: int, headers: dict[str, list[str]], block: bytes) -> dict:
@@ -172,7 +172,7 @@ def _record_row(archive: str, number: int, headers: dict[str, list[str]], block:
 
 def _archives(spark: SparkSession, folder: str) -> DataFrame:
     if exists(spark, f"{folder}/manifest"):
-        return spark.read.schema(MANIFEST).parquet(f"{folder}/manifest").select("archive")
+        return spark.read.parquet(f"{folder}/manifest").select("archive")
     if not exists(spark, folder):
         raise FileNotFoundError(f"{folder} does not exist")
     files = list_objects(spark, folder, "").select(F.col("object_key").alias("archive"))
