@@ -4,13 +4,13 @@ import heapq
 import math
 import sys
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import count
 
 import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kinloom.operators.skew import salt, salted_join, salts_per_key
@@ -40,35 +40,48 @@ def lowest_connected(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
     return root
 
 
-def _roots(edges: pa.Table) -> list[pa.RecordBatch]:
-    """Give each node of some edges the lowest-ranked node that those edges connect it to."""
+def _walk_order(size: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Each numbered node's place in a breadth-first walk, which keeps a chain's stretches and twigs together."""
+    tails, heads = np.concatenate([src, dst]), np.concatenate([dst, src])
+    by_tail = np.argsort(tails, kind="stable")
+    heads, firsts = heads[by_tail].tolist(), np.searchsorted(tails[by_tail], np.arange(size + 1)).tolist()
+    places = {}
+    for start in range(size):
+        waiting = [start]
+        for node in waiting:
+            if node not in places:
+                places[node] = len(places)
+                waiting += heads[firsts[node] : firsts[node + 1]]
+    return np.argsort(list(places))
+
+
+def _roots(edges: pa.Table, walk: bool) -> list[pa.RecordBatch]:
+    """Give each node of some edges the lowest-ranked node that they connect it to, and its place in a ``walk``."""
     nodes, src, dst = _numbered(edges)
     rank = np.empty(len(nodes), np.int64)
     rank[src], rank[dst] = edges["src_rank"].to_numpy(), edges["dst_rank"].to_numpy()
     by_rank = np.argsort(rank, kind="stable")
-    place = np.argsort(by_rank)
-    root = lowest_connected(len(nodes), place[src], place[dst])
-    labels = pa.table({"node": nodes.take(by_rank), "root": nodes.take(by_rank[root])})
-    return labels.cast(pa.schema([("node", pa.string()), ("root", pa.string())])).to_batches(65_536)
+    nodes, ends = nodes.take(by_rank).cast(pa.string()), np.argsort(by_rank)[np.stack([src, dst])]
+    places = _walk_order(len(nodes), *ends) if walk else np.zeros(len(nodes), np.int64)
+    labels = pa.table({"node": nodes, "root": nodes.take(lowest_connected(len(nodes), *ends)), "place": places})
+    return labels.to_batches(65_536)
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _contract(batches: Iterator[pa.RecordBatch], walk: bool) -> Iterator[pa.RecordBatch]:
     """Contract a task's edges, in portions of bounded size if it was given far more than its share."""
     held, size = [], 0
     for batch in batches:
         if size >= 2 * EDGES_PER_TASK:
-            yield from _roots(pa.Table.from_batches(held))
+            yield from _roots(pa.Table.from_batches(held), walk)
             held, size = [], 0
         held.append(batch)
         size += len(batch)
     if held:
-        yield from _roots(pa.Table.from_batches(held))
-
+        yield from _roots(pa.Table.from_batches(held), walk)
 
-def nested_regions(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """Give each ``node`` of the text edges ``src``-``dst`` the connected ``regions`` that hold it, largest first.
 
-    The first is its whole component, and sorting by ``regions`` keeps neighbourhoods together.
+def _contractions(edges: DataFrame, edges_per_task: int, walk: bool = False) -> list[DataFrame]:
+    """Per step, the ``component`` that each ``node`` is merged into. Those still linked are the next step's nodes.
 
     In each step, tasks contract the neighbourhoods that they hold onto their lowest-ranked nodes.
     Where tasks disagree about a node, their choices are linked, and those links are the next, much
@@ -87,26 +100,45 @@ def nested_regions(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> Da
             arcs.repartition(tasks, ranks["src_rank"], salt(["dst"], salts))
             .withColumns(ranks)
             .sortWithinPartitions(*ranks)
-            .mapInArrow(_contract, "node string, root string")
+            .mapInArrow(lambda batches: _contract(batches, walk), "node string, root string, place bigint")
             .withColumn("component", F.min_by("root", F.xxhash64("root", F.lit(step))).over(Window.partitionBy("node")))
+            .groupBy("node", "root", "component")
+            .agg(F.min("place").alias("place"))
         )
         disputed = F.col("root") != F.col("component")
-        labels, size = materialize_counted(labels.distinct(), disputed)
-        steps.append(labels.where(~disputed).select("node", "component"))
+        labels, size = materialize_counted(labels, disputed)
+        steps.append(labels.where(~disputed).drop("root"))
         if not size:
-            break
+            return steps
         edges = labels.where(disputed).select(F.col("root").alias("src"), F.col("component").alias("dst")).distinct()
 
-    final = steps.pop().select("node", F.array("component").alias("regions"))
-    for earlier in reversed(steps):
-        joined = salted_join(earlier, final.toDF("component", "regions"), ["component"], ["node"], "left")
-        final = joined.select("node", F.concat(F.coalesce("regions", F.array()), F.array("component")).alias("regions"))
-    return materialize(final) if steps else final
+
+def _unwound(steps: list[DataFrame], label: Callable[[Column], Column]) -> DataFrame:
+    """Each first ``node`` with a ``label``, which a step makes from its component's label in the next, or from null."""
+    final = steps[-1].select("node", label(F.lit(None)))
+    for earlier in reversed(steps[:-1]):
+        joined = salted_join(earlier, final.toDF("component", "later"), ["component"], ["node"], "left")
+        final = joined.select("node", label(F.col("later")))
+    return materialize(final) if len(steps) > 1 else final
 
 
 def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Label each ``node`` of the text edges ``src``-``dst`` with one ``component``, a node of its own."""
-    return nested_regions(edges, edges_per_task).select("node", F.col("regions")[0].alias("component"))
+    steps = _contractions(edges, edges_per_task)
+    return _unwound(steps, lambda later: F.coalesce(later, "component").alias("component"))
+
+
+def nested_regions(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+    """Give each ``node`` the connected ``regions`` that hold it, its whole component first.
+
+    Sorting by them keeps neighbourhoods together.
+    """
+    own = F.format_string("%07d:%s", "place", "node")
+
+    def regions(later: Column) -> Column:
+        return F.array_append(F.coalesce(later, F.array("component")), own).alias("regions")
+
+    return _unwound(_contractions(edges, edges_per_task, walk=True), regions)
 
 
 def _search_block(key: tuple, edges: pa.Table, known: pa.Table) -> pa.Table:
@@ -133,7 +165,7 @@ def distances(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFra
 
     Every edge names that origin, which must be the ``src`` of some edge, and the ``regions`` of its own ``src``.
     Edges are sorted by those and cut into blocks of bounded size. In each round, tasks search their whole blocks,
-    and then the blocks agree on the nodes that they share. So a chain costs a round per block, not per link.
+    and then the blocks agree on the nodes that they share. A chain costs rounds by its blocks, not its links.
     """
     edges, total = materialize_counted(edges)
     blocks = max(-(-total // edges_per_task), shuffle_partitions(edges.sparkSession))
