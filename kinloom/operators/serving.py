@@ -17,17 +17,17 @@ from kinloom.sources.workspace import materialize_counted
 NOT_FOUND = '{"error": "Customer not found"}'
 
 
-def profile_items(master: DataFrame, order_by: Sequence[str] = ("ingest_date",)) -> DataFrame:
+def profile_items(master: DataFrame, order_by: Sequence[str] = ("ingest_date",), unique: bool = False) -> DataFrame:
     """One item per id, all text, with ``item`` as a JSON object that leaves null attributes out.
 
-    Rows without an id are skipped. Of several with one id, the last by ``order_by`` is kept. The
-    ``user_id`` that an id was issued to, if known, is kept beside the item and never served.
+    Rows without an id are skipped. Of several with one id, the last by ``order_by`` is kept; ids known to be
+    ``unique`` spare that shuffle. The ``user_id`` that an id was issued to is kept beside the item, never served.
     """
     rows = ensure_columns(master, "profile_id", "profile_id_str", "user_id", *PROFILE_ATTRIBUTES)
     served_id = F.coalesce(blank_to_null("profile_id_str"), blank_to_null(F.col("profile_id").cast("string")))
     order = list(dict.fromkeys([*order_by, *PROFILE_ATTRIBUTES, "user_id"]))
     keyed = rows.select(served_id.alias("profile_id"), *order).dropna(subset=["profile_id"])
-    items = greatest_rows(keyed, ["profile_id"], order).select(
+    items = (keyed if unique else greatest_rows(keyed, ["profile_id"], order)).select(
         "profile_id", *(F.col(name).cast("string") for name in ("user_id", *PROFILE_ATTRIBUTES))
     )
     served = F.struct("profile_id", *PROFILE_ATTRIBUTES)
@@ -37,8 +37,9 @@ def profile_items(master: DataFrame, order_by: Sequence[str] = ("ingest_date",))
 def upsert_profiles(store: KeyedTable, items: DataFrame) -> None:
     """Replace whole items by id, writing only those that are new or differ. Items that are not mentioned stay."""
     if store.version() is not None:
-        stored = ensure_columns(store.read(), *items.columns).select(*items.columns)
-        items, changed = materialize_counted(items.subtract(stored))
+        stored = ensure_columns(store.read(), "user_id").selectExpr("item AS old_item", "user_id AS old_user_id")
+        is_same = (F.col("item") == F.col("old_item")) & F.col("user_id").eqNullSafe(F.col("old_user_id"))
+        items, changed = materialize_counted(items.join(stored, is_same, "left_anti"))
         if not changed:
             return
     store.upsert(items)

@@ -42,7 +42,7 @@ def publish_customers(customers: DataFrame, root: str, run_date: date) -> DataFr
     )
     changed, count = materialize_counted(changed.drop("before").withColumn("ingest_date", F.lit(run_date)))
     if count:
-        store.upsert(serving.profile_items(changed))
+        store.upsert(serving.profile_items(changed, unique=True))
     return changed.select("profile_id", F.when(F.col("is_new"), "inserted").otherwise("updated").alias("action"))
 
 

@@ -33,10 +33,10 @@ def write_master(crm: DataFrame, root: str) -> DataFrame:
     return write_zone(identity.master_profiles(identity.assign_profile_ids(crm)), f"{root}/master/customer")
 
 
-def publish(master: DataFrame, root: str) -> KeyedTable:
+def publish(master: DataFrame, root: str, unique: bool = False) -> KeyedTable:
     """Upsert master rows into the profile store, replacing whole items and deleting none."""
     store = profile_store(master.sparkSession, root)
-    serving.upsert_profiles(store, serving.profile_items(master))
+    serving.upsert_profiles(store, serving.profile_items(master, unique=unique))
     return store
 
 
@@ -48,7 +48,7 @@ def resolve(crm: DataFrame, sources: Mapping[str, DataFrame], root: str) -> Data
     keys = identity.source_keys(sources)
     master = write_master(crm, root)
     crosswalk = write_zone(identity.build_crosswalk(master, keys), f"{root}/master/customer_ids")
-    publish(master, root)
+    publish(master, root, unique=True)
     return crosswalk
 
 
@@ -102,7 +102,7 @@ def _standardized_crm(spark: SparkSession, data_dir: str, run_date: date) -> Dat
 
 def lake_with_store(spark: SparkSession, data_dir: str) -> str:
     root = new_folder(spark, "lake")
-    publish(load(spark, data_dir, "profile_store"), root)
+    publish(load(spark, data_dir, "profile_store"), root, unique=True)
     return root
 
 
@@ -120,12 +120,13 @@ def resolve_identities(spark: SparkSession, data_dir: str, run_date: date = RUN_
 def publish_profiles(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The profile store after the master table has been published into it."""
     root = lake_with_store(spark, data_dir)
-    return publish(write_master(_standardized_crm(spark, data_dir, run_date), root), root).read().drop("user_id")
+    master = write_master(_standardized_crm(spark, data_dir, run_date), root)
+    return publish(master, root, unique=True).read().drop("user_id")
 
 
 def lookup_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer to each profile request: the stored item, or a not-found error."""
-    items = serving.profile_items(load(spark, data_dir, "profile_store"))
+    items = serving.profile_items(load(spark, data_dir, "profile_store"), unique=True)
     return serving.lookup_profiles(items, load(spark, data_dir, "lookup_requests"))
 
 
