@@ -24,7 +24,7 @@ from kinloom.llm.columns import PORTION_BYTES, portions, utf8
 from kinloom.llm.staging import releasing_shuffles, stage
 from kinloom.llm.url_filter import url_host
 from kinloom.llm.warc_format import BLANK_LINE, decode_records, encode_record, field_lines, parse_fields
-from kinloom.operators.skew import salt_count, salted_join
+from kinloom.operators.skew import salted_join
 from kinloom.session import shuffle_partitions
 from kinloom.sources.objects import arrow_uri, list_objects
 from kinloom.sources.paths import exists
@@ -102,7 +102,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     copied only to the salts in use. Wholly identical rows share a salt, and are told apart by their ``copy``.
     """
     page = F.struct(F.isnull("page_id").alias("unnamed"), F.col("page_id").cast("long").alias("page_id"), "url")
-    salt = F.pmod(F.xxhash64("page"), F.lit(salt_count(pages)))
+    salt = F.pmod(F.xxhash64("page"), F.lit(4 * shuffle_partitions(pages.sparkSession)))
     rows = pages.select(page.alias("page"), utf8("html").alias("payload"))
     rows = rows.withColumns({"digest": F.sha2("payload", 256), "salt": salt})
     firsts = (

@@ -2,7 +2,7 @@ import corpus_pipeline
 from kinloom.llm import queries
 from kinloom.llm.staging import stage
 from tests.llm import brute_force
-from tests.llm.support import words_of
+from tests.llm.support import prose, words_of, write_tables
 from tests.llm.test_simhash import expected_groups
 from tests.support import assert_same, rows, table
 
@@ -47,11 +47,19 @@ CHECKS = (check_quality, check_near_duplicates, check_repeats, check_contaminati
 def test_each_stage_is_right_on_what_the_one_before_kept(spark, corpus):
     docs = spark.read.parquet(f"{corpus}/documents.parquet")
     columns = docs.dtypes
-    for (_, function), check in zip(corpus_pipeline.STAGES[:-1], CHECKS):
-        before, docs = rows(docs), stage(function(spark, docs, corpus))
+    for (_, function), check in zip(corpus_pipeline.STAGES, CHECKS, strict=True):
         assert docs.dtypes == columns
+        before, docs = rows(docs), stage(function(spark, docs, corpus))
         check(spark, corpus, before, rows(docs))
-    check_packing(spark, corpus, rows(docs), rows(corpus_pipeline.run(spark, corpus)))
+
+
+def test_every_stage_takes_effect_in_a_run(spark, tmp_path):
+    passage, clean = prose("passage", 40), [prose(1, 200), prose(2, 200)]
+    texts = [f"{clean[0]} {passage}", f"{passage} {clean[1]}", f"{passage} {clean[1]}", "short", prose(3, 200)]
+    documents = [(doc_id, text, "en", "web", len(text)) for doc_id, text in enumerate(texts)]
+    corpus = write_tables(tmp_path, {"documents": documents, "benchmark": [(1, prose(3, 10))]})
+    left = [{"doc_id": doc_id, "text": text} for doc_id, text in enumerate(clean)]
+    check_packing(spark, corpus, left, rows(corpus_pipeline.run(spark, corpus)))
 
 
 def test_later_stages_take_odd_rows_that_earlier_ones_would_remove(spark, odd_corpus):
