@@ -152,7 +152,8 @@ def test_array_files_are_checked_against_the_callers_schemas(spark, tmp_path):
 
 
 def test_landed_files_do_not_multiply_with_the_tasks_that_read_the_feed(spark, awkward_dir, tmp_path):
-    spark.read.parquet(f"{awkward_dir}/db_changes.parquet").repartition(12).write.parquet(f"{tmp_path}/feed")
+    one_slice = spark.read.parquet(f"{awkward_dir}/db_changes.parquet").where(f"seq < {replica.POSITIONS_PER_FILE}")
+    one_slice.repartition(12).write.parquet(f"{tmp_path}/feed")
     places = [str(tmp_path / name) for name in ("feed", "lake", "checkpoint")]
     replica.run_land_changes(spark, f"{awkward_dir}/db_snapshot.parquet", *places)
     files = list(tmp_path.glob("lake/dms-data/changes/*/*/*/part-*"))
