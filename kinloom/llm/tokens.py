@@ -7,6 +7,7 @@ Texts are cut at those places, and a frequent chunk is tokenized once per worker
 import os
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import batched, pairwise
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -20,6 +21,7 @@ TOKEN_ID = np.dtype("<u4")
 # A worker remembers the ids of this many chunks of at most this many bytes.
 REMEMBERED_CHUNKS = 600_000
 REMEMBERED_BYTES = 32
+WORDS_PER_CALL = 100
 
 # The first UTF-8 bytes of all white space beyond ASCII, by its length in bytes.
 TWO_BYTE_SPACE_LEAD = 0xC2
@@ -81,18 +83,34 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
     return np.concatenate([spaces, *(np.flatnonzero(after_letter & (here == ord(mark))) + 1 for mark in PUNCTUATION)])
 
 
-def _chunk_ids(chunks: np.ndarray, tokenizer: Tokenizer, memory: dict[bytes, bytes]) -> list[bytes]:
+def _is_spaced_word(chunk: str) -> bool:
+    """Whether a chunk goes from white space to a visible character, so that any two such meet at a safe cut."""
+    return chunk[0] in " \n" and chunk[-1] != " " and chunk[-1].isprintable()
+
+
+def _tokenize_joined(chunks: list[str], tokenizer: Tokenizer) -> list[bytes]:
+    """The ids of each of several chunks that meet at safe cuts, from a single call."""
+    encoded = tokenizer.encode("".join(chunks), add_special_tokens=False)
+    ids = np.array(encoded.ids, TOKEN_ID).tobytes()
+    if len(chunks) == 1:
+        return [ids]
+    cuts = np.searchsorted([start for start, _ in encoded.offsets], bounds_of(map(len, chunks))) * TOKEN_ID.itemsize
+    return [ids[start:stop] for start, stop in pairwise(cuts.tolist())]
+
+
+def _chunk_ids(chunks: list[bytes], tokenizer: Tokenizer, memory: dict[bytes, bytes], by_chunk: bool) -> list[bytes]:
     found = list(map(memory.get, chunks))
     if len(memory) > REMEMBERED_CHUNKS:
         # Frequent chunks turn up early, so the newest are forgotten.
         for _ in range(len(memory) // 4):
             memory.popitem()
-    for place in [place for place, ids in enumerate(found) if ids is None]:
-        chunk = chunks[place]
-        ids = tokenizer.encode(chunk.decode(errors="replace"), add_special_tokens=False).ids
-        found[place] = np.array(ids, TOKEN_ID).tobytes()
-        if len(chunk) <= REMEMBERED_BYTES:
-            memory[chunk] = found[place]
+    new = {place: chunks[place].decode(errors="replace") for place, ids in enumerate(found) if ids is None}
+    words = [place for place, text in new.items() if by_chunk and _is_spaced_word(text)]
+    for places in (*batched(words, WORDS_PER_CALL), *batched(new.keys() - words, 1)):
+        for place, ids in zip(places, _tokenize_joined([new[place] for place in places], tokenizer)):
+            found[place] = ids
+            if len(chunks[place]) <= REMEMBERED_BYTES:
+                memory[chunks[place]] = ids
     return found
 
 
@@ -106,7 +124,7 @@ def _encode(
         is_cut[_safe_cuts(data)] = True
     cuts = np.flatnonzero(is_cut)
     codes, chunks = numbered(as_binary(data, cuts))
-    known = _chunk_ids(chunks.to_numpy(zero_copy_only=False), tokenizer, memory)
+    known = _chunk_ids(chunks.to_numpy(zero_copy_only=False).tolist(), tokenizer, memory, by_chunk)
     known_bounds = bounds_of(map(len, known)) // TOKEN_ID.itemsize
     sizes = np.diff(known_bounds)[codes]
     ids = np.frombuffer(b"".join(known), TOKEN_ID)[ranges(known_bounds[codes], sizes)]
