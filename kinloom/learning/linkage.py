@@ -175,7 +175,7 @@ def likely_duplicates(crm: DataFrame) -> DataFrame:
     return compared.select(*PAIR, model.probability().alias("match_probability"))
 
 
-def resolve_people(crm: DataFrame, threshold: float = 0.9) -> DataFrame:
+def resolve_people(crm: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Merge accounts into people along the pairs that reach the ``threshold``."""
     links = likely_duplicates(crm).toDF("src", "dst", "match_probability")
     links = links.where(F.col("match_probability") >= threshold)
