@@ -94,10 +94,9 @@ def _contractions(edges: DataFrame, edges_per_task: int, walk: bool = False) ->
     for step in count():
         arcs = edges.union(edges.select("dst", "src"))
         tasks = max(-(-2 * size // edges_per_task), 1 if steps else shuffle_partitions(edges.sparkSession))
-        salts = salts_per_key(arcs, ["src"]) if tasks > 1 else F.lit(1)
         ranks = {f"{end}_rank": F.xxhash64(end, F.lit(step)) for end in ("src", "dst")}
         labels = (
-            arcs.repartition(tasks, ranks["src_rank"], salt(["dst"], salts))
+            arcs.repartition(tasks, ranks["src_rank"], salt(["dst"], salts_per_key(arcs, ["src"])))
             .withColumns(ranks)
             .sortWithinPartitions(*ranks)
             .mapInArrow(lambda batches: _contract(batches, walk), "node string, root string, place bigint")

@@ -13,14 +13,15 @@ from kinloom.sources.workspace import materialize
 MAX_HOT_KEYS = 1_000
 MAX_SALTS = 1_024
 MIN_HOT_PAIRS = 100
+MIN_ROWS_PER_SALT = 64
 
 
 def _digest(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
 
 
-def _frequent_shares(df: DataFrame, keys: Sequence[str], one_in: int) -> dict[int, float]:
-    """The share of the rows, by key hash, of every key with more than one in ``one_in``, and of some just below.
+def _frequent_counts(df: DataFrame, keys: Sequence[str], one_in: int) -> tuple[dict[int, int], int]:
+    """The rows, by key hash, of every key with more than one in ``one_in`` and of some just below; and all rows.
 
     One pass with a fixed-size frequent-items sketch finds them; its counts are never too low. Input splits
     are grouped first, so the number of sketches to merge follows the cluster and not the table.
@@ -29,7 +30,7 @@ def _frequent_shares(df: DataFrame, keys: Sequence[str], one_in: int) -> dict[in
     sketches = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
     digests = df.select(F.expr(_digest(keys)).alias("digest")).coalesce(sketches)
     total, top = digests.agg(F.count("*"), F.expr(f"approx_top_k(digest, {2 * one_in}, {16 * one_in})")).first()
-    return {digest: count / total for digest, count in top or () if count * one_in >= total}
+    return {digest: count for digest, count in top or () if count * one_in >= total}, total
 
 
 def _is_among(keys: Sequence[str], digests: Collection[int]) -> Column:
@@ -38,16 +39,16 @@ def _is_among(keys: Sequence[str], digests: Collection[int]) -> Column:
 
 def is_frequent(df: DataFrame, keys: Sequence[str], one_in: int) -> Column:
     """A predicate that holds for every key with more than one in ``one_in`` rows, and for a few others."""
-    return _is_among(keys, _frequent_shares(df, keys, one_in))
+    return _is_among(keys, _frequent_counts(df, keys, one_in)[0])
 
 
-def _hot_shares(df: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    return _frequent_shares(df, keys, min(2 * shuffle_partitions(df.sparkSession), MAX_HOT_KEYS))
+def _hot_counts(df: DataFrame, keys: Sequence[str]) -> tuple[dict[int, int], int]:
+    return _frequent_counts(df, keys, min(2 * shuffle_partitions(df.sparkSession), MAX_HOT_KEYS))
 
 
 def is_hot_key(df: DataFrame, keys: Sequence[str]) -> Column:
     """A predicate that holds for the keys with more than half a task's fair share of the rows."""
-    return _is_among(keys, _hot_shares(df, keys))
+    return _is_among(keys, _hot_counts(df, keys)[0])
 
 
 def salt_count(df: DataFrame) -> int:
@@ -56,8 +57,9 @@ def salt_count(df: DataFrame) -> int:
 
 def salts_per_key(df: DataFrame, keys: Sequence[str]) -> Column:
     """1 for an ordinary key. A hot key gets enough salts to leave each a quarter of a task's fair share."""
-    slices = 4 * shuffle_partitions(df.sparkSession)
-    counts = {digest: math.ceil(share * slices) for digest, share in _hot_shares(df, keys).items()}
+    hot, total = _hot_counts(df, keys)
+    rows_per_salt = max(total / (4 * shuffle_partitions(df.sparkSession)), MIN_ROWS_PER_SALT)
+    counts = {digest: math.ceil(rows / rows_per_salt) for digest, rows in hot.items() if rows > rows_per_salt}
     own = constant(counts, "map<string,int>")[F.expr(_digest(keys)).cast("string")]
     return F.when(_is_among(keys, counts), own).otherwise(1)
 
