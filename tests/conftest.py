@@ -22,7 +22,8 @@ def spark(tmp_path_factory):
         # A zone with a half-hour offset and daylight saving shows that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # As on a cluster, a task that fails gets another attempt.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
