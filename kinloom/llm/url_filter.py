@@ -95,12 +95,15 @@ def _terms(url: str, automaton: ahocorasick.Automaton) -> dict[str, float | None
     }
 
 
-def _longest_rule(host: str, path: str, rules_by_host: Mapping[str, list[tuple]]) -> tuple[str | None, str | None]:
+def _domains(host: str, most_labels: int) -> list[str]:
+    """The host and the domains above it, as far as they have at most ``most_labels`` labels."""
+    labels = host.rsplit(".", most_labels)[-most_labels:] if host else []
+    return [".".join(labels[first:]) for first in range(len(labels))]
+
+
+def _longest_rule(domains: list[str], path: str, by_host: Mapping[str, list[tuple]]) -> tuple[str | None, str | None]:
     """The name and verdict of the longest rule that fits. Between equally long ones, blocking wins."""
-    fitting = []
-    while host:
-        fitting += [rule for prefix, *rule in rules_by_host.get(host, ()) if path.startswith(prefix)]
-        host = host.partition(".")[2]
+    fitting = [rule for domain in domains for prefix, *rule in by_host.get(domain, ()) if path.startswith(prefix)]
     name, verdict = max(fitting, key=lambda rule: (len(rule[0]), rule[1] == "block", rule[0]), default=(None, None))
     return name, verdict
 
@@ -119,6 +122,7 @@ def judge_urls(
         rules_by_host[rule.host].append((rule.path, rule.host + rule.path, rule.verdict))
     shared = pages.sparkSession.sparkContext.broadcast((dict(rules_by_host), vocabulary.automaton()))
     min_terms, min_weight = vocabulary.min_soft_terms, vocabulary.min_soft_weight
+    most_labels = 1 + max((host.count(".") for host in rules_by_host), default=0)
 
     def judge_one(address: bytes, host: str, path: str) -> dict:
         by_host, automaton = shared.value
@@ -126,7 +130,7 @@ def judge_urls(
         strict = sorted(term for term, weight in terms.items() if weight is None)
         soft = sorted(terms.keys() - strict)
         weight = float(sum(terms[term] for term in soft))
-        rule, verdict = _longest_rule(host, path, by_host)
+        rule, verdict = _longest_rule(_domains(host, most_labels), path, by_host)
         verdict = verdict or ("block" if strict or len(soft) >= min_terms and weight >= min_weight else "allow")
         return {"rule": rule, "strict_terms": strict, "soft_terms": soft, "soft_weight": weight, "verdict": verdict}
 

@@ -126,3 +126,9 @@ def test_each_rule_has_its_own_bit_and_ablations_need_only_the_ledger(spark, tmp
 
 def test_an_empty_corpus_has_ablations_of_zero(spark, empty_corpus):
     assert {row["words_regained"] for row in rows(queries.quality_ablations(spark, empty_corpus))} == {0}
+
+
+def test_a_host_of_a_million_labels_still_meets_its_rule(spark):
+    pages = spark.createDataFrame([(f"http://{'a.' * 1_000_000}example.net/en/",)], "url string")
+    judged = judge_urls(pages, map(Rule.parse, queries.URL_RULES))
+    assert rows(judged.select("rule", "verdict")) == [{"rule": "example.net/en/", "verdict": "allow"}]
