@@ -6,18 +6,20 @@ coordinate, and its L1 term sets most to exactly zero, so the model that is broa
 """
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kinloom.llm.arrays import MULTIPLIER, as_lists
+from kinloom.llm.arrays import MULTIPLIER, as_lists, numbered
 from kinloom.llm.columns import broadcast_object, over_texts
 from kinloom.llm.staging import releasing_shuffles
-from kinloom.llm.words import NOT_ALPHANUMERIC, alphabet, split_words
+from kinloom.llm.words import NOT_ALPHANUMERIC, Words, alphabet, split_words
 from kinloom.sources.workspace import materialize
 
 THRESHOLD = 0.7
@@ -31,20 +33,36 @@ WIDE_PUNCTUATION = re.compile(r"[\u00a0-\u00bf\u2000-\u206f\u3000-\u303f]")
 
 # The words of each kind of feature, by distance from its first: a word, a pair, and a pair that skips one word.
 SHAPES = ((0,), (0, 1), (0, 2))
+# A word also counts by its first letters, so that the inflected forms of an insult share their evidence.
+STEM_LETTERS = (4, 6)
 
 
-def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The row and the 32-bit hash of every occurrence of a feature."""
-    folded = [WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace")).lower().encode() for text in texts]
-    words = split_words(folded, ALPHABET)
-    of_word, rows, hashes = words.hashes()[0], [], []
+def _grams(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    of_word = words.hashes()[0]
     for kind, shape in enumerate(SHAPES):
         starts = np.flatnonzero(words.starts_window(shape[-1] + 1))
         mixed = np.uint64(kind)
         for distance in shape:
             mixed = (mixed + of_word[starts + distance]) * np.uint64(MULTIPLIER)
-        rows.append(words.owner[starts])
-        hashes.append((mixed >> np.uint64(32)).astype(np.int64))
+        yield words.owner[starts], (mixed >> np.uint64(32)).astype(np.int64)
+
+
+def _stems(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    codes, distinct = numbered(words.as_array())
+    spelled = pc.ascii_rtrim_whitespace(distinct.view(pa.large_string()))
+    lengths = pc.utf8_length(spelled).to_numpy()[codes]
+    for letters in STEM_LETTERS:
+        stem_of, stems = numbered(pc.utf8_slice_codeunits(spelled, 0, letters).view(pa.large_binary()))
+        hashes = np.fromiter(map(xxhash.xxh32_intdigest, stems.to_numpy(zero_copy_only=False)), np.int64, len(stems))
+        has_stem = lengths >= letters
+        yield words.owner[has_stem], hashes[stem_of][codes[has_stem]]
+
+
+def _features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the 32-bit hash of every occurrence of a feature."""
+    folded = [WIDE_PUNCTUATION.sub(" ", text.decode(errors="replace")).lower().encode() for text in texts]
+    words = split_words(folded, ALPHABET)
+    rows, hashes = zip(*_grams(words), *_stems(words))
     return np.concatenate(rows), np.concatenate(hashes)
 
 

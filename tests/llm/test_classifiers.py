@@ -71,6 +71,14 @@ def test_word_order_is_learned_through_skip_grams(spark):
     assert [row["predicted"] for row in rows(model.score(unseen).orderBy("doc_id"))] == [1, 0, 1]
 
 
+def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
+    texts = [f"{prose(seed, 20)} {f'crétin{seed}' if seed % 2 else 'ami'}" for seed in range(80)]
+    labels = spark.createDataFrame([(seed, seed % 2) for seed in range(80)], "doc_id bigint, toxic int")
+    model = toxicity.learn_toxicity(frame(spark, texts), labels)
+    unseen = frame(spark, [f"{prose(100, 20)} CRÉTINES", f"{prose(100, 20)} crème", "", None])
+    assert [row["predicted"] for row in rows(model.score(unseen).orderBy("doc_id"))] == [1, 0, 0, 0]
+
+
 def test_l1_sets_useless_weights_to_exactly_zero():
     present = np.random.default_rng(0).random((400, 50)) < 0.3
     examples = [np.flatnonzero(row) for row in present]
