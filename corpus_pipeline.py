@@ -2,6 +2,9 @@
 
 Each stage works on everything that the one before kept. Its result is written to the shared folder as Parquet and
 read back, so a lost executor never costs more than the running stage.
+
+Every stage turns an empty table into an empty one and takes texts of any length whole. All but the last pass other
+columns on, whatever their names and nulls.
 """
 
 import argparse
@@ -15,27 +18,42 @@ from kinloom.sources.tables import load
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the standard quality policy rejects."""
+    """Drop the documents that the standard quality policy rejects.
+
+    Null and empty texts are too short and go. Repeated rows stay or go together.
+    """
     return stages.drop_low_quality(docs)
 
 
 def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group whose 3-word SimHash fingerprints are linked at 3 bits or fewer."""
+    """Keep one document of each group whose 3-word SimHash fingerprints are linked at 3 bits or fewer.
+
+    The smallest id stays, nulls last, and of repeated rows one. Null and empty texts form one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle=3, max_distance=3)
 
 
 def substring_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out passages of 35 words that occur twice, and drop the documents that consist of nothing else."""
+    """Cut out passages of 35 words that occur twice, and drop the documents that consist of nothing else.
+
+    No occurrence is spared, so repeated rows of that length all go. Null, empty and shorter texts stay as they are.
+    """
     return stages.cut_repeats(docs, window=35)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that share 10 consecutive words, or a whole shorter item, with the benchmark."""
+    """Drop the documents that share 10 consecutive words, or a whole shorter item, with the benchmark.
+
+    Null and empty texts stay. Repeated rows stay or go together.
+    """
     return stages.drop_contaminated(docs, load(spark, sf_dir, "benchmark"), window=10)
 
 
 def best_fit_packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents' tokens out in sequences of 2,048, with one row per piece."""
+    """Lay the documents' tokens out in sequences of 2,048, with one row per piece.
+
+    A null or empty text is the end id alone. Every row is packed, also if its id is null or repeated.
+    """
     return queries.packing_layout(docs)
 
 
