@@ -8,17 +8,19 @@ Pieces that want the same gap are thus served by rank. Then the gaps shrink, and
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kinloom.functions.json_values import constant
 from kinloom.llm.arrays import as_binary, as_lists, as_structs, bounds_of, owners
 from kinloom.llm.columns import over_texts, spare_name
 from kinloom.llm.tokens import TOKEN_ID, Encoding
-from kinloom.operators.ordering import weight_before
+from kinloom.session import shuffle_partitions
 from kinloom.sources.tables import union_all
 from kinloom.sources.workspace import materialize
 
 CAPACITY = 2048
+MIN_ROWS_PER_RANGE = 64
 PIECES = "array<struct<piece: int, start: bigint, length: bigint, ids: binary>>"
 
 
@@ -76,23 +78,51 @@ def _sequences_lacking(pieces: np.ndarray, gaps: np.ndarray) -> int:
     return int(lacking)
 
 
-def _match(state: DataFrame, longest: int, most_seats: int) -> DataFrame:
-    """One sweep. Pieces gain the ``host`` sequence whose gap they take, or null.
+def _seats(pieces: np.ndarray, gaps: np.ndarray) -> np.ndarray:
+    """How many pieces a gap of each size may take in one round.
 
-    A gap enters once for every piece of the ``longest`` size that it could hold, so that rounds stay few
-    however many small pieces share a sequence.
+    That is as many of the longest waiting ones as it could hold, so that rounds stay few however many small pieces
+    share a sequence, but no more than its share of all pieces.
     """
-    is_piece = F.col("is_piece")
-    seats = F.when(is_piece, 1).otherwise(F.least((F.col("size") / longest).cast("int"), F.lit(most_seats)))
+    longest = np.flatnonzero(pieces)[-1]
+    return np.clip(np.arange(len(gaps)) // longest, 1, -(-pieces.sum() // gaps[longest:].sum()))
+
+
+def _at(numbers: np.ndarray, place: Column) -> Column:
+    return constant(numbers.tolist(), "array<bigint>")[place]
+
+
+def _swept(entries: DataFrame, counts: np.ndarray) -> DataFrame:
+    """Add each entry's ``range`` of the sorted order, and the ``level`` of the stack that it fills or empties.
+
+    ``counts`` has the entries of each ``run`` of equal ones; even runs are gaps and odd ones pieces. A run is one
+    range, or several if it is crowded. So the borders need no sampling, and a retried task finds the same ones.
+    """
+    run, own_range, tie = F.col("run"), F.col("range"), F.shiftrightunsigned(F.xxhash64("key"), 32)
+    rows_per_range = max(counts.sum() // (4 * shuffle_partitions(entries.sparkSession)), MIN_ROWS_PER_RANGE)
+    splits = -(-counts // rows_per_range)
+    firsts = bounds_of(splits)
+    ranged = entries.withColumn("range", _at(firsts, run) + F.shiftright(tie * _at(splits, run), 32))
+    rows = np.repeat(counts * (splits == 1), splits)
+    if splits.max() > 1:
+        for number, count in ranged.where(_at(splits, run) > 1).groupBy("range").count().collect():
+            rows[number] = count
+    depths = bounds_of(np.where(owners(firsts) % 2, -rows, rows))
+    rank = F.row_number().over(Window.partitionBy(own_range).orderBy(tie, "key", "seat"))
+    return ranged.withColumn("level", _at(depths, own_range) + F.when(F.col("is_piece"), 1 - rank).otherwise(rank))
+
+
+def _match(state: DataFrame, pieces: np.ndarray, gaps: np.ndarray) -> DataFrame:
+    """One sweep over rows with these counts by size. Pieces gain the ``host`` sequence whose gap they take, or null."""
+    is_piece, size, seats = F.col("is_piece"), F.col("size"), _seats(pieces, gaps)
     entries = state.select(
         "*",
-        F.explode(F.sequence(F.lit(1), F.greatest(seats, F.lit(1)))).alias("seat"),
-        F.when(is_piece, -1).otherwise(1).alias("step"),
+        F.explode(F.sequence(F.lit(1), F.when(is_piece, 1).otherwise(_at(seats, size)))).alias("seat"),
+        (2 * (len(pieces) - 1 - size) + is_piece.cast("int")).alias("run"),
     )
-    order = [F.desc("size"), F.asc("is_piece"), F.asc("key"), F.asc("seat")]
-    swept = weight_before(entries, order, "step", "depth")
-    # Each size of gap or piece crosses a level at most once, so no level has over twice ``capacity`` rows.
-    level = Window.partitionBy(F.col("depth") + (~is_piece).cast("int")).orderBy(*order)
+    swept = _swept(entries, np.column_stack([gaps * seats, pieces])[::-1].ravel())
+    # Each run crosses a level at most once, so no level has over twice ``capacity`` rows.
+    level = Window.partitionBy("level").orderBy("range")
     return swept.withColumn("host", F.when(is_piece, F.lag("key").over(level))).where(F.col("seat") == 1)
 
 
@@ -114,13 +144,13 @@ def _placements(waiting: DataFrame, capacity: int) -> DataFrame:
         pieces, gaps = _counts_by_size(state, capacity)
         if not pieces.any():
             break
-        shortest, longest = np.flatnonzero(pieces)[[0, -1]].tolist()
-        lacking = _sequences_lacking(pieces, gaps)
+        shortest, lacking = int(np.flatnonzero(pieces)[0]), _sequences_lacking(pieces, gaps)
         fresh = spark.range(opened, opened + lacking).select("id", F.lit(capacity).cast("long"), F.lit(False))
         opened += lacking
-        most_seats = min(-(-int(pieces.sum()) // (int(gaps[longest:].sum()) + lacking)), capacity)
+        gaps[:shortest] = 0
+        gaps[capacity] += lacking
         usable = state.where(F.col("size") >= shortest).union(fresh)
-        settled = materialize(_settle(_match(usable, longest, most_seats)))
+        settled = materialize(_settle(_match(usable, pieces, gaps)))
         placed.append(settled.select(F.col("key").alias("sequence_id"), F.inline("taken")))
         state = settled.select("key", "size", "is_piece")
     so_far = Window.partitionBy("sequence_id").orderBy(F.desc("size"), "key")
@@ -130,9 +160,10 @@ def _placements(waiting: DataFrame, capacity: int) -> DataFrame:
 def best_fit(pieces: DataFrame, capacity: int = CAPACITY, length: str = "length") -> DataFrame:
     """Give each row a ``sequence_id``, counted from 0, and a gapless ``offset`` there, using few sequences.
 
-    Every row is placed once, repeated ones too; ties go by input order. A row whose ``length`` is null or not
-    from 1 to ``capacity`` fits nowhere and gets nulls. Columns named like the two new ones are replaced.
-    A round serves at least one class of lengths, so a corpus takes some twenty rounds, on ever fewer rows.
+    Every row is placed once, repeated ones too; ties go by a hash of the row's place in the input. A row whose
+    ``length`` is null or not from 1 to ``capacity`` fits nowhere and gets nulls. Columns named like the two new ones
+    are replaced, and an empty table stays empty. A round serves at least one class of lengths, so a corpus takes
+    ten to twenty rounds, on ever fewer rows.
     """
     key = spare_name(pieces, "key")
     stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))

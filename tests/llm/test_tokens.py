@@ -97,6 +97,15 @@ def test_best_fit_is_as_tight_as_the_sequential_algorithm(spark, lengths):
     assert brute_force.sequence_count(placed, 128) <= 1.002 * brute_force.best_fit_decreasing(lengths, 128)
 
 
+def test_splitting_crowded_lengths_over_ranges_moves_no_piece(spark, monkeypatch):
+    lengths = random.Random(3).choices([70, 29, 20], [3, 4, 1], k=400)
+    pieces = spark.createDataFrame(list(enumerate(lengths)), "number int, length int")
+    whole = rows(packing.best_fit(pieces, capacity=128))
+    assert brute_force.sequence_count(whole, 128) == brute_force.best_fit_decreasing(lengths, 128)
+    monkeypatch.setattr(packing, "MIN_ROWS_PER_RANGE", 1)
+    assert_same(packing.best_fit(pieces, capacity=128), whole)
+
+
 def test_a_piece_takes_the_tightest_gap_and_unfit_rows_get_no_place(spark):
     lengths = (6, 7, 9, 3, None, 0, 11)
     pieces = spark.createDataFrame([(n, "mine", "old") for n in lengths], "length int, key string, offset string")
