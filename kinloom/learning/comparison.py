@@ -21,6 +21,7 @@ STREET_NOISE = (
     r"(?is)^\s*\d+-|,?\s(apt|unit)\s.*|\(.*"
     r"|\s(street|st|avenue|ave|road|rd|lane|ln|crescent|cres|drive|dr|boulevard|blvd|court|ct)\b"
 )
+UNIT = r"(?i)^\s*\d+(?=-)|(?<=\sapt\s|\sunit\s)[^(]*"
 
 # The similarity from which two values count as close.
 CLOSE_FROM = 0.7
@@ -53,10 +54,15 @@ def similarity(field: str, a: Column, b: Column) -> Column:
     return (name_similarity if field in NAMES else edit_similarity)(a, b)
 
 
-def comparable_rows(crm: DataFrame) -> DataFrame:
+def street_unit() -> Column:
+    """The flat or unit that ``street`` leaves out of a CRM row's address, if any."""
+    return _compact(F.regexp_extract("address.line1", UNIT, 0))
+
+
+def comparable_rows(crm: DataFrame, *others: Column) -> DataFrame:
     """CRM rows with ``FIELDS`` stripped of what people type differently: case, accents, spacing and punctuation.
 
-    Phones also lose their extension, and the country prefix 1 before a ten-digit number.
+    Phones also lose their extension, and the country prefix 1 before a ten-digit number. ``others`` are added.
     """
     email = blank_to_null(F.lower(F.regexp_replace("email", r"[\s\p{Z}]+", "")))
     digits = normalize_phone(F.regexp_replace("phone", r"(?i)(x|ext).*", ""))
@@ -69,6 +75,7 @@ def comparable_rows(crm: DataFrame) -> DataFrame:
         blank_to_null(F.regexp_replace(digits, r"^1(?=\d{10}$)", "")).alias("phone"),
         _compact(F.regexp_replace("address.line1", STREET_NOISE, "")).alias("street"),
         postal_key("address.postal_code").alias("postal_code"),
+        *others,
     )
 
 
@@ -84,7 +91,7 @@ def accounts_of(rows: DataFrame) -> Accounts:
     return Accounts(materialize(newest), rows.unpivot("user_id", list(FIELDS), "field", "value").dropna().distinct())
 
 
-def _ever_shared(paired: DataFrame, history: DataFrame) -> DataFrame:
+def _ever_shared(paired: DataFrame, history: DataFrame, summaries: dict[str, Column]) -> DataFrame:
     """Per pair, the ``shared`` fields in which both accounts once had the same value.
 
     The account with fewer exports looks its values up in the other's, so a huge account costs no more.
@@ -98,14 +105,16 @@ def _ever_shared(paired: DataFrame, history: DataFrame) -> DataFrame:
     values = salted_join(probes.distinct(), history, ["user_id"], ["other"], keys_from=probes)
     theirs = history.withColumnRenamed("user_id", "other")
     shared = salted_join(materialize(values), theirs, ["other", "field", "value"], ["user_id"], "left_semi")
-    return shared.groupBy(*PAIR).agg(F.collect_set("field").alias("shared"))
+    named = (summary.alias(name) for name, summary in summaries.items())
+    return shared.groupBy(*PAIR).agg(F.collect_set("field").alias("shared"), *named)
 
 
-def compare_pairs(pairs: DataFrame, accounts: Accounts) -> DataFrame:
+def compare_pairs(pairs: DataFrame, accounts: Accounts, **summaries: Column) -> DataFrame:
     """Add each field's similarity, from 0 to 1, to pairs of accounts; null where either side lacks it.
 
     Newest values are compared, but a value that both accounts ever had counts as equal. The result is
     the same in either order, and first and last names may be swapped on one side.
+    ``summaries`` are aggregates over the history rows that both accounts have; they are added by name.
     """
     paired = pairs
     for key, side in zip(PAIR, "ab"):
@@ -124,5 +133,5 @@ def compare_pairs(pairs: DataFrame, accounts: Accounts) -> DataFrame:
         )
         for field in FIELDS
     }
-    compared = paired.join(_ever_shared(paired, accounts.history), list(PAIR), "left")
-    return compared.withColumns(similarities).select(*pairs.columns, *FIELDS)
+    compared = paired.join(_ever_shared(paired, accounts.history, summaries), list(PAIR), "left")
+    return compared.withColumns(similarities).select(*pairs.columns, *FIELDS, *summaries)

@@ -4,6 +4,9 @@ Each field of a pair is equal, close or different. Expectation maximization lear
 person and for members of one household, who share a last name, an address and contacts. How often it is so for
 strangers, and how many of them are namesakes, is measured on the whole CRM: the candidate pairs cannot tell,
 because they were chosen for agreeing.
+
+An equal contact weighs less the more last names it is given under. A flat or a whole email counts fully, a large
+building or a common mailbox counts a little, and a filler such as none@example.com next to nothing.
 """
 
 from dataclasses import dataclass
@@ -17,10 +20,12 @@ from kinloom.learning.comparison import (
     FIELDS,
     NAMES,
     PAIR,
+    Accounts,
     accounts_of,
     comparable_rows,
     compare_pairs,
     similarity,
+    street_unit,
 )
 from kinloom.operators.graph import connected_components
 from kinloom.operators.skew import salted_join
@@ -38,10 +43,18 @@ INITIAL_AGREEMENT = (
     (0.02, 0.8, 0.2, 0.3, 0.9),
 )
 
-# The contact fields, each with the fields that make up one value of it.
-CONTACTS = {"mailbox": ("mailbox",), "phone": ("phone",), "street": ("street", "postal_code")}
-# A contact given under more last names than any household has, typos included, is a filler such as none@example.com.
-HOUSEHOLD_NAMES = 12
+# The contact fields, each with the sets of further fields that narrow one of its values down to fewer households.
+CONTACTS = {
+    "mailbox": ((), ("email",)),
+    "phone": ((),),
+    "street": ((), ("postal_code",), ("unit",), ("postal_code", "unit")),
+}
+BLOCKS = (
+    ("mailbox",),
+    ("phone",),
+    *(("street", part) for part in ("postal_code", *NAMES)),
+    ("postal_code", "full_name"),
+)
 MEETING_GROUPS = 256
 
 
@@ -55,6 +68,16 @@ def _full_name() -> Column:
     return F.concat(ordered[0], F.lit(" "), ordered[1])
 
 
+def _key(kind: str, *fields: str) -> Column:
+    """One text for the values of these fields, apart from those of any other ``kind``; null if one is missing."""
+    return F.concat(F.lit(kind), *(F.concat(F.lit(":"), field) for field in fields))
+
+
+def _households() -> Column:
+    """Aggregate: the number of last names, at least 1."""
+    return F.greatest(F.count_distinct("last_name"), F.lit(1)).cast("double").alias("households")
+
+
 @dataclass(frozen=True)
 class Chance:
     """Among all pairs of accounts: how many there are, how many share a full name, and each field's ``levels``."""
@@ -65,12 +88,18 @@ class Chance:
 
     @classmethod
     def measure(cls, accounts: DataFrame) -> "Chance":
-        """Equality follows from how often each value occurs. For closeness, each account meets an arbitrary other."""
+        """Equality follows from how often each value occurs. For closeness, each account meets an arbitrary other.
+
+        A contact counts by its pairs within a household. The rest is in the ``crowding`` of the pairs that share it,
+        so that a filler does not weaken the other values of its field.
+        """
         named = accounts.withColumns({"full_name": _full_name(), "anyone": F.lit("")})
-        values = named.unpivot([], [*COMPARED, "full_name", "anyone"], "field", "value").dropna()
+        values = named.unpivot("last_name", [*COMPARED, "full_name", "anyone"], "field", "value").dropna(subset="value")
+        counted = values.groupBy("field", "value").agg(F.count("*").alias("count"), _households())
         holders = F.col("count").cast("double")
-        totals = values.groupBy("field", "value").count().groupBy("field").agg(
-            F.sum(holders * (holders - 1) / 2).alias("equal"), (F.sum(holders) * (F.sum(holders) - 1) / 2).alias("all")
+        sharing = holders * (holders - 1) / 2 / F.when(F.col("field").isin(*CONTACTS), F.col("households")).otherwise(1)
+        totals = counted.groupBy("field").agg(
+            F.sum(sharing).alias("equal"), (F.sum(holders) * (F.sum(holders) - 1) / 2).alias("all")
         )
         pairs = {field: (equal, among) for field, equal, among in totals.collect()}
 
@@ -98,18 +127,23 @@ class LinkageModel:
     def fit(
         cls, compared: DataFrame, chance: Chance, iterations: int = 200, prior_pairs: float = 20.0
     ) -> "LinkageModel":
-        """Fit to the counts of the patterns of ``levels``, of which there are at most 4**5."""
-        tallies = sorted(compared.groupBy("levels").count().collect())
+        """Fit to the counts of the 4**5 patterns of ``levels``, by order of magnitude of each ``crowding``."""
+        magnitudes = F.transform("crowding", lambda crowding: F.floor(F.log10(crowding)))
+        means = F.array(*(F.avg(F.col("crowding")[index]) for index in range(len(COMPARED))))
+        tallied = compared.groupBy("levels", magnitudes).agg(means.alias("means"), F.count("*").alias("count"))
+        tallies = sorted(tallied.select("levels", "means", "count").collect())
+        crowding = np.array([row.means for row in tallies], float).reshape(-1, 1, len(COMPARED))
         patterns = np.array([row.levels for row in tallies], int).reshape(-1, len(COMPARED))
         counts = np.array([row["count"] for row in tallies], float)
         seen = np.eye(4)[patterns][:, :, DIFFERENT:]
+        missing = (patterns == MISSING)[:, None]
         agree = np.array(INITIAL_AGREEMENT)
         prior = np.stack([1 - agree, 0.2 * agree, 0.8 * agree], axis=-1)
         sizes = np.array([counts.sum() / 2 + 1, counts.sum() / 2 + 1, chance.namesakes, chance.pairs])
         chances = np.array([*prior, chance.levels, chance.levels])
         first_name, last_name, mailbox = map(COMPARED.index, (*NAMES, "mailbox"))
         for _ in range(iterations):
-            joint = sizes * np.exp(np.einsum("pfl,cfl->pc", seen, np.log(chances)))
+            joint = sizes * (np.einsum("pfl,cfl->pcf", seen, chances) + missing + crowding).prod(axis=-1)
             members = (counts[:, None] * joint / joint.sum(axis=1, keepdims=True))[:, LEARNED]
             sizes[LEARNED] = members.sum(axis=0) + 1
             chances[LEARNED] = np.einsum("pc,pfl->cfl", members, seen) + prior_pairs * prior
@@ -122,26 +156,37 @@ class LinkageModel:
         return cls(sizes, chances)
 
     def probability(self) -> Column:
-        """The chance that a pair with these ``levels`` is one person. A missing field says nothing."""
+        """The chance that a pair with these ``levels`` and ``crowding`` is one person. A missing field says nothing."""
         joint = []
         for size, fields in zip(self.sizes.tolist(), self.chances.tolist()):
             likelihood = F.lit(size)
             for index, chances in enumerate(fields):
-                likelihood *= F.lit([1.0, *chances])[F.col("levels")[index]]
+                likelihood *= F.lit([1.0, *chances])[F.col("levels")[index]] + F.col("crowding")[index]
             joint.append(likelihood)
         return joint[PERSON] / sum(joint)
 
 
-def without_fillers(rows: DataFrame) -> DataFrame:
-    """Blank the contact values that identify no household, so that they count neither for nor against a match."""
-    cleaned = rows
-    for field, parts in CONTACTS.items():
-        holders = rows.dropna(subset=[field]).groupBy(F.struct(*parts).alias("value"))
-        fillers = holders.agg(F.count_distinct("last_name").alias("names")).where(F.col("names") > HOUSEHOLD_NAMES)
-        keyed, source = (side.withColumn("value", F.struct(*parts)) for side in (cleaned, rows))
-        marked = salted_join(keyed, fillers, ["value"], ["user_id", "updated_at"], "left", keys_from=source)
-        cleaned = marked.withColumn(field, F.when(F.isnull("names"), F.col(field))).select(*rows.columns)
-    return cleaned
+def _contact_history(rows: DataFrame) -> DataFrame:
+    """Every contact that an account ever had, as it is and narrowed down, with the ``households`` that gave it."""
+    values = (
+        F.struct(F.lit(field).alias("field"), _key(",".join(parts), field, *parts).alias("value"))
+        for field, narrowings in CONTACTS.items()
+        for parts in narrowings
+    )
+    held = materialize(rows.select("user_id", "last_name", F.inline(F.array(*values))).dropna(subset="value"))
+    counted = held.groupBy("field", "value").agg(_households())
+    return salted_join(held.drop("last_name").distinct(), counted, ["field", "value"], ["user_id"], keys_from=held)
+
+
+def _crowding(field: str, accounts: int) -> Column:
+    """Aggregate: what a pair's rarest shared value adds to every class's chance of being equal in this field.
+
+    A value of k households is an account's own once in k times, and anyone else has it with a chance of about
+    (k - 2) / accounts: two of the last names may be the pair's own, as after a marriage or a typo. Only ratios
+    between classes matter, so both terms are multiplied by k.
+    """
+    households = F.min(F.when(F.col("field") == field, F.col("households")))
+    return households * F.greatest(households - 2, F.lit(0)) / max(accounts, 1)
 
 
 def candidate_pairs(rows: DataFrame, newest: DataFrame) -> DataFrame:
@@ -150,14 +195,13 @@ def candidate_pairs(rows: DataFrame, newest: DataFrame) -> DataFrame:
     Accounts whose rows are equal in every field are paired with one of them, which stands for all in the blocks.
     """
     both = union_all([rows, newest.withColumn("is_newest", F.lit(True))])
-    states = both.select("user_id", F.to_json(F.struct(*FIELDS, "is_newest")).alias("state")).distinct()
+    states = both.select("user_id", F.to_json(F.struct(*FIELDS, "unit", "is_newest")).alias("state")).distinct()
     digests = [F.bit_xor(F.xxhash64(F.lit(seed), "state")) for seed in range(2)]
     accounts = materialize(states.groupBy("user_id").agg(F.array(*digests).alias("content")))
     twins = accounts.groupBy("content").agg(F.min("user_id").alias("other"))
     copies = salted_join(accounts, twins, ["content"], ["user_id"]).select("other", "user_id")
 
-    keys = [*CONTACTS.values(), *(("street", name) for name in NAMES), ("postal_code", "full_name")]
-    blocks = F.array(*(F.concat(F.lit(key[0]), *(F.concat(F.lit(":"), part) for part in key)) for key in keys))
+    blocks = F.array(*(_key(fields[0], *fields) for fields in BLOCKS))
     members = rows.withColumn("full_name", _full_name()).select(F.explode(blocks).alias("block"), "user_id")
     members = members.dropna().distinct().join(twins.select(F.col("other").alias("user_id")), "user_id", "left_semi")
     members = materialize(members)
@@ -167,11 +211,20 @@ def candidate_pairs(rows: DataFrame, newest: DataFrame) -> DataFrame:
 
 def likely_duplicates(crm: DataFrame) -> DataFrame:
     """Every candidate pair with its learned ``match_probability``."""
-    rows = materialize(without_fillers(materialize(comparable_rows(crm))))
-    accounts = accounts_of(rows)
-    compared = compare_pairs(materialize(candidate_pairs(rows, accounts.newest)), accounts)
-    compared = materialize(compared.select(*PAIR, F.array(*(_level(F.col(name)) for name in COMPARED)).alias("levels")))
-    model = LinkageModel.fit(compared, Chance.measure(accounts.newest))
+    rows = materialize(comparable_rows(crm, street_unit().alias("unit")))
+    newest, history = accounts_of(rows)
+    history = union_all([history.where(F.col("field").isin(*NAMES)), materialize(_contact_history(rows))])
+    count = newest.count()
+    crowding = {f"{field}_crowding": _crowding(field, count) for field in COMPARED}
+    compared = compare_pairs(materialize(candidate_pairs(rows, newest)), Accounts(newest, history), **crowding)
+    compared = materialize(
+        compared.select(
+            *PAIR,
+            F.array(*(_level(F.col(name)) for name in COMPARED)).alias("levels"),
+            F.array(*(F.coalesce(name, F.lit(0.0)) for name in crowding)).alias("crowding"),
+        )
+    )
+    model = LinkageModel.fit(compared, Chance.measure(newest))
     return compared.select(*PAIR, model.probability().alias("match_probability"))
 
 

@@ -132,6 +132,50 @@ def test_people_depend_on_neither_the_order_of_ids_nor_a_shared_name_alone(spark
     assert people(crm.withColumn("user_id", F.reverse("user_id")), F.reverse("user_id")) == groups
 
 
+@pytest.fixture(scope="module")
+def people_in_crowds(spark, sample_dir):
+    """Each account's fellow accounts, where 20 last names share a building, a mailbox, and a filler email and phone."""
+
+    def home(line, postal_code):
+        return line, "Ayr", postal_code, "CA"
+
+    # All of these accounts are made up for the test.
+    planted = [
+        ("flat", "Quill", "Varnabee", "quill@example.com", "555 010 7001", home("4 Reed Rd, Apt 77", "Q1Q 1Q1")),
+        ("flat again", "Quill", "Varnabe", "zed9@example.org", "416 892 2468", home("77-4 Reed Road", "Q1Q 1Q1")),
+        ("mail", "Ysolde", "Pennywhistle", "info@pennywhistle.example", None, None),
+        ("mail again", "Ysolde", "Pennywistle", "INFO@pennywhistle.example", None, None),
+        ("filler", "Ambrose", "Tuckett", "nobody@example.com", "555 017 3311", home("9 Kiln Row", "Q2Q 2Q2")),
+        ("namesake", "Ambrose", "Tuckett", "nobody@example.com", "604 928 4650", home("713 Mill End", "Q3Q 3Q3")),
+    ]
+    chooser = np.random.default_rng(0)
+    for n in range(20):
+        words = ["".join(chooser.choice(list("abcdefghiklmnoprstu"), 8)) for _ in range(7)]
+        planted += [
+            (f"resident {n}", *words[:2], f"{words[6]}@example.com", None, home(f"4 Reed Rd, Apt {n}", "Q1Q 1Q1")),
+            (f"shop {n}", *words[2:4], f"info@{words[3]}.example", None, None),
+            (f"guest {n}", *words[4:6], "nobody@example.com", "111 111 1111", None),
+        ]
+    [crm] = load_all(spark, sample_dir, "crm_profiles")
+    schema = crm.select("user_id", "first_name", "last_name", "email", "phone", "address").schema
+    crm = crm.unionByName(spark.createDataFrame(planted, schema), allowMissingColumns=True)
+    people = rows(linkage.resolve_people(crm).groupBy("person_id").agg(F.collect_set("user_id").alias("ids")))
+    return {user_id: set(person["ids"]) for person in people for user_id in person["ids"]}
+
+
+def test_a_duplicate_is_found_in_a_building_of_twenty_last_names(people_in_crowds):
+    assert people_in_crowds["flat"] == {"flat", "flat again"}
+
+
+def test_a_duplicate_is_found_by_an_email_with_a_common_mailbox(people_in_crowds):
+    assert people_in_crowds["mail"] == {"mail", "mail again"}
+
+
+def test_a_crowded_contact_merges_neither_strangers_nor_namesakes(people_in_crowds):
+    alone = ["filler", "namesake", *(f"{kind} {n}" for kind in ("resident", "shop", "guest") for n in range(20))]
+    assert [user_id for user_id in alone if people_in_crowds[user_id] != {user_id}] == []
+
+
 def test_every_account_belongs_to_one_person(spark, awkward_dir):
     found = rows(QUERIES["probabilistic_identity_resolution"](spark, awkward_dir))
     assert sorted(row["user_id"] for row in found) == sorted(
