@@ -1,8 +1,8 @@
 """Toxicity scores from FTRL-proximal logistic regression over hashed word n-grams and skip-grams.
 
-Spark draws a bounded sample of labelled texts, hashes their features and counts them by class. The features that
-say most about the label are admitted. FTRL-proximal (McMahan et al., 2013) then fits them with a learning rate per
-coordinate, and its L1 term sets most to exactly zero, so the model that is broadcast for scoring is tiny.
+Spark draws a bounded sample of labelled texts, hashes their features and counts them by class. FTRL-proximal
+(McMahan et al., 2013) then fits every feature that two texts share, with a learning rate per coordinate. Its L1 term
+sets most weights to exactly zero, and only the others are broadcast for scoring.
 """
 
 import re
@@ -24,7 +24,6 @@ from kinloom.sources.workspace import materialize
 
 THRESHOLD = 0.7
 MAX_EXAMPLES = 20_000
-MAX_FEATURES = 4_096
 # A feature with this log odds ratio, about 20 to 1, enters the regression with value 1.
 UNIT_LOG_ODDS = 3.0
 ALPHABET = alphabet(NOT_ALPHANUMERIC)
@@ -73,10 +72,15 @@ def _distinct_per_row(rows: np.ndarray, values: np.ndarray, count: int) -> pa.Li
 
 
 def _present(texts: list[bytes], known: np.ndarray) -> pa.ListArray:
-    """For each text, the places in ``known`` of the features that it has."""
+    """For each text, the places in the sorted ``known`` of the features that it has."""
     rows, hashes = _features(texts)
-    places = pc.index_in(hashes, pa.array(known, pa.int64())).fill_null(-1).to_numpy()
-    return _distinct_per_row(rows[places >= 0], places[places >= 0], len(texts))
+    # Hashes in rising order are found much faster among many features.
+    cells = np.sort(hashes << 31 | rows)
+    hashes, rows = cells >> 31, cells & 0x7FFFFFFF
+    places = np.searchsorted(known, hashes)
+    found = places < len(known)
+    found[found] = known[places[found]] == hashes[found]
+    return _distinct_per_row(rows[found], places[found], len(texts))
 
 
 def _sigmoid(margin: np.ndarray) -> np.ndarray:
@@ -100,12 +104,11 @@ class Ftrl:
         """The weights and the bias. An example lists its features, and feature j has ``values[j]`` where present."""
         bias = len(values)
         values, l1 = np.append(values, 1.0), np.append(np.full(bias, self.l1), 0.0)
-        examples = [np.append(features, bias) for features in examples]
         z, n = np.zeros((2, bias + 1))
         shuffler = np.random.default_rng(0)
         for done in range(1, self.passes + 1):
             for row in shuffler.permutation(len(examples)):
-                at = examples[row]
+                at = np.append(examples[row], bias)
                 x, before = values[at], n[at]
                 weights = self._weights(z[at], before, done * l1[at])
                 gradient = (_sigmoid(weights @ x) - labels[row]) * x
@@ -117,7 +120,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashed ``features`` whose presence adds their ``weights`` to the log odds ``bias``."""
+    """The sorted, hashed ``features`` whose presence adds their ``weights`` to the log odds ``bias``."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -146,8 +149,8 @@ def _sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
     return texts.groupBy("text").agg(F.round(F.avg("label")).alias("label"))
 
 
-def _admitted(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features of two or more texts that tell most about the label, and their log odds ratios."""
+def _shared_features(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """All features of two or more texts, sorted, and their log odds ratios."""
     texts, toxic = sample.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     rate = (toxic + 1) / (texts + 2)
     features = over_texts(lambda batch: _distinct_per_row(*_features(batch), len(batch)), "array<bigint>", "text")
@@ -160,9 +163,7 @@ def _admitted(sample: DataFrame, max_features: int) -> tuple[np.ndarray, np.ndar
     )
     share = (F.col("toxic") + 2 * rate) / (F.col("texts") + 2)
     as_toxic, as_clean = F.log(share / rate), F.log((1 - share) / (1 - rate))
-    information = F.col("texts") * (share * as_toxic + (1 - share) * as_clean)
-    best = counts.orderBy(information.desc(), "feature").limit(max_features)
-    table = best.select("feature", as_toxic - as_clean).toArrow()
+    table = counts.select("feature", as_toxic - as_clean).toArrow().sort_by("feature")
     return table[0].to_numpy(), table[1].to_numpy()
 
 
@@ -171,15 +172,14 @@ def learn_toxicity(
     labels: DataFrame,
     optimizer: Ftrl = Ftrl(),
     max_examples: int = MAX_EXAMPLES,
-    max_features: int = MAX_FEATURES,
     id_column: str = "doc_id",
     text: str = "text",
     label: str = "toxic",
 ) -> ToxicityModel:
     """Fit a model to the whole texts of at most ``max_examples`` documents, whose ``labels`` are 0 or 1 by id.
 
-    Only that sample's admitted features, at most ``max_features`` numbers per text, reach the optimizer. Each enters
-    scaled by its squared log odds ratio, so that telling words are learned from few examples.
+    Every feature that two of those texts share reaches the optimizer, which holds one number per text and feature.
+    Each enters scaled by its squared log odds ratio, so that telling words are learned from few examples.
     Null ids and labels teach nothing. A repeated id or text is one example, with the label of the majority, toxic
     on a tie. With no examples, every text scores 0.5. Other columns are ignored.
     """
@@ -187,9 +187,13 @@ def learn_toxicity(
     verdicts = labels.select(F.col(id_column).alias("id"), F.col(label).cast("double").alias("label"))
     with releasing_shuffles(docs.sparkSession):
         sample = materialize(_sample(texts, verdicts, max_examples))
-        features, log_odds = _admitted(sample, max_features)
+        features, log_odds = _shared_features(sample)
     values = (log_odds / UNIT_LOG_ODDS) ** 2
-    present = over_texts(lambda batch: _present(batch, features), "array<int>", "text")
-    table = sample.select(present, "label", F.xxhash64("text").alias("order")).toArrow().sort_by("order")
-    weights, bias = optimizer.fit(list(table[0].to_numpy()), table[1].to_numpy(), values)
+    known = broadcast_object(docs.sparkSession, features)
+    present = over_texts(lambda batch: _present(batch, known.value), "array<int>", "text")
+    table = sample.select(present, "label", F.xxhash64("text")).toArrow()
+    known.destroy()
+    examples = [places.values.to_numpy() for places in table[0]]
+    order = np.argsort(table[2].to_numpy())
+    weights, bias = optimizer.fit([examples[row] for row in order], table[1].to_numpy()[order], values)
     return ToxicityModel(features[weights != 0], (weights * values)[weights != 0], bias)

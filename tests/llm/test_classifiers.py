@@ -79,6 +79,16 @@ def test_an_unseen_form_of_an_insult_is_known_by_its_stem(spark):
     assert [row["predicted"] for row in rows(model.score(unseen).orderBy("doc_id"))] == [1, 0, 0, 0]
 
 
+def test_a_rare_insult_is_learned_beside_thousands_of_more_frequent_features(spark):
+    rants = [f"{prose(f'rant{seed % 10}', 200)} {seed}" for seed in range(100)]
+    rare = [f"{prose(f'rare{seed}', 5)} zzyzx" for seed in range(5)]
+    texts = [*rants, *rare, *(prose(seed, 20) for seed in range(1500))]
+    labels = spark.createDataFrame([(n, int(n < 105)) for n in range(len(texts))], "doc_id bigint, toxic int")
+    model = toxicity.learn_toxicity(frame(spark, texts), labels)
+    unseen = frame(spark, [f"{prose('unseen', 5)} zzyzx", prose("unseen", 5)])
+    assert [row["predicted"] for row in rows(model.score(unseen).orderBy("doc_id"))] == [1, 0]
+
+
 def test_l1_sets_useless_weights_to_exactly_zero():
     present = np.random.default_rng(0).random((400, 50)) < 0.3
     examples = [np.flatnonzero(row) for row in present]
