@@ -1,26 +1,17 @@
 """Markov attribution: what each campaign is worth, by the conversions lost when it is taken away."""
 
-import sys
-
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kinloom.functions.times import HOUR, time_slot
 from kinloom.operators.activity import is_click
 from kinloom.operators.ordering import sequence_rows
-from kinloom.operators.skew import is_hot_key, salted_join
-from kinloom.session import shuffle_partitions
+from kinloom.operators.skew import every_salt, is_hot_key, salt, salted_join, salts_per_key
 from kinloom.sources.tables import load_all
-from kinloom.sources.workspace import materialize
-
-# Executors receive these helpers with the task and need no installed copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from kinloom.sources.workspace import materialize, materialize_counted
 
 TOLERANCE = 1e-13
+MOVES_PER_CHECKPOINT = 4
 
 
 def journey_steps(marketing: DataFrame, orders: DataFrame) -> DataFrame:
@@ -46,30 +37,25 @@ def journey_steps(marketing: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def _solve_share(steps: pa.Table) -> pa.Table:
-    """For the campaigns marked ``is_own``: a walk's expected visits there and its chance to convert, once there."""
-    campaigns = pc.unique(steps["campaign_id"])
-
-    def places(ids: pa.ChunkedArray) -> np.ndarray:
-        return pc.index_in(ids, campaigns).to_numpy()
-
-    touches, conversions = (np.bincount(places(steps["campaign_id"]), steps[n]) for n in ("steps", "conversions"))
-    moves = steps.drop_null()
-    here, there = places(moves["campaign_id"]), places(moves["next_campaign"])
-    chances = moves["steps"].to_numpy() / touches[here]
+def _expected_rewards(moves: DataFrame, rewards: DataFrame) -> DataFrame:
+    """Per ``goal``, the ``total`` of its rewards that a walk from each campaign collects.
 
-    def expected(reward: np.ndarray) -> np.ndarray:
-        """What a walk from each campaign collects, summed over ever longer paths along the observed moves."""
-        total = reward.astype(float)
-        while reward.max() > TOLERANCE:
-            reward = np.bincount(here, chances * reward[there], len(campaigns))
-            total += reward
-        return total
-
-    own = np.unique(places(steps["campaign_id"].filter(steps["is_own"])))
-    returns = np.array([expected(np.arange(len(campaigns)) == place)[place] for place in own])
-    converts = expected(conversions / touches)[own]
-    return pa.table({"campaign_id": campaigns.take(own), "returns": returns, "converts": converts})
+    Ever longer paths along the ``moves`` are summed, until the longest add no more than ``TOLERANCE`` anywhere.
+    """
+    salts = salts_per_key(moves, ["next_campaign"])
+    moves = moves.withColumn("salt", salt(["campaign_id"], salts))
+    at_once = rewards.select("goal", "campaign_id", F.col("reward").alias("total"))
+    values, unsettled = at_once.withColumn("added", F.col("total")), True
+    while unsettled:
+        for _ in range(MOVES_PER_CHECKPOINT):
+            ahead = values.withColumnRenamed("campaign_id", "next_campaign").withColumn("salt", every_salt(salts))
+            later = ahead.join(moves, ["next_campaign", "salt"]).selectExpr(
+                "goal", "campaign_id", "chance * total AS total", "chance * added AS added"
+            )
+            paths = later.union(at_once.withColumn("added", F.lit(0.0))).groupBy("goal", "campaign_id")
+            values = paths.agg(F.sum("total").alias("total"), F.sum("added").alias("added"))
+        values, unsettled = materialize_counted(values, F.col("added") > TOLERANCE)
+    return values.drop("added")
 
 
 def removal_effects(steps: DataFrame) -> DataFrame:
@@ -77,24 +63,32 @@ def removal_effects(steps: DataFrame) -> DataFrame:
 
     Taking a campaign away loses the walks that reach it and would convert from there. A chain fitted
     to whole journeys visits a campaign as often, and converts as often, as they did. So the chance of
-    reaching it is its touches per journey over its expected visits once there.
+    reaching it is its visits per journey over its expected visits once there.
 
-    Campaigns are dealt to tasks. Each task iterates over its own copy of the counted steps, one row per
-    pair of campaigns that ever followed each other, and builds no matrix.
+    The counted steps stay partitioned throughout. A run of clicks on one campaign counts as one visit,
+    which changes no chance of reaching anything and lets the sums settle sooner.
     """
     steps = materialize(steps)
-    campaigns = steps.groupBy("campaign_id").agg(F.sum("steps").alias("touch_count"))
     journeys, conversions = steps.agg(F.sum("firsts"), F.sum("conversions")).first()
-    tasks = shuffle_partitions(steps.sparkSession)
-    solved = (
-        steps.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-        .withColumn("is_own", F.pmod(F.hash("campaign_id"), F.lit(tasks)) == F.col("share"))
-        .repartitionById(tasks, "share")
-        .groupBy("share")
-        .applyInArrow(_solve_share, "campaign_id string, returns double, converts double")
+    leaves = ~F.col("next_campaign").eqNullSafe(F.col("campaign_id"))
+    campaigns = materialize(
+        steps.groupBy("campaign_id").agg(
+            F.sum("steps").alias("touch_count"),
+            F.sum(F.when(leaves, F.col("steps"))).alias("visits"),
+            F.sum("conversions").alias("converted"),
+        )
+    )
+    moves = salted_join(steps.dropna().where(leaves), campaigns, ["campaign_id"], ["next_campaign"])
+    moves = materialize(moves.selectExpr("campaign_id", "next_campaign", "steps / visits AS chance"))
+    # Each campaign is a goal that rewards a visit to it. The null goal rewards a conversion.
+    goals = "stack(2, campaign_id, 1D, NULL, converted / visits) AS (goal, reward)"
+    rewards = campaigns.selectExpr("campaign_id", goals)
+    solved = _expected_rewards(moves, rewards).groupBy("campaign_id").agg(
+        F.sum(F.when(F.col("goal") == F.col("campaign_id"), F.col("total"))).alias("returns"),
+        F.sum(F.when(F.isnull("goal"), F.col("total"))).alias("converts"),
     )
     base = F.try_divide(F.lit(conversions), F.lit(journeys))
-    lost = F.col("touch_count") / F.lit(journeys) / F.col("returns") * F.col("converts")
+    lost = F.col("visits") / F.lit(journeys) / F.col("returns") * F.col("converts")
     return campaigns.join(solved, "campaign_id").select(
         "campaign_id",
         "touch_count",

@@ -123,3 +123,12 @@ def test_markov_attribution_with_thousands_of_campaigns(spark):
     )
     found = [row["removed_probability"] for row in rows(removal_effects(steps))]
     assert len(found) == 3000 and np.allclose(found, 0.5 - 0.5 * 1.5 / 3000, rtol=0, atol=1e-12)
+
+
+def test_markov_attribution_hands_no_task_the_whole_chain(spark):
+    # One journey stays on a for a million clicks, goes on to b and converts. Another is lost at b.
+    counted = [("a", "a", 999_999, 1, 0), ("a", "b", 1, 0, 0), ("b", None, 2, 1, 1)]
+    schema = "campaign_id string, next_campaign string, steps bigint, firsts bigint, conversions bigint"
+    effects = removal_effects(spark.createDataFrame(counted, schema))
+    assert {row["campaign_id"]: row["removed_probability"] for row in rows(effects)} == {"a": 0.25, "b": 0.0}
+    assert "FlatMapGroups" not in effects._jdf.queryExecution().executedPlan().toString()
