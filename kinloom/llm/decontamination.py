@@ -4,23 +4,29 @@ A cursor stands on the last word of a possible window. The block of words that e
 table, how far the next window can at the earliest end. Only where that is zero does the block's hash select a bucket
 of test windows, a prefix hash narrow it, and a word-by-word comparison confirm the occurrence.
 
-The benchmark is broadcast in shards of bounded size, one at a time. The corpus is scanned and never shuffled.
+Tasks build the benchmark's tables in shards of bounded size and store them in the shared folder, from which the
+search tasks read them in turn. The corpus is scanned once and never shuffled.
 """
 
+import pickle
+import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark import Broadcast
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kinloom.llm.arrays import MULTIPLIER, as_structs, covered, numbered, ranges, totals
-from kinloom.llm.columns import broadcast_object, over_texts, spare_name, utf8, with_fields
+from kinloom.llm.columns import portions, utf8, with_fields
 from kinloom.llm.words import NOT_ALPHANUMERIC, SPANS, Words, alphabet, split_words
-from kinloom.sources.workspace import materialize
+from kinloom.sources.objects import arrow_uri
+from kinloom.sources.workspace import new_folder
 
 WINDOW = 10
 BLOCK = 2
@@ -126,35 +132,60 @@ class BenchmarkShard:
 
 
 def _shards(items: Iterable[tuple], window: int, shard_bytes: int) -> Iterator[BenchmarkShard]:
-    """At least one shard. Each holds at most ``shard_bytes`` of text, or a single item."""
+    """Each shard holds at most ``shard_bytes`` of text, or a single item."""
     item_ids, texts, held = [], [], 0
     for item_id, text in items:
         if texts and held + len(text) > shard_bytes:
             yield BenchmarkShard(item_ids, texts, window)
             item_ids, texts, held = [], [], 0
         item_ids.append(item_id)
-        texts.append(bytes(text))
+        texts.append(text)
         held += len(text) + 1
-    yield BenchmarkShard(item_ids, texts, window)
-
-
-def _searched(docs: DataFrame, text: str, findings: str, shard: Broadcast) -> DataFrame:
-    """Add what one more shard finds to the ``findings`` column."""
-
-    def search(texts: list[bytes], spans: pa.ListArray, item_ids: pa.ListArray) -> pa.StructArray:
-        words = split_words(texts, ALPHABET)
-        hit, found = shard.value.search(words)
+    if texts:
+        yield BenchmarkShard(item_ids, texts, window)
+
+
+def _store_shards(benchmark: DataFrame, uri: str, window: int, shard_bytes: int) -> list[str]:
+    """Build the shards in tasks, and return their names. Each task attempt writes under names of its own."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = fs.FileSystem.from_uri(uri)
+        store.create_dir(base)
+        dealt = ((item["item_id"], item["text"]) for batch in batches for item in batch.to_pylist())
+        for shard in _shards(dealt, window, shard_bytes):
+            name = f"shard-{uuid.uuid4().hex}"
+            with store.open_output_stream(f"{base}/{name}") as file:
+                file.write(cloudpickle.dumps(shard))
+            yield pa.record_batch({"name": [name]})
+
+    items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), utf8("text").alias("text"))
+    size = items.agg(F.sum(F.length("text") + 1)).first()[0] or 0
+    # Tasks get four fifths of a shard on average, so that few of them spill into a second, tiny one.
+    tasks = size * 5 // (4 * shard_bytes) + 1
+    built = items.repartition(tasks, "item_id", "text").distinct().mapInArrow(build, "name string")
+    return [row.name for row in built.collect()]
+
+
+def _read_shard(uri: str, name: str) -> BenchmarkShard:
+    store, base = fs.FileSystem.from_uri(uri)
+    with store.open_input_stream(f"{base}/{name}") as file:
+        return pickle.loads(file.read())
+
+
+def _searched(texts: list[bytes], shard: BenchmarkShard, earlier: pa.StructArray | None) -> pa.StructArray:
+    """What one more shard finds in the texts, together with the ``earlier`` findings."""
+    words = split_words(texts, ALPHABET)
+    hit, found = shard.search(words)
+    if earlier is not None:
+        spans = earlier.field("hit_spans")
         hit |= covered(len(words), words.numbers(spans, "start"), words.numbers(spans, "stop"))
-        merged = [sorted(new.union(earlier or ())) for new, earlier in zip(found, item_ids.to_pylist())]
-        return as_structs(
-            n_words=np.diff(words.bounds),
-            n_hit=totals(hit, words.bounds),
-            hit_spans=words.spans(hit),
-            item_ids=pa.array(merged, pa.list_(pa.string())),
-        )
-
-    earlier = (F.col(findings)[field] for field in ("hit_spans", "item_ids"))
-    return docs.withColumn(findings, over_texts(search, FINDINGS, text, *earlier))
+        found = [new.union(old) for new, old in zip(found, earlier.field("item_ids").to_pylist())]
+    return as_structs(
+        n_words=np.diff(words.bounds),
+        n_hit=totals(hit, words.bounds),
+        hit_spans=words.spans(hit),
+        item_ids=pa.array([sorted(item_ids) for item_ids in found], pa.list_(pa.string())),
+    )
 
 
 def find_contamination(
@@ -166,15 +197,22 @@ def find_contamination(
     replacing columns of those names. A-Z is lower-cased, and ASCII other than letters and digits separates words.
     A shorter item is one window; null and wordless texts have none. An item with a null ``item_id`` hits words but
     is not listed, and a repeated one is listed once. Documents are searched one by one, repeated ones alike.
-    Each shard after the first costs another pass over the documents.
+    The documents are read once, and each batch of them is searched with every shard.
     """
-    findings = spare_name(docs, "findings")
-    items = benchmark.select(F.col("item_id").cast("string"), utf8("text")).toLocalIterator()
-    docs, shared = docs.withColumn(findings, F.lit(None).cast(FINDINGS)), None
-    for shard in _shards(items, window, shard_bytes):
-        if shared is not None:
-            docs = materialize(docs)
-            shared.destroy()
-        shared = broadcast_object(docs.sparkSession, shard)
-        docs = _searched(docs, text, findings, shared)
-    return with_fields(docs, F.col(findings)).drop(findings).withColumn("contaminated", F.col("n_hit") > 0)
+    spark = docs.sparkSession
+    uri = arrow_uri(spark, new_folder(spark, "benchmark"))
+    names = _store_shards(benchmark, uri, window, shard_bytes)
+
+    def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        read = lru_cache(maxsize=1)(_read_shard)
+        for batch in batches:
+            parts = [texts for texts, _ in portions([batch], "text")]
+            findings = [None] * len(parts)
+            shards = (read(uri, name) for name in names) if names else [BenchmarkShard([], [], window)]
+            for shard in shards:
+                findings = [_searched(texts, shard, earlier) for texts, earlier in zip(parts, findings)]
+            yield from findings
+
+    # Nondeterministic only so that the optimizer never copies the search into a filter and runs it twice.
+    found = F.arrow_udf(search, FINDINGS).asNondeterministic()(F.struct(utf8(text).alias("text")))
+    return with_fields(docs, found).withColumn("contaminated", F.col("n_hit") > 0)

@@ -89,6 +89,17 @@ def test_search_matches_brute_force_however_the_benchmark_is_sharded(spark, shar
         assert {place for span in row["hit_spans"] for place in range(span["start"], span["stop"])} == hit
 
 
+def test_shards_are_built_in_tasks_and_the_corpus_is_not_rewritten(spark, tmp_path, monkeypatch):
+    texts = [prose(seed, 12) for seed in range(6)]
+    frame(spark, texts).write.parquet(str(tmp_path / "docs"))
+    docs = spark.read.parquet(str(tmp_path / "docs"))
+    benchmark = frame(spark, texts[:4]).toDF("item_id", "text")
+    monkeypatch.setattr(type(benchmark), "toLocalIterator", lambda *_: pytest.fail("The benchmark left the tasks"))
+    found = decontamination.find_contamination(docs, benchmark, shard_bytes=100)
+    assert sorted(found.inputFiles()) == sorted(docs.inputFiles())
+    assert [row["item_ids"] for row in rows(found.orderBy("doc_id"))] == [["0"], ["1"], ["2"], ["3"], [], []]
+
+
 def test_shifts_skip_no_occurrence():
     chooser = np.random.default_rng(0)
     codes = chooser.integers(0, 500, 20_000)
