@@ -1,7 +1,10 @@
 """Comparison of two accounts' names, contacts and addresses, for both ways of matching them."""
 
+import sys
 from typing import NamedTuple
 
+import numpy as np
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from kinloom.operators.similarity import edit_similarity
 from kinloom.operators.skew import salted_join
 from kinloom.sources.workspace import materialize
 
+# Executors receive these helpers with the task and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 PAIR = ("user_id_a", "user_id_b")
 NAMES = ("first_name", "last_name")
 FIELDS = (*NAMES, "email", "mailbox", "phone", "street", "postal_code")
@@ -54,6 +60,30 @@ def similarity(field: str, a: Column, b: Column) -> Column:
     return (name_similarity if field in NAMES else edit_similarity)(a, b)
 
 
+def character_counts(text: Column | str) -> Column:
+    """64 bits that tell, for 32 classes of characters, whether a text has one of them and whether it has two."""
+
+    def add(counts: Column, character: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(character) % 32)
+        return counts.bitwiseOR(bit).bitwiseOR(F.shiftleft(counts.bitwiseAND(bit), 32))
+
+    return F.aggregate(F.split(text, ""), F.lit(0).cast("long"), add)
+
+
+def edits_allowed(text: Column | str) -> Column:
+    """The most edits that leave a text close to one that is no longer. One typo is always allowed."""
+    return F.greatest(F.floor(F.length(text) * (1 - CLOSE_FROM) + 1e-9), F.lit(1))
+
+
+def may_be_close(counts_a: np.ndarray, counts_b: np.ndarray, edits: np.ndarray) -> np.ndarray:
+    """A quick test on unsigned ``character_counts`` that all close values pass, and few others.
+
+    An edit takes at most one character from either text. A short form or swapped letters leave one text none to lose.
+    """
+    only_a, only_b = np.bitwise_count(counts_a & ~counts_b), np.bitwise_count(counts_b & ~counts_a)
+    return (np.maximum(only_a, only_b) <= edits) | (np.minimum(only_a, only_b) == 0)
+
+
 def street_unit() -> Column:
     """The flat or unit that ``street`` leaves out of a CRM row's address, if any."""
     return _compact(F.regexp_extract("address.line1", UNIT, 0))

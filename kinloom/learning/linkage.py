@@ -7,11 +7,19 @@ because they were chosen for agreeing.
 
 An equal contact weighs less the more last names it is given under. A flat or a whole email counts fully, a large
 building or a common mailbox counts a little, and a filler such as none@example.com next to nothing.
+
+The pairs in the block of such a value, a crowd, are nearly all strangers and too many to store. The model is learned
+from those that share something rarer too. It then bounds the odds of all others where they meet, and every pair that
+could reach the threshold is compared in full.
 """
 
+import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -22,15 +30,22 @@ from kinloom.learning.comparison import (
     PAIR,
     Accounts,
     accounts_of,
+    character_counts,
     comparable_rows,
     compare_pairs,
+    edits_allowed,
+    may_be_close,
     similarity,
     street_unit,
 )
 from kinloom.operators.graph import connected_components
+from kinloom.operators.pairs import Screen, screened_pairs
 from kinloom.operators.skew import salted_join
 from kinloom.sources.tables import load, union_all
-from kinloom.sources.workspace import materialize
+from kinloom.sources.workspace import materialize, materialize_counted
+
+# Executors receive these helpers with the task and need no installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 COMPARED = ("first_name", "last_name", "mailbox", "phone", "street")
 MISSING, DIFFERENT, CLOSE, EQUAL = range(4)
@@ -57,6 +72,12 @@ BLOCKS = (
 )
 MEETING_GROUPS = 256
 
+# A block of more accounts is a crowd: its pairs are screened before they are stored.
+CROWD_ABOVE = 100
+
+# A name sets one bit in each of this many equal stretches of a 64-bit Bloom filter.
+BITS_PER_NAME = 4
+
 
 def _level(alike: Column) -> Column:
     return F.when(alike.isNull(), MISSING).when(alike == 1, EQUAL).when(alike >= CLOSE_FROM, CLOSE).otherwise(DIFFERENT)
@@ -165,6 +186,56 @@ class LinkageModel:
             joint.append(likelihood)
         return joint[PERSON] / sum(joint)
 
+    def screen(self, threshold: float) -> Screen:
+        """A test on ``_crowd_details`` that a pair without a rare contact passes if it can reach the ``threshold``.
+
+        Each field gets the best weight that it can have. The odds of one person against strangers alone are never
+        below those against all other classes, and more crowding only moves an equal field's weight towards 1.
+        """
+        prior = self.sizes[PERSON] / self.sizes[STRANGERS]
+        person, strangers = (dict(zip(COMPARED, self.chances[kind])) for kind in (PERSON, STRANGERS))
+
+        def on(rows: pa.Table) -> Callable:
+            def read(suffix: str, fields: tuple[str, ...]) -> dict[str, np.ndarray]:
+                return {field: rows[f"{field}_{suffix}"].fill_null(0).to_numpy().view(np.uint64) for field in fields}
+
+            counts, edits, history = read("counts", COMPARED), read("edits", COMPARED), read("history", NAMES)
+            # A null crowding is NaN here: without a common contact in a field, it cannot be equal.
+            crowding = dict.fromkeys(NAMES, 0.0) | {field: rows[f"{field}_crowding"].to_numpy() for field in CONTACTS}
+            if_equal = {
+                field: np.nan_to_num(np.maximum((person[field][-1] + added) / (strangers[field][-1] + added), 1))
+                for field, added in crowding.items()
+            }
+
+            def passes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+                def compare(left: str, right: str) -> tuple[np.ndarray, np.ndarray]:
+                    ours, theirs = counts[left][a], counts[right][b]
+                    allowed = np.maximum(edits[left][a], edits[right][b])
+                    return (ours == 0) | (theirs == 0), may_be_close(ours, theirs, allowed)
+
+                def had_both(left: str, right: str) -> np.ndarray:
+                    return np.bitwise_count(history[left][a] & history[right][b]) >= BITS_PER_NAME
+
+                missing, close = np.logical_and(compare(*NAMES), compare(*reversed(NAMES)))
+                swapped = close & ~missing
+                swapped_equal = swapped & (had_both(*NAMES) | had_both(*reversed(NAMES)))
+                odds = prior
+                for field in COMPARED:
+                    if_different, if_close, _ = person[field] / strangers[field]
+                    missing, close = compare(field, field)
+                    close &= ~missing
+                    if field in NAMES:
+                        close |= swapped
+                        equal = if_equal[field] * (had_both(field, field) | swapped_equal)
+                    else:
+                        equal = np.minimum(if_equal[field][a], if_equal[field][b])
+                    odds = odds * np.maximum(np.where(missing, 1, if_different), np.maximum(if_close * close, equal))
+                return odds * (1 - threshold + 1e-9) >= threshold
+
+            return passes
+
+        return on
+
 
 def _contact_history(rows: DataFrame) -> DataFrame:
     """Every contact that an account ever had, as it is and narrowed down, with the ``households`` that gave it."""
@@ -189,10 +260,26 @@ def _crowding(field: str, accounts: int) -> Column:
     return households * F.greatest(households - 2, F.lit(0)) / max(accounts, 1)
 
 
-def candidate_pairs(rows: DataFrame, newest: DataFrame) -> DataFrame:
+def _split_crowds(members: DataFrame, crowd_above: int) -> tuple[DataFrame, DataFrame]:
+    """The stored members of small blocks, and those of crowds."""
+    crowds = materialize(members.groupBy("block").count().where(F.col("count") > crowd_above).select("block"))
+    return members.join(crowds, "block", "left_anti"), members.join(crowds, "block", "left_semi")
+
+
+def _meet(members: DataFrame) -> DataFrame:
+    """Every ``user_id`` of a small block with every ``other``."""
+    others = members.select("block", F.col("user_id").alias("other"))
+    return members.join(others, "block").select("other", "user_id")
+
+
+def candidate_pairs(
+    rows: DataFrame, newest: DataFrame, contacts: DataFrame, crowd_above: int = CROWD_ABOVE
+) -> tuple[DataFrame, DataFrame | None]:
     """All pairs of accounts that ever shared a mailbox, a phone, an address, a street and a name, or name and district.
 
     Accounts whose rows are equal in every field are paired with one of them, which stands for all in the blocks.
+    Of a crowd, only the pairs with a contact that is rare in it are listed. The second result, None without crowds,
+    stands for the others: each ``block`` and ``user_id`` in it, once alone and once with each contact common there.
     """
     both = union_all([rows, newest.withColumn("is_newest", F.lit(True))])
     states = both.select("user_id", F.to_json(F.struct(*FIELDS, "unit", "is_newest")).alias("state")).distinct()
@@ -204,34 +291,71 @@ def candidate_pairs(rows: DataFrame, newest: DataFrame) -> DataFrame:
     blocks = F.array(*(_key(fields[0], *fields) for fields in BLOCKS))
     members = rows.withColumn("full_name", _full_name()).select(F.explode(blocks).alias("block"), "user_id")
     members = members.dropna().distinct().join(twins.select(F.col("other").alias("user_id")), "user_id", "left_semi")
-    members = materialize(members)
-    met = salted_join(members, members.withColumnRenamed("user_id", "other"), ["block"], ["user_id"])
-    return met.select("other", "user_id").union(copies).where("other < user_id").toDF(*PAIR).distinct()
-
-
-def likely_duplicates(crm: DataFrame) -> DataFrame:
-    """Every candidate pair with its learned ``match_probability``."""
+    small, crowded = _split_crowds(materialize(members), crowd_above)
+    met, crowds = _meet(small).union(copies), None
+    crowded, size = materialize_counted(crowded)
+    if size:
+        held = crowded.toDF("crowd", "user_id").join(contacts, "user_id")
+        held = materialize(held.withColumn("block", _key("contact", "crowd", "field", "value")))
+        rare, common = _split_crowds(held, crowd_above)
+        met = met.union(_meet(rare))
+        crowds = union_all([crowded, common.drop("block").withColumnRenamed("crowd", "block")])
+    return met.where("other < user_id").toDF(*PAIR).distinct(), crowds
+
+
+def _crowd_details(crowds: DataFrame, rows: DataFrame, newest: DataFrame, accounts: int) -> DataFrame:
+    """Per member of a crowd: its newest values, the least crowding of its common contacts, and all names it had."""
+    width = 64 // BITS_PER_NAME
+
+    def bloom(name: str) -> Column:
+        places = (F.pmod(F.hash(F.lit(part), name), F.lit(width)) + part * width for part in range(BITS_PER_NAME))
+        bits = sum(F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+        return F.bit_or(F.when(F.isnotnull(name), bits)).alias(f"{name}_history")
+
+    least = (_crowding(field, accounts).alias(f"{field}_crowding") for field in CONTACTS)
+    names = rows.join(crowds, "user_id", "left_semi").groupBy("user_id").agg(*map(bloom, NAMES))
+    members = crowds.groupBy("block", "user_id").agg(*least).join(names, "user_id")
+    members = members.join(newest.select("user_id", *COMPARED), "user_id")
+    counts = {f"{field}_counts": character_counts(field) for field in COMPARED}
+    return materialize(members.withColumns(counts | {f"{field}_edits": edits_allowed(field) for field in COMPARED}))
+
+
+def likely_duplicates(crm: DataFrame, threshold: float = 0.7, crowd_above: int = CROWD_ABOVE) -> DataFrame:
+    """Every candidate pair whose learned ``match_probability`` reaches the ``threshold``."""
     rows = materialize(comparable_rows(crm, street_unit().alias("unit")))
     newest, history = accounts_of(rows)
-    history = union_all([history.where(F.col("field").isin(*NAMES)), materialize(_contact_history(rows))])
+    contacts = materialize(_contact_history(rows))
+    accounts = Accounts(newest, union_all([history.where(F.col("field").isin(*NAMES)), contacts]))
     count = newest.count()
     crowding = {f"{field}_crowding": _crowding(field, count) for field in COMPARED}
-    compared = compare_pairs(materialize(candidate_pairs(rows, newest)), Accounts(newest, history), **crowding)
-    compared = materialize(
-        compared.select(
-            *PAIR,
-            F.array(*(_level(F.col(name)) for name in COMPARED)).alias("levels"),
-            F.array(*(F.coalesce(name, F.lit(0.0)) for name in crowding)).alias("crowding"),
+
+    def compare(pairs: DataFrame, among: Accounts) -> DataFrame:
+        return materialize(
+            compare_pairs(pairs, among, **crowding).select(
+                *PAIR,
+                F.array(*(_level(F.col(name)) for name in COMPARED)).alias("levels"),
+                F.array(*(F.coalesce(name, F.lit(0.0)) for name in crowding)).alias("crowding"),
+            )
         )
-    )
+
+    listed, crowds = candidate_pairs(rows, newest, contacts, crowd_above)
+    compared = compare(materialize(listed), accounts)
     model = LinkageModel.fit(compared, Chance.measure(newest))
-    return compared.select(*PAIR, model.probability().alias("match_probability"))
+    if crowds is not None:
+        members = _crowd_details(crowds, rows, newest, count)
+        promising = screened_pairs(members, "block", "user_id", model.screen(threshold))
+        further, size = materialize_counted(promising.join(compared, list(PAIR), "left_anti"))
+        if size:
+            involved = further.select(F.explode(F.array(*PAIR)).alias("user_id"))
+            among = Accounts(*(part.join(involved, "user_id", "left_semi") for part in accounts))
+            compared = compared.union(compare(further, among))
+    scored = compared.select(*PAIR, model.probability().alias("match_probability"))
+    return scored.where(F.col("match_probability") >= threshold)
 
 
 def resolve_people(crm: DataFrame, threshold: float = 0.7) -> DataFrame:
     """Merge accounts into people along the pairs that reach the ``threshold``."""
-    links = likely_duplicates(crm).toDF("src", "dst", "match_probability")
-    links = links.where(F.col("match_probability") >= threshold)
+    links = likely_duplicates(crm, threshold).toDF("src", "dst", "match_probability")
     alone = crm.select("user_id", "user_id")
     accounts = connected_components(links.select("src", "dst").union(alone)).withColumnRenamed("node", "user_id")
     people = accounts.groupBy("component").agg(F.min("user_id").alias("person_id"), F.count("*").alias("account_count"))
