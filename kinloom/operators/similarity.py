@@ -1,7 +1,7 @@
 """Similarity joins that find close texts through shared signatures, never by trying all pairs."""
 
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -9,6 +9,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kinloom.operators.pairs import screened_pairs
 from kinloom.operators.skew import salted_join
 from kinloom.session import shuffle_partitions
 from kinloom.sources.workspace import materialize
@@ -16,6 +17,11 @@ from kinloom.sources.workspace import materialize
 # Executors receive these helpers with the task and need no installed copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# Every text gets a narrow bitmap of its trigrams, in 64-bit words. One with enough to crowd it gets a wide one too.
+NARROW_WORDS = 2
+WIDE_WORDS = 32
+WIDE_FROM_TRIGRAMS = 64
+
 
 def edit_similarity(left: Column, right: Column) -> Column:
     """1 minus the edit distance as a share of the longer text."""
@@ -94,29 +100,80 @@ def _band_signatures(hashes: Column, bands: int, rows_per_band: int) -> Column:
     return sign(hashes)
 
 
+def _bitmap(hashes: Column, words: int) -> Column:
+    """An array of 64-bit ``words`` in which each hash of a set turns one bit on."""
+
+    @F.arrow_udf("array<bigint>")
+    def mark(sets: pa.Array) -> pa.Array:
+        word, bit = np.divmod(sets.flatten().to_numpy() % (64 * words), 64)
+        starts = np.arange(len(sets) + 1, dtype=np.int32) * words
+        places = np.repeat(starts[:-1], np.diff(sets.offsets.to_numpy())) + word
+        bitmaps = np.zeros(len(sets) * words, np.int64)
+        np.bitwise_or.at(bitmaps, places, 1 << bit)
+        return pa.ListArray.from_arrays(starts, bitmaps)
+
+    return mark(hashes)
+
+
+def sign_texts(texts: DataFrame, bands: int, rows_per_band: int) -> DataFrame:
+    """Store each distinct ``text`` with an ``id``, its trigrams, their number and bitmaps, and its band signatures."""
+    distinct = texts.select("text").repartition(shuffle_partitions(texts.sparkSession), "text").distinct()
+    sets = materialize(distinct.withColumns({"id": F.monotonically_increasing_id(), "grams": trigrams("text")}))
+    hashes, size = F.transform("grams", lambda gram: F.xxhash64(gram)), F.array_size("grams")
+    summaries = {
+        "size": size,
+        "signatures": _band_signatures(hashes, bands, rows_per_band),
+        "narrow": _bitmap(hashes, NARROW_WORDS),
+        "wide": F.when(size >= WIDE_FROM_TRIGRAMS, _bitmap(hashes, WIDE_WORDS)),
+    }
+    return materialize(sets.withColumns(summaries))
+
+
+def plausible_pairs(signed: DataFrame, threshold: float) -> DataFrame:
+    """The pairs ``id_a``, ``id_b`` of signed texts that share a band and whose bitmaps allow for the ``threshold``.
+
+    Common words, such as "street" or those of delivery notes, bring a fixed share of all unrelated pairs together.
+    Each bit that differs is a trigram that only one text has, which rules them out where they meet and loses no match.
+    """
+    narrow = [f"narrow_{word}" for word in range(NARROW_WORDS)]
+    unpacked = signed.withColumns({name: F.col("narrow")[word] for word, name in enumerate(narrow)})
+    bands = unpacked.select("id", "size", *narrow, "wide", F.explode("signatures").alias("signature"))
+
+    def allows(sizes: np.ndarray, differing: np.ndarray) -> np.ndarray:
+        return (sizes - differing) / (sizes + differing) >= threshold
+
+    def screen(rows: pa.Table) -> Callable:
+        size, words = rows["size"].to_numpy(), [rows[word].to_numpy().view(np.uint64) for word in narrow]
+        has_wide = rows["wide"].is_valid().to_numpy()
+        wide = rows["wide"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, WIDE_WORDS)
+        place = np.cumsum(has_wide) - 1
+
+        def passes(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+            kept = allows(size[a] + size[b], sum(np.bitwise_count(word[a] ^ word[b]).astype(int) for word in words))
+            again = np.flatnonzero(kept & has_wide[a] & has_wide[b])
+            a, b = a[again], b[again]
+            kept[again] = allows(size[a] + size[b], np.bitwise_count(wide[place[a]] ^ wide[place[b]]).sum(1, int))
+            return kept
+
+        return passes
+
+    return screened_pairs(bands, "signature", "id", screen)
+
+
 def similar_texts(texts: DataFrame, threshold: float = 0.7, bands: int = 48, rows_per_band: int = 7) -> DataFrame:
     """Pairs of texts, of three or more code points, whose trigram sets have a Jaccard index of ``threshold``.
 
     Returns ``text_a``, ``text_b`` and the exact ``score``, each text paired with itself too. Candidates
     come from MinHash bands; the defaults find 98% of the pairs at 0.7 and nearly all from 0.8 on.
-    Bands carry a digest of the text, so long texts are shuffled once per candidate, not per band.
+    Bands carry bitmaps of the trigrams, so texts are shuffled only for the few candidates that may match.
     """
-    distinct = texts.select("text").repartition(shuffle_partitions(texts.sparkSession), "text").distinct()
-    hashes = F.transform(trigrams("text"), lambda gram: F.xxhash64(gram))
-    signatures = _band_signatures(hashes, bands, rows_per_band).alias("signatures")
-    signed = materialize(distinct.select(F.unhex(F.md5("text")).alias("id"), "text", signatures))
-
-    def buckets(side: str) -> DataFrame:
-        return signed.select(F.col("id").alias(f"id_{side}"), F.explode("signatures").alias("signature"))
-
-    collisions = salted_join(buckets("a"), buckets("b"), ["signature"], ["id_a"])
-    pairs = collisions.where(F.col("id_a") < F.col("id_b")).select("id_a", "id_b").distinct()
+    signed = sign_texts(texts, bands, rows_per_band)
+    pairs = plausible_pairs(signed, threshold)
     for side in "ab":
-        pairs = pairs.join(
-            signed.select(F.col("id").alias(f"id_{side}"), F.col("text").alias(f"text_{side}")), f"id_{side}"
-        )
-    a, b = trigrams("text_a"), trigrams("text_b")
-    jaccard = F.array_size(F.array_intersect(a, b)) / F.array_size(F.array_union(a, b))
+        named = (F.col(name).alias(f"{name}_{side}") for name in ("id", "text", "grams", "size"))
+        pairs = pairs.join(signed.select(*named), f"id_{side}")
+    shared = F.array_size(F.array_intersect("grams_a", "grams_b"))
+    jaccard = shared / (F.col("size_a") + F.col("size_b") - shared)
     close = pairs.select("text_a", "text_b", jaccard.alias("score")).where(F.col("score") >= threshold)
     return close.union(signed.select("text", "text", F.lit(1.0)))
 

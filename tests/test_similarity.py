@@ -5,7 +5,7 @@ import random
 from collections import defaultdict
 from itertools import combinations, combinations_with_replacement
 
-from kinloom.operators.similarity import close_spellings
+from kinloom.operators.similarity import close_spellings, plausible_pairs, sign_texts, similar_texts
 from tests.support import QUERIES, assert_same, folded, rows, table
 
 
@@ -63,3 +63,28 @@ def test_approx_similar_profiles(spark, data_dir):
     missed = scores.keys() - found.keys()
     assert len(missed) <= math.ceil(0.1 * len(scores))
     assert not any(1.0 in scores[pair] for pair in missed)
+
+
+def test_common_words_bring_few_pairs_to_the_exact_check_and_hide_no_match(spark):
+    # Made-up address lines, whose delivery notes draw on one small vocabulary.
+    chance = random.Random(2)
+
+    def word(size):
+        return "".join(chance.choices("abcdefghiklmnoprstuvwé🎁", k=size))
+
+    vocabulary = [word(5) for _ in range(22)]
+    notes = [0, 3, 4, 5, 6] * 8 + [100] * 200
+    texts = [" ".join([word(12), word(14), "street", *chance.choices(vocabulary, k=size)]) for size in notes]
+    texts += [f"{text} {word(5)}" for text in texts[:60]]
+    grams = {text: {text[start : start + 3] for start in range(len(text) - 2)} for text in texts}
+    frame = spark.createDataFrame([(text,) for text in texts], "text string")
+    signed = sign_texts(frame, 48, 7)
+    bands = {row["text"]: set(row["signatures"]) for row in rows(signed)}
+    colliding = [(a, b) for a, b in combinations(sorted(texts), 2) if bands[a] & bands[b]]
+    scores = {(a, b): len(grams[a] & grams[b]) / len(grams[a] | grams[b]) for a, b in colliding}
+    expected = {pair: score for pair, score in scores.items() if score >= 0.7}
+
+    assert len(expected) >= 60 and len(colliding) > 2_000
+    assert plausible_pairs(signed, 0.7).count() < 2 * len(expected)
+    found = similar_texts(frame).where("text_a != text_b").collect()
+    assert {tuple(sorted((a, b))): score for a, b, score in found} == expected
