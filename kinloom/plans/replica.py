@@ -6,12 +6,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from kinloom.operators import changes
-from kinloom.session import side_by_side
+from kinloom.session import side_by_side, with_settings
 from kinloom.sources.database import IncludeRule, JdbcSource, columns_by_table, copy_folder, is_included
 from kinloom.sources.tables import RUN_DATE, load, load_all, load_stream
 from kinloom.sources.workspace import new_folder
 from kinloom.sources.zones import scan_parquet, write_zone
-from kinloom.streaming.replica import append_changes, read_full_load, read_landed_changes
+from kinloom.streaming.replica import LANDING_SETTINGS, append_changes, read_full_load, read_landed_changes
 
 DEFAULT_RULES = (IncludeRule("crm", "%"),)
 TABLES_AT_ONCE = 4
@@ -99,6 +99,7 @@ def change_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_tables(history, new_folder(spark, "history"))
 
 
+@with_settings(LANDING_SETTINGS)
 def retain_changes(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, days: int = 7) -> DataFrame:
     """The row changes that landed within the retention period."""
     root = new_folder(spark, "lake")

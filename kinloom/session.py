land_changes: write one file per table and day, split by size

Symptom: Landing spent most of its CPU on creating and reopening tiny gzip files, and their number grew with the shuffle partitions.
Evidence: Changes were dealt by ranges of seq, which has gaps, so every folder reached every task. With 120,000 changes and as many snapshot rows, writing the changes and reading back in 499 tasks took 10 of the 11 JVM CPU seconds.
Fix: Rebalance by table and landing day, so that only large folders are split. To keep the less even tasks from needing more memory, the landing jobs (retain_changes too) write to open files without a sort, under two session settings that they put back when they end.
Effect: at 1 GB of input CPU 937 -> 269 s, shuffle 0.18 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 10 -> 7 s, peak JVM execution memory of a task 268 -> 0 MB; at 6 GB of input CPU 2586 -> 550 s, shuffle 1.07 -> 0.89 GB, spill 0.00 -> 0.00 GB, read 1.09 -> 1.04 GB, longest task 10 -> 12 s, peak JVM execution memory of a task 436 -> 0 MB; with hot keys, at 1 GB of input CPU 987 -> 286 s, shuffle 0.18 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.17 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 268 -> 0 MB.

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from functools import wraps
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,6 +27,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def with_settings(settings: dict[str, str]) -> Callable:
+    """Make a job run with these settings on its session, and put the earlier ones back when it ends."""
+
+    def decorate(job: Callable) -> Callable:
+        @wraps(job)
+        def run(spark: SparkSession, *arguments, **options):
+            before = {name: spark.conf.get(name, None) for name in settings}
+            changed = [name for name in settings if before[name] != settings[name]]
+            try:
+                for name in changed:
+                    spark.conf.set(name, settings[name])
+                return job(spark, *arguments, **options)
+            finally:
+                for name in changed:
+                    if before[name] is None:
+                        spark.conf.unset(name)
+                    else:
+                        spark.conf.set(name, before[name])
+
+        return run
+
+    return decorate
+
+
 def side_by_side(spark: SparkSession, action: Callable, arguments: Iterable, at_once: int | None = None) -> list:
     """Run an action for each argument as concurrent Spark jobs, so that none waits for another's last tasks."""
     with ThreadPoolExecutor(at_once) as pool:

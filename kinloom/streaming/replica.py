@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from kinloom.functions.times import utc_date
 from kinloom.operators import changes
 from kinloom.operators.changes import ROW_KEY, TABLE_FOLDERS, with_table_folders
-from kinloom.session import shuffle_partitions
+from kinloom.session import shuffle_partitions, with_settings
 from kinloom.sources.database import columns_by_table, copy_folder
 from kinloom.sources.keyed_table import KeyedTable
 from kinloom.sources.paths import is_complete
@@ -20,7 +20,13 @@ ROW_SCHEMA = "db_schema string, db_table string, row_key string, row_json string
 CHANGE_SCHEMA = f"{ROW_SCHEMA}, op string, seq bigint, committed_at timestamp, landed_at timestamp"
 FOLDER_SCHEMA = "schema string, table string"
 LANDING_OPTIONS = {"compression": "gzip", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-# One task, and so one file, takes a table's changes of one day within this many log positions.
+# Unmerged partitions hold few folders each, so a task can keep their files open instead of sorting its rows.
+# Spark's file sink asks the session at every batch, so these must hold for as long as the stream runs.
+LANDING_SETTINGS = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
+# The most changes in one file, since a gzip file is read whole by one task.
 POSITIONS_PER_FILE = 2_000_000
 
 
@@ -33,12 +39,16 @@ def write_full_load(snapshot: DataFrame, root: str) -> None:
 
 
 def append_changes(stream: DataFrame, root: str, checkpoint: str, pace: str | None = None) -> StreamingQuery:
-    """Append changes as they come, as gzip JSON lines by table and landing day."""
-    rows = with_table_folders(stream).withColumn("landed_date", utc_date("landed_at"))
-    folders = [*TABLE_FOLDERS, "landed_date"]
-    rows = rows.repartition(shuffle_partitions(stream.sparkSession), *folders, F.expr(f"seq div {POSITIONS_PER_FILE}"))
+    """Append changes as they come, as gzip JSON lines by table and landing day.
+
+    A batch adds one file to each of its folders. Adaptive execution shares a large folder among several tasks.
+    """
+    spark = stream.sparkSession
+    rows = stream.withColumn("landed_date", utc_date("landed_at"))
+    rows = with_table_folders(rows.hint("rebalance", shuffle_partitions(spark), "db_schema", "db_table", "landed_date"))
     writer = file_sink(rows, f"{root}/dms-data/changes", checkpoint).format("json").options(**LANDING_OPTIONS)
-    return start(writer.partitionBy(*folders), checkpoint, pace)
+    writer = writer.option("maxRecordsPerFile", POSITIONS_PER_FILE).partitionBy(*TABLE_FOLDERS, "landed_date")
+    return start(writer, checkpoint, pace)
 
 
 def read_full_load(spark: SparkSession, root: str) -> DataFrame:
@@ -88,6 +98,7 @@ def open_feed(
     return union_all(copies) if copies else scan_parquet(spark, snapshot), stream
 
 
+@with_settings(LANDING_SETTINGS)
 def run_land_changes(
     spark: SparkSession,
     snapshot: str,
@@ -116,6 +127,7 @@ def run_live_replica(
     start_replica(*open_feed(spark, snapshot, change_feed, keys, max_files), root, checkpoint, pace).awaitTermination()
 
 
+@with_settings(LANDING_SETTINGS)
 def land_changes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Everything landed: the full load, marked with op L, and each change as it came."""
     root = root or new_folder(spark, "lake")
