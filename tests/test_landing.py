@@ -6,12 +6,14 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import groupby
 from pathlib import Path
+from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from kinloom.operators.changes import ROW_KEY
+from kinloom.plans.replica import retain_changes
 from kinloom.session import with_settings
 from kinloom.streaming import replica
 from tests.support import assert_same
@@ -117,6 +119,24 @@ def test_changes_land_as_they_came(spark, tmp_path, changes):
     assert bool(land(spark, tmp_path, changes)) == bool(changes)
 
 
+def test_retention_reads_one_file_per_recent_folder_and_leaves_the_older_ones(spark, tmp_path):
+    write_tables(tmp_path, with_gaps(range(9, -21, -1)), files=1)
+    recent = retain_changes(spark, str(tmp_path))
+    opened = {Path(unquote(urlparse(row[0]).path)) for row in recent.selectExpr("input_file_name()").collect()}
+    assert len(opened) == len({file.parent for file in opened}) == 20
+    zone = opened.pop().parents[3]
+    assert len(list(zone.glob("*/*/*/part-*"))) == 60
+    assert_opened_newest_first(zone)
+
+
+@pytest.mark.parametrize("changes", [odd_changes(), with_gaps([-1]), []], ids=["odd", "expired", "none"])
+def test_retention_keeps_every_row_of_a_recent_day_as_it_came(spark, tmp_path, changes):
+    write_tables(tmp_path, changes)
+    columns = ["seq", *ROW_KEY, "op", "row_json", "landed_date"]
+    kept = [{name: row[name] for name in columns} for row in as_landed(changes) if row["landed_date"] == NOON.date()]
+    assert_same(retain_changes(spark, str(tmp_path)), kept)
+
+
 def test_a_jobs_settings_are_put_back_even_if_it_fails(spark):
     settings = {ADVISORY_SIZE: "1m", "spark.sql.session.timeZone": "Asia/Tokyo"}
 
